@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = dt.date(1970, 1, 1)
+DAYS_PER_YEAR = 365
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,15 @@ class DateRange:
         if self.first > self.last:
             raise ValueError(f"the range ends on {self.last}, before it starts on {self.first}")
 
+    def __str__(self) -> str:
+        return f"{self.first}..{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> "DateRange":
+        """Read a range such as ``2021-01-01..2022-12-31``."""
+        first, last = text.split("..")
+        return cls(dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+
     @classmethod
     def year(cls, year: int) -> "DateRange":
         """A calendar year."""
@@ -40,6 +50,10 @@ class DateRange:
         """Whether the date in ``column`` lies in the range."""
         return F.col(column).between(self.first, self.last)
 
+    def as_array(self) -> Column:
+        """All days of the range."""
+        return day_sequence(F.lit(self.first), F.lit(self.last))
+
     def month_starts(self) -> list[dt.date]:
         """The first days of months that lie in the range."""
         years = range(self.first.year, self.last.year + 1)
@@ -62,11 +76,22 @@ def date_array(days: list[dt.date]) -> Column:
     return F.lit(days).cast("array<date>")
 
 
+def day_sequence(first: Column | str, last: Column | str) -> Column:
+    """An array of the days from ``first`` to ``last``."""
+    # Sequences of dates step through timestamps in the session's time zone; day numbers need none.
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), lambda day: F.date_from_unix_date(day))
+
+
 def day_count(first: Column | str, last: Column | str) -> Column:
     """The number of days from ``first`` to ``last``, both included."""
     return F.datediff(last, first) + 1
 
 
+def shared_day_count(one: tuple[Column | str, Column | str], other: tuple[Column | str, Column | str]) -> Column:
+    """The number of days that two (first, last) stretches have in common. A null end is open."""
+    return F.greatest(day_count(F.greatest(one[0], other[0]), F.least(one[1], other[1])), F.lit(0))
+
+
 def quarter_end(quarter_start: Column | str) -> Column:
     """The last day of the quarter that begins on ``quarter_start``."""
     return F.date_sub(F.add_months(quarter_start, 3), 1)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradespan.functions.dates import DateRange, date_array, quarter_label
+from tradespan.functions.dates import DateRange, date_array, day_sequence, quarter_label
 from tradespan.functions.values import total
 from tradespan.operators.intervals import clip, stack_intervals
 
@@ -46,9 +46,5 @@ def daily_counts(intervals: DataFrame, days: DateRange, counts: Mapping[str, Col
     Only the combined stretches are expanded into days, never the intervals themselves.
     """
     stretches = stack_intervals(clip(intervals, days), [], counts)
-    covered = stretches.select(F.explode(_days(F.col("first_day"), F.col("last_day"))).alias("report_day"), *counts)
-    return totals_on(covered, "report_day", _days(F.lit(days.first), F.lit(days.last)))
-
-
-def _days(first: Column, last: Column) -> Column:
-    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), lambda day: F.date_from_unix_date(day))
+    covered = stretches.select(F.explode(day_sequence("first_day", "last_day")).alias("report_day"), *counts)
+    return totals_on(covered, "report_day", days.as_array())

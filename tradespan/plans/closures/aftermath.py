@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradespan.functions.dates import DAYS_PER_YEAR
 from tradespan.functions.values import ratio, total
 from tradespan.plans.dimension.steps import closed_periods
 from tradespan.plans.volume import read_daily_volume
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 
-_YEAR_DAYS = 365
-
 
 def recurring_closures(
     spark: SparkSession, source: str, *, tolerance_days: int = 14, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """Every closure with the one that began about a year before it, to tell seasonal breaks from one-off closures."""
-    nearest, farthest = _YEAR_DAYS - tolerance_days, _YEAR_DAYS + tolerance_days
+    nearest, farthest = DAYS_PER_YEAR - tolerance_days, DAYS_PER_YEAR + tolerance_days
     by_start = Window.partitionBy(*SHOP).orderBy(F.unix_date("closed_from"))
     year_before, year_after = by_start.rangeBetween(-farthest, -nearest), by_start.rangeBetween(nearest, farthest)
     return closed_periods(spark, source, min_gap_days=min_gap_days).select(

@@ -9,7 +9,7 @@ from tradespan.functions.values import ratio, total
 from tradespan.plans.dimension.core import shop_history
 from tradespan.plans.volume import read_uploads
 from tradespan.rules import CLOSED, MIN_GAP_DAYS, OPEN, REPORT_RANGE, SHOP
-from tradespan.sources.inputs import read_activity
+from tradespan.sources.inputs import read_activity, read_table
 from tradespan.sources.register import shop_districts
 
 ROLLING_SPANS = (7, 30, 90)
@@ -31,6 +31,17 @@ def open_shops_daily(
     return by_status.join(trading, "report_day", "left").fillna({"n_trading": 0})
 
 
+def open_shops_on_report_dates(spark: SparkSession, source: str, *, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
+    """The numbers of open and closed shops on every date of the reporting calendars, such as fiscal quarter starts."""
+    periods = ops.as_intervals(shop_history(spark, source, min_gap_days))
+    levels = ops.stack_intervals(periods, [], {"n_open": _has(OPEN), "n_closed": _has(CLOSED)})
+    calendar = read_table(spark, source, "report_dates").dropna()
+    counts = ops.status_as_of(
+        levels.withColumnsRenamed({"first_day": "valid_from", "last_day": "valid_to"}), calendar, "report_date"
+    )
+    return calendar.join(counts.select("date_id", "n_open", "n_closed"), "date_id", "left").fillna(0)
+
+
 def rolling_active_shops(spark: SparkSession, source: str, *, days: DateRange = REPORT_RANGE) -> DataFrame:
     """For every day, the exact numbers of shops that traded in the last 7, 30 and 90 days.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
-from tradespan.functions.dates import DateRange, day_count, quarter_end
+from tradespan.functions.dates import DateRange, day_count, quarter_end, shared_day_count
 from tradespan.functions.values import total
 from tradespan.plans.dimension.core import shop_history
 from tradespan.plans.estate.counts import quarterly_trading_days
@@ -23,7 +23,7 @@ def shop_quarter_uptime(
     """Each shop's open, closed and trading days in every quarter in which it has a status."""
     blocks = ops.day_blocks(read_activity(spark, source), max_days=min_gap_days)
     periods = ops.as_intervals(ops.block_history(blocks, min_gap_days=min_gap_days))
-    length = day_count(F.greatest("first_day", "q_start"), F.least("last_day", quarter_end("q_start")))
+    length = shared_day_count(("first_day", "last_day"), ("q_start", quarter_end("q_start")))
     by_status = (
         ops.by_quarter(ops.clip(periods, days.whole_quarters()))
         .groupBy("shop_id", "q_start")

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
-from tradespan.functions.values import total
+from tradespan.functions.dates import DateRange, day_count, shared_day_count
+from tradespan.functions.values import clean_label, total
+from tradespan.plans.dimension.core import shop_history
+from tradespan.plans.dimension.steps import collapse_to_scd2
 from tradespan.plans.loading.csv_loads import read_feed
+from tradespan.plans.maintenance.corrections import UPSERT, final_corrections
 from tradespan.plans.volume import read_daily_volume
-from tradespan.rules import MIN_GAP_DAYS, PERIOD, SHOP
+from tradespan.rules import MIN_GAP_DAYS, PERIOD, REPORT_RANGE, SHOP
 from tradespan.sources.csv_feed import valid_rows
 from tradespan.sources.inputs import read_activity, read_table
 from tradespan.sources.register import utc_offsets, with_local_day
@@ -81,6 +85,46 @@ def activity_receipt_reconciliation(spark: SparkSession, source: str) -> DataFra
     )
 
 
+def doubtful_closures(spark: SparkSession, source: str, *, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
+    """Closures during which the tills rang or the back office booked a day, so that uploads may just have been lost.
+
+    ``is_disproved`` tells whether those days leave no gap that reaches the threshold.
+    """
+    corrections = final_corrections(read_table(spark, source, "activity_corrections"))
+    booked = corrections.where(F.col("change_type") == UPSERT).select("shop_id", "trans_date")
+    witnessed = read_daily_receipts(spark, source).select(booked.columns).union(booked).distinct()
+    closures = ops.closed_periods(read_activity(spark, source), min_gap_days=min_gap_days)
+    previous = F.lag("trans_date").over(Window.partitionBy("shop_id", "closed_from").orderBy("trans_date"))
+    gap_to_reopening = day_count(F.max("trans_date"), "closed_to")
+    return (
+        closures.join(witnessed, "shop_id")
+        .where(F.col("trans_date").between(F.col("closed_from"), F.col("closed_to")))
+        .withColumn("gap_days", F.datediff("trans_date", F.coalesce(previous, F.date_sub("closed_from", 1))))
+        .groupBy("shop_id", "closed_from", "closed_to")
+        .agg(
+            F.count("*").alias("witnessed_days"),
+            F.greatest(F.max("gap_days"), gap_to_reopening).alias("longest_gap_days"),
+        )
+        .withColumn("is_disproved", F.col("longest_gap_days") < min_gap_days)
+    )
+
+
+def reported_status_agreement(
+    spark: SparkSession, source: str, *, days: DateRange = REPORT_RANGE, min_gap_days: int = MIN_GAP_DAYS
+) -> DataFrame:
+    """For each status that managers report, on how many days and in how many shops the log shows open or closed."""
+    reported = ops.clip(ops.as_intervals(collapse_to_scd2(spark, source)), days)
+    reported = reported.withColumn("reported_status", clean_label("status")).drop("status")
+    # Each side has a shop's disjoint periods, so the calendar bounds the rows that meet in the join.
+    return (
+        reported.join(shop_history(spark, source, min_gap_days), "shop_id")
+        .withColumn("n_days", shared_day_count(("first_day", "last_day"), ("valid_from", "valid_to")))
+        .where(F.col("n_days") > 0)
+        .groupBy("reported_status", F.col("status").alias("observed_status"))
+        .agg(F.sum("n_days").alias("n_days"), F.count_distinct("shop_id").alias("n_shops"))
+    )
+
+
 def read_daily_receipts(spark: SparkSession, source: str) -> DataFrame:
     """Each shop's number of distinct receipts, ``n_receipts``, on every local trading day with any."""
     receipts = read_table(spark, source, "till_receipts", "receipt_id", "shop_id", "sold_at").dropna().distinct()

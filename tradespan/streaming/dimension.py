@@ -29,12 +29,13 @@ def maintain_dimension(
 ) -> StreamingQuery:
     """Merge each batch of ``activity`` into the table ``dimension``, then update the table of each follower.
 
-    One job can have any of the followers in this module, so the merge is done once for all of them. A follower
-    that is added later catches up with the next batch.
+    The default is all ``FOLLOWERS``, which so share one merge. A follower that is added later catches up with the
+    next batch.
     """
     spark = activity.sparkSession
     dimension = StoredDimension(spark, f"{output}/dimension", min_gap_days)
-    following = [(StoredTable(spark, f"{output}/{name}"), follow) for name, follow in (followers or {}).items()]
+    followers = FOLLOWERS if followers is None else followers
+    following = [(StoredTable(spark, f"{output}/{name}"), follow) for name, follow in followers.items()]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(dimension.table, batch_id):
@@ -89,9 +90,8 @@ FOLLOWERS = {"open_counts": update_open_counts, "alerts": update_alerts, "change
 
 def stream_dimension_upsert(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """The stored dimension after streaming in the activity log. Late rows shorten, split or erase stored closures."""
-    return replay_table(spark, source, "shop_activity", maintain_dimension, "dimension", deliveries).select(
-        "shop_id", *PERIOD
-    )
+    job = partial(maintain_dimension, followers={})
+    return replay_table(spark, source, "shop_activity", job, "dimension", deliveries).select("shop_id", *PERIOD)
 
 
 def stream_quarter_open_counts(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:

@@ -40,9 +40,10 @@ def maintain_daily_activity(receipts: DataFrame, output: str, *, every: str | No
 
 
 def maintain_sessions(
-    receipts: DataFrame, output: str, *, min_gap: dt.timedelta = dt.timedelta(MIN_GAP_DAYS), every: str | None = None
+    receipts: DataFrame, output: str, *, min_gap_days: int = MIN_GAP_DAYS, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each shop's spells of trade, which a silence of ``min_gap`` ends, in the table ``sessions``."""
+    """Keep each shop's spells of trade, which a silence of ``min_gap_days`` ends, in the table ``sessions``."""
+    min_gap = dt.timedelta(min_gap_days)
     seen = _seen_receipts(receipts.sparkSession, output)
     sessions = StoredTable(receipts.sparkSession, f"{output}/sessions", by_hash(receipts.sparkSession, "shop_id"))
 
