@@ -11,6 +11,7 @@ from tradespan.operators.asof import (
 from tradespan.operators.blocks import (
     active_days_within,
     amend_blocks,
+    check_threshold,
     dated_rows,
     day_blocks,
     last_active_before,
@@ -20,7 +21,7 @@ from tradespan.operators.blocks import (
 )
 from tradespan.operators.calendars import by_quarter, counts_on, daily_counts, quarter_calendar, totals_on
 from tradespan.operators.changes import compare_periods, compare_versions
-from tradespan.operators.gaps import activity_gaps, check_threshold, closed_periods, day_gaps
+from tradespan.operators.gaps import activity_gaps, closed_periods, day_gaps
 from tradespan.operators.graph import connected_components, follow_links
 from tradespan.operators.history import (
     activity_spells,
@@ -29,6 +30,7 @@ from tradespan.operators.history import (
     daily_states,
     extend_history,
     gap_labelled_runs,
+    history_as_of,
     history_builds,
     spell_periods,
     status_history,

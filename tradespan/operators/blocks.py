@@ -10,8 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradespan.functions.dates import EPOCH
 from tradespan.functions.masks import MASK_BITS, bit, bits_below, highest_bit, lowest_bit
-from tradespan.rules import SHOP, TRADING_DAY
+from tradespan.rules import MIN_GAP_DAYS, SHOP, TRADING_DAY
+
+
+def check_threshold(min_gap_days: int) -> None:
+    """Refuse a threshold under which neighbouring days would enclose an empty closure."""
+    if not isinstance(min_gap_days, int) or min_gap_days < 2:
+        raise ValueError(f"min_gap_days must be a whole number of at least 2, not {min_gap_days!r}")
 
 
 def dated_rows(activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY) -> DataFrame:
@@ -23,18 +30,17 @@ def dated_rows(activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRAD
 
 
 def day_blocks(
-    activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY, max_days: int = MASK_BITS
+    activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """One row per entity and active block: ``block_start``, ``day_mask``, ``first_day``, ``last_day``, ``active_days``.
 
-    Two days of one block are less than ``max_days`` apart, so gaps of that length occur only between blocks.
+    Two days of one block are less than ``min_gap_days`` apart, so gaps of that length occur only between blocks.
     """
-    offset = F.pmod(F.unix_date(date), F.lit(min(max_days, MASK_BITS)))
-    masks = (
-        dated_rows(activity, keys, date)
-        .groupBy(*keys, F.date_sub(date, offset).alias("block_start"))
-        .agg(F.bit_or(bit(offset)).alias("day_mask"))
-    )
+    check_threshold(min_gap_days)
+    offset = F.pmod(F.unix_date(date), F.lit(min(min_gap_days, MASK_BITS)))
+    # Being provably non-null keeps Spark from inferring filters on it, with which each reader would scan the log anew.
+    block_start = F.coalesce(F.date_sub(date, offset), F.lit(EPOCH)).alias("block_start")
+    masks = dated_rows(activity, keys, date).groupBy(*keys, block_start).agg(F.bit_or(bit(offset)).alias("day_mask"))
     return _describe(masks)
 
 
@@ -44,7 +50,7 @@ def unite_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def amend_blocks(blocks: DataFrame, added: DataFrame, removed: DataFrame, keys: Sequence[str] = SHOP) -> DataFrame:
-    """The days of ``blocks`` and ``added`` that are not in ``removed``. All three need the same ``max_days``."""
+    """The days of ``blocks`` and ``added`` that are not in ``removed``. All three need the same ``min_gap_days``."""
     block = [*keys, "block_start"]
     present = blocks.unionByName(added).select(*block, "day_mask", F.lit(0).alias("removed"))
     absent = removed.select(*block, F.lit(0).alias("day_mask"), F.col("day_mask").alias("removed"))

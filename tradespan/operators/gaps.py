@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradespan.operators.blocks import dated_rows, day_blocks, last_active_before, unpack_days, with_previous_day
@@ -10,12 +10,6 @@ from tradespan.operators.skew import repeat_rows
 from tradespan.rules import MIN_GAP_DAYS, SHOP, TRADING_DAY
 
 
-def check_threshold(min_gap_days: int) -> None:
-    """Refuse a threshold under which neighbouring days would enclose an empty closure."""
-    if not isinstance(min_gap_days, int) or min_gap_days < 2:
-        raise ValueError(f"min_gap_days must be a whole number of at least 2, not {min_gap_days!r}")
-
-
 def day_gaps(blocks: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY) -> DataFrame:
     """One row per entity and active day, with ``prev_date`` and ``gap_days``; both are null on its first day.
 
@@ -29,15 +23,12 @@ def day_gaps(blocks: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_
 def activity_gaps(activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY) -> DataFrame:
     """One row per activity row, with the ``prev_date`` of the entity's previous row and the ``gap_days`` since.
 
-    Further rows of the same day have a gap of 0. They are counted before the window and written out again by
-    many tasks, so no task sorts or emits all the rows of a busy entity.
+    Further rows of the same day have a gap of 0. They are only counted, and then written out again by many tasks, so
+    no task sorts or emits all the rows of a busy entity.
     """
-    days = dated_rows(activity, keys, date).groupBy(*keys, date).agg((F.count("*") - 1).alias("repeats"))
-    previous = F.lag(date).over(Window.partitionBy(*keys).orderBy(date))
-    # The filter is always true. With the count in use on both sides of the union, they share one scan and shuffle.
-    firsts = days.where(F.col("repeats") >= 0).select(*keys, date, previous.alias("prev_date"))
-    others = repeat_rows(days, "repeats").withColumn("prev_date", F.col(date))
-    return firsts.unionByName(others).withColumn("gap_days", F.datediff(date, "prev_date"))
+    counts = dated_rows(activity, keys, date).groupBy(*keys, date).agg((F.count("*") - 1).alias("repeats"))
+    repeats = repeat_rows(counts, "repeats").withColumns({"prev_date": F.col(date), "gap_days": F.lit(0)})
+    return day_gaps(day_blocks(activity, keys, date), keys, date).unionByName(repeats)
 
 
 def closed_periods(
@@ -47,7 +38,6 @@ def closed_periods(
 
     A closure is the days strictly between two consecutive active days at least ``min_gap_days`` apart.
     """
-    check_threshold(min_gap_days)
     gap = F.datediff("first_day", "previous_day")
     return (
         with_previous_day(day_blocks(activity, keys, date, min_gap_days), keys)

@@ -1,6 +1,6 @@
 """Chains and connected groups of any length, found in a logarithmic number of passes.
 
-Every pass is checkpointed to shared storage. Its joins go through ``lookup_join``, so a node that a large share of
+Every pass is written to shared storage. Its joins go through ``lookup_join``, so a node that a large share of
 the links point at is not left to a single task.
 """
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradespan.operators.skew import Lookup, lookup_join
-from tradespan.workspace import checkpoint
+from tradespan.workspace import materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     Root and depth are null where the walk runs into a loop. Each pass doubles the distance walked.
     """
-    walks = checkpoint(
+    walks = materialize(
         links.select(
             "node", F.col("parent").alias("at"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("arrived")
         )
@@ -26,7 +26,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     # Depths have no holes. Once no walk ends at the greatest depth explored, the unfinished ones are all in loops.
     while deepest == explored:
         onward = walks.select(F.col("node").alias("at"), F.struct("at", "depth", "arrived").alias("onward"))
-        walks = checkpoint(
+        walks = materialize(
             lookup_join(walks, Lookup(onward, n_walks), ["at"], "left").select(
                 "node",
                 F.coalesce("onward.at", "at").alias("at"),
@@ -50,13 +50,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     while True:
-        edges = checkpoint(edges.distinct())
+        edges = materialize(edges.distinct())
         nodes = _neighbourhoods(edges)
         # In a star, a node with a lower neighbour has no other.
         unsettled = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
         n_nodes, n_unsettled = nodes.agg(F.count("*"), F.count_if(unsettled)).first()
         if not n_unsettled:
-            return edges.toDF("node", "component")
+            return nodes.select("node", F.col("lowest").alias("component"))
         edges = _small_star(_large_star(edges, nodes, n_nodes), n_nodes)
 
 

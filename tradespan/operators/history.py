@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradespan.functions.dates import DateRange, midnight
 from tradespan.functions.masks import lowest_bit, without_lowest_bit
 from tradespan.operators.blocks import day_blocks, last_active_before, with_previous_day
-from tradespan.operators.gaps import check_threshold, day_gaps
+from tradespan.operators.gaps import day_gaps
 from tradespan.operators.intervals import merge_spans
 from tradespan.operators.quantiles import quantile, ranked_histogram
 from tradespan.operators.skew import shuffle_tasks
@@ -22,11 +22,36 @@ from tradespan.operators.timeline import status_changes
 from tradespan.rules import CLOSED, END_OF_TIME, MIN_GAP_DAYS, OPEN, PERIOD, SHOP, TRADING_DAY
 
 
+def status_history(
+    activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY, min_gap_days: int = MIN_GAP_DAYS
+) -> DataFrame:
+    """One row per entity and period: ``status``, ``valid_from`` and ``valid_to``, both ends included.
+
+    The days between two consecutive active days at least ``min_gap_days`` apart are closed; all other days from
+    the first active one on are open. Silence after the last active day is therefore no closure.
+    """
+    return block_history(day_blocks(activity, keys, date, min_gap_days), keys, min_gap_days)
+
+
+def block_history(blocks: DataFrame, keys: Sequence[str] = SHOP, min_gap_days: int | Column = MIN_GAP_DAYS) -> DataFrame:
+    """The ``status_history`` of day blocks that were made for this threshold or a lower one."""
+    opens = F.col("previous_day").isNull() | (F.datediff("first_day", "previous_day") >= min_gap_days)
+    open_until = F.lead("previous_day", default=END_OF_TIME).over(Window.partitionBy(*keys).orderBy("block_start"))
+    closure = _period(CLOSED, F.date_add("previous_day", 1), F.date_sub("first_day", 1))
+    reopening = _period(OPEN, F.col("first_day"), F.col("open_until"))
+    return (
+        with_previous_day(blocks, keys)
+        .where(opens)
+        .withColumn("open_until", open_until)
+        .select(*keys, F.inline(F.array(closure, reopening)))
+        .where(F.col("valid_from").isNotNull())
+    )
+
+
 def activity_spells(
     activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """One row per spell: ``first_day``, ``last_day`` and the number of ``active_days``."""
-    check_threshold(min_gap_days)
     return merge_spans(day_blocks(activity, keys, date, min_gap_days), keys, min_gap_days, sums=["active_days"])
 
 
@@ -42,48 +67,24 @@ def spell_periods(
     ended = F.col("resumed").isNotNull()
     if silent_since is not None:
         ended |= F.col("last_day") <= silent_since
-    trading = F.struct(
-        F.lit(OPEN).alias("status"),
-        F.col("first_day").alias("valid_from"),
-        F.when(ended, F.col("last_day")).otherwise(END_OF_TIME).alias("valid_to"),
-        F.col("last_day").alias("last_active"),
-        *sums,
-    )
-    idle = F.struct(
-        F.lit(CLOSED).alias("status"),
-        F.date_add("last_day", 1).alias("valid_from"),
-        F.coalesce(F.date_sub("resumed", 1), F.lit(END_OF_TIME)).alias("valid_to"),
-        F.lit(None).cast("date").alias("last_active"),
-        *(F.lit(0).alias(name) for name in sums),
-    )
+    open_until = F.when(ended, F.col("last_day")).otherwise(END_OF_TIME)
+    closed_until = F.coalesce(F.date_sub("resumed", 1), F.lit(END_OF_TIME))
+    no_activity = [F.lit(None).alias("last_active"), *(F.lit(0).alias(name) for name in sums)]
+    trading = _period(OPEN, F.col("first_day"), open_until, F.col("last_day").alias("last_active"), *sums)
+    idle = _period(CLOSED, F.date_add("last_day", 1), closed_until, *no_activity)
     return spells.select(*keys, F.inline(F.when(ended, F.array(trading, idle)).otherwise(F.array(trading))))
 
 
-def status_history(
+def history_as_of(
     activity: DataFrame,
+    as_of: dt.date,
     keys: Sequence[str] = SHOP,
     date: str = TRADING_DAY,
     min_gap_days: int = MIN_GAP_DAYS,
-    as_of: dt.date | None = None,
 ) -> DataFrame:
-    """One row per entity and period: ``status``, ``valid_from`` and ``valid_to``, both ends included.
-
-    The days between two consecutive active days at least ``min_gap_days`` apart are closed; all other days from
-    the first active one on are open. Silence after the last active day is therefore no closure. With ``as_of``,
-    later activity is ignored and an entity that has by then been silent for ``min_gap_days`` ends closed.
-    """
-    silent_since = None
-    if as_of is not None:
-        activity = activity.where(F.col(date).cast("date") <= as_of)
-        silent_since = as_of - dt.timedelta(min_gap_days)
-    spells = activity_spells(activity, keys, date, min_gap_days)
-    return spell_periods(spells, keys, silent_since=silent_since).select(*keys, *PERIOD)
-
-
-def block_history(blocks: DataFrame, keys: Sequence[str] = SHOP, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
-    """The ``status_history`` of day blocks that were made with a ``max_days`` of at most ``min_gap_days``."""
-    check_threshold(min_gap_days)
-    return spell_periods(merge_spans(blocks, keys, min_gap_days), keys).select(*keys, *PERIOD)
+    """The history of the activity up to ``as_of``, in which an entity silent for ``min_gap_days`` by then ends closed."""
+    spells = activity_spells(activity.where(F.col(date).cast("date") <= as_of), keys, date, min_gap_days)
+    return spell_periods(spells, keys, silent_since=as_of - dt.timedelta(min_gap_days)).select(*keys, *PERIOD)
 
 
 def daily_states(
@@ -98,7 +99,6 @@ def daily_states(
     An entity has no rows before its first activity. Every block answers for the days up to the next block, so the
     daily rows are never joined, shuffled or sorted.
     """
-    check_threshold(min_gap_days)
     in_order = Window.partitionBy(*keys).orderBy("block_start")
     continues = F.datediff("first_day", "previous_day") < min_gap_days
     # A fixed number of tasks, because adaptive execution would size them by the blocks, not by the days they become.
@@ -174,7 +174,6 @@ def adaptive_history(
 
     The threshold is ``median_multiple`` times the entity's median gap, and at least ``min_gap_days``.
     """
-    check_threshold(min_gap_days)
     blocks = day_blocks(activity, keys, date, min_gap_days)
     medians = (
         ranked_histogram(day_gaps(blocks, keys, date), keys, "gap_days")
@@ -183,9 +182,8 @@ def adaptive_history(
     )
     threshold = F.greatest(F.col("median_gap") * median_multiple, F.lit(min_gap_days))
     blocks = blocks.join(medians, list(keys), "left").withColumn("threshold_days", threshold)
-    entity = [*keys, "threshold_days"]
-    spells = merge_spans(blocks, entity, F.col("threshold_days"))
-    return spell_periods(spells, entity).select(*keys, *PERIOD, "threshold_days")
+    periods = block_history(blocks, [*keys, "threshold_days"], F.col("threshold_days"))
+    return periods.select(*keys, *PERIOD, "threshold_days")
 
 
 def gap_labelled_runs(
@@ -196,7 +194,6 @@ def gap_labelled_runs(
     A run goes from its first to its last active day, so idle days between runs belong to none. The last run has
     no end.
     """
-    check_threshold(min_gap_days)
     # Only a block's first day can end a long gap, so the label can change only on its first and second day.
     first = F.struct(
         F.when(F.datediff("first_day", "previous_day") >= min_gap_days, CLOSED).otherwise(OPEN).alias("status"),
@@ -213,3 +210,7 @@ def gap_labelled_runs(
     run_end = F.lead("previous_day").over(Window.partitionBy(*keys).orderBy("valid_from"))
     runs = status_changes(labelled, keys, "valid_from").withColumn("valid_to", F.coalesce(run_end, F.lit(END_OF_TIME)))
     return runs.select(*keys, *PERIOD)
+
+
+def _period(status: str, valid_from: Column, valid_to: Column, *details: Column | str) -> Column:
+    return F.struct(F.lit(status).alias("status"), valid_from.alias("valid_from"), valid_to.alias("valid_to"), *details)

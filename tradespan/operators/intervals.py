@@ -28,7 +28,7 @@ def clip(intervals: DataFrame, days: DateRange) -> DataFrame:
 def merge_spans(
     spans: DataFrame,
     keys: Sequence[str],
-    min_gap: int | dt.timedelta | Column,
+    min_gap: int | dt.timedelta,
     *,
     first: str = "first_day",
     last: str = "last_day",

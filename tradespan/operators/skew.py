@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradespan.workspace import checkpoint
+from tradespan.workspace import materialize
 
 # Generous for the numbers, dates and short labels that lookups consist of.
 _BYTES_PER_FIELD = 16
@@ -25,7 +25,7 @@ class Lookup:
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
         """Compute ``frame`` once and count it."""
-        rows = checkpoint(frame)
+        rows = materialize(frame)
         return cls(rows, rows.count())
 
     def fits_broadcast(self) -> bool:
@@ -54,10 +54,7 @@ def lookup_join(
 def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """A shuffle join that deals the facts of each hot key out to several tasks, and copies its lookup rows to them.
-
-    Identical fact rows stay together, so they should be aggregated first.
-    """
+    """A shuffle join that deals the facts of each hot key out to several tasks, and copies its lookup rows to them."""
     hot = F.broadcast(_hot_keys(facts, on))
 
     def with_salts(side: DataFrame) -> DataFrame:
@@ -65,7 +62,9 @@ def salted_join(
         return side.join(hot, F.struct(*on) == F.col("_hot_key"), "left")
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_salts(facts).select(*facts.columns, F.pmod(F.xxhash64(*facts.columns), salts).alias("_salt"))
+    # The partition separates even identical rows, and unlike a random number it is the same when a task is retried.
+    ticket = F.xxhash64(*facts.columns, F.spark_partition_id())
+    dealt = with_salts(facts).select(*facts.columns, F.pmod(ticket, salts).alias("_salt"))
     copied = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     # A fixed number of tasks, because adaptive execution would size them by the join's input, not by its output.
     dealt = dealt.repartition(shuffle_tasks(facts.sparkSession), *on, "_salt")

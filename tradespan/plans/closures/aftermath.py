@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradespan import operators as ops
 from tradespan.functions.dates import DAYS_PER_YEAR
 from tradespan.functions.values import ratio, total
 from tradespan.plans.dimension.steps import closed_periods
-from tradespan.plans.volume import read_daily_volume
+from tradespan.plans.volume import uploads
 from tradespan.rules import MIN_GAP_DAYS, SHOP
+from tradespan.sources.inputs import read_table
 
 
 def recurring_closures(
@@ -31,15 +33,14 @@ def reopening_recovery(
     spark: SparkSession, source: str, *, span_days: int = 28, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """Each shop's volume in the four weeks after a closure against the four weeks before it."""
-    flanks = F.array(F.date_sub("closed_from", "distance"), F.date_add("closed_to", "distance"))
-    nearby_days = (
-        closed_periods(spark, source, min_gap_days=min_gap_days)
-        .withColumn("distance", F.explode(F.sequence(F.lit(1), F.lit(span_days), F.lit(1))))
-        .withColumn("trans_date", F.explode(flanks))
-    )
-    is_before = F.col("trans_date") < F.col("closed_from")
+    closures = ops.Lookup.of(closed_periods(spark, source, min_gap_days=min_gap_days).drop("idle_days"))
+    day = F.col("trans_date")
+    is_near = day.between(F.date_sub("closed_from", span_days), F.date_add("closed_to", span_days))
+    is_before = day < F.col("closed_from")
+    # Joining first leaves only the rows around closures to be searched for copies.
+    nearby = ops.lookup_join(read_table(spark, source, "shop_activity"), closures, SHOP, where=is_near)
     return (
-        nearby_days.join(read_daily_volume(spark, source), ["shop_id", "trans_date"])
+        uploads(nearby)
         .groupBy("shop_id", "closed_from", "closed_to")
         .agg(total("n_trans", is_before).alias("volume_before"), total("n_trans", ~is_before).alias("volume_after"))
         .withColumn("recovery_ratio", ratio(F.col("volume_after"), F.col("volume_before")))

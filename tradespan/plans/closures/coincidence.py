@@ -8,7 +8,7 @@ from tradespan.functions.dates import day_count
 from tradespan.plans.dimension.steps import closed_periods
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.inputs import read_table
-from tradespan.workspace import checkpoint
+from tradespan.workspace import materialize
 
 # Half of a grid cell's eight neighbours; the other half find the cell from their side.
 _NEIGHBOUR_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -33,7 +33,7 @@ def overlapping_closure_pairs(spark: SparkSession, source: str, *, min_gap_days:
     shared_days = F.sum("shared_days")
     either_closed = F.max(F.col("earlier.closed_days") + F.col("later.closed_days")) - shared_days
     return (
-        ops.overlaps(checkpoint(closures), ["franchisee_id"], bin_days=min_gap_days - 1)
+        ops.overlaps(materialize(closures), ["franchisee_id"], bin_days=min_gap_days - 1)
         .groupBy("franchisee_id", F.least(*shops).alias("shop_a"), F.greatest(*shops).alias("shop_b"))
         .agg(shared_days.alias("shared_days"), (shared_days / either_closed).alias("overlap_share"))
     )
@@ -54,7 +54,7 @@ def closure_waves(
         F.floor(F.unix_date("first_day") / side).alias("column"),
         F.floor(F.unix_date("last_day") / side).alias("row"),
     )
-    closures = checkpoint(_closures_by(spark, source, "district_id", min_gap_days).withColumn("cell", cell))
+    closures = materialize(_closures_by(spark, source, "district_id", min_gap_days).withColumn("cell", cell))
     waves = ops.connected_components(_linked_cells(closures, tolerance_days)).toDF("cell", "wave")
     return (
         ops.lookup_join(closures, ops.Lookup.of(waves), ["cell"], "left")

@@ -45,7 +45,7 @@ def status_history_trailing_closure(
     spark: SparkSession, source: str, *, as_of: dt.date = REPORT_RANGE.last, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """The dimension as of a day, in which shops that went silent and have not come back end closed."""
-    return ops.status_history(read_activity(spark, source), min_gap_days=min_gap_days, as_of=as_of)
+    return ops.history_as_of(read_activity(spark, source), as_of, min_gap_days=min_gap_days)
 
 
 def status_history_positive_days(spark: SparkSession, source: str, *, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:

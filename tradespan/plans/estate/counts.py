@@ -19,7 +19,7 @@ def open_shops_daily(
     spark: SparkSession, source: str, *, days: DateRange = REPORT_RANGE, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """The numbers of open, closed and really trading shops on every day."""
-    blocks = ops.day_blocks(read_activity(spark, source), max_days=min_gap_days)
+    blocks = ops.day_blocks(read_activity(spark, source), min_gap_days=min_gap_days)
     periods = ops.as_intervals(ops.block_history(blocks, min_gap_days=min_gap_days))
     by_status = ops.daily_counts(periods, days, {"n_open": _has(OPEN), "n_closed": _has(CLOSED)})
     trading = (
@@ -103,7 +103,7 @@ def shop_cohort_retention(
 ) -> DataFrame:
     """Shops by the quarter of their first trade: how many are open at later quarter starts, and how many trade then."""
     quarters = days.quarter_starts()
-    blocks = ops.day_blocks(read_activity(spark, source), max_days=min_gap_days)
+    blocks = ops.day_blocks(read_activity(spark, source), min_gap_days=min_gap_days)
     first_day = F.min("valid_from").over(Window.partitionBy(*SHOP))
     history = ops.block_history(blocks, min_gap_days=min_gap_days).withColumn(
         "cohort_start", F.trunc(first_day, "quarter")

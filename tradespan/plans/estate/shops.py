@@ -21,7 +21,7 @@ def shop_quarter_uptime(
     spark: SparkSession, source: str, *, days: DateRange = REPORT_RANGE, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """Each shop's open, closed and trading days in every quarter in which it has a status."""
-    blocks = ops.day_blocks(read_activity(spark, source), max_days=min_gap_days)
+    blocks = ops.day_blocks(read_activity(spark, source), min_gap_days=min_gap_days)
     periods = ops.as_intervals(ops.block_history(blocks, min_gap_days=min_gap_days))
     length = shared_day_count(("first_day", "last_day"), ("q_start", quarter_end("q_start")))
     by_status = (

@@ -40,7 +40,7 @@ def restate_corrected_shops(dimension: StoredDimension, activity: DataFrame, cor
     """
 
     def blocks(rows: DataFrame) -> DataFrame:
-        return ops.day_blocks(rows, max_days=dimension.min_gap_days)
+        return ops.day_blocks(rows, min_gap_days=dimension.min_gap_days)
 
     with cached(final_corrections(corrections)) as changes:
         shops = ops.Lookup.of(changes.select(*SHOP).distinct())

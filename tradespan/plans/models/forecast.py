@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradespan.functions.dates import DateRange
 from tradespan.plans.volume import read_daily_volume
-from tradespan.workspace import checkpoint
+from tradespan.workspace import materialize
 
 _HORIZON_DAYS = 28
 _HISTORY_DAYS = 84
@@ -22,7 +22,7 @@ def daily_volume_forecast(spark: SparkSession, source: str, *, start: dt.date =
     before ``start``.
     """
     needed = DateRange(start - dt.timedelta(_HISTORY_DAYS + _HORIZON_DAYS), start + dt.timedelta(_HORIZON_DAYS - 1))
-    daily = checkpoint(read_daily_volume(spark, source).where(needed.contains("trans_date")))
+    daily = materialize(read_daily_volume(spark, source).where(needed.contains("trans_date")))
     weekly = _fit(daily, start, [_best_half_life(daily, start - dt.timedelta(_HORIZON_DAYS))])
     active = daily.where(DateRange.before(start, _HORIZON_DAYS).contains("trans_date")).select("shop_id").distinct()
     return (

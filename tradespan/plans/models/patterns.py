@@ -5,10 +5,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradespan import operators as ops
 from tradespan.functions.dates import iso_weekday
 from tradespan.functions.values import total
-from tradespan.plans.volume import read_uploads
-from tradespan.workspace import checkpoint
+from tradespan.plans.volume import uploads
+from tradespan.sources.inputs import read_table
+from tradespan.workspace import materialize
 
 # k-means can settle in a poor optimum, so the best of several starts is kept.
 _SEEDS = (1, 2, 3)
@@ -18,22 +20,27 @@ def trading_pattern_clusters(
     spark: SparkSession, source: str, *, n_clusters: int = 4, min_trading_days: int = 28
 ) -> DataFrame:
     """Each established shop's busiest weekday and its cluster of weekly patterns, such as weekend or weekday trade."""
-    profiles = checkpoint(_weekly_profiles(read_uploads(spark, source)).where(F.col("trading_days") >= min_trading_days))
-    if profiles.isEmpty():
+    profiles = _weekly_profiles(read_table(spark, source, "shop_activity"))
+    profiles = materialize(profiles.where(F.col("trading_days") >= min_trading_days))
+    # Spark's k-means fails unless its seeding finds k distinct points; each seeding step can be relied on for one.
+    k = len(profiles.select("features").distinct().take(n_clusters))
+    if k < 2:
         return profiles.drop("features").withColumn("cluster_no", F.lit(0))
-    models = [KMeans(k=n_clusters, seed=seed, predictionCol="cluster_no").fit(profiles) for seed in _SEEDS]
+    models = [KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster_no").fit(profiles) for seed in _SEEDS]
     return min(models, key=lambda model: model.summary.trainingCost).transform(profiles).drop("features")
 
 
-def _weekly_profiles(uploads: DataFrame) -> DataFrame:
+def _weekly_profiles(activity: DataFrame) -> DataFrame:
     """Each shop's ``trading_days``, its ``peak_weekday`` and, as ``features``, the weekdays' shares of its sales."""
+    trade = activity.where(F.col("n_trans") > 0)
+    trading_days = ops.day_blocks(trade).groupBy("shop_id").agg(F.sum("active_days").alias("trading_days"))
     by_weekday = F.array(*(total("n_trans", F.col("weekday") == weekday) for weekday in range(1, 8)))
     return (
-        uploads.where(F.col("n_trans") > 0)
-        .groupBy("shop_id", "trans_date")
-        .agg(F.sum("n_trans").alias("n_trans"), iso_weekday("trans_date").alias("weekday"))
+        uploads(trade)
+        .withColumn("weekday", iso_weekday("trans_date"))
         .groupBy("shop_id")
-        .agg(F.count("*").alias("trading_days"), F.sum("n_trans").alias("n_trans"), by_weekday.alias("sales"))
+        .agg(F.sum("n_trans").alias("n_trans"), by_weekday.alias("sales"))
+        .join(trading_days, "shop_id")
         .select(
             "shop_id",
             "trading_days",

@@ -7,7 +7,7 @@ from tradespan import operators as ops
 from tradespan.functions.values import ratio, total
 from tradespan.plans.volume import read_daily_volume
 from tradespan.rules import END_OF_TIME, SHOP
-from tradespan.workspace import checkpoint
+from tradespan.workspace import materialize
 
 NORMAL = "normal"
 REDUCED = "reduced"
@@ -31,7 +31,7 @@ def volume_regime_periods(spark: SparkSession, source: str) -> DataFrame:
     counts as reduced is learned from all shops together. Each period has its ``trading_days``, its ``volume`` and
     that volume relative to the usual.
     """
-    days = checkpoint(_trading_days(read_daily_volume(spark, source)))
+    days = materialize(_trading_days(read_daily_volume(spark, source)))
     nearby = Window.partitionBy(*SHOP).orderBy("trans_date").rowsBetween(-_REACH, _REACH)
     is_low = F.col("is_shortfall") & (F.col("level") <= _reduced_level(days))
     log_end = days.agg(F.max("trans_date")).scalar()

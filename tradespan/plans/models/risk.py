@@ -13,7 +13,7 @@ from tradespan.functions.values import total
 from tradespan.plans.volume import uploads
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.inputs import read_table
-from tradespan.workspace import checkpoint
+from tradespan.workspace import materialize
 
 _HORIZON_DAYS = 92
 _RECENT_DAYS = 14
@@ -37,7 +37,7 @@ def closure_risk_model(
 def score_shops(past: DataFrame, cutoff: dt.date, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
     """Fit a logistic regression on earlier cut-offs, a quarter apart, and give each active shop its ``risk``."""
     cutoffs = [cutoff - dt.timedelta(_HORIZON_DAYS * steps) for steps in range(_TRAINING_CUTOFFS + 1)]
-    examples = checkpoint(
+    examples = materialize(
         _rhythms(past, cutoffs, min_gap_days)
         .join(_volumes(past, cutoffs), ["shop_id", "cutoff"])
         .select("shop_id", "cutoff", _features().alias("features"), F.col("went_silent").cast("double").alias("label"))
@@ -53,7 +53,6 @@ def score_shops(past: DataFrame, cutoff: dt.date, min_gap_days: int = MIN_GAP_DA
 
 def _rhythms(activity: DataFrame, cutoffs: list[dt.date], min_gap_days: int) -> DataFrame:
     """Per cut-off and shop that is active then: how regularly it had traded, and whether it went silent afterwards."""
-    ops.check_threshold(min_gap_days)
 
     def day(offset: int) -> Column:
         return F.date_add("cutoff", offset)
@@ -63,7 +62,7 @@ def _rhythms(activity: DataFrame, cutoffs: list[dt.date], min_gap_days: int) ->
     idle_after = (F.date_add("last_day", 1), F.date_sub("resumed", 1))
     horizon, horizon_last_year = ((day(-back), day(_HORIZON_DAYS - 1 - back)) for back in (0, DAYS_PER_YEAR))
     return (
-        ops.with_previous_day(ops.day_blocks(activity, max_days=min_gap_days))
+        ops.with_previous_day(ops.day_blocks(activity, min_gap_days=min_gap_days))
         .withColumn("resumed", F.lead("first_day").over(Window.partitionBy(*SHOP).orderBy("block_start")))
         .withColumn("cutoff", F.explode(date_array(cutoffs)))
         .groupBy("shop_id", "cutoff")

@@ -15,7 +15,7 @@ from tradespan.rules import MIN_GAP_DAYS, PERIOD, REPORT_RANGE, SHOP
 from tradespan.sources.csv_feed import valid_rows
 from tradespan.sources.inputs import read_activity, read_table
 from tradespan.sources.register import utc_offsets, with_local_day
-from tradespan.workspace import checkpoint
+from tradespan.workspace import materialize
 
 
 def activity_quality_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -57,7 +57,7 @@ def csv_table_parity(spark: SparkSession, source: str, *, min_gap_days: int = MI
     from_csv = valid_rows(read_feed(spark, source)).select("shop_id", "trans_date", F.lit(True).alias("from_csv"))
     from_table = read_activity(spark, source).withColumn("from_csv", F.lit(False))
     keys = ["shop_id", "from_csv"]
-    blocks = ops.day_blocks(from_csv.unionByName(from_table), keys, max_days=min_gap_days)
+    blocks = ops.day_blocks(from_csv.unionByName(from_table), keys, min_gap_days=min_gap_days)
     covered = blocks.withColumn("in_feed", F.bool_or("from_csv").over(Window.partitionBy(*SHOP))).where("in_feed")
     return (
         ops.block_history(covered, keys, min_gap_days)
@@ -69,7 +69,7 @@ def csv_table_parity(spark: SparkSession, source: str, *, min_gap_days: int = MI
 
 def activity_receipt_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """For the shops with connected tills, the days on which the log and the receipts disagree."""
-    rung_up = checkpoint(read_daily_receipts(spark, source))
+    rung_up = materialize(read_daily_receipts(spark, source))
     connected = ops.Lookup.of(rung_up.select(*SHOP).distinct())
     logged = ops.lookup_join(read_daily_volume(spark, source), connected, SHOP, "left_semi")
     finding = (

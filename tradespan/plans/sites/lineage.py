@@ -33,7 +33,7 @@ def site_status_history(spark: SparkSession, source: str, *, min_gap_days: int =
     A site is all shops connected by predecessors, and goes by the lowest of their ids.
     """
     sites = ops.connected_components(_listed_links(_read_register(spark, source))).toDF("shop_id", "site_id")
-    blocks = ops.day_blocks(read_activity(spark, source), max_days=min_gap_days)
+    blocks = ops.day_blocks(read_activity(spark, source), min_gap_days=min_gap_days)
     by_site = blocks.join(sites, "shop_id", "left").withColumn("site_id", F.coalesce("site_id", "shop_id"))
     return ops.block_history(ops.unite_blocks(by_site, ["site_id"]), ["site_id"], min_gap_days)
 

@@ -86,19 +86,20 @@ def parsed_files(text: DataFrame) -> Iterator[DataFrame]:
         yield _mark_headers(located.select("file_name", line_no.alias("line_no"), *content))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 2_000_000) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
     """Write archived lines back as CSV files beneath ``folder``, to run the file-based jobs on them again.
 
     Each file becomes a folder ``file_name=<name>`` of parts that start with the header, so that a huge file is
     written by many tasks.
     """
-    body = lines.where(F.col("line_no") != HEADER_LINE_NO).select(
+    parts = lines.select(
         "file_name",
         F.lpad(F.floor(F.col("line_no") / lines_per_part).cast("string"), 10, "0").alias("part"),
         "line_no",
         F.regexp_replace("raw_line", "[\r\n]", "\N{REPLACEMENT CHARACTER}").alias("raw_line"),
     )
-    headers = body.select("file_name", "part").distinct().withColumn("raw_line", F.lit(HEADER))
+    body = parts.where(F.col("line_no") != HEADER_LINE_NO)
+    headers = parts.select("file_name", "part").distinct().withColumn("raw_line", F.lit(HEADER))
     (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition(shuffle_tasks(lines.sparkSession), "file_name", "part")
@@ -112,10 +113,12 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 2_000_000
 
 
 def _parse(lines: DataFrame, origin: list[str]) -> DataFrame:
-    pieces = F.split("raw_line", ",", len(FIELDS) + 1)
-    values = [_value(F.get(pieces, index), field).alias(field.column) for index, field in enumerate(FIELDS)]
+    texts = lines.withColumn("pieces", F.split("raw_line", ",", len(FIELDS) + 1)).withColumns(
+        {field.column: F.btrim(F.get("pieces", index), F.lit(_PADDING)) for index, field in enumerate(FIELDS)}
+    )
     # Filters stay above a generator, whereas a plain projection would be parsed again for each of them.
-    typed = lines.select(*origin, "raw_line", F.inline(F.array(F.struct(F.size(pieces).alias("n_fields"), *values))))
+    values = F.struct(F.size("pieces").alias("n_fields"), *map(_value, FIELDS))
+    typed = texts.select(*origin, "raw_line", F.inline(F.array(values)))
     reason = F.coalesce(
         F.when(F.col("n_fields") != len(FIELDS), "field_count"),
         *(F.when(F.col(field.column).isNull(), field.reason) for field in FIELDS if field.reason),
@@ -146,9 +149,9 @@ def _mark_headers(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({"is_header": is_header, "reason": F.when(~is_header, F.col("reason"))})
 
 
-def _value(piece: Column, field: Field) -> Column:
-    text = F.btrim(piece, F.lit(_PADDING))
-    return F.when(text.rlike(rf"\A{field.pattern}\z"), text.try_cast(field.data_type))
+def _value(field: Field) -> Column:
+    text = F.col(field.column)
+    return F.when(text.rlike(rf"\A{field.pattern}\z"), text.try_cast(field.data_type)).alias(field.column)
 
 
 def _located(text: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tradespan.streaming.batches import lacks_batch, start
 from tradespan.streaming.replay import DELIVERIES, replay_csv_feed
 
 _DAY = ("shop_id", "trans_date")
+_TRADING_DAYS_SCHEMA = "shop_id bigint, trans_date date, n_lines bigint, n_files bigint"
 
 
 def ingest_files(text: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -35,4 +36,5 @@ def ingest_files(text: DataFrame, output: str, *, every: str | None = None) -> S
 
 def stream_csv_ingest(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
     """The days on which each shop traded, with the lines and files that said so, from the CSV files as a stream."""
-    return replay_csv_feed(spark, source, ingest_files, "trading_days", deliveries)
+    trading_days = replay_csv_feed(spark, source, ingest_files, "trading_days", deliveries)
+    return trading_days.read() if trading_days.exists else spark.createDataFrame([], _TRADING_DAYS_SCHEMA)

@@ -14,8 +14,6 @@ from tradespan.sources.stored import StoredTable, by_hash
 from tradespan.streaming.batches import lacks_batch, start
 from tradespan.streaming.replay import DELIVERIES, replay_table
 
-_ARRIVAL = ("shop_id", "trans_date", "loaded_at")
-
 
 def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep each shop's numbers of rows and of rows behind in the table ``lateness``.
@@ -29,14 +27,14 @@ def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(arrivals, batch_id):
-            arrivals.append(batch.groupBy(*_ARRIVAL).agg(F.count("*").alias("n_rows")), batch_id=batch_id)
+            arrivals.append(batch.withColumn("n_rows", F.lit(1)), batch_id=batch_id)
         if lacks_batch(lateness, batch_id):
             new = arrivals.changes_since(arrivals.version - 1).added
             earlier = arrivals.read(arrivals.version - 1)
             shops = new.groupBy(*SHOP).agg(F.min("loaded_at").alias("batch_start"))
             lateness.merge(shops, SHOP, lambda stored, _: _advance(stored, shops, new, earlier), batch_id=batch_id)
 
-    return start(ops.dated_rows(activity).select(*_ARRIVAL), output, apply_batch, every)
+    return start(ops.dated_rows(activity).select("shop_id", "trans_date", "loaded_at"), output, apply_batch, every)
 
 
 def stream_out_of_order_rows(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
@@ -52,6 +50,7 @@ def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, earlier
     in_order = F.col("last_loaded_at") < F.col("batch_start")
     stored = stored.join(shops, "shop_id")
     carried = stored.where(in_order).drop("batch_start")
+    # A row of no weight stands in for all that a shop sent before.
     rows = new.union(carried.select("shop_id", "newest_day", "last_loaded_at", F.lit(0)))
     rewound = ops.Lookup.of(stored.where(~in_order).select(*SHOP))
     if rewound.max_rows:
@@ -60,27 +59,37 @@ def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, earlier
 
 
 def _measure(arrivals: DataFrame) -> DataFrame:
-    """Parts of each shop's state. The windows see only the first and last arrival of each trading day."""
-    # A day is overtaken when the first row of any later day arrives; its rows after that moment are behind.
-    later_days = Window.partitionBy(*SHOP).orderBy(F.desc("trans_date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = arrivals.groupBy("shop_id", "trans_date").agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
-    overtaken = (
-        days.withColumn("overtaken_at", F.min("first").over(later_days))
-        .where(F.col("overtaken_at") < F.col("last"))
-        .select("shop_id", "trans_date", "overtaken_at")
-    )
-    counts = ops.lookup_join(arrivals, ops.Lookup.of(overtaken), ["shop_id", "trans_date"], "left").select(
-        "shop_id", "n_rows", F.when(F.col("loaded_at") > F.col("overtaken_at"), F.col("n_rows")).alias("n_behind")
-    )
-    # Rows loaded together are taken oldest day first, so none of them is behind another.
-    newest_day = F.max("trans_date").over(Window.partitionBy(*SHOP).orderBy("last_loaded_at", "trans_date"))
-    distances = days.withColumn("last_loaded_at", F.explode(F.array_distinct(F.array("first", "last")))).select(
+    """What each arrival adds to its shop's state."""
+    overtaken = ops.Lookup.of(_overtaken_days(arrivals))
+    return ops.lookup_join(arrivals, overtaken, ["shop_id", "trans_date"], "left").select(
         "shop_id",
-        "last_loaded_at",
+        "n_rows",
+        F.when(F.col("loaded_at") > F.col("overtaken_at"), F.col("n_rows")).alias("n_behind"),
+        F.coalesce("days_behind", F.lit(0)).alias("max_days_behind"),
         F.col("trans_date").alias("newest_day"),
-        F.datediff(newest_day, "trans_date").alias("max_days_behind"),
+        F.col("loaded_at").alias("last_loaded_at"),
+    )
+
+
+def _overtaken_days(arrivals: DataFrame) -> DataFrame:
+    """The trading days with rows behind: when a later day first arrived, and how far behind their last row was.
+
+    The windows see only the first and last arrival of each day, so the calendar bounds them even for the busiest shop.
+    """
+    later_days = Window.partitionBy(*SHOP).orderBy(F.desc("trans_date")).rowsBetween(Window.unboundedPreceding, -1)
+    # Rows loaded together are taken oldest day first, so none of them is behind another.
+    newest_day = F.max("trans_date").over(Window.partitionBy(*SHOP).orderBy("loaded_at", "trans_date"))
+    is_overtaken = F.col("overtaken_at") < F.col("last")
+    moments = F.when(is_overtaken & (F.col("first") < F.col("last")), F.array("first", "last")).otherwise(F.array("first"))
+    return (
+        arrivals.groupBy("shop_id", "trans_date")
+        .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+        .withColumn("overtaken_at", F.min("first").over(later_days))
+        .withColumn("loaded_at", F.explode(moments))
+        .withColumn("days_behind", F.datediff(newest_day, "trans_date"))
+        .where(is_overtaken & (F.col("loaded_at") == F.col("last")))
+        .select("shop_id", "trans_date", "overtaken_at", "days_behind")
     )
-    return counts.unionByName(distances, allowMissingColumns=True)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

@@ -42,11 +42,11 @@ def replay_table(
 
 def replay_csv_feed(
     spark: SparkSession, source: str, job: StreamJob, result: str, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Run ``job(stream, output)`` over the archived CSV files in any order, and read the table ``result`` it leaves."""
+) -> StoredTable:
+    """Run ``job(stream, output)`` over the archived CSV files in any order, and open the table ``result`` it leaves."""
     lines = read_table(spark, source, "activity_csv_lines")
     folder = new_folder(spark, "replay")
     for number in range(deliveries):
         csv_feed.restore_files(lines.where(F.pmod(F.xxhash64("file_name"), deliveries) == number), f"{folder}/landing")
         job(csv_feed.stream_files(spark, f"{folder}/landing"), folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/{result}").read()
+    return StoredTable(spark, f"{folder}/{result}")

@@ -20,9 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="tradespan-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradespan-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -31,10 +30,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into the shared folder and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialize(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the shared folder and read it back, which cuts its lineage.
+
+    Unlike ``DataFrame.checkpoint``, a written table is compressed and tells the optimiser its true size. Checkpoints
+    inherit estimated sizes, which grow in a loop of joins until planning takes longer than the work.
+    """
+    folder = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
