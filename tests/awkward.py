@@ -104,7 +104,8 @@ def awkward_tables(seed):
     def listing(shop_id):
         shop_format = chance.choice(["kiosk", "Kiosk ", "stall", "unknown", " ", None])
         predecessor = chance.choice([None, None, 777, shop_id, *chance.sample(SHOPS, 5)])
-        return shop_id, shop_format, chance.choice([1, 1, 1, 2, 3, 4, 77, None]), chance.choice([1, 1, 2, None]), predecessor
+        district, franchisee = chance.choice([1, 1, 1, 2, 3, 4, 77, None]), chance.choice([1, 1, 2, None])
+        return shop_id, shop_format, district, franchisee, predecessor
 
     files = {name: [] for name in ("a.csv", "A.csv", "_b.csv", "in/büro 1%.csv", "", "x" * 300)}
     sound_lines = [f"{shop_id},{today},1" for shop_id, today in with_copies(trading_days) if shop_id in range(12)]

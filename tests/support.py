@@ -97,10 +97,13 @@ def expected_history(records, min_gap_days=30):
         gap = min(date for date in active if date >= today) - max(date for date in active if date <= today)
         return "closed" if gap.days >= min_gap_days else "open"
 
+    def periods(active):
+        return runs((today, status(active, today)) for today in days_between(min(active), max(active)))
+
     return bag(
         (shop, label, first, FOREVER if last == max(active) else last)
         for shop, active in dates.items()
-        for label, first, last in runs((today, status(active, today)) for today in days_between(min(active), max(active)))
+        for label, first, last in periods(active)
     )
 
 

@@ -56,16 +56,19 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     text = csv_feed.read_files(spark, str(tmp_path))
     assert text.select("split_start").distinct().count() > 5
     with csv_feed.parsed_files(text) as parsed:
-        assert rows(csv_feed.valid_rows(parsed).select("line_no", "shop_id")) == bag([(n, n) for n in range(2, 400)] * 2)
+        numbers = rows(csv_feed.valid_rows(parsed).select("line_no", "shop_id"))
+    assert numbers == bag([(n, n) for n in range(2, 400)] * 2)
 
 
 def test_files_restored_in_parts_parse_like_the_archive(spark, awkward_source, tmp_path):
     lines = read_table(spark, awkward_source, "activity_csv_lines")
     csv_feed.restore_files(lines, str(tmp_path), lines_per_part=40)
-    content = ["line_no", "shop_id", "trans_date", "n_trans", "reason"]
-    archived = csv_feed.parse_archive(lines)
+
+    def content(parsed):
+        return rows(parsed.where("NOT is_header").select("line_no", "shop_id", "trans_date", "n_trans", "reason"))
+
     with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path))) as restored:
-        assert rows(restored.where("NOT is_header").select(content)) == rows(archived.where("NOT is_header").select(content))
+        assert content(restored) == content(csv_feed.parse_archive(lines))
         assert restored.select("file_name").distinct().count() == lines.select("file_name").distinct().count()
 
 

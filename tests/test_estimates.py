@@ -27,7 +27,9 @@ def test_active_shops_are_close_to_the_exact_numbers(spark, request, tables):
 
 
 def test_sketches_stay_small_and_do_not_count_a_shop_twice(spark):
-    activity = spark.range(300_000).selectExpr("id % 200000 AS shop_id", "make_date(2021, 1 + id div 150000, 1) trans_date")
+    activity = spark.range(300_000).selectExpr(
+        "id % 200000 AS shop_id", "make_date(2021, 1 + id div 150000, 1) AS trans_date"
+    )
     monthly = sketches.monthly_sketches(activity)
     assert monthly.agg(F.max(F.length("shops"))).first()[0] < 17_000
     year = sketches.roll_up_sketches(monthly).where("grain = 'year'").first()

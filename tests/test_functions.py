@@ -1,15 +1,16 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, day, frame, moment, rows
+from tests.support import bag, day, frame, rows
 from tradespan.functions import masks
-from tradespan.functions.dates import DateRange, epoch_seconds, shared_day_count
+from tradespan.functions.dates import DateRange, day_bin, shared_day_count
 
 
 def test_bit_positions_are_exact_on_both_sides_of_every_power_of_two(spark):
     values = {value for n in range(masks.MASK_BITS) for value in (2**n, 2**n + 1, 2 ** (n + 1) - 1)}
     mask = F.col("mask")
-    found = frame(spark, [(0,), *zip(values)], "mask bigint").select(mask, masks.lowest_bit(mask), masks.highest_bit(mask))
+    cases = frame(spark, [(0,), *zip(values)], "mask bigint")
+    found = cases.select(mask, masks.lowest_bit(mask), masks.highest_bit(mask))
     expected = [(value, (value & -value).bit_length() - 1, value.bit_length() - 1) for value in values]
     assert rows(found) == bag([(0, None, None), *expected])
 
@@ -19,10 +20,9 @@ def test_bits_below_a_position_outside_the_mask(spark):
     assert spark.range(1).select(*parts).first() == (0, 0, 0b11, 0b1011, 0b1011)
 
 
-def test_epoch_seconds_ignore_daylight_saving(spark):
-    skipped_by_local_clocks = moment("2021-03-14", hours=2.5)
-    seconds = frame(spark, [(skipped_by_local_clocks,)], "at timestamp_ntz").select(epoch_seconds("at")).first()[0]
-    assert seconds == (skipped_by_local_clocks - moment("1970-01-01")).total_seconds()
+def test_bins_are_equally_wide_on_both_sides_of_1970(spark):
+    days = ("1969-12-01", "1969-12-02", "1969-12-31", "1970-01-01", "1970-01-30", "1970-01-31")
+    assert spark.range(1).select(*(day_bin(F.lit(day(text)), 30) for text in days)).first() == (-2, -1, -1, 0, 0, 1)
 
 
 def test_shared_days_of_touching_apart_and_open_ended_stretches(spark):
@@ -35,7 +35,7 @@ def test_shared_days_of_touching_apart_and_open_ended_stretches(spark):
 
 def test_range_knows_its_months_and_quarters():
     days = DateRange.parse("2020-11-02..2021-04-01")
-    assert days.month_starts() == [day(f"{month}-01") for month in ("2020-12", "2021-01", "2021-02", "2021-03", "2021-04")]
+    assert days.month_starts() == [day("2020-12-01"), *(day(f"2021-0{month}-01") for month in range(1, 5))]
     assert days.quarter_starts() == [day("2021-01-01"), day("2021-04-01")]
     assert str(days.whole_quarters()) == "2020-10-01..2021-06-30"
     assert str(DateRange.before(day("2021-03-01"), 28)) == "2021-02-01..2021-02-28"

@@ -133,7 +133,8 @@ def test_first_and_last_possible_dates(spark):
 
 def test_compound_text_keys_and_timestamps(spark):
     events = [("a", "x", moment(0, hours=23)), ("a", "x", moment(3)), ("a", "y", moment(1)), ("a", None, moment(1))]
-    history = ops.status_history(frame(spark, events, "user string, app string, at timestamp_ntz"), ["user", "app"], "at", 3)
+    logins = frame(spark, events, "user string, app string, at timestamp_ntz")
+    history = ops.status_history(logins, ["user", "app"], "at", min_gap_days=3)
     assert rows(history) == bag(
         [
             ("a", "x", "open", day(0), day(0)),

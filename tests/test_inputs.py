@@ -26,7 +26,10 @@ def test_narrower_types_and_zoned_times_are_converted(spark, activity_with):
 
 @pytest.mark.parametrize(
     ("columns", "message"),
-    [("7 AS shop_id", "no column trans_date"), ("7 AS shop_id, '2021-01-01' AS trans_date", "string, but must be date")],
+    [
+        ("7 AS shop_id", "no column trans_date"),
+        ("7 AS shop_id, '2021-01-01' AS trans_date", "string, but must be date"),
+    ],
 )
 def test_a_table_of_the_wrong_shape_is_refused(spark, activity_with, columns, message):
     with pytest.raises(SchemaError, match=message):

@@ -29,7 +29,8 @@ def covering(records):
 
 
 def by_day(stretches):
-    return bag((key, today, value) for key, first, last, value in stretches.collect() for today in days_between(first, last))
+    found = stretches.collect()
+    return bag((key, today, value) for key, first, last, value in found for today in days_between(first, last))
 
 
 @given(records=intervals)

@@ -57,7 +57,8 @@ def test_backfill_counts_a_half_finished_year_once(spark, tmp_path):
 
 def test_restating_touches_only_the_corrected_shops(spark, dimension):
     changes = [(1, day(0), "delete"), (1, day(70), "delete"), (2, day(35), "upsert"), (9, day(1), "upsert")]
-    issued = frame(spark, [(n, *change, 1, moment(99)) for n, change in enumerate(changes)], SCHEMAS["activity_corrections"])
+    records = [(n, *change, 1, moment(99)) for n, change in enumerate(changes)]
+    issued = frame(spark, records, SCHEMAS["activity_corrections"])
     row_of_an_uncorrected_shop = (3, day(35))
     corrections.restate_corrected_shops(dimension, log(spark, [*EARLY, row_of_an_uncorrected_shop]), issued)
     assert rows(dimension.periods()) == expected_history([*EARLY[2:], (2, day(35)), (9, day(1))])

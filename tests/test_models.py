@@ -106,7 +106,10 @@ def test_forecast_continues_a_weekly_pattern_however_young_the_shop(spark, sourc
 def test_clusters_explain_the_weekly_profiles(spark, request, tables, unexplained_share):
     source = request.getfixturevalue(f"{tables}_source")
     shops = {shop: days for shop, days in volumes(source, "n_trans > 0").items() if len(days) >= 28}
-    sales = {shop: np.bincount([date.weekday() for date in days], list(days.values()), 7) for shop, days in shops.items()}
+    sales = {
+        shop: np.bincount([date.weekday() for date in days], weights=list(days.values()), minlength=7)
+        for shop, days in shops.items()
+    }
     result = trading_pattern_clusters(spark, source).collect()
     assert bag(row[:3] for row in result) == bag((shop, len(shops[shop]), sales[shop].argmax() + 1) for shop in shops)
 
@@ -125,7 +128,8 @@ def test_equal_profiles_share_a_cluster_when_there_are_fewer_profiles_than_clust
         return lambda date: shop * ((date.weekday() >= 5) == (shop % 2 == 0))
 
     activity = [row for shop in range(1, 7) for row in trade(shop, days_between(day(0), day(139)), volume_of(shop))]
-    clusters = dict(trading_pattern_clusters(spark, source_of(shop_activity=activity))["shop_id", "cluster_no"].collect())
+    result = trading_pattern_clusters(spark, source_of(shop_activity=activity)).collect()
+    clusters = {row.shop_id: row.cluster_no for row in result}
     assert clusters[1] == clusters[3] == clusters[5] != clusters[2] == clusters[4] == clusters[6]
 
 

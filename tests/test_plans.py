@@ -31,7 +31,7 @@ def test_the_dimension_reads_two_columns_and_aggregates_them_before_any_shuffle(
     assert "ReadSchema: struct<shop_id:bigint,trans_date:date>" in first_stage
     assert "PushedFilters: [IsNotNull(shop_id), IsNotNull(trans_date)]" in first_stage
     assert "partial_bit_or" in first_stage
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange") == 2
 
 
 @pytest.mark.parametrize(

@@ -23,7 +23,7 @@ def facts(spark):
 
 @pytest.fixture
 def lookup(spark):
-    return frame(spark, [(None, 0), *((key, limit) for key in range(300) for limit in (10, 3000))], "key bigint, top int")
+    return frame(spark, [(key, top) for key in (None, *range(300)) for top in (10, 3000)], "key bigint, top int")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -45,12 +45,21 @@ def test_salting_spreads_copies_and_null_keys(facts, lookup, setting):
 )
 def test_broadcast_follows_the_limit_of_the_session(lookup, setting, limit, n_rows, fits):
     setting("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert ops.Lookup(lookup, n_rows).fits_broadcast() == fits
+    assert ops.Lookup.at_most(n_rows, lookup).fits_broadcast() == fits
+
+
+def test_long_texts_count_towards_the_size_of_a_lookup(spark):
+    short, long = (spark.range(200).select(F.repeat(F.lit("x"), length).alias("name")) for length in (10, 100_000))
+    assert (ops.Lookup.of(short).fits_broadcast(), ops.Lookup.of(long).fits_broadcast()) == (True, False)
 
 
 def test_running_maximum_in_groups_equals_one_window(spark):
     records = spark.range(500).selectExpr(
-        "id % 2 AS key", "id % 7 AS coarse", "id div 50 AS fine", "id", "if(id % 5 = 0, null, hash(id) % 40 + id) AS value"
+        "id",
+        "id % 2 AS key",
+        "id % 7 AS coarse",
+        "id div 50 AS fine",
+        "if(id % 5 = 0, null, hash(id) % 40 + id) AS value",
     )
     order = ["coarse", "fine", "id"]
     earlier = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

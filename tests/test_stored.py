@@ -69,6 +69,18 @@ def test_rows_of_another_shape_are_refused(table, pairs):
         table.append(pairs((3, 3)).withColumn("value", F.lit("three")))
 
 
+def test_keys_of_another_type_are_refused(table, pairs):
+    with pytest.raises(ValueError, match="smallint"):
+        table.upsert(pairs((1, 0)).withColumn("key", F.col("key").cast("smallint")), ["key"])
+
+
+def test_unused_folders_leave_out_what_kept_versions_need(table, pairs):
+    table.upsert(pairs((1, 0)), ["key"])
+    table.upsert(pairs((1, 5)), ["key"])
+    assert table.unused_folders(keep_versions=2) == []
+    assert [Path(folder).name[:8] for folder in table.unused_folders(keep_versions=1)] == ["00000002"]
+
+
 def test_reading_a_missing_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()

@@ -126,24 +126,25 @@ def test_rows_in_any_order_count_once_across_a_stop(spark, tmp_path, awkward_sou
 
 def test_receipts_are_flagged_once_without_broadcasts(spark, tmp_path, awkward_source, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    stream = Stream(spark, tmp_path, partial(receipts.flag_receipts_while_closed, source=awkward_source), "till_receipts")
+    job = partial(receipts.flag_receipts_while_closed, source=awkward_source)
+    stream = Stream(spark, tmp_path, job, "till_receipts")
     first, second = shuffled_halves(awkward_source, "till_receipts")
     stream.land(first).land(second + first).drain(max_files=1)
     stream.assert_meets("flagged", receipts.stream_receipts_while_closed, awkward_source)
 
 
 def test_sessions_split_at_exactly_the_gap_and_a_late_receipt_unites_them(spark, tmp_path):
-    def receipt(receipt_id, shop, sold_at):
-        return receipt_id, shop, None, sold_at, moment(99)
-
-    just_inside = moment(30, microseconds=-1)
     stream = Stream(spark, tmp_path, receipts.maintain_sessions, "till_receipts")
-    stream.land([receipt(1, 1, moment(0)), receipt(2, 1, moment(30)), receipt(3, 2, moment(0)), receipt(4, 2, just_inside)])
-    stream.drain()
-    unbroken = (2, moment(0), just_inside, 2)
-    assert rows(stream.read("sessions")) == bag([(1, moment(0), moment(0), 1), (1, moment(30), moment(30), 1), unbroken])
-    stream.land([receipt(5, 1, moment(15)), receipt(1, 1, moment(0))]).drain()
-    assert rows(stream.read("sessions")) == bag([(1, moment(0), moment(30), 3), unbroken])
+
+    def sessions_after(*sales):
+        stream.land([(receipt_id, shop, None, sold_at, moment(99)) for receipt_id, shop, sold_at in sales]).drain()
+        return rows(stream.read("sessions"))
+
+    start, at_gap, just_inside = moment(0), moment(30), moment(30, microseconds=-1)
+    unbroken = (2, start, just_inside, 2)
+    split = sessions_after((1, 1, start), (2, 1, at_gap), (3, 2, start), (4, 2, just_inside))
+    assert split == bag([(1, start, start, 1), (1, at_gap, at_gap, 1), unbroken])
+    assert sessions_after((5, 1, moment(15)), (1, 1, start)) == bag([(1, start, at_gap, 3), unbroken])
 
 
 def test_csv_files_count_once_across_a_stop(spark, tmp_path):
@@ -155,6 +156,17 @@ def test_csv_files_count_once_across_a_stop(spark, tmp_path):
     assert stream.read("rejected_lines").drop("file_name").collect() == [(4, "TOTAL,,10", "shop_id")]
 
 
+def test_a_job_goes_on_live_after_a_replay_but_cannot_be_replayed_twice(spark, tmp_path, source_of):
+    old, new = ((receipt_id, 7, None, moment(0), moment(receipt_id)) for receipt_id in (1, 2))
+    source = source_of(till_receipts=[old])
+    stream = Stream(spark, tmp_path, receipts.maintain_daily_activity, "till_receipts")
+    receipts.stream_daily_activity(spark, source, output=str(tmp_path))
+    stream.land([old, new]).drain()
+    assert stream.read("daily").collect() == [(7, day(0), 2, moment(0), moment(0))]
+    with pytest.raises(FileExistsError):
+        receipts.stream_daily_activity(spark, source, output=str(tmp_path))
+
+
 def test_a_checkpoint_older_than_its_tables_is_refused(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(log(spark, []), batch_id=5)

@@ -112,6 +112,6 @@ def midnight(day: dt.date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def epoch_seconds(column: str) -> Column:
-    """Whole seconds from 1970 to the timestamp without time zone in ``column``."""
-    return (F.col(column) - midnight(EPOCH)).cast("long")
+def day_bin(day: Column | str, width: int) -> Column:
+    """The number of the stretch of ``width`` days, counted from 1970, that ``day`` falls into."""
+    return F.floor(F.unix_date(day) / width)

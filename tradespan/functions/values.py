@@ -1,9 +1,14 @@
-"""Small conventions for labels, totals and ratios that the jobs share."""
+"""Small conventions for periods, labels, totals and ratios that the jobs share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def period(status: str, valid_from: Column, valid_to: Column, *details: Column | str) -> Column:
+    """A struct with the columns of a period, followed by any ``details``."""
+    return F.struct(F.lit(status).alias("status"), valid_from.alias("valid_from"), valid_to.alias("valid_to"), *details)
+
+
 def clean_label(label: Column | str) -> Column:
     """The label in lower case without surrounding spaces; null if nothing is left."""
     return F.nullif(F.lower(F.trim(label)), F.lit(""))

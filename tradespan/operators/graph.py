@@ -27,7 +27,7 @@ def follow_links(links: DataFrame) -> DataFrame:
     while deepest == explored:
         onward = walks.select(F.col("node").alias("at"), F.struct("at", "depth", "arrived").alias("onward"))
         walks = materialize(
-            lookup_join(walks, Lookup(onward, n_walks), ["at"], "left").select(
+            lookup_join(walks, Lookup.at_most(n_walks, onward), ["at"], "left").select(
                 "node",
                 F.coalesce("onward.at", "at").alias("at"),
                 (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
@@ -36,8 +36,8 @@ def follow_links(links: DataFrame) -> DataFrame:
         )
         explored = 2 * explored + 1
         deepest = walks.where("arrived").agg(F.max("depth")).first()[0]
-    arrived = F.col("arrived")
-    return walks.select("node", F.when(arrived, F.col("at")).alias("root"), F.when(arrived, F.col("depth")).alias("depth"))
+    root, depth = (F.when(F.col("arrived"), F.col(name)) for name in ("at", "depth"))
+    return walks.select("node", root.alias("root"), depth.alias("depth"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -68,12 +68,12 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
     """Hand each node's higher neighbours to the lowest node that it knows."""
-    lowest = Lookup(nodes.select(F.col("node").alias("low"), "lowest"), n_nodes)
+    lowest = Lookup.at_most(n_nodes, nodes.select(F.col("node").alias("low"), "lowest"))
     return lookup_join(edges, lowest, ["low"]).select("high", F.col("lowest").alias("low"))
 
 
 def _small_star(edges: DataFrame, n_nodes: int) -> DataFrame:
     """Attach each node and its lower neighbours to the lowest of them."""
-    lowest = Lookup(edges.groupBy("high").agg(F.min("low").alias("lowest")), n_nodes)
+    lowest = Lookup.at_most(n_nodes, edges.groupBy("high").agg(F.min("low").alias("lowest")))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return lookup_join(edges, lowest, ["high"]).select(moved.alias("high"), F.col("lowest").alias("low"))

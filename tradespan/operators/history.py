@@ -1,21 +1,15 @@
-"""Build a type-2 history of open and closed periods from an activity log.
+"""Build a type-2 history of open and closed periods from an activity log."""
 
-A *spell* is a maximal stretch of activity without a long gap. Spells are the open periods and the days between them
-the closed ones. Because new activity can only extend or unite spells, they are also all that has to be kept to
-bring a history up to date.
-"""
-
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradespan.functions.dates import DateRange, midnight
+from tradespan.functions.dates import DateRange
 from tradespan.functions.masks import lowest_bit, without_lowest_bit
+from tradespan.functions.values import period
 from tradespan.operators.blocks import day_blocks, last_active_before, with_previous_day
 from tradespan.operators.gaps import day_gaps
-from tradespan.operators.intervals import merge_spans
 from tradespan.operators.quantiles import quantile, ranked_histogram
 from tradespan.operators.skew import shuffle_tasks
 from tradespan.operators.timeline import status_changes
@@ -33,60 +27,26 @@ def status_history(
     return block_history(day_blocks(activity, keys, date, min_gap_days), keys, min_gap_days)
 
 
-def block_history(blocks: DataFrame, keys: Sequence[str] = SHOP, min_gap_days: int | Column = MIN_GAP_DAYS) -> DataFrame:
-    """The ``status_history`` of day blocks that were made for this threshold or a lower one."""
-    opens = F.col("previous_day").isNull() | (F.datediff("first_day", "previous_day") >= min_gap_days)
+def block_history(
+    blocks: DataFrame, keys: Sequence[str] = SHOP, min_gap_days: int | Column = MIN_GAP_DAYS
+) -> DataFrame:
+    """The ``status_history`` of day blocks that were made for this threshold or a lower one.
+
+    Only the blocks with which an entity opens matter. Each gives an open period and, unless it is the first, the
+    closure before it.
+    """
     open_until = F.lead("previous_day", default=END_OF_TIME).over(Window.partitionBy(*keys).orderBy("block_start"))
-    closure = _period(CLOSED, F.date_add("previous_day", 1), F.date_sub("first_day", 1))
-    reopening = _period(OPEN, F.col("first_day"), F.col("open_until"))
+    closure = period(CLOSED, F.date_add("previous_day", 1), F.date_sub("first_day", 1))
+    opening = period(OPEN, F.col("first_day"), F.col("open_until"))
     return (
         with_previous_day(blocks, keys)
-        .where(opens)
+        .where(_opens(min_gap_days))
         .withColumn("open_until", open_until)
-        .select(*keys, F.inline(F.array(closure, reopening)))
+        .select(*keys, F.inline(F.array(closure, opening)))
         .where(F.col("valid_from").isNotNull())
     )
 
 
-def activity_spells(
-    activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY, min_gap_days: int = MIN_GAP_DAYS
-) -> DataFrame:
-    """One row per spell: ``first_day``, ``last_day`` and the number of ``active_days``."""
-    return merge_spans(day_blocks(activity, keys, date, min_gap_days), keys, min_gap_days, sums=["active_days"])
-
-
-def spell_periods(
-    spells: DataFrame, keys: Sequence[str] = SHOP, *, silent_since: dt.date | None = None, sums: Sequence[str] = ()
-) -> DataFrame:
-    """Turn spells into periods, with the ``last_active`` day of each open one.
-
-    The last spell stays open for good, unless it ended on or before ``silent_since``. The columns named in
-    ``sums`` go to the open periods and are 0 on closed ones.
-    """
-    spells = spells.withColumn("resumed", F.lead("first_day").over(Window.partitionBy(*keys).orderBy("first_day")))
-    ended = F.col("resumed").isNotNull()
-    if silent_since is not None:
-        ended |= F.col("last_day") <= silent_since
-    open_until = F.when(ended, F.col("last_day")).otherwise(END_OF_TIME)
-    closed_until = F.coalesce(F.date_sub("resumed", 1), F.lit(END_OF_TIME))
-    no_activity = [F.lit(None).alias("last_active"), *(F.lit(0).alias(name) for name in sums)]
-    trading = _period(OPEN, F.col("first_day"), open_until, F.col("last_day").alias("last_active"), *sums)
-    idle = _period(CLOSED, F.date_add("last_day", 1), closed_until, *no_activity)
-    return spells.select(*keys, F.inline(F.when(ended, F.array(trading, idle)).otherwise(F.array(trading))))
-
-
-def history_as_of(
-    activity: DataFrame,
-    as_of: dt.date,
-    keys: Sequence[str] = SHOP,
-    date: str = TRADING_DAY,
-    min_gap_days: int = MIN_GAP_DAYS,
-) -> DataFrame:
-    """The history of the activity up to ``as_of``, in which an entity silent for ``min_gap_days`` by then ends closed."""
-    spells = activity_spells(activity.where(F.col(date).cast("date") <= as_of), keys, date, min_gap_days)
-    return spell_periods(spells, keys, silent_since=as_of - dt.timedelta(min_gap_days)).select(*keys, *PERIOD)
-
-
 def daily_states(
     activity: DataFrame,
     days: DateRange,
@@ -94,23 +54,23 @@ def daily_states(
     date: str = TRADING_DAY,
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> DataFrame:
-    """For each entity and ``report_day`` in ``days``: its ``status``, since ``valid_from``, and its ``last_active`` day.
+    """Per entity and ``report_day`` in ``days``: its ``status``, since ``valid_from``, and its ``last_active`` day.
 
     An entity has no rows before its first activity. Every block answers for the days up to the next block, so the
     daily rows are never joined, shuffled or sorted.
     """
     in_order = Window.partitionBy(*keys).orderBy("block_start")
-    continues = F.datediff("first_day", "previous_day") < min_gap_days
     # A fixed number of tasks, because adaptive execution would size them by the blocks, not by the days they become.
     blocks = day_blocks(activity, keys, date, min_gap_days).repartition(shuffle_tasks(activity.sparkSession), *keys)
     blocks = with_previous_day(blocks, keys).withColumns(
         {
             "resumed": F.lead("first_day").over(in_order),
-            "opened": F.max(F.when(continues, None).otherwise(F.col("first_day"))).over(in_order),
+            "opened": F.max(F.when(_opens(min_gap_days), F.col("first_day"))).over(in_order),
         }
     )
-    first, last = F.greatest("first_day", F.lit(days.first)), F.least(F.date_sub("resumed", 1), F.lit(days.last))
-    expanded = blocks.where(first <= last).withColumn("_day", F.explode(F.sequence(F.unix_date(first), F.unix_date(last))))
+    first = F.unix_date(F.greatest("first_day", F.lit(days.first)))
+    last = F.unix_date(F.least(F.date_sub("resumed", 1), F.lit(days.last)))
+    expanded = blocks.where(first <= last).withColumn("_day", F.explode(F.sequence(first, last)))
     day = F.date_from_unix_date("_day")
     is_closed = (day > F.col("last_day")) & (F.datediff("resumed", "last_day") >= min_gap_days)
     return expanded.select(
@@ -122,47 +82,6 @@ def daily_states(
     )
 
 
-def extend_history(
-    history: DataFrame,
-    spells: DataFrame,
-    keys: Sequence[str] = SHOP,
-    min_gap_days: int = MIN_GAP_DAYS,
-    sums: Sequence[str] = (),
-) -> DataFrame:
-    """Add the spells of further activity, however late, to a result of ``spell_periods``.
-
-    The earlier log is not needed. Adding the same spells twice changes nothing but the columns in ``sums``.
-    """
-    known = history.where(F.col("status") == OPEN).select(
-        *keys, F.col("valid_from").alias("first_day"), F.col("last_active").alias("last_day"), *sums
-    )
-    united = merge_spans(known.unionByName(spells.select(known.columns)), keys, min_gap_days, sums=sums)
-    return spell_periods(united, keys, sums=sums)
-
-
-def history_builds(
-    activity: DataFrame,
-    build_days: Sequence[dt.date],
-    keys: Sequence[str] = SHOP,
-    date: str = TRADING_DAY,
-    arrived: str = "loaded_at",
-    min_gap_days: int = MIN_GAP_DAYS,
-) -> DataFrame:
-    """For each ``build_day``, the history of the rows that had arrived before that day.
-
-    A build at the end of time sees all rows. The log is read once, whatever the number of builds: each row goes to
-    the first build that saw it, and only the resulting spells are repeated for the later builds.
-    """
-    days = sorted(set(build_days))
-    first_build = F.coalesce(
-        *(F.lit(day) if day == END_OF_TIME else F.when(F.col(arrived) < midnight(day), day) for day in days)
-    )
-    spells = activity_spells(activity.withColumn("first_build", first_build), [*keys, "first_build"], date, min_gap_days)
-    seen = spells.withColumn("build_day", F.explode(F.lit(days))).where(F.col("build_day") >= F.col("first_build"))
-    build = [*keys, "build_day"]
-    return spell_periods(merge_spans(seen.repartition(*keys), build, min_gap_days), build).select(*build, *PERIOD)
-
-
 def adaptive_history(
     activity: DataFrame,
     keys: Sequence[str] = SHOP,
@@ -207,10 +126,10 @@ def gap_labelled_runs(
     )
     blocks = with_previous_day(day_blocks(activity, keys, date, min_gap_days), keys)
     labelled = blocks.select(*keys, F.inline(F.array(first, second))).where(F.col("valid_from").isNotNull())
-    run_end = F.lead("previous_day").over(Window.partitionBy(*keys).orderBy("valid_from"))
-    runs = status_changes(labelled, keys, "valid_from").withColumn("valid_to", F.coalesce(run_end, F.lit(END_OF_TIME)))
-    return runs.select(*keys, *PERIOD)
+    run_end = F.lead("previous_day", default=END_OF_TIME).over(Window.partitionBy(*keys).orderBy("valid_from"))
+    return status_changes(labelled, keys, "valid_from").withColumn("valid_to", run_end).select(*keys, *PERIOD)
 
 
-def _period(status: str, valid_from: Column, valid_to: Column, *details: Column | str) -> Column:
-    return F.struct(F.lit(status).alias("status"), valid_from.alias("valid_from"), valid_to.alias("valid_to"), *details)
+def _opens(min_gap_days: int | Column) -> Column:
+    """Whether a block is its entity's first or follows a closure."""
+    return F.col("previous_day").isNull() | (F.datediff("first_day", "previous_day") >= min_gap_days)

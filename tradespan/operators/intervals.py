@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradespan.functions.dates import DateRange, day_count
+from tradespan.functions.dates import DateRange, day_bin, day_count
 from tradespan.functions.masks import bit, highest_bit
 from tradespan.operators.skew import salted_join
 
@@ -21,8 +21,8 @@ def as_intervals(frame: DataFrame, first: str = "valid_from", last: str = "valid
 
 def clip(intervals: DataFrame, days: DateRange) -> DataFrame:
     """The part of each interval that lies within ``days``."""
-    inside = {"first_day": F.greatest("first_day", F.lit(days.first)), "last_day": F.least("last_day", F.lit(days.last))}
-    return intervals.withColumns(inside).where(F.col("first_day") <= F.col("last_day"))
+    first, last = F.greatest("first_day", F.lit(days.first)), F.least("last_day", F.lit(days.last))
+    return intervals.where(first <= last).withColumns({"first_day": first, "last_day": last})
 
 
 def merge_spans(
@@ -125,9 +125,10 @@ def overlaps(intervals: DataFrame, keys: Sequence[str], bin_days: int) -> DataFr
     """
     others = [name for name in intervals.columns if name not in (*keys, "first_day")]
     interval = F.struct("first_day", *others)
-    first_bin, last_bin = (F.floor(F.unix_date(end) / bin_days) for end in ("first_day", "last_day"))
+    first_bin, last_bin = day_bin("first_day", bin_days), day_bin("last_day", bin_days)
     starting = intervals.select(*keys, first_bin.alias("_bin"), interval.alias("later"))
-    running = intervals.select(*keys, F.explode(F.sequence(first_bin, last_bin)).alias("_bin"), interval.alias("earlier"))
+    every_bin = F.explode(F.sequence(first_bin, last_bin))
+    running = intervals.select(*keys, every_bin.alias("_bin"), interval.alias("earlier"))
     starts_within = (F.col("earlier") < F.col("later")) & (F.col("later.first_day") <= F.col("earlier.last_day"))
     shared_days = day_count("later.first_day", F.least("earlier.last_day", "later.last_day"))
     pairs = salted_join(starting, running, [*keys, "_bin"], where=starts_within)

@@ -28,7 +28,8 @@ def sample_entities(frame: DataFrame, key: str, one_in: int, seed: int = 0) -> S
     """
     ticket = F.xxhash64(F.lit(seed), key)
     rows = frame.where(F.col(key).isNotNull())
-    tickets = rows.select(key).distinct().select(ticket.alias("ticket"), F.shiftright(ticket, 64 - _SLOT_BITS).alias("slot"))
+    slot = F.shiftright(ticket, 64 - _SLOT_BITS)
+    tickets = rows.select(key).distinct().select(ticket.alias("ticket"), slot.alias("slot"))
     with cached(tickets):
         slots = ranked_histogram(tickets, [], "slot")
         edge = slots.where(F.col("up_to") * one_in >= F.col("n_values")).orderBy("slot").first()

@@ -6,32 +6,43 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
+from tradespan.functions.values import total
 from tradespan.workspace import materialize
 
-# Generous for the numbers, dates and short labels that lookups consist of.
-_BYTES_PER_FIELD = 16
+# What a number or date takes in a broadcast table, with its share of the row's overhead.
+_BYTES_PER_VALUE = 16
 
 _COPIES_PER_CHUNK = 10_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """The side of a join that has few rows per key, with an upper bound on its row count."""
+    """The side of a join that has few rows per key, with an upper bound on its size."""
 
     rows: DataFrame
-    max_rows: int
+    max_bytes: int
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
-        """Compute ``frame`` once and count it."""
+        """Compute ``frame`` once and measure it."""
         rows = materialize(frame)
-        return cls(rows, rows.count())
+        texts = (total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+        return cls(rows, rows.agg(sum(texts, F.count("*") * _fixed_width(rows.schema))).first()[0])
+
+    @classmethod
+    def at_most(cls, n_rows: int, frame: DataFrame) -> "Lookup":
+        """A lookup of numbers and dates that is known to have no more than ``n_rows`` rows."""
+        return cls(frame, n_rows * _fixed_width(frame.schema))
+
+    def is_empty(self) -> bool:
+        """Whether there are certainly no rows."""
+        return self.max_bytes == 0
 
     def fits_broadcast(self) -> bool:
         """Whether the rows stay within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-        size = max(self.max_rows, 1) * len(self.rows.columns) * _BYTES_PER_FIELD
-        return size <= _broadcast_limit(self.rows.sparkSession)
+        return self.max_bytes <= _broadcast_limit(self.rows.sparkSession)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -120,6 +131,10 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _fixed_width(kind: DataType) -> int:
+    return sum(_fixed_width(field.dataType) for field in kind) if isinstance(kind, StructType) else _BYTES_PER_VALUE
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting.strip().lower()).groups()

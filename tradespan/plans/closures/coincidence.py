@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
-from tradespan.functions.dates import day_count
+from tradespan.functions.dates import day_bin, day_count
 from tradespan.plans.dimension.steps import closed_periods
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.inputs import read_table
@@ -49,11 +49,7 @@ def closure_waves(
     are compared, so the graph is bounded by the calendar however many shops a district has.
     """
     side = tolerance_days + 1
-    cell = F.struct(
-        "district_id",
-        F.floor(F.unix_date("first_day") / side).alias("column"),
-        F.floor(F.unix_date("last_day") / side).alias("row"),
-    )
+    cell = F.struct("district_id", day_bin("first_day", side).alias("column"), day_bin("last_day", side).alias("row"))
     closures = materialize(_closures_by(spark, source, "district_id", min_gap_days).withColumn("cell", cell))
     waves = ops.connected_components(_linked_cells(closures, tolerance_days)).toDF("cell", "wave")
     return (
@@ -81,7 +77,8 @@ def _linked_cells(closures: DataFrame, tolerance_days: int) -> DataFrame:
     """Neighbouring cells that hold two linked closures. A cell has at most ``(tolerance_days + 1) ** 2`` points."""
 
     def linked(one: Column, other: Column) -> Column:
-        return F.greatest(*(F.abs(F.datediff(one[end], other[end])) for end in ("first_day", "last_day"))) <= tolerance_days
+        distances = (F.abs(F.datediff(one[end], other[end])) for end in ("first_day", "last_day"))
+        return F.greatest(*distances) <= tolerance_days
 
     def neighbour(right: int, up: int) -> Column:
         return F.col("cell").withField("column", F.col("cell.column") + right).withField("row", F.col("cell.row") + up)

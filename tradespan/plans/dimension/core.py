@@ -34,7 +34,9 @@ def first_periods(dimension: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame
 
 def shop_dimension_from_table(spark: SparkSession, source: str, *, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
     """Each shop's open and closed periods, ordered by shop and start."""
-    return shop_history(spark, source, min_gap_days).orderBy(*DIMENSION_ORDER)
+    # Partitioning by ranges of shops serves both the windows and the final order, which saves a shuffle.
+    blocks = ops.day_blocks(read_activity(spark, source), min_gap_days=min_gap_days).repartitionByRange("shop_id")
+    return ops.block_history(blocks, min_gap_days=min_gap_days).orderBy(*DIMENSION_ORDER)
 
 
 def shops_with_closed_periods(spark: SparkSession, source: str, *, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:

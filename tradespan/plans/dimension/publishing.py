@@ -1,14 +1,14 @@
 """Hand the dimension to other systems, as a warehouse table or as CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradespan.plans.dimension.core import DIMENSION_ORDER, shop_history
+from tradespan.plans.dimension.core import DIMENSION_ORDER, shop_dimension_from_table, shop_history
 from tradespan.rules import END_OF_TIME, MIN_GAP_DAYS, PERIOD
 from tradespan.sources.stored import StoredTable
-from tradespan.workspace import cached, new_folder
+from tradespan.workspace import new_folder
 
-_CSV_OPTIONS = {"header": "true", "dateFormat": "yyyy-MM-dd", "enforceSchema": "false"}
+_CSV_OPTIONS = {"format": "csv", "header": "true", "dateFormat": "yyyy-MM-dd", "enforceSchema": "false"}
 _EXAMPLES_IN_ERROR = 5
 
 
@@ -16,32 +16,33 @@ class UnsoundDimensionError(ValueError):
     """Some shop's periods are not contiguous, or do not end in exactly one current period."""
 
 
+def check_dimension(dimension: DataFrame) -> None:
+    """Raise ``UnsoundDimensionError`` unless each shop's periods are contiguous and only the last one is current."""
+    next_start = F.lead("valid_from").over(Window.partitionBy("shop_id").orderBy("valid_from"))
+    ends_well = F.coalesce(F.datediff(next_start, "valid_to") == 1, F.col("valid_to") == END_OF_TIME)
+    complete = F.col("shop_id").isNotNull() & F.col("status").isNotNull() & (F.col("valid_from") <= F.col("valid_to"))
+    unsound = dimension.withColumn("is_sound", complete & ends_well).where("is_sound IS NOT TRUE")
+    if examples := unsound.select(_period_key()).take(_EXAMPLES_IN_ERROR):
+        raise UnsoundDimensionError(f"see the periods {', '.join(key for (key,) in examples)}")
+
+
 def publish(dimension: DataFrame, path: str, view: str | None = None) -> DataFrame:
-    """Check ``dimension``, make it the current version of the table at ``path`` and read it back.
+    """Write ``dimension``, check the written files, make them the current table at ``path`` and read it back.
 
     Rows gain a ``version_no``, an ``is_current`` flag and a ``period_key`` that stays the same from build to build.
-    If the check or the write fails, readers go on seeing the earlier version. ``view`` names a catalog view that is
+    If the write or the check fails, readers go on seeing the earlier version. ``view`` names a catalog view that is
     pointed at the new version for SQL users.
     """
     spark = dimension.sparkSession
-    table = StoredTable(spark, path)
-    in_order = Window.partitionBy("shop_id").orderBy("valid_from")
-    is_current = F.col("valid_to") == END_OF_TIME
-    next_start = F.lead("valid_from").over(in_order)
-    continues = F.when(next_start.isNull(), is_current).otherwise(F.datediff(next_start, "valid_to") == 1)
-    complete = F.col("shop_id").isNotNull() & F.col("status").isNotNull() & (F.col("valid_from") <= F.col("valid_to"))
-    checked = dimension.select(
+    rows = dimension.select(
         "shop_id",
         *PERIOD,
-        F.row_number().over(in_order).alias("version_no"),
-        is_current.alias("is_current"),
-        F.concat_ws("/", "shop_id", "valid_from").alias("period_key"),
-        F.coalesce(complete & continues, F.lit(False)).alias("is_sound"),
+        F.row_number().over(Window.partitionBy("shop_id").orderBy("valid_from")).alias("version_no"),
+        (F.col("valid_to") == END_OF_TIME).alias("is_current"),
+        _period_key().alias("period_key"),
     )
-    with cached(checked):
-        if faults := checked.where(~F.col("is_sound")).select("period_key").take(_EXAMPLES_IN_ERROR):
-            raise UnsoundDimensionError(f"not published; see the periods {', '.join(key for (key,) in faults)}")
-        table.replace(checked.drop("is_sound"))
+    table = StoredTable(spark, path, check=check_dimension)
+    table.replace(rows)
     if view is not None:
         (folder,) = table.folders()
         files = f"parquet.`{folder.replace('`', '``')}`"
@@ -54,14 +55,14 @@ def export_csv(dimension: DataFrame, path: str) -> str:
 
     Every file has a header. Taken by name, the files hold the periods in order of shop and start.
     """
-    export = StoredTable(dimension.sparkSession, path, file_format="csv", options=_CSV_OPTIONS)
+    export = StoredTable(dimension.sparkSession, path, options=_CSV_OPTIONS)
     export.replace(dimension.select("shop_id", *PERIOD).orderBy(*DIMENSION_ORDER))
     return current_export(dimension.sparkSession, path)
 
 
 def current_export(spark: SparkSession, path: str) -> str:
     """The folder of the latest complete export beneath ``path``."""
-    export = StoredTable(spark, path, file_format="csv")
+    export = StoredTable(spark, path)
     if not export.exists:
         raise FileNotFoundError(f"there is no export at {path}")
     (folder,) = export.folders()
@@ -84,6 +85,11 @@ def dimension_csv_export(
     spark: SparkSession, source: str, *, output: str | None = None, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """Export the dimension as sorted CSV files with ISO dates, and return their fields as a recipient reads them."""
-    folder = export_csv(shop_history(spark, source, min_gap_days), output or new_folder(spark, "export"))
+    dimension = shop_dimension_from_table(spark, source, min_gap_days=min_gap_days)
+    folder = export_csv(dimension, output or new_folder(spark, "export"))
     as_text = ", ".join(f"{name} string" for name in ("shop_id", *PERIOD))
     return spark.read.schema(as_text).options(**_CSV_OPTIONS).csv(folder)
+
+
+def _period_key() -> Column:
+    return F.concat_ws("/", "shop_id", "valid_from")

@@ -7,7 +7,8 @@ WITH whole_months AS (
 comparable AS (
     SELECT this.month_start, this.n_trans, earlier.n_trans AS n_trans_before
     FROM whole_months this
-    JOIN whole_months earlier ON earlier.shop_id = this.shop_id AND earlier.month_start + INTERVAL 1 YEAR = this.month_start
+    JOIN whole_months earlier
+      ON earlier.shop_id = this.shop_id AND earlier.month_start + INTERVAL 1 YEAR = this.month_start
 )
 SELECT month_start, count(n_trans) AS n_shops, coalesce(sum(n_trans), 0)::BIGINT AS volume,
        coalesce(sum(n_trans_before), 0)::BIGINT AS volume_year_before,

@@ -27,7 +27,10 @@ def shop_quarter_uptime(
     by_status = (
         ops.by_quarter(ops.clip(periods, days.whole_quarters()))
         .groupBy("shop_id", "q_start")
-        .agg(*(total(length, F.col("status") == status).cast("int").alias(f"{status}_days") for status in (OPEN, CLOSED)))
+        .agg(
+            total(length, F.col("status") == OPEN).cast("int").alias("open_days"),
+            total(length, F.col("status") == CLOSED).cast("int").alias("closed_days"),
+        )
     )
     return by_status.join(quarterly_trading_days(blocks), ["shop_id", "q_start"], "left").withColumns(
         {

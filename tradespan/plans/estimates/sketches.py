@@ -1,6 +1,6 @@
 """Counts and quantiles from summaries whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
@@ -61,12 +61,13 @@ def approx_heavy_shops(spark: SparkSession, source: str, *, one_in: int = 100) -
     counted, so no count per shop is ever shuffled.
     """
     receipts = read_table(spark, source, "till_receipts", "shop_id").dropna()
-    candidates = receipts.freqItems(["shop_id"], 1 / (2 * one_in)).select(F.explode("shop_id_freqItems").alias("shop_id"))
-    # At most 2 * one_in candidates.
+    summary = receipts.freqItems(["shop_id"], 1 / (2 * one_in))
+    # At most 2 * one_in rows. All other shops are counted together, towards the total.
+    candidates = F.broadcast(summary.select(F.explode("shop_id_freqItems").alias("candidate")))
     return (
-        receipts.join(F.broadcast(candidates), "shop_id")
-        .groupBy("shop_id")
+        receipts.join(candidates, F.col("shop_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("shop_id"))
         .agg(F.count("*").alias("approx_rows"))
-        .withColumn("total_rows", receipts.agg(F.count("*")).scalar())
-        .where(F.col("approx_rows") * one_in >= F.col("total_rows"))
+        .withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy()))
+        .where(F.col("shop_id").isNotNull() & (F.col("approx_rows") * one_in >= F.col("total_rows")))
     )

@@ -19,6 +19,7 @@ def refresh(dimension: StoredDimension, batch: DataFrame) -> DataFrame:
     before = dimension.periods()
     dimension.add_activity(batch)
     change = F.col("change_kind")
+    outcome = F.when(change == INSERT, "inserted").when(change == UPDATE, "updated").otherwise("kept")
     return (
         ops.compare_periods(before, dimension.periods())
         .where(F.col("new_valid_to").isNotNull())
@@ -27,7 +28,7 @@ def refresh(dimension: StoredDimension, batch: DataFrame) -> DataFrame:
             F.col("new_status").alias("status"),
             "valid_from",
             F.col("new_valid_to").alias("valid_to"),
-            F.when(change == INSERT, "inserted").when(change == UPDATE, "updated").otherwise("kept").alias("change_kind"),
+            outcome.alias("change_kind"),
         )
     )
 

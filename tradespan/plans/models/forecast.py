@@ -36,7 +36,7 @@ def daily_volume_forecast(spark: SparkSession, source: str, *, start: dt.date =
 
 
 def _fit(daily: DataFrame, origin: dt.date, half_lives: list[int]) -> DataFrame:
-    """From the days before ``origin``: the ``forecast`` per shop, ``half_life`` and weekday (``phase``) with any trade."""
+    """From the days before ``origin``: the ``forecast`` per shop, ``half_life`` and trading weekday (``phase``)."""
     age = F.datediff(F.lit(origin), "trans_date") - 1
     decay = F.pow(0.5, 1 / F.col("half_life"))
     weekdays = (
@@ -55,7 +55,8 @@ def _fit(daily: DataFrame, origin: dt.date, half_lives: list[int]) -> DataFrame:
     weight = F.pow(decay, "phase") * (1 - F.pow(decay, 7 * F.col("n_weeks"))) / (1 - F.pow(decay, 7))
     usual = F.col("sold") / F.col("n_weeks")
     level = F.sum("weighted").over(model) / F.sum(usual * weight).over(model)
-    return weekdays.withColumn("n_weeks", n_weeks).select("shop_id", "half_life", "phase", (usual * level).alias("forecast"))
+    forecast = (usual * level).alias("forecast")
+    return weekdays.withColumn("n_weeks", n_weeks).select("shop_id", "half_life", "phase", forecast)
 
 
 def _best_half_life(daily: DataFrame, origin: dt.date) -> int:

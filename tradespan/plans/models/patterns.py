@@ -26,8 +26,12 @@ def trading_pattern_clusters(
     k = len(profiles.select("features").distinct().take(n_clusters))
     if k < 2:
         return profiles.drop("features").withColumn("cluster_no", F.lit(0))
-    models = [KMeans(k=k, initSteps=k, seed=seed, predictionCol="cluster_no").fit(profiles) for seed in _SEEDS]
-    return min(models, key=lambda model: model.summary.trainingCost).transform(profiles).drop("features")
+    models = [KMeans(k=k, initSteps=k, seed=seed).fit(profiles) for seed in _SEEDS]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    # Numbered in the order of their centres, the same clusters get the same numbers in every run.
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    cluster_no = F.get(F.lit([sorted(centres).index(centre) for centre in centres]), "prediction")
+    return best.transform(profiles).withColumn("cluster_no", cluster_no).drop("features", "prediction")
 
 
 def _weekly_profiles(activity: DataFrame) -> DataFrame:

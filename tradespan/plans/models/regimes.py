@@ -92,5 +92,6 @@ def _reduced_level(days: DataFrame) -> int:
     lower_mean = F.sum("mass").over(ascending) / n_lower
     upper_mean = ratio(F.sum("mass").over(ascending.rowsBetween(1, Window.unboundedFollowing)), n_upper)
     separation = n_lower * n_upper * F.pow(upper_mean - lower_mean, 2)
-    best = levels.select("level", separation.alias("separation")).dropna().orderBy(F.desc("separation"), "level").first()
+    splits = levels.select("level", separation.alias("separation")).dropna()
+    best = splits.orderBy(F.desc("separation"), "level").first()
     return best.level if best else -1

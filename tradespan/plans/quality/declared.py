@@ -33,7 +33,9 @@ def audit_periods(periods: DataFrame) -> DataFrame:
         "hole": F.datediff("valid_from", "reach") > 1,
         "same_status": F.col("status") == F.col("previous.status"),
     }
-    shop_ends = rows.groupBy(*SHOP).agg(F.max(position)["period_id"].alias("period_id"), F.max("valid_to").alias("reach"))
+    shop_ends = rows.groupBy(*SHOP).agg(
+        F.max(position)["period_id"].alias("period_id"), F.max("valid_to").alias("reach")
+    )
     return (
         _issues(periods, _row_faults())
         .unionByName(_issues(in_sequence, sequence_faults))
@@ -44,7 +46,8 @@ def audit_periods(periods: DataFrame) -> DataFrame:
 def repair_periods(periods: DataFrame) -> DataFrame:
     """Make a contiguous dimension of the usable rows of ``periods``.
 
-    Where rows overlap, the one that starts last wins, then the highest ``period_id``. A hole keeps the status before it.
+    Where rows overlap, the one that starts last wins, then the highest ``period_id``. A hole keeps the status
+    before it.
     """
     rank = F.struct("first_day", "period_id", "status")
     stretches = ops.resolve_overlaps(ops.as_intervals(usable_periods(periods)), SHOP, rank)
@@ -98,7 +101,10 @@ def declared_vs_observed_status(
     layers = {layer: F.col("status") == layer for layer in (OPEN, CLOSED, "planned")}
     stretches = ops.stack_intervals(ops.clip(observed.union(planned), days), SHOP, layers)
     is_open, is_closed, is_planned = (F.col(layer) > 0 for layer in layers)
-    finding = F.when(is_closed & ~is_planned, "undeclared_closure").when(is_open & is_planned, "open_while_declared_closed")
+    finding = F.coalesce(
+        F.when(is_closed & ~is_planned, "undeclared_closure"),
+        F.when(is_open & is_planned, "open_while_declared_closed"),
+    )
     return ops.join_adjacent(stretches.withColumn("finding", finding).dropna(subset="finding"), ["shop_id", "finding"])
 
 

@@ -44,5 +44,5 @@ def _read_register(spark: SparkSession, source: str) -> DataFrame:
 
 def _listed_links(shops: DataFrame) -> DataFrame:
     """The shops (``node``) whose predecessor (``parent``) is in the register."""
-    listed = ops.Lookup(shops.select(F.col("shop_id").alias("parent")), shops.count())
+    listed = ops.Lookup.at_most(shops.count(), shops.select(F.col("shop_id").alias("parent")))
     return ops.lookup_join(shops.dropna().toDF("node", "parent"), listed, ["parent"], "left_semi")

@@ -140,7 +140,8 @@ def _splits(lines: DataFrame) -> DataFrame:
         F.max("position").alias("last_position"),
         (F.count("*") - has_header.cast("int")).alias("n_lines"),
     )
-    last_line_no = HEADER_LINE_NO + F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("path", "split_start"))
+    in_file_order = Window.partitionBy("file_name").orderBy("path", "split_start")
+    last_line_no = HEADER_LINE_NO + F.sum("n_lines").over(in_file_order)
     return splits.withColumn("shift", last_line_no - F.col("last_position")).drop("last_position", "n_lines")
 
 

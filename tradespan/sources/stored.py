@@ -6,6 +6,7 @@ version in place. A table takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -24,7 +25,7 @@ _WHOLE_TABLE = ""
 
 def by_month(date: str) -> str:
     """A layout with one partition per month of a date column."""
-    return f"year({date}) * 100 + month({date})"
+    return f"year(date({date})) * 100 + month(date({date}))"
 
 
 def by_hash(spark: SparkSession, key: str) -> str:
@@ -32,6 +33,18 @@ def by_hash(spark: SparkSession, key: str) -> str:
     return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
 
 
+def store(rows: DataFrame, path: str, layout: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` with ``rows`` and read it back."""
+    table = StoredTable(rows.sparkSession, path, layout)
+    table.replace(rows)
+    return table.read()
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table at ``path``."""
+    return StoredTable(spark, path).read()
+
+
 class Changes(NamedTuple):
     """What replaced what between two versions. A row that was rewritten unchanged is on both sides."""
 
@@ -52,8 +65,10 @@ class StoredTable:
     """The table at ``path``, as it was when opened plus the changes made through this object.
 
     ``layout`` is a non-null integer SQL expression that assigns rows to partitions; a merge rewrites only the
-    partitions it touches. A table keeps its layout until it is replaced with another. Keyword arguments to the
-    writing methods are saved as ``progress`` in the same step as the rows.
+    partitions it touches. A table keeps its layout until it is replaced with another. ``options`` go to Spark's reader
+    and writer. ``check`` sees the rows of each write before they become current, and refuses them by raising.
+
+    Keyword arguments to the writing methods are saved as ``progress`` in the same step as the rows.
     """
 
     def __init__(
@@ -61,13 +76,14 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         layout: str | None = None,
-        file_format: str = "parquet",
+        *,
         options: Mapping[str, str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
-        self._format = file_format
-        self._options = dict(options or {})
+        self._options = {"format": "parquet", **(options or {})}
+        self._check = check
         numbers = [int(name.removesuffix(".json")) for name in self._root.list("versions") if name.endswith(".json")]
         self._current = self._load(max(numbers)) if numbers else _Version(layout=layout)
         self._layout = layout or self._current.layout
@@ -92,6 +108,14 @@ class StoredTable:
         chosen = self._current if version is None else self._load(version)
         return self._paths(chosen, chosen.folders)
 
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The folders of earlier and failed writes that the last ``keep_versions`` versions do not need."""
+        kept = range(max(self.version - keep_versions, 0) + 1, self.version + 1)
+        in_use = {re.sub(f"/{_PARTITION}=[^/]+$", "", path) for number in kept for path in self.folders(number)}
+        writes = (re.fullmatch(r"(\d{8,})-[0-9a-f]{32}", name) for name in self._root.list("data"))
+        finished = {f"{self._root.path}/data/{write[0]}" for write in writes if write and int(write[1]) <= self.version}
+        return sorted(finished - in_use)
+
     def read(self, version: int | None = None) -> DataFrame:
         """All rows of the current or an earlier ``version``. The result goes on showing it after later writes."""
         return self._scan(self.folders(version))
@@ -138,6 +162,8 @@ class StoredTable:
         if not self.exists:
             self.replace(combine(None, batch), **progress)
             return
+        # Equal keys of different types hash to different partitions.
+        self._require_types(batch, on)
         with cached(batch):
             touched = self._partitions_of(batch)
             kept = {name: folders for name, folders in self._current.folders.items() if name not in touched}
@@ -158,10 +184,13 @@ class StoredTable:
     def _aligned(self, rows: DataFrame) -> DataFrame:
         if not self.exists:
             return rows
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(self._current.schema)}
-        if dict(rows.dtypes) != stored:
-            raise ValueError(f"{self._root.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        return rows.select(*stored)
+        self._require_types(rows, {*rows.columns, *self._schema().names})
+        return rows.select(self._schema().names)
+
+    def _require_types(self, rows: DataFrame, columns: Iterable[str]) -> None:
+        stored, offered = {column.name: column.dataType.simpleString() for column in self._schema()}, dict(rows.dtypes)
+        if any(stored.get(name) != offered.get(name) for name in columns):
+            raise ValueError(f"{self._root.path} has the columns {stored}, not {offered}")
 
     def _commit(self, rows: DataFrame, layout: str | None, kept: dict[str, list[str]], progress: dict) -> None:
         number = self.version + 1
@@ -173,30 +202,31 @@ class StoredTable:
         self._current = version
 
     def _write(self, rows: DataFrame, layout: str | None, folder: str) -> dict[str, str]:
-        """Write ``rows`` into a new folder and return the subfolder of each partition."""
+        """Write ``rows`` into a new folder, check them, and return the subfolder of each partition."""
         target = f"{self._root.path}/{folder}"
         if layout is None:
-            rows.write.save(target, self._format, **self._options)
-            return {_WHOLE_TABLE: folder}
-        # Rebalancing gathers small partitions into few files and shares large ones among many tasks.
-        balanced = rows.withColumn(_PARTITION, F.expr(layout)).hint("rebalance", _PARTITION)
-        balanced.write.save(target, self._format, partitionBy=_PARTITION, **self._options)
-        return {name: f"{folder}/{name}" for name in self._root.list(folder) if name.startswith(f"{_PARTITION}=")}
+            rows.write.save(target, **self._options)
+            written = {_WHOLE_TABLE: folder}
+        else:
+            # Rebalancing gathers small partitions into few files and shares large ones among many tasks.
+            balanced = rows.withColumn(_PARTITION, F.expr(layout)).hint("rebalance", _PARTITION)
+            balanced.write.save(target, partitionBy=_PARTITION, **self._options)
+            written = {name: f"{folder}/{name}" for name in self._root.list(folder) if name.startswith(_PARTITION)}
+        if self._check is not None:
+            self._check(self._spark.read.load(target, schema=rows.schema, **self._options))
+        return written
 
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._root.read(f"versions/{number:08d}.json"))) if number else _Version()
 
     def _paths(self, version: _Version, partitions: Iterable[str]) -> list[str]:
-        return [f"{self._root.path}/{folder}" for name in sorted(partitions) for folder in version.folders.get(name, [])]
+        folders = (folder for name in sorted(partitions) for folder in version.folders.get(name, []))
+        return [f"{self._root.path}/{folder}" for folder in folders]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"there is no table at {self._root.path}")
-        return self._spark.read.load(paths, self._format, StructType.fromJson(self._current.schema), **self._options)
+        return StructType.fromJson(self._current.schema)
 
-
-def store(rows: DataFrame, path: str, layout: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and read it back."""
-    table = StoredTable(rows.sparkSession, path, layout)
-    table.replace(rows)
-    return table.read()
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.load(paths, schema=self._schema(), **self._options)

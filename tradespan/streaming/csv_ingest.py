@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradespan.sources import csv_feed
 from tradespan.sources.stored import StoredTable, by_month
 from tradespan.streaming.batches import lacks_batch, start
-from tradespan.streaming.replay import DELIVERIES, replay_csv_feed
+from tradespan.streaming.replay import replay_csv_feed
 
 _DAY = ("shop_id", "trans_date")
 _TRADING_DAYS_SCHEMA = "shop_id bigint, trans_date date, n_lines bigint, n_files bigint"
@@ -34,7 +34,8 @@ def ingest_files(text: DataFrame, output: str, *, every: str | None = None) -> S
     return start(text, output, apply_batch, every)
 
 
-def stream_csv_ingest(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The days on which each shop traded, with the lines and files that said so, from the CSV files as a stream."""
-    trading_days = replay_csv_feed(spark, source, ingest_files, "trading_days", deliveries)
+    output = replay_csv_feed(spark, source, ingest_files, output)
+    trading_days = StoredTable(spark, f"{output}/trading_days")
     return trading_days.read() if trading_days.exists else spark.createDataFrame([], _TRADING_DAYS_SCHEMA)

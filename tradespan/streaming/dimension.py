@@ -11,9 +11,9 @@ from tradespan import operators as ops
 from tradespan.functions.dates import DateRange
 from tradespan.plans.maintenance.stored_dimension import StoredDimension
 from tradespan.rules import CLOSED, END_OF_TIME, MIN_GAP_DAYS, PERIOD, REPORT_RANGE
-from tradespan.sources.stored import StoredTable
+from tradespan.sources.stored import StoredTable, read_stored
 from tradespan.streaming.batches import lacks_batch, start
-from tradespan.streaming.replay import DELIVERIES, replay_table
+from tradespan.streaming.replay import replay_table
 
 # Brings one table in line with the dimension, and saves the ``dimension_version`` that it has reached.
 Follower = Callable[[StoredTable, StoredDimension], None]
@@ -88,34 +88,36 @@ def append_changes(feed: StoredTable, dimension: StoredDimension) -> None:
 FOLLOWERS = {"open_counts": update_open_counts, "alerts": update_alerts, "changes": append_changes}
 
 
-def stream_dimension_upsert(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_dimension_upsert(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The stored dimension after streaming in the activity log. Late rows shorten, split or erase stored closures."""
     job = partial(maintain_dimension, followers={})
-    return replay_table(spark, source, "shop_activity", job, "dimension", deliveries).select("shop_id", *PERIOD)
+    output = replay_table(spark, source, "shop_activity", job, output)
+    return read_stored(spark, f"{output}/dimension").select("shop_id", *PERIOD)
 
 
-def stream_quarter_open_counts(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_quarter_open_counts(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The stored numbers of shops open at each quarter start, kept current while the activity log streams in."""
-    return _replay_follower(spark, source, "open_counts", deliveries).orderBy("q_start")
+    return _replay_follower(spark, source, "open_counts", output).orderBy("q_start")
 
 
-def stream_closure_alerts(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_closure_alerts(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Alerts raised once a shop has been silent for 30 days, completed when it reopens and withdrawn if disproved."""
-    return _replay_follower(spark, source, "alerts", deliveries)
+    return _replay_follower(spark, source, "alerts", output)
 
 
-def stream_dimension_change_feed(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_dimension_change_feed(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Every insert, update and delete of a period while the activity log streams in.
 
     Applied in order of ``batch_id``, by shop and ``valid_from``, the changes reproduce the dimension.
     """
-    return _replay_follower(spark, source, "changes", deliveries)
+    return _replay_follower(spark, source, "changes", output)
 
 
 def _version_reached(follower: StoredTable) -> int:
     return follower.progress.get("dimension_version", 0)
 
 
-def _replay_follower(spark: SparkSession, source: str, name: str, deliveries: int) -> DataFrame:
+def _replay_follower(spark: SparkSession, source: str, name: str, output: str | None) -> DataFrame:
     job = partial(maintain_dimension, followers={name: FOLLOWERS[name]})
-    return replay_table(spark, source, "shop_activity", job, name, deliveries)
+    output = replay_table(spark, source, "shop_activity", job, output)
+    return read_stored(spark, f"{output}/{name}")

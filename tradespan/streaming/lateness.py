@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tradespan import operators as ops
 from tradespan.functions.values import total
 from tradespan.rules import SHOP
-from tradespan.sources.stored import StoredTable, by_hash
+from tradespan.sources.stored import StoredTable, by_hash, read_stored
 from tradespan.streaming.batches import lacks_batch, start
-from tradespan.streaming.replay import DELIVERIES, replay_table
+from tradespan.streaming.replay import replay_table
 
 
 def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -37,9 +37,10 @@ def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None
     return start(ops.dated_rows(activity).select("shop_id", "trans_date", "loaded_at"), output, apply_batch, every)
 
 
-def stream_out_of_order_rows(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_out_of_order_rows(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """For each shop, how many of its rows streamed in after newer days, and by how many days at worst."""
-    lateness = replay_table(spark, source, "shop_activity", watch_lateness, "lateness", deliveries)
+    output = replay_table(spark, source, "shop_activity", watch_lateness, output)
+    lateness = read_stored(spark, f"{output}/lateness")
     return lateness.select("shop_id", "n_rows", "n_behind", "max_days_behind")
 
 
@@ -53,7 +54,7 @@ def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, earlier
     # A row of no weight stands in for all that a shop sent before.
     rows = new.union(carried.select("shop_id", "newest_day", "last_loaded_at", F.lit(0)))
     rewound = ops.Lookup.of(stored.where(~in_order).select(*SHOP))
-    if rewound.max_rows:
+    if not rewound.is_empty():
         rows = rows.union(ops.lookup_join(earlier, rewound, SHOP, "left_semi"))
     return _add_up(_measure(rows).unionByName(carried))
 
@@ -80,7 +81,7 @@ def _overtaken_days(arrivals: DataFrame) -> DataFrame:
     # Rows loaded together are taken oldest day first, so none of them is behind another.
     newest_day = F.max("trans_date").over(Window.partitionBy(*SHOP).orderBy("loaded_at", "trans_date"))
     is_overtaken = F.col("overtaken_at") < F.col("last")
-    moments = F.when(is_overtaken & (F.col("first") < F.col("last")), F.array("first", "last")).otherwise(F.array("first"))
+    moments = F.when(is_overtaken, F.array_distinct(F.array("first", "last"))).otherwise(F.array("first"))
     return (
         arrivals.groupBy("shop_id", "trans_date")
         .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradespan import operators as ops
-from tradespan.functions.dates import epoch_seconds
+from tradespan.functions.dates import day_bin
 from tradespan.plans.quality.declared import read_declared_closures
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.register import utc_offsets, with_local_day
-from tradespan.sources.stored import StoredTable, by_hash, by_month
+from tradespan.sources.stored import StoredTable, by_hash, by_month, read_stored
 from tradespan.streaming.batches import lacks_batch, start
-from tradespan.streaming.replay import DELIVERIES, replay_table
+from tradespan.streaming.replay import replay_table
 from tradespan.workspace import cached
 
 
@@ -54,7 +54,7 @@ def maintain_sessions(
         sales = _admit_once(seen, batch, "sold_at", batch_id)
         if lacks_batch(sessions, batch_id):
             # A slice of time as long as the gap cannot hold two sessions, so its receipts are aggregated, not sorted.
-            slices = sales.groupBy("shop_id", F.floor(epoch_seconds("sold_at") / int(min_gap.total_seconds()))).agg(
+            slices = sales.groupBy("shop_id", day_bin(F.col("sold_at").cast("date"), min_gap_days)).agg(
                 F.min("sold_at").alias("first_sold_at"),
                 F.max("sold_at").alias("last_sold_at"),
                 F.count("*").alias("n_receipts"),
@@ -82,28 +82,30 @@ def flag_receipts_while_closed(
     is_covered = F.col("local_day").between(F.col("first_day"), F.col("last_day"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sales = with_local_day(batch.dropDuplicates(["receipt_id"]), offsets)
-        covered = ops.lookup_join(sales, closures, SHOP, where=is_covered)
+        covered = ops.lookup_join(with_local_day(batch, offsets), closures, SHOP, where=is_covered)
         with cached(covered.select("receipt_id", "shop_id", "local_day", "period_id")) as candidates:
             _admit_once(flagged, candidates, "local_day", batch_id)
 
     return start(_sales(receipts), output, apply_batch, every)
 
 
-def stream_daily_activity(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_daily_activity(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The daily activity log made from the stream of receipts, counting each once however late its copies come."""
-    return replay_table(spark, source, "till_receipts", maintain_daily_activity, "daily", deliveries)
+    output = replay_table(spark, source, "till_receipts", maintain_daily_activity, output)
+    return read_stored(spark, f"{output}/daily")
 
 
-def stream_trading_sessions(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_trading_sessions(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Each shop's spells of trade from the stream of receipts. A late receipt can unite two of them."""
-    return replay_table(spark, source, "till_receipts", maintain_sessions, "sessions", deliveries)
+    output = replay_table(spark, source, "till_receipts", maintain_sessions, output)
+    return read_stored(spark, f"{output}/sessions")
 
 
-def stream_receipts_while_closed(spark: SparkSession, source: str, *, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_receipts_while_closed(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The receipts that streamed in from shops which the declared periods show as closed on that day."""
     job = partial(flag_receipts_while_closed, source=source)
-    return replay_table(spark, source, "till_receipts", job, "flagged", deliveries)
+    output = replay_table(spark, source, "till_receipts", job, output)
+    return read_stored(spark, f"{output}/flagged")
 
 
 def _sales(receipts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Replay a stored table as a stream, to bring a streaming job up to date with history or to check it against it.
+"""Replay a stored table as a stream, to give a streaming job its history or to check it against the batch jobs.
 
-The rows land as files in several deliveries. The job stops after each and resumes from its checkpoint, as a
-scheduled job would.
+The rows land as files in ``<output>/landing`` in several deliveries. The job stops after each and resumes from its
+checkpoint, as a scheduled job would, and can afterwards go on live on the same folders.
 """
 
 from collections.abc import Callable
@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradespan.functions.dates import EPOCH, epoch_seconds, midnight
 from tradespan.sources import csv_feed
+from tradespan.sources.files import Folder
 from tradespan.sources.inputs import read_table, stream_table
-from tradespan.sources.stored import StoredTable
 from tradespan.workspace import new_folder
 
 DELIVERIES = 3
@@ -26,27 +25,32 @@ StreamJob = Callable[[DataFrame, str], StreamingQuery]
 
 
 def replay_table(
-    spark: SparkSession, source: str, name: str, job: StreamJob, result: str, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Run ``job(stream, output)`` over an input table in order of arrival, and read the table ``result`` it leaves."""
-    rows, arrival = read_table(spark, source, name), _ARRIVAL[name]
-    first, last = rows.agg(F.min(epoch_seconds(arrival)), F.max(epoch_seconds(arrival))).first()
-    start, end = (0, 0) if first is None else (first - 1, last + 1)
-    cuts = (start + (end - start) * number // deliveries for number in range(deliveries + 1))
-    folder = new_folder(spark, "replay")
-    for since, until in pairwise(F.timestamp_add("SECOND", F.lit(cut), midnight(EPOCH)) for cut in cuts):
-        rows.where((F.col(arrival) >= since) & (F.col(arrival) < until)).write.parquet(f"{folder}/landing", "append")
-        job(stream_table(spark, f"{folder}/landing", name), folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/{result}").read()
+    spark: SparkSession, source: str, name: str, job: StreamJob, output: str | None, deliveries: int = DELIVERIES
+) -> str:
+    """Run ``job(stream, output)`` over an input table in order of arrival, and return the output folder."""
+    output = _unused(spark, output)
+    rows, arrival = read_table(spark, source, name), F.col(_ARRIVAL[name])
+    first, last = rows.agg(*(F.unix_date(end(arrival).cast("date")) for end in (F.min, F.max))).fillna(0).first()
+    cuts = [first + (last + 1 - first) * number // deliveries for number in range(deliveries + 1)]
+    for since, until in pairwise(F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz") for cut in cuts):
+        rows.where((arrival >= since) & (arrival < until)).write.parquet(f"{output}/landing", "append")
+        job(stream_table(spark, f"{output}/landing", name), output).awaitTermination()
+    return output
 
 
 def replay_csv_feed(
-    spark: SparkSession, source: str, job: StreamJob, result: str, deliveries: int = DELIVERIES
-) -> StoredTable:
-    """Run ``job(stream, output)`` over the archived CSV files in any order, and open the table ``result`` it leaves."""
+    spark: SparkSession, source: str, job: StreamJob, output: str | None, deliveries: int = DELIVERIES
+) -> str:
+    """Run ``job(stream, output)`` over the archived CSV files in any order, and return the output folder."""
+    output = _unused(spark, output)
     lines = read_table(spark, source, "activity_csv_lines")
-    folder = new_folder(spark, "replay")
     for number in range(deliveries):
-        csv_feed.restore_files(lines.where(F.pmod(F.xxhash64("file_name"), deliveries) == number), f"{folder}/landing")
-        job(csv_feed.stream_files(spark, f"{folder}/landing"), folder).awaitTermination()
-    return StoredTable(spark, f"{folder}/{result}")
+        csv_feed.restore_files(lines.where(F.pmod(F.xxhash64("file_name"), deliveries) == number), f"{output}/landing")
+        job(csv_feed.stream_files(spark, f"{output}/landing"), output).awaitTermination()
+    return output
+
+
+def _unused(spark: SparkSession, output: str | None) -> str:
+    if output is not None and Folder(spark, output).list("landing"):
+        raise FileExistsError(f"{output} has had deliveries already; a replay would repeat them")
+    return output or new_folder(spark, "replay")
