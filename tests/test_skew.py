@@ -39,6 +39,11 @@ def test_salting_spreads_copies_and_null_keys(facts, lookup, setting):
     assert busiest_share(ops.salted_join(facts, lookup, ["key"], "left")) < 0.15
 
 
+def test_few_intervals_with_many_overlaps_are_paired_by_many_tasks(spark):
+    intervals = spark.range(600).selectExpr("1 AS key", "id", "DATE'2021-01-01' first_day", "DATE'2022-01-01' last_day")
+    assert busiest_share(ops.overlaps(intervals, ["key"], bin_days=29)) < 0.3
+
+
 @pytest.mark.parametrize(
     ("limit", "n_rows", "fits"),
     [("10MB", 1000, True), ("10485760b", 10**7, False), ("1g", 10**7, True), ("100", 1000, False), ("-1", 0, False)],

@@ -78,7 +78,7 @@ def salted_join(
     dealt = with_salts(facts).select(*facts.columns, F.pmod(ticket, salts).alias("_salt"))
     copied = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
     # A fixed number of tasks, because adaptive execution would size them by the join's input, not by its output.
-    dealt = dealt.repartition(shuffle_tasks(facts.sparkSession), *on, "_salt")
+    dealt, copied = (side.repartition(shuffle_tasks(facts.sparkSession), *on, "_salt") for side in (dealt, copied))
     return _join(dealt, copied, [*on, "_salt"], how, where).drop("_salt")
 
 

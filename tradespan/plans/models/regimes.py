@@ -13,16 +13,21 @@ NORMAL = "normal"
 REDUCED = "reduced"
 NO_TRADE = "no_trade"
 
-# Levels are smoothed, and labels voted on, over this many trading days to either side.
-_REACH = 3
+# A level is the volume in whole percent of the usual, smoothed over this many trading days to either side.
+_USUAL_LEVEL = 100
+_SMOOTHING_REACH = 3
 
-# A pause is a gap of over a week that is also this many times the shop's median gap.
-_MIN_PAUSE_DAYS = 8
-_PAUSE_MULTIPLE = 6
+# Levels up to this quantile count as ordinary variation, but none above twice the usual.
+_ORDINARY_PER_MILLE = 990
+_MAX_ORDINARY_LEVEL = 200
 
 # A shortfall counts only if it exceeds this many standard deviations of a Poisson count.
 _SIGNIFICANCE = 3
 
+# A pause is a gap of over a week that is also this many times the shop's median gap.
+_MIN_PAUSE_DAYS = 8
+_PAUSE_MULTIPLE = 6
+
 
 def volume_regime_periods(spark: SparkSession, source: str) -> DataFrame:
     """Each shop's contiguous periods of normal, reduced and no trade, from its first sale on.
@@ -32,22 +37,7 @@ def volume_regime_periods(spark: SparkSession, source: str) -> DataFrame:
     that volume relative to the usual.
     """
     days = materialize(_trading_days(read_daily_volume(spark, source)))
-    nearby = Window.partitionBy(*SHOP).orderBy("trans_date").rowsBetween(-_REACH, _REACH)
-    is_low = F.col("is_shortfall") & (F.col("level") <= _reduced_level(days))
-    log_end = days.agg(F.max("trans_date")).scalar()
-    labelled = days.withColumns(
-        {
-            "regime": F.when(F.avg(is_low.cast("int")).over(nearby) > 0.5, REDUCED).otherwise(NORMAL),
-            "pauses": F.datediff(F.coalesce("next_day", log_end), "trans_date") >= F.col("pause_days"),
-        }
-    )
-    sale = F.struct("trans_date", "regime", "n_trans", "usual")
-    pause = F.struct(
-        F.date_add("trans_date", 1).alias("trans_date"),
-        F.lit(NO_TRADE).alias("regime"),
-        *(F.lit(None).alias(name) for name in ("n_trans", "usual")),
-    )
-    timeline = labelled.select(*SHOP, F.inline(F.when(F.col("pauses"), F.array(sale, pause)).otherwise(F.array(sale))))
+    timeline = _with_pauses(_with_regime(days, _reduced_level(days)))
     return (
         ops.status_streaks(timeline, SHOP, "trans_date", "regime")
         .groupBy("shop_id", "streak", "regime")
@@ -63,35 +53,63 @@ def volume_regime_periods(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _trading_days(daily: DataFrame) -> DataFrame:
-    """The days with sales, each with the smoothed ``level`` of trade in percent of the usual, at most 100."""
+    """The days with sales, each with its ``usual`` volume, its ``level`` and the gap that would be a pause."""
     in_order = Window.partitionBy(*SHOP).orderBy("trans_date")
-    nearby = in_order.rowsBetween(-_REACH, _REACH)
-    sold, expected = F.sum("n_trans").over(nearby), F.sum("usual").over(nearby)
+    nearby = in_order.rowsBetween(-_SMOOTHING_REACH, _SMOOTHING_REACH)
+    sold, expected = F.col("sold"), F.col("expected")
     median_gap = F.median(F.datediff("next_day", "trans_date")).over(Window.partitionBy(*SHOP))
     return (
         daily.where(F.col("n_trans") > 0)
         .repartition(*SHOP)
         .withColumn("usual", F.median("n_trans").over(Window.partitionBy(*SHOP, F.weekday("trans_date"))))
-        .withColumn("next_day", F.lead("trans_date").over(in_order))
         .withColumns(
             {
-                "level": F.least(F.floor(100 * sold / expected), F.lit(100)),
+                "next_day": F.lead("trans_date").over(in_order),
+                "sold": F.sum("n_trans").over(nearby),
+                "expected": F.sum("usual").over(nearby),
+            }
+        )
+        .withColumns(
+            {
+                "level": F.least(F.floor(_USUAL_LEVEL * sold / expected), F.lit(_MAX_ORDINARY_LEVEL)),
                 "is_shortfall": expected - sold > _SIGNIFICANCE * F.sqrt(expected),
                 "pause_days": F.greatest(_PAUSE_MULTIPLE * median_gap, F.lit(_MIN_PAUSE_DAYS)),
             }
         )
+        .drop("sold", "expected")
     )
 
 
-def _reduced_level(days: DataFrame) -> int:
-    """The highest level of the lower class when levels are split in two with the least variance (Otsu's method)."""
-    # At most 101 levels.
-    levels = ops.ranked_histogram(days, [], "level", F.sum("level").alias("mass"))
-    ascending = Window.orderBy("level")
-    n_lower, n_upper = F.col("up_to").cast("double"), F.col("n_values") - F.col("up_to")
-    lower_mean = F.sum("mass").over(ascending) / n_lower
-    upper_mean = ratio(F.sum("mass").over(ascending.rowsBetween(1, Window.unboundedFollowing)), n_upper)
-    separation = n_lower * n_upper * F.pow(upper_mean - lower_mean, 2)
-    splits = levels.select("level", separation.alias("separation")).dropna()
-    best = splits.orderBy(F.desc("separation"), "level").first()
-    return best.level if best else -1
+def _reduced_level(days: DataFrame) -> float:
+    """The level below which trade is reduced.
+
+    Seasons and chance move trade both ways, but slumps only downwards. How far the good days rise above the usual
+    therefore shows how far ordinary days fall below it.
+    """
+    high = ops.ranked_histogram(days, [], "level").agg(ops.quantile("level", _ORDINARY_PER_MILLE)).first()[0]
+    return _USUAL_LEVEL**2 / max(high or 0, _USUAL_LEVEL)
+
+
+def _with_regime(days: DataFrame, reduced_level: float) -> DataFrame:
+    """Trade is reduced from a lasting fall below ``reduced_level`` until it is halfway back, to avoid flicker."""
+    in_order = Window.partitionBy(*SHOP).orderBy("trans_date")
+    is_low = F.col("is_shortfall") & (F.col("level") < reduced_level)
+    falls = F.avg(is_low.cast("int")).over(in_order.rowsBetween(-_SMOOTHING_REACH, _SMOOTHING_REACH)) > 0.5
+    recovers = F.col("level") >= (reduced_level + _USUAL_LEVEL) / 2
+    signals = days.withColumn("signal", F.when(falls, True).when(recovers, False))
+    is_reduced = F.last("signal", ignorenulls=True).over(in_order)
+    return signals.withColumn("regime", F.when(is_reduced, REDUCED).otherwise(NORMAL))
+
+
+def _with_pauses(days: DataFrame) -> DataFrame:
+    """Add an event on the first day of each pause, including those that last to the end of the log."""
+    log_end = days.agg(F.max("trans_date")).scalar()
+    pauses = F.datediff(F.coalesce("next_day", log_end), "trans_date") >= F.col("pause_days")
+    sale = F.struct("trans_date", "regime", "n_trans", "usual")
+    pause = F.struct(
+        F.date_add("trans_date", 1).alias("trans_date"),
+        F.lit(NO_TRADE).alias("regime"),
+        *(F.lit(None).alias(name) for name in ("n_trans", "usual")),
+    )
+    events = F.when(F.col("pauses"), F.array(sale, pause)).otherwise(F.array(sale))
+    return days.withColumn("pauses", pauses).select(*SHOP, F.inline(events))
