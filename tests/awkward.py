@@ -107,7 +107,7 @@ def awkward_tables(seed):
         district, franchisee = chance.choice([1, 1, 1, 2, 3, 4, 77, None]), chance.choice([1, 1, 2, None])
         return shop_id, shop_format, district, franchisee, predecessor
 
-    files = {name: [] for name in ("a.csv", "A.csv", "_b.csv", "in/büro 1%.csv", "", "x" * 300)}
+    files = {name: [] for name in ("a.csv", "A.csv", "_b.csv._COPYING_", "in/büro 1%.csv", "", "x" * 300)}
     sound_lines = [f"{shop_id},{today},1" for shop_id, today in with_copies(trading_days) if shop_id in range(12)]
     for line in sound_lines[20:] + ODD_LINES:
         files[chance.choice(list(files))].append(line)

@@ -24,6 +24,14 @@ def test_run_shows_the_dimension_and_both_answers(csv_file, tmp_path, capsys):
     assert "|2|1|closed|2021-01-02|2021-01-30|" in shown
     assert "|shops_that_had_closed_periods|" in shown
     assert "|2021-04-01|1|" in shown and "2021-07-01" not in shown
+    assert "|shop_id|1|" in shown
+
+
+def test_run_table_takes_any_table_and_column_names(tmp_path, capsys):
+    pq.write_table(arrow_table([(1, day(0)), (1, day(30))], "STORE int, DATE date"), tmp_path / "sales.parquet")
+    names = ["--table", "sales", "--shop-column", "store", "--date-column", "DATE"]
+    main(["run-table", str(tmp_path), str(tmp_path / "output"), *names])
+    assert "|2|1|closed|2021-01-02|2021-01-30|" in capsys.readouterr().out.replace(" ", "")
 
 
 @pytest.mark.parametrize(("flags", "n_rows"), [([], 2), (["--strict"], 0)])

@@ -60,12 +60,27 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     assert numbers == bag([(n, n) for n in range(2, 400)] * 2)
 
 
+def test_each_header_decides_the_fields_of_its_whole_file(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "500")
+    files = {
+        "N_TRANS,DATE,SHOP_ID": "40,2021-01-01,1",
+        '\N{BYTE ORDER MARK}"date", Shop_Id ,till,n_trans': "2021-01-01,2,front,41",
+        "DATE,SHOP_ID": "2021-01-01,3",
+        "OLD_SHOP_ID,N_TRANS,DATE": "4,2021-01-01,42",
+    }
+    for number, (header, line) in enumerate(files.items()):
+        (tmp_path / f"{number}.csv").write_bytes("\n".join([header, *[line] * 100]).encode())
+    with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path))) as parsed:
+        loaded = rows(csv_feed.valid_rows(parsed).drop("file_name", "line_no"))
+    assert loaded == bag([(1, day(0), 40), (2, day(0), 41), (3, day(0), None), (4, day(0), 42)] * 100)
+
+
 def test_files_restored_in_parts_parse_like_the_archive(spark, awkward_source, tmp_path):
     lines = read_table(spark, awkward_source, "activity_csv_lines")
     csv_feed.restore_files(lines, str(tmp_path), lines_per_part=40)
 
     def content(parsed):
-        return rows(parsed.where("NOT is_header").select("line_no", "shop_id", "trans_date", "n_trans", "reason"))
+        return rows(parsed.where(~csv_feed.is_header()).select("line_no", "shop_id", "trans_date", "n_trans", "reason"))
 
     with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path))) as restored:
         assert content(restored) == content(csv_feed.parse_archive(lines))

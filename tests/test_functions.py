@@ -41,6 +41,11 @@ def test_range_knows_its_months_and_quarters():
     assert str(DateRange.before(day("2021-03-01"), 28)) == "2021-02-01..2021-02-28"
 
 
+def test_range_without_a_quarter_start_is_refused_for_quarterly_reports():
+    with pytest.raises(ValueError, match="no quarter starts within 2021-01-02..2021-03-31"):
+        DateRange(day("2021-01-02"), day("2021-03-31")).quarter_starts()
+
+
 def test_reversed_range_is_refused():
     with pytest.raises(ValueError, match="before it starts"):
         DateRange(day(1), day(0))

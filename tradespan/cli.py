@@ -6,7 +6,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tradespan.functions.dates import DateRange
 from tradespan.jobs import JOBS
@@ -14,6 +14,7 @@ from tradespan.plans.loading import csv_loads, full_run
 from tradespan.rules import PREVIEW_ROWS
 from tradespan.sources import csv_feed
 from tradespan.sources.inputs import stream_table
+from tradespan.sources.stored import read_stored
 from tradespan.streaming import csv_ingest, dimension, lateness, receipts
 
 # Each streaming job, and the table whose rows land for it; None stands for CSV files.
@@ -26,6 +27,13 @@ _STREAMS = {
     "flagged": (receipts.flag_receipts_while_closed, "till_receipts"),
 }
 
+_PLACES = {
+    "files": "a CSV file, or a folder of them",
+    "source": "a folder of <table>.parquet, or catalog:<schema>",
+    "landing": "the folder to watch",
+    "output": "the folder for the resulting tables",
+}
+
 # How the command line spells the keyword parameters of a job, by their annotation.
 _OPTION_TYPES = {
     int: (int, "N"),
@@ -44,15 +52,21 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any]) -> None:
-    outputs = full_run.run(spark, args.files, args.output, **options)
-    for table in (outputs.preview, outputs.shops_that_closed, outputs.open_shops):
-        table.show(PREVIEW_ROWS)
+    _show_outputs(full_run.run(spark, args.files, args.output, **options))
+    _show_rejections(read_stored(spark, f"{args.output}/rejected_lines"))
+
+
+def _run_on_table(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any]) -> None:
+    _show_outputs(full_run.run_on_table(spark, args.source, args.output, **options))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, _options: dict[str, Any]) -> None:
     with csv_feed.parsed_files(csv_feed.read_files(spark, args.files)) as parsed:
-        csv_loads.quarantine(parsed, args.output).groupBy("reason").count().show()
-        (csv_loads.load_strictly if args.strict else csv_loads.load_leniently)(parsed, args.output)
+        _show_rejections(csv_loads.quarantine(parsed, args.output))
+        if args.strict:
+            csv_loads.load_strictly(parsed, args.output).where("NOT accepted").show(PREVIEW_ROWS, truncate=False)
+        else:
+            csv_loads.load_leniently(parsed, args.output)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any]) -> None:
@@ -60,7 +74,7 @@ def _job(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any])
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(PREVIEW_ROWS)
+        result.show(PREVIEW_ROWS, truncate=60)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any]) -> None:
@@ -72,35 +86,48 @@ def _stream(spark: SparkSession, args: argparse.Namespace, options: dict[str, An
     start(rows, args.output, **options).awaitTermination()
 
 
+def _show_outputs(outputs: full_run.RunOutputs) -> None:
+    for table in (outputs.preview, outputs.shops_that_closed, outputs.open_shops):
+        table.show(PREVIEW_ROWS)
+
+
+def _show_rejections(rejected_lines: DataFrame) -> None:
+    rejected_lines.groupBy("reason").count().toDF("reason", "rejected_lines").show()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tradespan", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    run = _add_command(commands, "run", full_run.run, _run)
+    _add_places(_add_command(commands, "run", full_run.run, _run), "files", "output")
+    _add_places(_add_command(commands, "run-table", full_run.run_on_table, _run_on_table), "source", "output")
+
     load = commands.add_parser("load", help="Add new CSV files to a typed activity table and quarantine bad lines.")
-    load.set_defaults(command=_load, options=[])
+    _add_places(load, "files", "output")
     load.add_argument("--strict", action="store_true", help="refuse every file that has an invalid line")
-    for command in (run, load):
-        command.add_argument("files", help="a CSV file, or a folder of them")
-        command.add_argument("output", help="the folder for the tables")
+    load.set_defaults(command=_load, options=[])
 
     jobs = commands.add_parser("job", help="Run a job over the input tables.")
     names = jobs.add_subparsers(dest="name", metavar="NAME", required=True)
     for name, job in JOBS.items():
         command = _add_command(names, name, job, _job)
-        command.add_argument("source", help="a folder of <table>.parquet, or catalog:<schema>")
+        _add_places(command, "source")
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
 
     streams = commands.add_parser("stream", help="Keep tables current from the files that land in a folder.")
     names = streams.add_subparsers(dest="name", metavar="NAME", required=True)
     for name, (start, _table) in _STREAMS.items():
         command = _add_command(names, name, start, _stream)
-        command.add_argument("landing", help="the folder to watch")
-        command.add_argument("output", help="the folder for the tables and the checkpoint")
+        _add_places(command, "landing", "output")
         command.add_argument("--max-files", type=int, metavar="N", help="the most files in one batch")
     return parser
 
 
+def _add_places(command: argparse.ArgumentParser, *names: str) -> None:
+    for name in names:
+        command.add_argument(name, help=_PLACES[name])
+
+
 def _add_command(commands: Any, name: str, function: Callable, command: Callable) -> argparse.ArgumentParser:
     """Add a subcommand that takes its help and its options from ``function``."""
     description = inspect.getdoc(function).replace("``", "")

@@ -61,8 +61,11 @@ class DateRange:
         return [day for day in starts if self.first <= day <= self.last]
 
     def quarter_starts(self) -> list[dt.date]:
-        """The first days of calendar quarters that lie in the range."""
-        return [day for day in self.month_starts() if day.month % 3 == 1]
+        """The first days of calendar quarters that lie in the range. A quarterly report needs at least one."""
+        starts = [day for day in self.month_starts() if day.month % 3 == 1]
+        if not starts:
+            raise ValueError(f"no quarter starts within {self}")
+        return starts
 
     def whole_quarters(self) -> "DateRange":
         """The range widened to the calendar quarters that it touches."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradespan import operators as ops
 from tradespan.functions.dates import DateRange
 from tradespan.rules import MIN_GAP_DAYS, PERIOD, PREVIEW_ROWS, REPORT_RANGE
-from tradespan.sources.inputs import read_activity, read_table
+from tradespan.sources.inputs import read_activity, read_as_activity, read_table
 
 DIMENSION_ORDER = ("shop_id", "valid_from")
 
@@ -32,10 +32,19 @@ def first_periods(dimension: DataFrame, n_rows: int = PREVIEW_ROWS) -> DataFrame
     return head.select(F.row_number().over(Window.orderBy(*DIMENSION_ORDER)).alias("row_no"), "*")
 
 
-def shop_dimension_from_table(spark: SparkSession, source: str, *, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
+def shop_dimension_from_table(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str = "shop_activity",
+    shop_column: str = "shop_id",
+    date_column: str = "trans_date",
+    min_gap_days: int = MIN_GAP_DAYS,
+) -> DataFrame:
     """Each shop's open and closed periods, ordered by shop and start."""
+    activity = read_as_activity(spark, source, table, shop_column, date_column)
     # Partitioning by ranges of shops serves both the windows and the final order, which saves a shuffle.
-    blocks = ops.day_blocks(read_activity(spark, source), min_gap_days=min_gap_days).repartitionByRange("shop_id")
+    blocks = ops.day_blocks(activity, min_gap_days=min_gap_days).repartitionByRange("shop_id")
     return ops.block_history(blocks, min_gap_days=min_gap_days).orderBy(*DIMENSION_ORDER)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
-from tradespan.sources.csv_feed import parse_archive, rejected_lines, valid_rows
+from tradespan.sources.csv_feed import is_header, parse_archive, rejected_lines, valid_rows
 from tradespan.sources.inputs import read_table
 from tradespan.sources.stored import StoredTable
 from tradespan.workspace import new_folder
@@ -32,7 +32,7 @@ def load_strictly(parsed: DataFrame, output: str) -> DataFrame:
     """
     is_invalid = F.col("reason").isNotNull()
     judged = parsed.groupBy("file_name").agg(
-        F.count_if(~F.col("is_header")).alias("n_lines"),
+        F.count_if(~is_header()).alias("n_lines"),
         F.count_if(is_invalid).alias("n_invalid"),
         F.min(F.when(is_invalid, F.col("line_no"))).alias("first_invalid_line_no"),
     )

@@ -1,4 +1,4 @@
-"""From CSV activity files to the stored dimension and the answers drawn from it."""
+"""From activity files or an activity table to the stored dimension and the answers drawn from it."""
 
 from typing import NamedTuple
 
@@ -10,7 +10,7 @@ from tradespan.functions.dates import DateRange
 from tradespan.plans.dimension.core import count_open_shops, count_shops_that_closed, first_periods
 from tradespan.rules import MIN_GAP_DAYS, REPORT_RANGE
 from tradespan.sources import csv_feed
-from tradespan.sources.inputs import read_table
+from tradespan.sources.inputs import read_as_activity, read_table
 from tradespan.sources.stored import store
 from tradespan.workspace import new_folder
 
@@ -47,13 +47,23 @@ def run(
 
     Every table is replaced as a whole, so a run that was stopped is simply started again.
     """
-    dimension = build_from_files(spark, files, output, min_gap_days)
-    return RunOutputs(
-        dimension=dimension,
-        preview=store(first_periods(dimension), f"{output}/preview").orderBy("row_no"),
-        shops_that_closed=store(count_shops_that_closed(dimension), f"{output}/shops_that_closed"),
-        open_shops=store(count_open_shops(dimension, days), f"{output}/open_shops").orderBy("q_start"),
-    )
+    return _answer(build_from_files(spark, files, output, min_gap_days), output, days)
+
+
+def run_on_table(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    table: str = "shop_activity",
+    shop_column: str = "shop_id",
+    date_column: str = "trans_date",
+    days: DateRange = REPORT_RANGE,
+    min_gap_days: int = MIN_GAP_DAYS,
+) -> RunOutputs:
+    """Build the dimension from any activity table once, and store it with its preview and both answers."""
+    activity = read_as_activity(spark, source, table, shop_column, date_column)
+    return _answer(store(ops.status_history(activity, min_gap_days=min_gap_days), f"{output}/dimension"), output, days)
 
 
 def shop_dimension_from_csv(
@@ -76,6 +86,15 @@ def shop_status_full_run(
     return run(spark, files, output or new_folder(spark, "run"), days=days, min_gap_days=min_gap_days).summary()
 
 
+def _answer(dimension: DataFrame, output: str, days: DateRange) -> RunOutputs:
+    return RunOutputs(
+        dimension=dimension,
+        preview=store(first_periods(dimension), f"{output}/preview").orderBy("row_no"),
+        shops_that_closed=store(count_shops_that_closed(dimension), f"{output}/shops_that_closed"),
+        open_shops=store(count_open_shops(dimension, days), f"{output}/open_shops").orderBy("q_start"),
+    )
+
+
 def _restored_feed(spark: SparkSession, source: str) -> str:
     folder = new_folder(spark, "feed")
     csv_feed.restore_files(read_table(spark, source, "activity_csv_lines"), folder)

@@ -4,8 +4,8 @@ Files are read as text and cut at commas here. Spark's CSV reader would drop bla
 swallow a separator and lose the line numbers that senders need for repairs.
 
 Files and archive both yield *parsed lines*: the origin (``file_name``, ``line_no`` and, from the archive,
-``line_id``), ``is_header``, the typed ``FIELDS``, and for a line that cannot be loaded its ``raw_line`` and the
-``reason``. The first line of a file is its header whatever it says; a header further down is an invalid line.
+``line_id``), the ``raw_line``, the typed ``FIELDS`` and, for a line that cannot be loaded, the ``reason``. The first
+line of a file is its header whatever it says; a header further down is an invalid line.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from tradespan.workspace import cached
 
 
 class Field(NamedTuple):
-    """A field of the feed. If it does not match ``pattern``, the line is rejected for ``reason``, if there is one."""
+    """A field of the feed. A value that does not match ``pattern`` is null; with a ``reason``, it rejects the line."""
 
     header: str
     column: str
@@ -30,32 +30,37 @@ class Field(NamedTuple):
     reason: str | None
 
 
-# The declared schema of an activity file, in the order of its fields.
+# The declared schema of an activity file, in the usual order of its fields.
 FIELDS = (
     Field("SHOP_ID", "shop_id", "bigint", "[0-9]{1,18}", "shop_id"),
     Field("DATE", "trans_date", "date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date"),
     Field("N_TRANS", "n_trans", "int", "-?[0-9]{1,9}", None),
 )
 HEADER = ",".join(field.header for field in FIELDS)
-HEADER_LINE_NO = 1
-_PADDING = ' "'
 
+_HEADER_LINE_NO = 1
+_PADDING = ' "'
 _TEXT_SCHEMA = "value string"
 
 
-def parse_archive(lines: DataFrame) -> DataFrame:
-    """Parse numbered lines (``line_no``, ``raw_line``)."""
-    return _mark_headers(_parse(lines, [name for name in lines.columns if name != "raw_line"]))
+def is_header() -> Column:
+    """Whether a line is the first of its file."""
+    return F.col("line_no") == _HEADER_LINE_NO
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
     """The origin and typed fields of the lines that can be loaded."""
-    return parsed.where(F.col("reason").isNull() & ~F.col("is_header")).drop("is_header", "raw_line", "reason")
+    return parsed.where(F.col("reason").isNull() & ~is_header()).drop("raw_line", "reason")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The origin, text and reason of the lines that cannot be loaded."""
-    return parsed.where(F.col("reason").isNotNull()).drop("is_header", *(field.column for field in FIELDS))
+    return parsed.where(F.col("reason").isNotNull()).drop(*(field.column for field in FIELDS))
+
+
+def parse_archive(lines: DataFrame) -> DataFrame:
+    """Parse numbered lines (``line_no``, ``raw_line``) whose fields are in the usual order."""
+    return _parse(lines.withColumn("places", _usual_places()))
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -71,19 +76,18 @@ def stream_files(spark: SparkSession, folder: str, max_files: int | None = None)
 
 @contextmanager
 def parsed_files(text: DataFrame) -> Iterator[DataFrame]:
-    """Parse and number the lines of ``text`` once, for use inside the block.
+    """Number and parse the lines of ``text``, for use inside the block.
+
+    A header that names the shop and the date decides the order and number of its file's fields.
 
     A large file is read in splits by many tasks. A line's number is its position in its split plus the lengths of
     the file's earlier splits. Caching pins the splits, so the positions hold even if a partition has to be rebuilt.
     """
-    split = ["path", "split_start"]
-    positioned = text.withColumn("position", F.monotonically_increasing_id())
-    with cached(_parse(positioned, [*split, "position"])) as lines:
+    with cached(text.withColumn("position", F.monotonically_increasing_id())) as lines:
         position = F.col("position")
-        line_no = F.when(position == F.col("header_position"), HEADER_LINE_NO).otherwise(position + F.col("shift"))
-        content = [*(field.column for field in FIELDS), "raw_line", "reason"]
-        located = lookup_join(lines, Lookup.of(_splits(lines)), split)
-        yield _mark_headers(located.select("file_name", line_no.alias("line_no"), *content))
+        line_no = F.when(position == F.col("header_position"), _HEADER_LINE_NO).otherwise(position + F.col("shift"))
+        located = lookup_join(lines, Lookup.of(_splits(lines)), ["path", "split_start"])
+        yield _parse(located.select("file_name", line_no.alias("line_no"), "raw_line", "places"))
 
 
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
@@ -98,41 +102,45 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000)
         "line_no",
         F.regexp_replace("raw_line", "[\r\n]", "\N{REPLACEMENT CHARACTER}").alias("raw_line"),
     )
-    body = parts.where(F.col("line_no") != HEADER_LINE_NO)
     headers = parts.select("file_name", "part").distinct().withColumn("raw_line", F.lit(HEADER))
-    (
-        body.unionByName(headers, allowMissingColumns=True)
+    in_order = (
+        parts.where(~is_header())
+        .unionByName(headers, allowMissingColumns=True)
         .repartition(shuffle_tasks(lines.sparkSession), "file_name", "part")
         .withColumn("file_name", _safe_name("file_name"))
         .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file_name", "part")
-        .mode("append")
-        .text(folder)
     )
+    in_order.drop("line_no").write.partitionBy("file_name", "part").mode("append").text(folder)
 
 
-def _parse(lines: DataFrame, origin: list[str]) -> DataFrame:
-    texts = lines.withColumn("pieces", F.split("raw_line", ",", len(FIELDS) + 1)).withColumns(
-        {field.column: F.btrim(F.get("pieces", index), F.lit(_PADDING)) for index, field in enumerate(FIELDS)}
+def _parse(lines: DataFrame) -> DataFrame:
+    """Add the typed fields and the ``reason``. The struct ``places`` holds ``n_fields`` and each field's index."""
+    kept = [name for name in lines.columns if name != "places"]
+    places = F.col("places")
+    texts = lines.withColumn("pieces", F.split("raw_line", ",", places["n_fields"] + 1)).withColumns(
+        {field.column: _unpadded(F.get("pieces", places[field.column])) for field in FIELDS}
     )
     # Filters stay above a generator, whereas a plain projection would be parsed again for each of them.
-    values = F.struct(F.size("pieces").alias("n_fields"), *map(_value, FIELDS))
-    typed = texts.select(*origin, "raw_line", F.inline(F.array(values)))
+    values = F.struct((F.size("pieces") != places["n_fields"]).alias("is_ragged"), *map(_value, FIELDS))
     reason = F.coalesce(
-        F.when(F.col("n_fields") != len(FIELDS), "field_count"),
+        F.when(F.col("is_ragged"), "field_count"),
         *(F.when(F.col(field.column).isNull(), field.reason) for field in FIELDS if field.reason),
     )
-    return typed.select(
-        *origin,
-        *(field.column for field in FIELDS),
-        F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
-        reason.alias("reason"),
-    )
+    typed = texts.select(*kept, F.inline(F.array(values)))
+    return typed.withColumn("reason", F.when(~is_header(), reason)).drop("is_ragged")
+
+
+def _value(field: Field) -> Column:
+    text = F.col(field.column)
+    return F.when(text.rlike(rf"\A{field.pattern}\z"), text.try_cast(field.data_type)).alias(field.column)
+
+
+def _unpadded(text: Column) -> Column:
+    return F.btrim(text, F.lit(_PADDING))
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """For each split, its file, the position of its header if any, and the ``shift`` from position to line number."""
+    """For each split: its file, the file's ``places``, its header if any, and the ``shift`` from position to number."""
     has_header = F.col("split_start") == 0
     splits = lines.groupBy("path", "split_start").agg(
         _file_name("path").alias("file_name"),
@@ -141,18 +149,35 @@ def _splits(lines: DataFrame) -> DataFrame:
         (F.count("*") - has_header.cast("int")).alias("n_lines"),
     )
     in_file_order = Window.partitionBy("file_name").orderBy("path", "split_start")
-    last_line_no = HEADER_LINE_NO + F.sum("n_lines").over(in_file_order)
-    return splits.withColumn("shift", last_line_no - F.col("last_position")).drop("last_position", "n_lines")
+    last_line_no = _HEADER_LINE_NO + F.sum("n_lines").over(in_file_order)
+    places = F.coalesce(F.first("places").over(in_file_order), _usual_places())
+    return (
+        splits.join(_named_places(lines), "header_position", "left")
+        .withColumns({"shift": last_line_no - F.col("last_position"), "places": places})
+        .drop("last_position", "n_lines")
+    )
 
 
-def _mark_headers(parsed: DataFrame) -> DataFrame:
-    is_header = F.col("line_no") == HEADER_LINE_NO
-    return parsed.withColumns({"is_header": is_header, "reason": F.when(~is_header, F.col("reason"))})
+def _usual_places() -> Column:
+    indexes = (F.lit(index).alias(field.column) for index, field in enumerate(FIELDS))
+    return F.struct(F.lit(len(FIELDS)).alias("n_fields"), *indexes)
 
 
-def _value(field: Field) -> Column:
-    text = F.col(field.column)
-    return F.when(text.rlike(rf"\A{field.pattern}\z"), text.try_cast(field.data_type)).alias(field.column)
+def _named_places(lines: DataFrame) -> DataFrame:
+    """The ``places`` that a line would give as a header, for the few lines that name the required fields."""
+    names = F.transform(F.split("raw_line", ","), _unpadded)
+
+    def index_of(field: Field) -> Column:
+        matches = F.transform(names, lambda name: name.rlike(rf"(?i)\A{field.header}\z"))
+        return (F.array_position(matches, True) - 1).cast("int").alias(field.column)
+
+    required = [field for field in FIELDS if field.reason]
+    places = F.struct(F.size(names).alias("n_fields"), *map(index_of, FIELDS))
+    return (
+        lines.where(F.col("raw_line").rlike(f"(?i){required[0].header}"))
+        .select(F.col("position").alias("header_position"), places.alias("places"))
+        .where(F.least(*(F.col("places")[field.column] for field in required)) >= 0)
+    )
 
 
 def _located(text: DataFrame) -> DataFrame:
@@ -169,5 +194,6 @@ def _file_name(path: str) -> Column:
 
 
 def _safe_name(name: str) -> Column:
-    """The name itself if every file system can hold it, or else its digest."""
-    return F.when(F.col(name).rlike(r"\A[\w.-]{1,200}\z"), F.col(name)).otherwise(F.sha2(name, 256))
+    """The name itself if every file system can hold it and Spark would not skip it, or else its digest."""
+    is_safe = F.col(name).rlike(r"\A[\w.-]{1,200}\z") & ~F.col(name).endswith("._COPYING_")
+    return F.when(is_safe, F.col(name)).otherwise(F.sha2(name, 256))

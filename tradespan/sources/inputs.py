@@ -45,13 +45,8 @@ def read_table(spark: SparkSession, source: str, name: str, *columns: str) -> Da
     ``source`` is a folder that holds ``<name>.parquet``, or ``catalog:<schema>`` for a schema in a catalog of the
     session.
     """
-    if source.startswith(CATALOG_PREFIX):
-        table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    else:
-        table = spark.read.parquet(f"{source}/{name}.parquet")
     declared = dict(field.split() for field in SCHEMAS[name].split(","))
-    found = {column.lower(): kind for column, kind in table.dtypes}
-    return table.select(*(_typed(name, column, found.get(column), declared[column]) for column in columns or declared))
+    return _read_checked(spark, source, name, {column: declared[column] for column in columns or declared})
 
 
 def read_activity(spark: SparkSession, source: str, *columns: str) -> DataFrame:
@@ -59,6 +54,12 @@ def read_activity(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return read_table(spark, source, "shop_activity", "shop_id", "trans_date", *columns)
 
 
+def read_as_activity(spark: SparkSession, source: str, table: str, shop_column: str, date_column: str) -> DataFrame:
+    """Read any ``table`` with an integer shop and a date as an activity log."""
+    log = _read_checked(spark, source, table, {shop_column: "bigint", date_column: "date"})
+    return log.toDF("shop_id", "trans_date")
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in ``folder`` as rows of the table ``name``, ``max_files`` to a batch."""
     return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(max_files)).parquet(folder)
@@ -69,6 +70,15 @@ def batch_limit(max_files: int | None) -> dict[str, int]:
     return {} if max_files is None else {"maxFilesPerTrigger": max_files}
 
 
+def _read_checked(spark: SparkSession, source: str, name: str, types: dict[str, str]) -> DataFrame:
+    if str(source).startswith(CATALOG_PREFIX):
+        table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    else:
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+    found = {column.lower(): kind for column, kind in table.dtypes}
+    return table.select(*(_typed(name, column, found.get(column.lower()), kind) for column, kind in types.items()))
+
+
 def _typed(table: str, column: str, found: str | None, declared: str) -> Column:
     if found is None:
         raise SchemaError(f"{table} has no column {column}")
