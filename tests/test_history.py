@@ -120,6 +120,11 @@ def test_threshold_below_two_or_not_whole_is_refused(spark, empty_source, job, t
         job(spark, empty_source, min_gap_days=threshold)
 
 
+def test_a_single_key_must_come_in_a_list(spark):
+    with pytest.raises(TypeError, match="list of column names"):
+        ops.status_history(log(spark, []), keys="shop_id")
+
+
 def test_first_and_last_possible_dates(spark):
     first = dt.date(1, 1, 1)
     assert rows(ops.status_history(log(spark, [(1, first), (1, FOREVER)]))) == bag(

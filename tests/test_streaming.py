@@ -156,6 +156,19 @@ def test_csv_files_count_once_across_a_stop(spark, tmp_path):
     assert stream.read("rejected_lines").drop("file_name").collect() == [(4, "TOTAL,,10", "shop_id")]
 
 
+def test_copies_are_still_recognised_after_compaction_and_a_change_of_settings(spark, tmp_path, setting):
+    old, new = ((receipt_id, 7, None, moment(receipt_id), moment(9)) for receipt_id in (0, 1))
+    stream = Stream(spark, tmp_path, receipts.maintain_daily_activity, "till_receipts")
+    stream.land([old]).drain()
+    with stop_before_commit("daily", 2), pytest.raises(StreamingQueryException):
+        stream.land([old, new]).drain()
+    seen = StoredTable(spark, str(tmp_path / "seen_receipts"))
+    seen.replace(seen.read())
+    setting("spark.tradespan.partitionDays", "1")
+    stream.land([old, new]).drain()
+    assert rows(stream.read("daily").select("trans_date", "n_trans")) == bag([(day(0), 1), (day(1), 1)])
+
+
 def test_a_job_goes_on_live_after_a_replay_but_cannot_be_replayed_twice(spark, tmp_path, source_of):
     old, new = ((receipt_id, 7, None, moment(0), moment(receipt_id)) for receipt_id in (1, 2))
     source = source_of(till_receipts=[old])

@@ -23,10 +23,12 @@ def check_threshold(min_gap_days: int) -> None:
 
 def dated_rows(activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY) -> DataFrame:
     """The rows that name both an entity and a day. A timestamp in ``date`` is cut to its day."""
-    rows = activity
+    if isinstance(keys, str):
+        raise TypeError(f"keys must be a list of column names, such as [{keys!r}]")
+    rows = activity.withColumn(date, F.col(date).cast("date"))
     for column in (*keys, date):
         rows = rows.where(F.col(column).isNotNull())
-    return rows.withColumn(date, F.col(date).cast("date"))
+    return rows
 
 
 def day_blocks(
@@ -38,7 +40,8 @@ def day_blocks(
     """
     check_threshold(min_gap_days)
     offset = F.pmod(F.unix_date(date), F.lit(min(min_gap_days, MASK_BITS)))
-    # Being provably non-null keeps Spark from inferring filters on it, with which each reader would scan the log anew.
+    # The default is never used. It tells Spark that the column cannot be null; otherwise Spark infers a null filter
+    # for some readers of the blocks and not for others, and they no longer share one scan of the log.
     block_start = F.coalesce(F.date_sub(date, offset), F.lit(EPOCH)).alias("block_start")
     masks = dated_rows(activity, keys, date).groupBy(*keys, block_start).agg(F.bit_or(bit(offset)).alias("day_mask"))
     return _describe(masks)

@@ -60,7 +60,7 @@ def stack_intervals(intervals: DataFrame, keys: Sequence[str], counts: Mapping[s
     """Cut a key's intervals into disjoint stretches, counting on each the covering intervals that meet a condition.
 
     ``counts`` maps output columns to conditions. Each interval becomes a step up and a step down, and the steps are
-    summed per day before the window, which so holds at most one row per calendar day.
+    summed per day before the window, which therefore holds at most one row per calendar day.
     """
     steps = F.array(
         F.struct(F.col("first_day").alias("_day"), F.lit(1).alias("_step")),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradespan.functions.values import total
 from tradespan.plans.volume import uploads
 from tradespan.sources.inputs import read_table
-from tradespan.sources.stored import by_month, store
+from tradespan.sources.stored import by_days, store
 from tradespan.workspace import new_folder
 
 
@@ -29,4 +29,4 @@ def activity_daily_compaction(spark: SparkSession, source: str, *, output: str |
             F.max("loaded_at").alias("last_loaded_at"),
         )
     )
-    return store(daily, f"{output}/daily", by_month("trans_date"))
+    return store(daily, f"{output}/daily", by_days(spark, "trans_date"))

@@ -8,7 +8,7 @@ from tradespan.plans.maintenance.stored_dimension import StoredDimension
 from tradespan.plans.volume import read_daily_volume
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.inputs import read_activity, read_table
-from tradespan.sources.stored import StoredTable, by_month, store
+from tradespan.sources.stored import StoredTable, by_days, store
 from tradespan.workspace import cached, new_folder
 
 UPSERT = "upsert"
@@ -57,7 +57,7 @@ def activity_apply_corrections(spark: SparkSession, source: str, *, output: str
     output = output or new_folder(spark, "corrections")
     corrections = read_table(spark, source, "activity_corrections")
     store(corrections.withColumn("reason", _fault()).dropna(subset="reason"), f"{output}/rejected_corrections")
-    daily = StoredTable(spark, f"{output}/daily", by_month("trans_date"))
+    daily = StoredTable(spark, f"{output}/daily", by_days(spark, "trans_date"))
     daily.replace(read_daily_volume(spark, source).withColumn("corrected", F.lit(False)))
     apply_corrections(daily, corrections)
     return daily.read()

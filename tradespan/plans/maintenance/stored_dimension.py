@@ -23,11 +23,9 @@ class StoredDimension:
     ) -> None:
         ops.check_threshold(min_gap_days)
         self.table = StoredTable(spark, path, by_hash(spark, "shop_id"))
+        self.table.require_built_with(min_gap_days=min_gap_days)
         self.min_gap_days = min_gap_days
         self._sums = sums
-        built_with = self.table.progress.get("min_gap_days", min_gap_days)
-        if built_with != min_gap_days:
-            raise ValueError(f"{path} was built with min_gap_days={built_with}, not {min_gap_days}")
 
     def periods(self) -> DataFrame:
         """The current version of the dimension."""

@@ -23,14 +23,15 @@ _PARTITION = "part"
 _WHOLE_TABLE = ""
 
 
-def by_month(date: str) -> str:
-    """A layout with one partition per month of a date column."""
-    return f"year(date({date})) * 100 + month(date({date}))"
+def by_days(spark: SparkSession, date: str) -> str:
+    """A layout by stretches of ``spark.tradespan.partitionDays`` days of a date column, 30 unless set."""
+    return f"floor(unix_date({date}) / {int(spark.conf.get('spark.tradespan.partitionDays', '30'))})"
 
 
 def by_hash(spark: SparkSession, key: str) -> str:
-    """A layout that spreads keys over as many partitions as the session has cores."""
-    return f"pmod(xxhash64({key}), {spark.sparkContext.defaultParallelism})"
+    """A layout that spreads keys over ``spark.tradespan.hashPartitions`` partitions, one per core unless set."""
+    partitions = spark.conf.get("spark.tradespan.hashPartitions", str(spark.sparkContext.defaultParallelism))
+    return f"pmod(xxhash64({key}), {int(partitions)})"
 
 
 def store(rows: DataFrame, path: str, layout: str | None = None) -> DataFrame:
@@ -103,6 +104,12 @@ class StoredTable:
         """The latest value saved under each name."""
         return self._current.progress
 
+    def require_built_with(self, **settings: Any) -> None:
+        """Refuse to go on with a table whose progress records other values for these settings."""
+        for name, value in settings.items():
+            if self.progress.get(name, value) != value:
+                raise ValueError(f"{self._root.path} was built with {name}={self.progress[name]}, not {value}")
+
     def folders(self, version: int | None = None) -> list[str]:
         """The folders that hold the table's rows, for readers that do not use this class."""
         chosen = self._current if version is None else self._load(version)

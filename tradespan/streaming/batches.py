@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradespan.sources.stored import StoredTable
@@ -26,3 +27,8 @@ def lacks_batch(table: StoredTable, batch_id: int) -> bool:
     if batch_id < last_taken:
         raise RuntimeError(f"got batch {batch_id} after batch {last_taken}: the checkpoint belongs to other tables")
     return batch_id > last_taken
+
+
+def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Put the column ``batch_id`` before the others."""
+    return rows.select(F.lit(batch_id).cast("long").alias("batch_id"), "*")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradespan.sources import csv_feed
-from tradespan.sources.stored import StoredTable, by_month
+from tradespan.sources.stored import StoredTable, by_days
 from tradespan.streaming.batches import lacks_batch, start
 from tradespan.streaming.replay import replay_csv_feed
 
@@ -15,8 +15,9 @@ _TRADING_DAYS_SCHEMA = "shop_id bigint, trans_date date, n_lines bigint, n_files
 
 def ingest_files(text: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep the tables ``trading_days`` and ``rejected_lines`` current from a ``csv_feed.stream_files`` stream."""
-    trading_days = StoredTable(text.sparkSession, f"{output}/trading_days", by_month("trans_date"))
-    rejected = StoredTable(text.sparkSession, f"{output}/rejected_lines")
+    spark = text.sparkSession
+    trading_days = StoredTable(spark, f"{output}/trading_days", by_days(spark, "trans_date"))
+    rejected = StoredTable(spark, f"{output}/rejected_lines")
 
     def add_up(counts: DataFrame) -> DataFrame:
         # A file belongs to one batch, so the numbers of distinct files add up as well.

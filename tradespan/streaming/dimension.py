@@ -12,7 +12,7 @@ from tradespan.functions.dates import DateRange
 from tradespan.plans.maintenance.stored_dimension import StoredDimension
 from tradespan.rules import CLOSED, END_OF_TIME, MIN_GAP_DAYS, PERIOD, REPORT_RANGE
 from tradespan.sources.stored import StoredTable, read_stored
-from tradespan.streaming.batches import lacks_batch, start
+from tradespan.streaming.batches import lacks_batch, start, with_batch_id
 from tradespan.streaming.replay import replay_table
 
 # Brings one table in line with the dimension, and saves the ``dimension_version`` that it has reached.
@@ -29,8 +29,7 @@ def maintain_dimension(
 ) -> StreamingQuery:
     """Merge each batch of ``activity`` into the table ``dimension``, then update the table of each follower.
 
-    The default is all ``FOLLOWERS``, which so share one merge. A follower that is added later catches up with the
-    next batch.
+    By default all ``FOLLOWERS`` run, sharing one merge. A follower that is added later catches up with the next batch.
     """
     spark = activity.sparkSession
     dimension = StoredDimension(spark, f"{output}/dimension", min_gap_days)
@@ -80,9 +79,8 @@ def update_alerts(alerts: StoredTable, dimension: StoredDimension) -> None:
 def append_changes(feed: StoredTable, dimension: StoredDimension) -> None:
     """Add the periods that the batch inserted, updated or deleted to the feed, under its ``batch_id``."""
     before, after = dimension.table.changes_since(_version_reached(feed))
-    batch_id = F.lit(dimension.table.progress["batch_id"]).cast("long").alias("batch_id")
     changes = ops.compare_periods(before, after).dropna(subset="change_kind")
-    feed.append(changes.select(batch_id, "*"), dimension_version=dimension.table.version)
+    feed.append(with_batch_id(changes, dimension.table.progress["batch_id"]), dimension_version=dimension.table.version)
 
 
 FOLLOWERS = {"open_counts": update_open_counts, "alerts": update_alerts, "changes": append_changes}

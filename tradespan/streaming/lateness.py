@@ -3,6 +3,8 @@
 A row is *behind* if a row of the same shop with a later trading day was loaded strictly before it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from tradespan import operators as ops
 from tradespan.functions.values import total
 from tradespan.rules import SHOP
 from tradespan.sources.stored import StoredTable, by_hash, read_stored
-from tradespan.streaming.batches import lacks_batch, start
+from tradespan.streaming.batches import lacks_batch, start, with_batch_id
 from tradespan.streaming.replay import replay_table
 
 
@@ -26,13 +28,12 @@ def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None
     lateness = StoredTable(spark, f"{output}/lateness", by_hash(spark, "shop_id"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.withColumn("n_rows", F.lit(1))
         if lacks_batch(arrivals, batch_id):
-            arrivals.append(batch.withColumn("n_rows", F.lit(1)), batch_id=batch_id)
+            arrivals.append(with_batch_id(new, batch_id), batch_id=batch_id)
         if lacks_batch(lateness, batch_id):
-            new = arrivals.changes_since(arrivals.version - 1).added
-            earlier = arrivals.read(arrivals.version - 1)
             shops = new.groupBy(*SHOP).agg(F.min("loaded_at").alias("batch_start"))
-            lateness.merge(shops, SHOP, lambda stored, _: _advance(stored, shops, new, earlier), batch_id=batch_id)
+            lateness.merge(shops, SHOP, partial(_advance, new=new, arrivals=arrivals), batch_id=batch_id)
 
     return start(ops.dated_rows(activity).select("shop_id", "trans_date", "loaded_at"), output, apply_batch, every)
 
@@ -44,8 +45,8 @@ def stream_out_of_order_rows(spark: SparkSession, source: str, *, output: str |
     return lateness.select("shop_id", "n_rows", "n_behind", "max_days_behind")
 
 
-def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The state of the batch's shops after the ``new`` arrivals."""
+def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, arrivals: StoredTable) -> DataFrame:
+    """The state of the batch's shops after its ``new`` rows, which are also the latest batch in ``arrivals``."""
     if stored is None:
         return _add_up(_measure(new))
     in_order = F.col("last_loaded_at") < F.col("batch_start")
@@ -55,6 +56,7 @@ def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, earlier
     rows = new.union(carried.select("shop_id", "newest_day", "last_loaded_at", F.lit(0)))
     rewound = ops.Lookup.of(stored.where(~in_order).select(*SHOP))
     if not rewound.is_empty():
+        earlier = arrivals.read().where(F.col("batch_id") < arrivals.progress["batch_id"]).select(rows.columns)
         rows = rows.union(ops.lookup_join(earlier, rewound, SHOP, "left_semi"))
     return _add_up(_measure(rows).unionByName(carried))
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,29 +12,32 @@ from tradespan.functions.dates import day_bin
 from tradespan.plans.quality.declared import read_declared_closures
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.register import utc_offsets, with_local_day
-from tradespan.sources.stored import StoredTable, by_hash, by_month, read_stored
-from tradespan.streaming.batches import lacks_batch, start
+from tradespan.sources.stored import StoredTable, by_days, by_hash, read_stored
+from tradespan.streaming.batches import lacks_batch, start, with_batch_id
 from tradespan.streaming.replay import replay_table
 from tradespan.workspace import cached
 
+_DAY = ("shop_id", "trans_date")
+
 
 def maintain_daily_activity(receipts: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep each shop's number of receipts and its first and last sale per day in the table ``daily``."""
-    seen = _seen_receipts(receipts.sparkSession, output)
-    daily = StoredTable(receipts.sparkSession, f"{output}/daily", by_month("trans_date"))
+    spark = receipts.sparkSession
+    seen = StoredTable(spark, f"{output}/seen_receipts", by_days(spark, "trans_date"))
+    daily = StoredTable(spark, f"{output}/daily", by_days(spark, "trans_date"))
 
-    def per_day(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("shop_id", "trans_date").agg(
+    def add_up(days: DataFrame) -> DataFrame:
+        return days.groupBy(*_DAY).agg(
             F.sum("n_trans").alias("n_trans"),
             F.min("first_sold_at").alias("first_sold_at"),
             F.max("last_sold_at").alias("last_sold_at"),
         )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sales = _as_spans(_admit_once(seen, batch, "sold_at", batch_id), "n_trans")
         if lacks_batch(daily, batch_id):
-            days = per_day(sales.withColumn("trans_date", F.col("first_sold_at").cast("date")))
-            daily.accumulate(days, ["shop_id", "trans_date"], per_day, batch_id=batch_id)
+            sales = _first_sightings(seen, batch, batch_id)
+            days = sales.groupBy(*_DAY).agg(F.count("*").alias("n_trans"), *_first_and_last_sale())
+            daily.accumulate(days, _DAY, add_up, batch_id=batch_id)
 
     return start(_sales(receipts), output, apply_batch, every)
 
@@ -43,23 +46,21 @@ def maintain_sessions(
     receipts: DataFrame, output: str, *, min_gap_days: int = MIN_GAP_DAYS, every: str | None = None
 ) -> StreamingQuery:
     """Keep each shop's spells of trade, which a silence of ``min_gap_days`` ends, in the table ``sessions``."""
+    spark = receipts.sparkSession
+    seen = StoredTable(spark, f"{output}/seen_receipts", by_days(spark, "trans_date"))
+    sessions = StoredTable(spark, f"{output}/sessions", by_hash(spark, "shop_id"))
+    sessions.require_built_with(min_gap_days=min_gap_days)
     min_gap = dt.timedelta(min_gap_days)
-    seen = _seen_receipts(receipts.sparkSession, output)
-    sessions = StoredTable(receipts.sparkSession, f"{output}/sessions", by_hash(receipts.sparkSession, "shop_id"))
 
     def unite(spans: DataFrame) -> DataFrame:
         return ops.merge_spans(spans, SHOP, min_gap, first="first_sold_at", last="last_sold_at", sums=["n_receipts"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        sales = _admit_once(seen, batch, "sold_at", batch_id)
         if lacks_batch(sessions, batch_id):
             # A slice of time as long as the gap cannot hold two sessions, so its receipts are aggregated, not sorted.
-            slices = sales.groupBy("shop_id", day_bin(F.col("sold_at").cast("date"), min_gap_days)).agg(
-                F.min("sold_at").alias("first_sold_at"),
-                F.max("sold_at").alias("last_sold_at"),
-                F.count("*").alias("n_receipts"),
-            )
-            sessions.accumulate(unite(slices), SHOP, unite, batch_id=batch_id)
+            slices = _first_sightings(seen, batch, batch_id).groupBy("shop_id", day_bin("trans_date", min_gap_days))
+            spans = slices.agg(*_first_and_last_sale(), F.count("*").alias("n_receipts"))
+            sessions.accumulate(unite(spans), SHOP, unite, batch_id=batch_id, min_gap_days=min_gap_days)
 
     return start(_sales(receipts), output, apply_batch, every)
 
@@ -72,19 +73,14 @@ def flag_receipts_while_closed(
     The declared periods and the shops' clocks are read from ``source`` when the job starts.
     """
     spark = receipts.sparkSession
-    flagged = StoredTable(spark, f"{output}/flagged", by_month("local_day"))
-    offsets = utc_offsets(spark, source)
-    # Overlaps are settled in favour of the lowest id beforehand, so a receipt matches one row at most.
-    stretches = ops.resolve_overlaps(read_declared_closures(spark, source), SHOP, F.bitwise_not("period_id"))
-    closures = ops.Lookup.of(
-        ops.join_adjacent(stretches.withColumn("period_id", F.bitwise_not("winner")), ["shop_id", "period_id"])
-    )
+    flagged = StoredTable(spark, f"{output}/flagged", by_days(spark, "local_day"))
+    offsets, closures = utc_offsets(spark, source), _covering_periods(spark, source)
     is_covered = F.col("local_day").between(F.col("first_day"), F.col("last_day"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         covered = ops.lookup_join(with_local_day(batch, offsets), closures, SHOP, where=is_covered)
         with cached(covered.select("receipt_id", "shop_id", "local_day", "period_id")) as candidates:
-            _admit_once(flagged, candidates, "local_day", batch_id)
+            _append_unseen(flagged, candidates, "local_day", batch_id)
 
     return start(_sales(receipts), output, apply_batch, every)
 
@@ -103,32 +99,39 @@ def stream_trading_sessions(spark: SparkSession, source: str, *, output: str | N
 
 def stream_receipts_while_closed(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The receipts that streamed in from shops which the declared periods show as closed on that day."""
-    job = partial(flag_receipts_while_closed, source=source)
-    output = replay_table(spark, source, "till_receipts", job, output)
-    return read_stored(spark, f"{output}/flagged")
+    output = replay_table(spark, source, "till_receipts", partial(flag_receipts_while_closed, source=source), output)
+    return read_stored(spark, f"{output}/flagged").drop("batch_id")
 
 
 def _sales(receipts: DataFrame) -> DataFrame:
-    return receipts.select("receipt_id", "shop_id", "sold_at").dropna()
+    complete = receipts.select("receipt_id", "shop_id", "sold_at").dropna()
+    return complete.withColumn("trans_date", F.col("sold_at").cast("date"))
 
 
-def _seen_receipts(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/seen_receipts", by_month("sold_at"))
+def _first_and_last_sale() -> tuple[Column, Column]:
+    return F.min("sold_at").alias("first_sold_at"), F.max("sold_at").alias("last_sold_at")
+
+
+def _covering_periods(spark: SparkSession, source: str) -> ops.Lookup:
+    """Disjoint stretches of declared closure, each with the lowest ``period_id`` that covers it."""
+    # Inverting the bits reverses the order of the ids, and unlike negation it cannot overflow.
+    stretches = ops.resolve_overlaps(read_declared_closures(spark, source), SHOP, F.bitwise_not("period_id"))
+    labelled = stretches.withColumn("period_id", F.bitwise_not("winner"))
+    return ops.Lookup.of(ops.join_adjacent(labelled, ["shop_id", "period_id"]))
 
 
-def _as_spans(sales: DataFrame, count: str) -> DataFrame:
-    return sales.withColumns({count: F.lit(1), "first_sold_at": F.col("sold_at"), "last_sold_at": F.col("sold_at")})
+def _first_sightings(seen: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The receipts that no earlier batch brought. The answer is the same when the batch is delivered again."""
+    _append_unseen(seen, batch, "trans_date", batch_id)
+    return seen.read_near(batch).where(F.col("batch_id") == batch_id)
 
 
-def _admit_once(table: StoredTable, receipts: DataFrame, time: str, batch_id: int) -> DataFrame:
-    """Append the receipts that ``table`` has never held and return them, also when the batch is delivered again."""
-    if lacks_batch(table, batch_id):
-        unseen = receipts.dropDuplicates(["receipt_id"])
-        if table.exists:
-            # Copies share their time, so only the batch's own days are searched. The calendar bounds their number.
-            day = F.col(time).cast("date").alias("day")
-            days = F.broadcast(receipts.select(day).distinct())
-            known = table.read_near(receipts).select("receipt_id", day).join(days, "day", "left_semi")
-            unseen = unseen.join(known, "receipt_id", "left_anti")
-        table.append(unseen, batch_id=batch_id)
-    return table.changes_since(table.version - 1).added
+def _append_unseen(table: StoredTable, receipts: DataFrame, day: str, batch_id: int) -> None:
+    if not lacks_batch(table, batch_id):
+        return
+    unseen = receipts.dropDuplicates(["receipt_id"])
+    if table.exists:
+        # Copies share their day, so only the batch's own days are searched. The calendar bounds their number.
+        known = table.read_near(receipts).join(F.broadcast(receipts.select(day).distinct()), day, "left_semi")
+        unseen = unseen.join(known, "receipt_id", "left_anti")
+    table.append(with_batch_id(unseen, batch_id), batch_id=batch_id)
