@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import FOREVER, Stopped, bag, day, frame, rows, stop_before_commit
 from tradespan.plans.loading import csv_loads, full_run
-from tradespan.sources import csv_feed
+from tradespan.sources import csv_archive, csv_feed
 from tradespan.sources.inputs import read_table
 from tradespan.sources.stored import StoredTable
 
@@ -32,6 +32,10 @@ def load(spark, loader, inbox, output):
         return bag((Path(name).name, *rest) for name, *rest in loader(parsed, output).collect())
 
 
+def content(parsed, *origin):
+    return rows(parsed.where(~csv_feed.is_header()).select(*origin, "shop_id", "trans_date", "n_trans", "reason"))
+
+
 def test_a_line_fails_on_its_first_fault(spark):
     verdicts = {
         ' " 007 " , "2020-02-29", -3 ': (7, day("2020-02-29"), -3),
@@ -60,6 +64,18 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     assert numbers == bag([(n, n) for n in range(2, 400)] * 2)
 
 
+def test_lines_keep_their_numbers_when_cached_partitions_are_lost(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "a.csv").write_text("".join(f"{line_no},2021-01-01,1\n" for line_no in range(1, 400)))
+    with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path))) as parsed:
+        # As after losing executors: the cached data is gone, and a new scan would be split differently.
+        for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached_rdd.unpersist(True)
+        setting("spark.sql.files.maxPartitionBytes", "1700")
+        numbers = rows(csv_feed.valid_rows(parsed).select("line_no", "shop_id"))
+    assert numbers == bag((n, n) for n in range(2, 400))
+
+
 def test_each_header_decides_the_fields_of_its_whole_file(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "500")
     files = {
@@ -77,16 +93,22 @@ def test_each_header_decides_the_fields_of_its_whole_file(spark, tmp_path, setti
 
 def test_files_restored_in_parts_parse_like_the_archive(spark, awkward_source, tmp_path):
     lines = read_table(spark, awkward_source, "activity_csv_lines")
-    csv_feed.restore_files(lines, str(tmp_path), lines_per_part=40)
-
-    def content(parsed):
-        return rows(parsed.where(~csv_feed.is_header()).select("line_no", "shop_id", "trans_date", "n_trans", "reason"))
-
+    csv_archive.restore_files(lines, str(tmp_path), lines_per_part=40)
     with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path))) as restored:
-        assert content(restored) == content(csv_feed.parse_archive(lines))
+        assert content(restored, "line_no") == content(csv_feed.parse_archive(lines), "line_no")
         assert restored.select("file_name").distinct().count() == lines.select("file_name").distinct().count()
 
 
+def test_bundled_files_hold_every_line_of_the_archive(spark, awkward_source, output, setting):
+    setting("spark.sql.files.maxRecordsPerFile", "50")
+    lines = read_table(spark, awkward_source, "activity_csv_lines")
+    csv_archive.bundle_files(lines.repartition(3, "line_id"), output)
+    archived = csv_feed.parse_archive(lines)
+    with csv_feed.parsed_files(csv_feed.read_files(spark, output)) as bundled:
+        assert bundled.where(csv_feed.is_header()).select("raw_line").collect() == [(HEADER,)] * 3
+        assert content(bundled) == content(archived)
+
+
 def test_loading_again_adds_only_new_files(spark, inbox, output):
     loaded = [("good.csv", 2, 1, day(0), 5), ("good.csv", 3, 1, day(30), None), ("bad.csv", 2, 2, day(90), 5)]
     assert load(spark, csv_loads.load_leniently, inbox, output) == bag(loaded)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import FOREVER, Stopped, bag, day, frame, rows, stop_before_commit
-from tradespan.plans.dimension.publishing import UnsoundDimensionError, current_export, export_csv, publish
+from tradespan.plans.dimension.publishing import UnsoundDimensionError, current_export, export_csv, import_csv, publish
 from tradespan.sources.stored import StoredTable
 
 SOUND = [(10, "open", day(0), FOREVER), (9, "closed", day(5), FOREVER), (9, "open", day(0), day(4))]
@@ -129,3 +129,9 @@ def test_export_is_sorted_across_files_and_replaces_the_earlier_one(spark, tmp_p
         ["9", "closed", "2021-01-06", "9999-12-31"],
         ["10", "open", "2021-01-01", "9999-12-31"],
     ]
+    assert rows(import_csv(spark, str(folder))) == bag(SOUND)
+
+
+def test_an_export_with_a_quoted_header_can_be_imported(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('"shop_id","status","valid_from","valid_to"\n10,open,2021-01-01,9999-12-31\n')
+    assert import_csv(spark, str(tmp_path)).collect() == SOUND[:1]

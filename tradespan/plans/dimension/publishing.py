@@ -69,6 +69,12 @@ def current_export(spark: SparkSession, path: str) -> str:
     return folder
 
 
+def import_csv(spark: SparkSession, files: str) -> DataFrame:
+    """Read an exported dimension, also one from another tool. A wrong header or a malformed line is an error."""
+    schema = "shop_id bigint, status string, valid_from date, valid_to date"
+    return spark.read.load(files, schema=schema, mode="FAILFAST", **_CSV_OPTIONS)
+
+
 def dimension_table_publish(
     spark: SparkSession,
     source: str,
@@ -88,7 +94,7 @@ def dimension_csv_export(
     dimension = shop_dimension_from_table(spark, source, min_gap_days=min_gap_days)
     folder = export_csv(dimension, output or new_folder(spark, "export"))
     as_text = ", ".join(f"{name} string" for name in ("shop_id", *PERIOD))
-    return spark.read.schema(as_text).options(**_CSV_OPTIONS).csv(folder)
+    return spark.read.load(folder, schema=as_text, **_CSV_OPTIONS)
 
 
 def _period_key() -> Column:

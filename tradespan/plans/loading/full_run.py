@@ -9,7 +9,7 @@ from tradespan import operators as ops
 from tradespan.functions.dates import DateRange
 from tradespan.plans.dimension.core import count_open_shops, count_shops_that_closed, first_periods
 from tradespan.rules import MIN_GAP_DAYS, REPORT_RANGE
-from tradespan.sources import csv_feed
+from tradespan.sources import csv_archive, csv_feed
 from tradespan.sources.inputs import read_as_activity, read_table
 from tradespan.sources.stored import store
 from tradespan.workspace import new_folder
@@ -70,7 +70,7 @@ def shop_dimension_from_csv(
     spark: SparkSession, source: str, *, output: str | None = None, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """Build and store the dimension from the files of the archived CSV feed."""
-    return build_from_files(spark, _restored_feed(spark, source), output or new_folder(spark, "run"), min_gap_days)
+    return build_from_files(spark, _archive_as_files(spark, source), output or new_folder(spark, "run"), min_gap_days)
 
 
 def shop_status_full_run(
@@ -82,7 +82,7 @@ def shop_status_full_run(
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> DataFrame:
     """Do the full run on the files of the archived CSV feed, and sum up the dimension and both answers."""
-    files = _restored_feed(spark, source)
+    files = _archive_as_files(spark, source)
     return run(spark, files, output or new_folder(spark, "run"), days=days, min_gap_days=min_gap_days).summary()
 
 
@@ -95,7 +95,7 @@ def _answer(dimension: DataFrame, output: str, days: DateRange) -> RunOutputs:
     )
 
 
-def _restored_feed(spark: SparkSession, source: str) -> str:
+def _archive_as_files(spark: SparkSession, source: str) -> str:
     folder = new_folder(spark, "feed")
-    csv_feed.restore_files(read_table(spark, source, "activity_csv_lines"), folder)
+    csv_archive.bundle_files(read_table(spark, source, "activity_csv_lines"), folder)
     return folder

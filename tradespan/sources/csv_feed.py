@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradespan.operators.skew import Lookup, lookup_join, shuffle_tasks
+from tradespan.operators.skew import Lookup, lookup_join
 from tradespan.sources.inputs import batch_limit
 from tradespan.workspace import cached
 
@@ -90,29 +90,6 @@ def parsed_files(text: DataFrame) -> Iterator[DataFrame]:
         yield _parse(located.select("file_name", line_no.alias("line_no"), "raw_line", "places"))
 
 
-def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
-    """Write archived lines back as CSV files beneath ``folder``, to run the file-based jobs on them again.
-
-    Each file becomes a folder ``file_name=<name>`` of parts that start with the header, so that a huge file is
-    written by many tasks.
-    """
-    parts = lines.select(
-        "file_name",
-        F.lpad(F.floor(F.col("line_no") / lines_per_part).cast("string"), 10, "0").alias("part"),
-        "line_no",
-        F.regexp_replace("raw_line", "[\r\n]", "\N{REPLACEMENT CHARACTER}").alias("raw_line"),
-    )
-    headers = parts.select("file_name", "part").distinct().withColumn("raw_line", F.lit(HEADER))
-    in_order = (
-        parts.where(~is_header())
-        .unionByName(headers, allowMissingColumns=True)
-        .repartition(shuffle_tasks(lines.sparkSession), "file_name", "part")
-        .withColumn("file_name", _safe_name("file_name"))
-        .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
-    )
-    in_order.drop("line_no").write.partitionBy("file_name", "part").mode("append").text(folder)
-
-
 def _parse(lines: DataFrame) -> DataFrame:
     """Add the typed fields and the ``reason``. The struct ``places`` holds ``n_fields`` and each field's index."""
     kept = [name for name in lines.columns if name != "places"]
@@ -189,11 +166,5 @@ def _located(text: DataFrame) -> DataFrame:
 
 
 def _file_name(path: str) -> Column:
-    """The name of a restored file, or else the file's path."""
+    """The name of a file that was restored from the archive, or else the file's path."""
     return F.coalesce(F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/part=", 1), F.lit("")), F.col(path))
-
-
-def _safe_name(name: str) -> Column:
-    """The name itself if every file system can hold it and Spark would not skip it, or else its digest."""
-    is_safe = F.col(name).rlike(r"\A[\w.-]{1,200}\z") & ~F.col(name).endswith("._COPYING_")
-    return F.when(is_safe, F.col(name)).otherwise(F.sha2(name, 256))

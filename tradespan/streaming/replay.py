@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tradespan.sources import csv_feed
+from tradespan.sources import csv_archive, csv_feed
 from tradespan.sources.files import Folder
 from tradespan.sources.inputs import read_table, stream_table
 from tradespan.workspace import new_folder
@@ -44,8 +44,10 @@ def replay_csv_feed(
     """Run ``job(stream, output)`` over the archived CSV files in any order, and return the output folder."""
     output = _unused(spark, output)
     lines = read_table(spark, source, "activity_csv_lines")
+    # Every file lands whole, in exactly one of the deliveries.
+    delivery = F.pmod(F.xxhash64("file_name"), deliveries)
     for number in range(deliveries):
-        csv_feed.restore_files(lines.where(F.pmod(F.xxhash64("file_name"), deliveries) == number), f"{output}/landing")
+        csv_archive.restore_files(lines.where(delivery == number), f"{output}/landing")
         job(csv_feed.stream_files(spark, f"{output}/landing"), output).awaitTermination()
     return output
 
