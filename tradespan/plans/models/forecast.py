@@ -1,17 +1,21 @@
 """Forecast daily volumes with one small seasonal model per shop, fitted for all shops at once by aggregation."""
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan.functions.dates import DateRange
+from tradespan.functions.values import total
 from tradespan.plans.volume import read_daily_volume
 from tradespan.workspace import materialize
 
 _HORIZON_DAYS = 28
 _HISTORY_DAYS = 84
-_HALF_LIVES = (2, 4, 7, 14, 28)
+
+# The half-lives to choose from, in days. Of equally good ones, the steadiest comes first.
+_HALF_LIVES = (28, 14, 7, 4, 2)
 
 
 def daily_volume_forecast(spark: SparkSession, source: str, *, start: dt.date = dt.date(2023, 2, 1)) -> DataFrame:
@@ -23,7 +27,7 @@ def daily_volume_forecast(spark: SparkSession, source: str, *, start: dt.date =
     """
     needed = DateRange(start - dt.timedelta(_HISTORY_DAYS + _HORIZON_DAYS), start + dt.timedelta(_HORIZON_DAYS - 1))
     daily = materialize(read_daily_volume(spark, source).where(needed.contains("trans_date")))
-    weekly = _fit(daily, start, [_best_half_life(daily, start - dt.timedelta(_HORIZON_DAYS))])
+    weekly = _fit(daily, start, {"forecast": _best_half_life(daily, start - dt.timedelta(_HORIZON_DAYS))})
     active = daily.where(DateRange.before(start, _HORIZON_DAYS).contains("trans_date")).select("shop_id").distinct()
     return (
         active.withColumn("trans_date", F.explode(DateRange.starting(start, _HORIZON_DAYS).as_array()))
@@ -35,45 +39,49 @@ def daily_volume_forecast(spark: SparkSession, source: str, *, start: dt.date =
     )
 
 
-def _fit(daily: DataFrame, origin: dt.date, half_lives: list[int]) -> DataFrame:
-    """From the days before ``origin``: the ``forecast`` per shop, ``half_life`` and trading weekday (``phase``)."""
-    age = F.datediff(F.lit(origin), "trans_date") - 1
-    decay = F.pow(0.5, 1 / F.col("half_life"))
+def _fit(daily: DataFrame, origin: dt.date, half_lives: Mapping[str, int]) -> DataFrame:
+    """Forecasts from the days before ``origin``, per shop and trading weekday (``phase``); a column per half-life."""
+    age = _age(origin)
+    decays = {name: 0.5 ** (1 / half_life) for name, half_life in half_lives.items()}
+    weighted = (F.sum(F.col("n_trans") * F.pow(decay, age)).alias(name) for name, decay in decays.items())
+    whole_shop = Window.partitionBy("shop_id")
+    # Idle days count as zeros from the shop's first sale on. Their number and their weights need no rows.
     weekdays = (
         daily.where(DateRange.before(origin, _HISTORY_DAYS).contains("trans_date") & (F.col("n_trans") > 0))
-        .withColumn("half_life", F.explode(F.lit(half_lives)))
-        .groupBy("shop_id", "half_life", _phase(origin).alias("phase"))
-        .agg(
-            F.sum("n_trans").alias("sold"),
-            F.sum(F.col("n_trans") * F.pow(decay, age)).alias("weighted"),
-            F.max(age).alias("oldest"),
-        )
+        .groupBy("shop_id", _phase(origin).alias("phase"))
+        .agg(F.sum("n_trans").alias("sold"), F.max(age).alias("oldest"), *weighted)
+        .withColumn("n_weeks", F.floor((F.max("oldest").over(whole_shop) - F.col("phase")) / 7) + 1)
     )
-    model = Window.partitionBy("shop_id", "half_life")
-    # Idle days count as zeros from the shop's first sale on. Their weights, a geometric series, need no rows.
-    n_weeks = F.floor((F.max("oldest").over(model) - F.col("phase")) / 7) + 1
-    weight = F.pow(decay, "phase") * (1 - F.pow(decay, 7 * F.col("n_weeks"))) / (1 - F.pow(decay, 7))
     usual = F.col("sold") / F.col("n_weeks")
-    level = F.sum("weighted").over(model) / F.sum(usual * weight).over(model)
-    forecast = (usual * level).alias("forecast")
-    return weekdays.withColumn("n_weeks", n_weeks).select("shop_id", "half_life", "phase", forecast)
+
+    def level(name: str, decay: float) -> Column:
+        weekday_weight = F.pow(decay, "phase") * (1 - F.pow(decay**7, "n_weeks")) / (1 - decay**7)
+        return F.sum(name).over(whole_shop) / F.sum(usual * weekday_weight).over(whole_shop)
+
+    forecasts = ((usual * level(name, decay)).alias(name) for name, decay in decays.items())
+    return weekdays.select("shop_id", "phase", *forecasts)
 
 
 def _best_half_life(daily: DataFrame, origin: dt.date) -> int:
     """The half-life with the least absolute error over the four weeks from ``origin``."""
+    candidates = {f"forecast_{half_life}": half_life for half_life in _HALF_LIVES}
     # Weekdays without a forecast cost all candidates the same, so they can be left out.
     dates = [F.date_add(F.lit(origin), last_day - F.col("phase")) for last_day in range(6, _HORIZON_DAYS, 7)]
     errors = (
-        _fit(daily, origin, list(_HALF_LIVES))
+        _fit(daily, origin, candidates)
         .withColumn("trans_date", F.explode(F.array(*dates)))
         .join(daily.where(F.col("trans_date") >= origin), ["shop_id", "trans_date"], "left")
-        .groupBy("half_life")
-        .agg(F.round(F.sum(F.abs(F.col("forecast") - F.coalesce("n_trans", F.lit(0))))).alias("error"))
+        .agg(*(total(F.abs(F.col(name) - F.coalesce("n_trans", F.lit(0)))).alias(name) for name in candidates))
+        .first()
     )
-    best = errors.orderBy("error", F.desc("half_life")).first()
-    return best.half_life if best else max(_HALF_LIVES)
+    return candidates[min(candidates, key=lambda name: round(errors[name]))]
+
+
+def _age(origin: dt.date) -> Column:
+    """The days from ``trans_date`` to the eve of ``origin``."""
+    return F.datediff(F.lit(origin), "trans_date") - 1
 
 
 def _phase(origin: dt.date) -> Column:
     """The weekday of ``trans_date``, counted back from the eve of ``origin``."""
-    return F.pmod(F.datediff(F.lit(origin), "trans_date") - 1, 7)
+    return F.pmod(_age(origin), 7)

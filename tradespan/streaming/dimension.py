@@ -13,7 +13,9 @@ from tradespan.plans.maintenance.stored_dimension import StoredDimension
 from tradespan.rules import CLOSED, END_OF_TIME, MIN_GAP_DAYS, PERIOD, REPORT_RANGE
 from tradespan.sources.stored import StoredTable, read_stored
 from tradespan.streaming.batches import lacks_batch, start, with_batch_id
-from tradespan.streaming.replay import replay_table
+from tradespan.streaming.replay import Feed, replay_table
+
+_FEED = Feed("shop_activity", ("shop_id", "trans_date"), arrival="loaded_at")
 
 # Brings one table in line with the dimension, and saves the ``dimension_version`` that it has reached.
 Follower = Callable[[StoredTable, StoredDimension], None]
@@ -43,7 +45,7 @@ def maintain_dimension(
             if _version_reached(table) < dimension.table.version:
                 follow(table, dimension)
 
-    return start(activity.select("shop_id", "trans_date"), output, apply_batch, every)
+    return start(activity.select(*_FEED.columns), output, apply_batch, every)
 
 
 def update_open_counts(counts: StoredTable, dimension: StoredDimension, days: DateRange = REPORT_RANGE) -> None:
@@ -89,7 +91,7 @@ FOLLOWERS = {"open_counts": update_open_counts, "alerts": update_alerts, "change
 def stream_dimension_upsert(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The stored dimension after streaming in the activity log. Late rows shorten, split or erase stored closures."""
     job = partial(maintain_dimension, followers={})
-    output = replay_table(spark, source, "shop_activity", job, output)
+    output = replay_table(spark, source, _FEED, job, output)
     return read_stored(spark, f"{output}/dimension").select("shop_id", *PERIOD)
 
 
@@ -117,5 +119,5 @@ def _version_reached(follower: StoredTable) -> int:
 
 def _replay_follower(spark: SparkSession, source: str, name: str, output: str | None) -> DataFrame:
     job = partial(maintain_dimension, followers={name: FOLLOWERS[name]})
-    output = replay_table(spark, source, "shop_activity", job, output)
+    output = replay_table(spark, source, _FEED, job, output)
     return read_stored(spark, f"{output}/{name}")

@@ -14,7 +14,9 @@ from tradespan.functions.values import total
 from tradespan.rules import SHOP
 from tradespan.sources.stored import StoredTable, by_hash, read_stored
 from tradespan.streaming.batches import lacks_batch, start, with_batch_id
-from tradespan.streaming.replay import replay_table
+from tradespan.streaming.replay import Feed, replay_table
+
+_FEED = Feed("shop_activity", ("shop_id", "trans_date", "loaded_at"), arrival="loaded_at")
 
 
 def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
@@ -35,12 +37,12 @@ def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None
             shops = new.groupBy(*SHOP).agg(F.min("loaded_at").alias("batch_start"))
             lateness.merge(shops, SHOP, partial(_advance, new=new, arrivals=arrivals), batch_id=batch_id)
 
-    return start(ops.dated_rows(activity).select("shop_id", "trans_date", "loaded_at"), output, apply_batch, every)
+    return start(ops.dated_rows(activity).select(*_FEED.columns), output, apply_batch, every)
 
 
 def stream_out_of_order_rows(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """For each shop, how many of its rows streamed in after newer days, and by how many days at worst."""
-    output = replay_table(spark, source, "shop_activity", watch_lateness, output)
+    output = replay_table(spark, source, _FEED, watch_lateness, output)
     lateness = read_stored(spark, f"{output}/lateness")
     return lateness.select("shop_id", "n_rows", "n_behind", "max_days_behind")
 

@@ -14,9 +14,10 @@ from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.register import utc_offsets, with_local_day
 from tradespan.sources.stored import StoredTable, by_days, by_hash, read_stored
 from tradespan.streaming.batches import lacks_batch, start, with_batch_id
-from tradespan.streaming.replay import replay_table
+from tradespan.streaming.replay import Feed, replay_table
 from tradespan.workspace import cached
 
+_FEED = Feed("till_receipts", ("receipt_id", "shop_id", "sold_at"), arrival="sent_at")
 _DAY = ("shop_id", "trans_date")
 
 
@@ -87,24 +88,24 @@ def flag_receipts_while_closed(
 
 def stream_daily_activity(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The daily activity log made from the stream of receipts, counting each once however late its copies come."""
-    output = replay_table(spark, source, "till_receipts", maintain_daily_activity, output)
+    output = replay_table(spark, source, _FEED, maintain_daily_activity, output)
     return read_stored(spark, f"{output}/daily")
 
 
 def stream_trading_sessions(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Each shop's spells of trade from the stream of receipts. A late receipt can unite two of them."""
-    output = replay_table(spark, source, "till_receipts", maintain_sessions, output)
+    output = replay_table(spark, source, _FEED, maintain_sessions, output)
     return read_stored(spark, f"{output}/sessions")
 
 
 def stream_receipts_while_closed(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The receipts that streamed in from shops which the declared periods show as closed on that day."""
-    output = replay_table(spark, source, "till_receipts", partial(flag_receipts_while_closed, source=source), output)
+    output = replay_table(spark, source, _FEED, partial(flag_receipts_while_closed, source=source), output)
     return read_stored(spark, f"{output}/flagged").drop("batch_id")
 
 
 def _sales(receipts: DataFrame) -> DataFrame:
-    complete = receipts.select("receipt_id", "shop_id", "sold_at").dropna()
+    complete = receipts.select(*_FEED.columns).dropna()
     return complete.withColumn("trans_date", F.col("sold_at").cast("date"))
 
 

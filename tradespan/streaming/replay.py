@@ -6,6 +6,7 @@ checkpoint, as a scheduled job would, and can afterwards go on live on the same
 
 from collections.abc import Callable
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,23 +19,30 @@ from tradespan.workspace import new_folder
 
 DELIVERIES = 3
 
-# The column that tells when a row of each table arrived.
-_ARRIVAL = {"shop_activity": "loaded_at", "till_receipts": "sent_at"}
-
 StreamJob = Callable[[DataFrame, str], StreamingQuery]
 
 
+class Feed(NamedTuple):
+    """The input ``table`` of a job, the ``columns`` that it uses, and the column that tells each row's ``arrival``."""
+
+    table: str
+    columns: tuple[str, ...]
+    arrival: str
+
+
 def replay_table(
-    spark: SparkSession, source: str, name: str, job: StreamJob, output: str | None, deliveries: int = DELIVERIES
+    spark: SparkSession, source: str, feed: Feed, job: StreamJob, output: str | None, deliveries: int = DELIVERIES
 ) -> str:
     """Run ``job(stream, output)`` over an input table in order of arrival, and return the output folder."""
     output = _unused(spark, output)
-    rows, arrival = read_table(spark, source, name), F.col(_ARRIVAL[name])
+    rows = read_table(spark, source, feed.table, *dict.fromkeys([*feed.columns, feed.arrival]))
+    arrival = F.col(feed.arrival)
     first, last = rows.agg(*(F.unix_date(end(arrival).cast("date")) for end in (F.min, F.max))).fillna(0).first()
     cuts = [first + (last + 1 - first) * number // deliveries for number in range(deliveries + 1)]
     for since, until in pairwise(F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz") for cut in cuts):
-        rows.where((arrival >= since) & (arrival < until)).write.parquet(f"{output}/landing", "append")
-        job(stream_table(spark, f"{output}/landing", name), output).awaitTermination()
+        delivery = rows.where((arrival >= since) & (arrival < until))
+        delivery.select(*feed.columns).write.mode("append").parquet(f"{output}/landing")
+        job(stream_table(spark, f"{output}/landing", feed.table), output).awaitTermination()
     return output
 
 
