@@ -42,7 +42,10 @@ def status_as_of(periods: DataFrame, calendar: DataFrame, date: str) -> DataFram
 
 
 def attach_periods(facts: DataFrame, history: DataFrame, date: str, keys: Sequence[str] = SHOP) -> DataFrame:
-    """Give every fact its entity's period on the fact's ``date``, or nulls if there is none."""
+    """Give every fact its entity's period on the fact's ``date``, or nulls if there is none.
+
+    The history is computed at once, so that its size can decide between a broadcast and a salted join.
+    """
     return lookup_join(facts, Lookup.of(history), keys, "left", in_force(F.col(date)))
 
 

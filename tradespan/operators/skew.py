@@ -86,7 +86,8 @@ def max_before(frame: DataFrame, keys: Sequence[str], order: Sequence[str], valu
     """Add, under each name in ``values``, that value's maximum over the key's earlier rows by ``order``.
 
     No window spans a whole key. Rows are scanned in groups that agree on all but the last ordering column, and the
-    maxima of earlier groups are found in the same way from one summary row per group.
+    maxima of earlier groups are found in the same way from one summary row per group. The keys and ordering columns
+    must not be null.
     """
     *outer, inner = order
     group = [*keys, *outer]

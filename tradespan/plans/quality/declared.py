@@ -12,8 +12,8 @@ from tradespan.sources.inputs import read_table
 from tradespan.sources.stored import store
 from tradespan.workspace import new_folder
 
-# Period ids are unique, so this bounds the rows in one window even if a period was entered millions of times.
-_IDS_PER_WINDOW = 2**20
+# Period ids are unique, so a window over one range of them has at most 2**20 rows, however often a period was entered.
+_ID_RANGE_BITS = 20
 
 
 def audit_periods(periods: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def audit_periods(periods: DataFrame) -> DataFrame:
     ``same_status`` as the previous one, or be the last of a shop with ``no_current`` period.
     """
     position = F.struct("valid_from", "period_id", "status")
-    rows = usable_periods(periods).withColumn("id_range", F.floor(F.col("period_id") / _IDS_PER_WINDOW))
+    rows = usable_periods(periods).where(F.col("period_id").isNotNull())
+    rows = rows.withColumn("id_range", F.shiftright("period_id", _ID_RANGE_BITS))
     in_sequence = ops.max_before(
         rows, SHOP, ["valid_from", "id_range", "period_id"], {"reach": F.col("valid_to"), "previous": position}
     )
@@ -56,7 +57,9 @@ def repair_periods(periods: DataFrame) -> DataFrame:
 
 def usable_periods(periods: DataFrame) -> DataFrame:
     """The rows that are complete, have their ends in order and are open or closed."""
-    return periods.where(~_is_faulty())
+    # Spelt out instead of negating the faults, so that the conditions reach the scan.
+    in_order = F.col("valid_from") <= F.col("valid_to")
+    return periods.where(F.col("shop_id").isNotNull() & F.col("status").isin(OPEN, CLOSED) & in_order)
 
 
 def read_declared_closures(spark: SparkSession, source: str) -> DataFrame:
@@ -73,7 +76,7 @@ def period_table_audit(spark: SparkSession, source: str) -> DataFrame:
 def period_table_repair(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The declared periods without holes, overlaps or repeats. Unusable rows go to the table ``unusable_periods``."""
     periods = read_table(spark, source, "declared_periods")
-    unusable = periods.where(_is_faulty()).withColumn("issues", _names_of(_row_faults()))
+    unusable = periods.withColumn("issues", _names_of(_row_faults())).where(F.size("issues") > 0)
     store(unusable, f"{output or new_folder(spark, 'repair')}/unusable_periods")
     return repair_periods(periods)
 
@@ -116,10 +119,6 @@ def _row_faults() -> dict[str, Column]:
     }
 
 
-def _is_faulty() -> Column:
-    return F.greatest(*_row_faults().values())
-
-
 def _names_of(faults: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
 
