@@ -23,3 +23,8 @@ def total(value: Column | str, where: Column | None = None) -> Column:
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The quotient; null unless the divisor is positive."""
     return F.when(divisor > 0, dividend / divisor)
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, even if the name holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from tradespan.functions.values import total
+from tradespan.functions.values import named, total
 from tradespan.workspace import materialize
 
 # What a number or date takes in a broadcast table, with its share of the row's overhead.
@@ -28,7 +28,7 @@ class Lookup:
     def of(cls, frame: DataFrame) -> "Lookup":
         """Compute ``frame`` once and measure it."""
         rows = materialize(frame)
-        texts = (total(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+        texts = (total(F.octet_length(named(name))) for name, kind in rows.dtypes if kind == "string")
         return cls(rows, rows.agg(sum(texts, F.count("*") * _fixed_width(rows.schema))).first()[0])
 
     @classmethod
@@ -74,9 +74,11 @@ def salted_join(
 
     salts = F.coalesce("_salts", F.lit(1))
     # The partition separates even identical rows, and unlike a random number it is the same when a task is retried.
-    ticket = F.xxhash64(*facts.columns, F.spark_partition_id())
-    dealt = with_salts(facts).select(*facts.columns, F.pmod(ticket, salts).alias("_salt"))
-    copied = with_salts(lookup).select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    hashable = (named(field.name) for field in facts.schema if _is_hashable(field.dataType))
+    ticket = F.xxhash64(*hashable, F.spark_partition_id())
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    dealt = with_salts(facts).select(*map(named, facts.columns), F.pmod(ticket, salts).alias("_salt"))
+    copied = with_salts(lookup).select(*map(named, lookup.columns), every_salt.alias("_salt"))
     # A fixed number of tasks, because adaptive execution would size them by the join's input, not by its output.
     dealt, copied = (side.repartition(shuffle_tasks(facts.sparkSession), *on, "_salt") for side in (dealt, copied))
     return _join(dealt, copied, [*on, "_salt"], how, where).drop("_salt")
@@ -132,6 +134,14 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, where:
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _is_hashable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_hashable(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _is_hashable(kind.elementType)
+    return not isinstance(kind, (MapType, VariantType))
+
+
 def _fixed_width(kind: DataType) -> int:
     return sum(_fixed_width(field.dataType) for field in kind) if isinstance(kind, StructType) else _BYTES_PER_VALUE
 

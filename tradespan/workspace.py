@@ -4,25 +4,28 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_innermost_scratch: ContextVar["Scratch | None"] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in a single process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tradespan-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return _folder_of_this_process()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,11 +37,34 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back, which cuts its lineage.
 
     Unlike ``DataFrame.checkpoint``, a written table is compressed and tells the optimiser its true size. Checkpoints
-    inherit estimated sizes, which grow in a loop of joins until planning takes longer than the work.
+    inherit estimated sizes, which grow in a loop of joins until planning takes longer than the work. Inside a
+    ``Scratch`` block, the table lasts until the block ends.
     """
-    folder = new_folder(frame.sparkSession, "step")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _write(frame, _innermost_scratch.get())
+
+
+class Scratch:
+    """A block at whose end the tables that ``materialize`` wrote inside it are removed, and nothing else."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _innermost_scratch.get()
+        _innermost_scratch.set(self)
+        return self
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Materialise a result that outlives this block."""
+        return _write(frame, self._outer)
+
+    def __exit__(self, *_) -> None:
+        _innermost_scratch.set(self._outer)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in self._made:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(settings).delete(path, True)
 
 
 @contextmanager
@@ -49,3 +75,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _write(frame: DataFrame, owner: Scratch | None) -> DataFrame:
+    folder = new_folder(frame.sparkSession, "step")
+    if owner is not None:
+        owner._made.append(folder)
+    frame.write.parquet(folder, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+@cache
+def _folder_of_this_process() -> str:
+    return tempfile.mkdtemp(prefix="tradespan-")
