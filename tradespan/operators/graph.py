@@ -1,14 +1,14 @@
 """Chains and connected groups of any length, found in a logarithmic number of passes.
 
-Every pass is written to shared storage. Its joins go through ``lookup_join``, so a node that a large share of
-the links point at is not left to a single task.
+Every pass is written to shared storage, where it replaces the one before. Its joins go through ``lookup_join``, so a
+node that a large share of the links point at is not left to a single task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradespan.operators.skew import Lookup, lookup_join
-from tradespan.workspace import materialize
+from tradespan.workspace import Scratch, materialize
 
 
 def follow_links(links: DataFrame) -> DataFrame:
@@ -16,28 +16,18 @@ def follow_links(links: DataFrame) -> DataFrame:
 
     Root and depth are null where the walk runs into a loop. Each pass doubles the distance walked.
     """
-    walks = materialize(
-        links.select(
-            "node", F.col("parent").alias("at"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("arrived")
-        )
-    )
-    n_walks = walks.count()
-    explored = deepest = 0
-    # Depths have no holes. Once no walk ends at the greatest depth explored, the unfinished ones are all in loops.
-    while deepest == explored:
-        onward = walks.select(F.col("node").alias("at"), F.struct("at", "depth", "arrived").alias("onward"))
-        walks = materialize(
-            lookup_join(walks, Lookup.at_most(n_walks, onward), ["at"], "left").select(
-                "node",
-                F.coalesce("onward.at", "at").alias("at"),
-                (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
-                F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
-            )
-        )
-        explored = 2 * explored + 1
-        deepest = walks.where("arrived").agg(F.max("depth")).first()[0]
-    root, depth = (F.when(F.col("arrived"), F.col(name)) for name in ("at", "depth"))
-    return walks.select("node", root.alias("root"), depth.alias("depth"))
+    first_step = (F.col("parent").alias("at"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("arrived"))
+    with Scratch(links.sparkSession) as scratch:
+        walks = materialize(links.select("node", *first_step))
+        n_walks = walks.count()
+        explored = deepest = 0
+        # Depths have no holes. Once no walk ends at the greatest depth explored, the unfinished ones are all in loops.
+        while deepest == explored:
+            walks = scratch.replace_all(_doubled(walks, n_walks))
+            explored = 2 * explored + 1
+            deepest = walks.where("arrived").agg(F.max("depth")).first()[0]
+        root, depth = (F.when(F.col("arrived"), F.col(name)) for name in ("at", "depth"))
+        return scratch.keep(walks.select("node", root.alias("root"), depth.alias("depth")))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,15 +39,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    while True:
-        edges = materialize(edges.distinct())
-        nodes = _neighbourhoods(edges)
-        # In a star, a node with a lower neighbour has no other.
-        unsettled = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
-        n_nodes, n_unsettled = nodes.agg(F.count("*"), F.count_if(unsettled)).first()
-        if not n_unsettled:
-            return nodes.select("node", F.col("lowest").alias("component"))
-        edges = _small_star(_large_star(edges, nodes, n_nodes), n_nodes)
+    with Scratch(links.sparkSession) as scratch:
+        while True:
+            edges = scratch.replace_all(edges.distinct())
+            nodes = materialize(_neighbourhoods(edges))
+            # In a star, a node with a lower neighbour has no other.
+            unsettled = (F.col("lowest") < F.col("node")) & (F.col("degree") > 1)
+            n_nodes, n_unsettled = nodes.agg(F.count("*"), F.count_if(unsettled)).first()
+            if not n_unsettled:
+                return scratch.keep(nodes.select("node", F.col("lowest").alias("component")))
+            edges = _small_star(_large_star(edges, nodes, n_nodes), n_nodes)
+
+
+def _doubled(walks: DataFrame, n_walks: int) -> DataFrame:
+    """Continue each walk with the walk that starts where it stands."""
+    onward = walks.select(F.col("node").alias("at"), F.struct("at", "depth", "arrived").alias("onward"))
+    return lookup_join(walks, Lookup.at_most(n_walks, onward), ["at"], "left").select(
+        "node",
+        F.coalesce("onward.at", "at").alias("at"),
+        (F.col("depth") + F.coalesce("onward.depth", F.lit(0))).alias("depth"),
+        F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
+    )
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

@@ -59,10 +59,21 @@ class Scratch:
         """Materialise a result that outlives this block."""
         return _write(frame, self._outer)
 
+    def replace_all(self, frame: DataFrame) -> DataFrame:
+        """Materialise the next state of a loop, and then remove all earlier tables of this block."""
+        n_earlier = len(self._made)
+        state = _write(frame, self)
+        self._remove_oldest(n_earlier)
+        return state
+
     def __exit__(self, *_) -> None:
         _innermost_scratch.set(self._outer)
+        self._remove_oldest(len(self._made))
+
+    def _remove_oldest(self, count: int) -> None:
         settings = self._spark._jsparkSession.sessionState().newHadoopConf()
-        for folder in self._made:
+        oldest, self._made = self._made[:count], self._made[count:]
+        for folder in oldest:
             path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(settings).delete(path, True)
 
