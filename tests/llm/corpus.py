@@ -63,3 +63,33 @@ def by_id(frame, key="doc_id"):
     found = frame.collect()
     assert len({row[key] for row in found}) == len(found)
     return {row[key]: row for row in found}
+
+
+def groups_of(keys, links):
+    """The lowest key that links lead to from each key."""
+    group = {key: {key} for key in keys}
+    for first, second in links:
+        if group[first] is not group[second]:
+            merged = group[first] | group[second]
+            group.update(dict.fromkeys(merged, merged))
+    return {key: min(members) for key, members in group.items()}
+
+
+def with_words(text, words, seed=0):
+    """The text with the words put in at random places."""
+    rng, parts = random.Random(seed), text.split(" ")
+    for word in words:
+        parts.insert(rng.randrange(len(parts) + 1), word)
+    return " ".join(parts)
+
+
+def junk(seed):
+    """Prose that is spoilt on purpose, in one of four ways."""
+    words = prose(seed, 120).split()
+    spoilt = (
+        " ".join(f"{word}###" for word in words),
+        " ".join(f"{word.upper()}!!" for word in words[:30] * 4),
+        " | ".join(words),
+        " ".join(word for word in words[:3] for _ in range(40)),
+    )
+    return spoilt[seed % 4]

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradespan.llm.tables import read_corpus_table
+from tradespan.llm.dedup.chosen_path import ChosenPathJoin, near_duplicates
+from tradespan.llm.dedup.embeddings import embedding_duplicates
+from tradespan.llm.filters.line_rules import MEASURES, measure_texts, remove_frequent_lines
+from tradespan.llm.filters.quality import fit_quality, score_quality
+from tradespan.llm.filters.toxicity import fit_toxicity, score_toxicity
+from tradespan.llm.mixing import balance
+from tradespan.llm.tables import is_held_out, read_corpus_table, training_labels
 from tradespan.llm.tokens.byte_bpe import BytePairCodec, encode_and_decode
 from tradespan.llm.tokens.chat import ChatEncoder, format_conversations
 from tradespan.llm.tokens.chat_digests import conversation_digests
@@ -14,6 +20,42 @@ from tradespan.workspace import new_folder
 END_OF_DOCUMENT_ID = 0
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the labels of those marked ``held_out``."""
+    docs = read_corpus_table(spark, source, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source, "toxic")))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document from junk to prose, with a model that is learned from the corpus alone."""
+    docs = read_corpus_table(spark, source, "documents")
+    return score_quality(docs, fit_quality(docs)).select("doc_id", "score", "kept")
+
+
+def quality_rule_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Measure every document, and keep it unless it is too short, too repetitive or mostly its source's boilerplate."""
+    judged = remove_frequent_lines(measure_texts(read_corpus_table(spark, source, "documents")))
+    kept = ~F.col("base_failed") & ~F.col("depleted")
+    return judged.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"), "n_removed_lines")
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose four-word shingles are at least 80% alike, and keep the first of each group."""
+    return near_duplicates(read_corpus_table(spark, source, "documents"), ChosenPathJoin(shingle_words=4))
+
+
+def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is at least 0.98, and keep the first of each group."""
+    return embedding_duplicates(read_corpus_table(spark, source, "embeddings"))
+
+
+def source_mixture(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document its cell and probability in the balanced mixture, and tell whether it was drawn."""
+    mixed = balance(read_corpus_table(spark, source, "documents"))
+    return mixed.select("doc_id", "source", "lang", "topic", "n_words", "probability", "kept")
+
+
 def audit_chat_formatting(turns: DataFrame) -> DataFrame:
     """Format conversations for training, and give checksums of their turns and of the text under their loss masks."""
     encoder = ChatEncoder()
