@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 
 from tradespan.sources.files import Folder
 from tradespan.sources.inputs import SCHEMAS
+from tradespan.workspace import shared_folder
 
 FOREVER = dt.date(9999, 12, 31)
 ONE_DAY = dt.timedelta(1)
@@ -107,6 +108,11 @@ def expected_history(records, min_gap_days=30):
     )
 
 
+def scratch_tables(spark):
+    """All that lies in the session's shared folder."""
+    return set(Path(shared_folder(spark)).iterdir())
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

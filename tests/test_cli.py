@@ -34,6 +34,25 @@ def test_run_table_takes_any_table_and_column_names(tmp_path, capsys):
     assert "|2|1|closed|2021-01-02|2021-01-30|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_run_table_reads_text_leniently(tmp_path, capsys):
+    records = [("1", "01.01.2021"), ("1", "31.01.2021"), ("none", "15.01.2021")]
+    pq.write_table(arrow_table(records, "shop_id string, trans_date string"), tmp_path / "shop_activity.parquet")
+    main(["run-table", str(tmp_path), str(tmp_path / "output"), "--date-patterns", "dd.MM.yyyy", "--lenient"])
+    assert "|2|1|closed|2021-01-02|2021-01-30|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_run_takes_a_senders_headers_and_dates(tmp_path, capsys):
+    (tmp_path / "sales.csv").write_text("day,store,sales\n01/01/2021,1,4\n31/01/2021,1,6\n")
+    layout = ["--headers", "store", "day", "sales", "--date-patterns", "dd/MM/yyyy"]
+    main(["run", str(tmp_path / "sales.csv"), str(tmp_path / "output"), *layout])
+    assert "|2|1|closed|2021-01-02|2021-01-30|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_backfill_takes_all_years_in_one_sitting(spark, source_of, tmp_path):
+    main(["backfill", source_of(shop_activity=[(1, day(400 * year), 1, moment(0)) for year in range(3)]), str(tmp_path)])
+    assert StoredTable(spark, str(tmp_path)).progress["years_done"] == [2021, 2022, 2023]
+
+
 @pytest.mark.parametrize(("flags", "n_rows"), [([], 2), (["--strict"], 0)])
 def test_load_fills_the_activity_table(spark, csv_file, tmp_path, flags, n_rows):
     main(["load", csv_file, str(tmp_path / "output"), *flags])

@@ -2,13 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import FOREVER, Stopped, bag, day, frame, rows, stop_before_commit
+from tests.support import FOREVER, Stopped, bag, day, frame, rows, scratch_tables, stop_before_commit
 from tradespan.plans.loading import csv_loads, full_run
 from tradespan.sources import csv_archive, csv_feed
 from tradespan.sources.inputs import read_table
-from tradespan.sources.stored import StoredTable
+from tradespan.sources.stored import StoredTable, read_stored
 
 HEADER = "SHOP_ID,DATE,N_TRANS"
 
@@ -64,7 +65,7 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path,
     assert numbers == bag([(n, n) for n in range(2, 400)] * 2)
 
 
-def test_lines_keep_their_numbers_when_cached_partitions_are_lost(spark, tmp_path, setting):
+def test_lines_keep_their_numbers_when_executors_are_lost(spark, tmp_path, setting):
     setting("spark.sql.files.maxPartitionBytes", "1000")
     (tmp_path / "a.csv").write_text("".join(f"{line_no},2021-01-01,1\n" for line_no in range(1, 400)))
     with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path))) as parsed:
@@ -83,12 +84,13 @@ def test_each_header_decides_the_fields_of_its_whole_file(spark, tmp_path, setti
         '\N{BYTE ORDER MARK}"date", Shop_Id ,till,n_trans': "2021-01-01,2,front,41",
         "DATE,SHOP_ID": "2021-01-01,3",
         "OLD_SHOP_ID,N_TRANS,DATE": "4,2021-01-01,42",
+        "SHOP_ID,DATE,N_TRANS,": "5,2021-01-01,43",
     }
     for number, (header, line) in enumerate(files.items()):
         (tmp_path / f"{number}.csv").write_bytes("\n".join([header, *[line] * 100]).encode())
     with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path))) as parsed:
         loaded = rows(csv_feed.valid_rows(parsed).drop("file_name", "line_no"))
-    assert loaded == bag([(1, day(0), 40), (2, day(0), 41), (3, day(0), None), (4, day(0), 42)] * 100)
+    assert loaded == bag([(shop, day(0), n_trans) for shop, n_trans in enumerate([40, 41, None, 42, 43], 1)] * 100)
 
 
 def test_files_restored_in_parts_parse_like_the_archive(spark, awkward_source, tmp_path):
@@ -116,6 +118,26 @@ def test_loading_again_adds_only_new_files(spark, inbox, output):
     assert load(spark, csv_loads.load_leniently, inbox, output) == bag([*loaded, ("new.csv", 2, 1, day(0), 5)])
 
 
+@pytest.mark.parametrize("loader", [csv_loads.load_leniently, csv_loads.quarantine, csv_loads.load_strictly])
+def test_changed_files_load_as_if_for_the_first_time(spark, inbox, output, tmp_path, loader):
+    sound = f"{HEADER}\n3,2021-01-01,5\n"
+    for name in ("grows.csv", "breaks.csv", "emptied.csv", "recounted.csv"):
+        (inbox / name).write_text(sound)
+    load(spark, loader, inbox, output)
+    (inbox / "grows.csv").write_text(f"{sound}3,2021-01-02,5\n")
+    (inbox / "breaks.csv").write_text(f"{sound}x,2021-01-02,5\n")
+    (inbox / "emptied.csv").write_text(HEADER)
+    (inbox / "recounted.csv").write_text(sound.replace(",5", ",6"))
+    (inbox / "bad.csv").write_text(f"{HEADER}\n2,2021-04-01,5\n2,2021-02-28,5\n")
+    assert load(spark, loader, inbox, output) == load(spark, loader, inbox, str(tmp_path / "fresh"))
+
+
+def test_files_that_are_unchanged_or_not_offered_are_left_alone(spark, inbox, output):
+    loaded = load(spark, csv_loads.load_leniently, inbox, output)
+    assert load(spark, csv_loads.load_leniently, inbox / "good.csv", output) == loaded
+    assert StoredTable(spark, f"{output}/activity").version == 1
+
+
 def test_quarantine_holds_each_line_once(spark, inbox, output):
     rejected = bag([("bad.csv", 3, "", "field_count"), ("bad.csv", 4, "2,2021-02-30,5", "date")])
     assert [load(spark, csv_loads.quarantine, inbox, output) for _ in range(2)] == [rejected, rejected]
@@ -142,3 +164,30 @@ def test_a_full_run_that_was_stopped_ends_with_the_same_outputs(spark, inbox, ou
     assert outputs.shops_that_closed.collect() == [(1,)]
     assert [row.num_shops_open for row in outputs.open_shops.collect()] == [1] + [2] * 7
     assert StoredTable(spark, f"{output}/rejected_lines").read().count() == 2
+
+
+def test_a_sender_may_have_its_own_headers_and_dates(spark, tmp_path):
+    dates = ["02/01/2021", "20210103", "2021-1-4", "2021-03-14 02:30:00", "2021-01-05 24:00:00", "30/02/2021", "2/1/2021"]
+    (tmp_path / "a.csv").write_text("\n".join(["Tag,Filiale,Bons", *(f"{date},7,1" for date in dates)]))
+    layout = csv_feed.CsvLayout(["filiale", "tag", "bons"], ["dd/MM/yyyy", "yyyyMMdd", "yyyy-M-d", "yyyy-MM-dd HH:mm:ss"])
+    with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path)), layout) as parsed:
+        found = [row.reason or row.trans_date for row in parsed.orderBy("line_no").collect()[1:]]
+    assert found == [day(1), day(2), day(3), day("2021-03-14"), "date", "date", "date"]
+
+
+def test_valid_text_is_neither_cached_nor_kept_nor_shuffled(spark, inbox, capsys):
+    before = scratch_tables(spark)
+    csv_feed.TypedFiles(csv_feed.read_files(spark, str(inbox))).activity().explain()
+    plan = capsys.readouterr().out
+    assert not any(step in plan for step in ("Exchange", "InMemoryTableScan", "FileScan text"))
+    written = [pq.read_table(folder).to_pydict() for folder in scratch_tables(spark) - before]
+    kept_text = {line for table in written for line in table.get("raw_line", [])}
+    assert kept_text == {None, HEADER, "", "2,2021-02-30,5"}
+
+
+def test_the_full_runs_rejects_are_those_of_the_quarantine(spark, awkward_source, output, either_join):
+    before = scratch_tables(spark)
+    full_run.shop_status_full_run(spark, awkward_source, output=output)
+    assert scratch_tables(spark) == before
+    rejects = rows(read_stored(spark, f"{output}/rejected_lines"))
+    assert rejects and rejects == rows(csv_loads.activity_csv_quarantine(spark, awkward_source))

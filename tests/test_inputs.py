@@ -1,11 +1,12 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tests.support import FOREVER, day, log, moment
+from tests.support import FOREVER, day, log, moment, scratch_tables
 from tradespan.plans.dimension.core import shop_dimension_from_table
 from tradespan.sources.inputs import SchemaError, read_activity
-from tradespan.workspace import new_folder, shared_folder
+from tradespan.workspace import Scratch, materialize, new_folder, shared_folder
 
 
 @pytest.fixture
@@ -28,7 +29,8 @@ def test_narrower_types_and_zoned_times_are_converted(spark, activity_with):
     ("columns", "message"),
     [
         ("7 AS shop_id", "no column trans_date"),
-        ("7 AS shop_id, '2021-01-01' AS trans_date", "string, but must be date"),
+        ("7 AS shop_id, 20210101 AS trans_date", "int, but must be date"),
+        ("7.0D AS shop_id, DATE'2021-01-01' AS trans_date", "double, but must be bigint"),
     ],
 )
 def test_a_table_of_the_wrong_shape_is_refused(spark, activity_with, columns, message):
@@ -36,6 +38,29 @@ def test_a_table_of_the_wrong_shape_is_refused(spark, activity_with, columns, me
         shop_dimension_from_table(spark, activity_with(columns))
 
 
+@pytest.mark.parametrize(
+    ("shop", "date"),
+    [
+        ("' 007'", "'2021-01-01 '"),
+        ("CAST(7 AS DECIMAL(20, 2))", "'01/01/2021'"),
+        ("7", "TIMESTAMP_NTZ'2021-01-01 23:59:59'"),
+        ("7", "TIMESTAMP'2021-01-01 00:30:00Z'"),
+    ],
+)
+def test_ids_and_days_may_be_text_decimals_or_timestamps(spark, activity_with, shop, date):
+    source = activity_with(f"{shop} AS shop_id, {date} AS trans_date")
+    dimension = shop_dimension_from_table(spark, source, date_patterns=["yyyy-MM-dd", "dd/MM/yyyy"])
+    assert dimension.collect() == [(7, "open", day(0), FOREVER)]
+
+
+@pytest.mark.parametrize(("bad", "message"), [("'x7', '2021-01-01'", "shop_id in .*x7"), ("NULL, '2021-02-30'", "date")])
+def test_unreadable_values_fail_unless_the_run_is_lenient(spark, activity_with, bad, message):
+    source = activity_with(f"* FROM VALUES ('7', '2021-01-01'), (NULL, NULL), ({bad}) AS t(shop_id, trans_date)")
+    with pytest.raises(PySparkException, match=f"unreadable {message}"):
+        shop_dimension_from_table(spark, source).collect()
+    assert shop_dimension_from_table(spark, source, lenient=True).collect() == [(7, "open", day(0), FOREVER)]
+
+
 def test_tables_can_come_from_a_catalog(spark):
     spark.sql("CREATE SCHEMA retail")
     log(spark, [(1, day(0))]).write.saveAsTable("retail.shop_activity")
@@ -46,6 +71,18 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert new_folder(spark, "work").startswith(f"{spark.conf.get('spark.checkpoint.dir')}/work-")
 
 
+def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
+    outside, before = materialize(spark.range(1)), scratch_tables(spark)
+    with Scratch(spark) as outer:
+        with Scratch(spark) as inner:
+            state = inner.keep(materialize(spark.range(2)))
+        for _ in range(3):
+            state = outer.replace_all(state.union(outside))
+            assert len(scratch_tables(spark) - before) == 1
+        result = outer.keep(state)
+    assert (outside.count(), result.count(), len(scratch_tables(spark) - before)) == (1, 5, 1)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

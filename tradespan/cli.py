@@ -3,6 +3,7 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -11,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tradespan.functions.dates import DateRange
 from tradespan.jobs import JOBS
 from tradespan.plans.loading import csv_loads, full_run
-from tradespan.rules import PREVIEW_ROWS
+from tradespan.plans.maintenance.refresh import backfill
+from tradespan.rules import MIN_GAP_DAYS, PREVIEW_ROWS
 from tradespan.sources import csv_feed
-from tradespan.sources.inputs import stream_table
+from tradespan.sources.csv_feed import STANDARD_LAYOUT, CsvLayout
+from tradespan.sources.inputs import read_activity, stream_table
 from tradespan.sources.stored import read_stored
 from tradespan.streaming import csv_ingest, dimension, lateness, receipts
+from tradespan.workspace import Scratch
 
 # Each streaming job, and the table whose rows land for it; None stands for CSV files.
 _STREAMS = {
@@ -36,11 +40,13 @@ _PLACES = {
 
 # How the command line spells the keyword parameters of a job, by their annotation.
 _OPTION_TYPES = {
-    int: (int, "N"),
-    str: (str, "TEXT"),
-    str | None: (str, "TEXT"),
-    dt.date: (dt.date.fromisoformat, "DAY"),
-    DateRange: (DateRange.parse, "FIRST..LAST"),
+    bool: {"action": "store_true"},
+    int: {"type": int, "metavar": "N"},
+    str: {"metavar": "TEXT"},
+    str | None: {"metavar": "TEXT"},
+    Sequence[str]: {"nargs": "+", "metavar": "TEXT"},
+    dt.date: {"type": dt.date.fromisoformat, "metavar": "DAY"},
+    DateRange: {"type": DateRange.parse, "metavar": "FIRST..LAST"},
 }
 
 
@@ -48,7 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. The master and all other settings come from ``spark-submit`` or Spark's defaults."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("tradespan").config("spark.ui.enabled", "false").getOrCreate()
-    args.command(spark, args, {name: getattr(args, name) for name in args.options})
+    logging.basicConfig()
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    with Scratch(spark):
+        args.command(spark, args, {name: getattr(args, name) for name in args.options})
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any]) -> None:
@@ -61,7 +70,8 @@ def _run_on_table(spark: SparkSession, args: argparse.Namespace, options: dict[s
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, _options: dict[str, Any]) -> None:
-    with csv_feed.parsed_files(csv_feed.read_files(spark, args.files)) as parsed:
+    layout = CsvLayout(args.headers, args.date_patterns)
+    with csv_feed.parsed_files(csv_feed.read_files(spark, args.files), layout) as parsed:
         _show_rejections(csv_loads.quarantine(parsed, args.output))
         if args.strict:
             csv_loads.load_strictly(parsed, args.output).where("NOT accepted").show(PREVIEW_ROWS, truncate=False)
@@ -69,6 +79,10 @@ def _load(spark: SparkSession, args: argparse.Namespace, _options: dict[str, Any
             csv_loads.load_leniently(parsed, args.output)
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace, _options: dict[str, Any]) -> None:
+    backfill(read_activity(spark, args.source), args.output, args.min_gap_days)
+
+
 def _job(spark: SparkSession, args: argparse.Namespace, options: dict[str, Any]) -> None:
     result = JOBS[args.name](spark, args.source, **options)
     if args.save:
@@ -102,11 +116,18 @@ def _parser() -> argparse.ArgumentParser:
     _add_places(_add_command(commands, "run", full_run.run, _run), "files", "output")
     _add_places(_add_command(commands, "run-table", full_run.run_on_table, _run_on_table), "source", "output")
 
-    load = commands.add_parser("load", help="Add new CSV files to a typed activity table and quarantine bad lines.")
+    load = commands.add_parser("load", help="Load new and changed CSV files into a typed table and quarantine bad lines.")
     _add_places(load, "files", "output")
     load.add_argument("--strict", action="store_true", help="refuse every file that has an invalid line")
+    load.add_argument("--headers", nargs=3, metavar=("SHOP", "DATE", "COUNT"), default=STANDARD_LAYOUT.headers)
+    load.add_argument("--date-patterns", nargs="+", metavar="TEXT", default=STANDARD_LAYOUT.date_patterns)
     load.set_defaults(command=_load, options=[])
 
+    yearly = commands.add_parser("backfill", help="Build the dimension a year at a time, going on where it was stopped.")
+    _add_places(yearly, "source", "output")
+    yearly.add_argument("--min-gap-days", type=int, metavar="N", default=MIN_GAP_DAYS)
+    yearly.set_defaults(command=_backfill, options=[])
+
     jobs = commands.add_parser("job", help="Run a job over the input tables.")
     names = jobs.add_subparsers(dest="name", metavar="NAME", required=True)
     for name, job in JOBS.items():
@@ -138,12 +159,10 @@ def _add_command(commands: Any, name: str, function: Callable, command: Callable
         if parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_TYPES
     ]
     for option in options:
-        convert, placeholder = _OPTION_TYPES[option.annotation]
         required = option.default is option.empty
         parser.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=convert,
-            metavar=placeholder,
+            **_OPTION_TYPES[option.annotation],
             required=required,
             default=option.default,
             help=None if required or option.default is None else f"default: {option.default}",

@@ -1,12 +1,15 @@
 """The dimension of open and closed periods, and the standing questions that it answers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
 from tradespan.functions.dates import DateRange
+from tradespan.functions.parsing import ISO_DATE
 from tradespan.rules import MIN_GAP_DAYS, PERIOD, PREVIEW_ROWS, REPORT_RANGE
-from tradespan.sources.inputs import read_activity, read_as_activity, read_table
+from tradespan.sources.inputs import as_activity, open_table, read_activity, read_table
 
 DIMENSION_ORDER = ("shop_id", "valid_from")
 
@@ -39,10 +42,12 @@ def shop_dimension_from_table(
     table: str = "shop_activity",
     shop_column: str = "shop_id",
     date_column: str = "trans_date",
+    date_patterns: Sequence[str] = (ISO_DATE,),
+    lenient: bool = False,
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> DataFrame:
     """Each shop's open and closed periods, ordered by shop and start."""
-    activity = read_as_activity(spark, source, table, shop_column, date_column)
+    activity = as_activity(open_table(spark, source, table), shop_column, date_column, date_patterns, lenient)
     # Partitioning by ranges of shops serves both the windows and the final order, which saves a shuffle.
     blocks = ops.day_blocks(activity, min_gap_days=min_gap_days).repartitionByRange("shop_id")
     return ops.block_history(blocks, min_gap_days=min_gap_days).orderBy(*DIMENSION_ORDER)

@@ -1,7 +1,8 @@
 """Load the CSV feed into a typed activity table, leniently or strictly, and keep what cannot be loaded.
 
-The loaders take parsed lines, so they work on files and on the line archive alike. A file is known by its name and
-is loaded whole or not at all, which makes it safe to offer the same files again.
+The loaders take parsed lines, so they work on files and on the line archive alike. A file is known by its name. What a
+table holds of an offered file is replaced by the file's present content, so offering the same files again changes
+nothing, and a file that has grown or been repaired loads like a new one. Files that are not offered stay as they are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,40 +11,43 @@ from pyspark.sql import functions as F
 from tradespan import operators as ops
 from tradespan.sources.csv_feed import is_header, parse_archive, rejected_lines, valid_rows
 from tradespan.sources.inputs import read_table
-from tradespan.sources.stored import StoredTable
-from tradespan.workspace import new_folder
+from tradespan.sources.stored import StoredTable, by_hash
+from tradespan.workspace import Scratch, new_folder
+
+_FILE = ["file_name"]
 
 
 def load_leniently(parsed: DataFrame, output: str) -> DataFrame:
-    """Add the valid lines of new files to the table ``activity`` in ``output`` and read it back."""
-    return _append_new_files(valid_rows(parsed), f"{output}/activity")
+    """Bring the table ``activity`` in ``output`` in line with the valid lines of the files, and read it back."""
+    return _synchronise(valid_rows(parsed), parsed, f"{output}/activity")
 
 
 def quarantine(parsed: DataFrame, output: str) -> DataFrame:
-    """Add the invalid lines of new files to the table ``rejected_lines`` in ``output`` and read it back."""
-    return _append_new_files(rejected_lines(parsed), f"{output}/rejected_lines")
+    """Bring the table ``rejected_lines`` in ``output`` in line with the invalid lines of the files, and read it back."""
+    return _synchronise(rejected_lines(parsed), parsed, f"{output}/rejected_lines")
 
 
 def load_strictly(parsed: DataFrame, output: str) -> DataFrame:
-    """Add the files without any invalid line to the table ``activity`` in ``output``.
+    """Load the files without any invalid line into the table ``activity`` in ``output``, and withdraw the others.
 
-    The verdicts go to the table ``verdicts`` before anything is loaded; a repaired file gets a new one. They are
+    The verdicts go to the table ``verdicts`` before anything is loaded; a changed file gets a new one. They are
     returned with ``n_loaded``, the file's rows in the activity table.
     """
     is_invalid = F.col("reason").isNotNull()
-    judged = parsed.groupBy("file_name").agg(
+    judged = parsed.groupBy(*_FILE).agg(
         F.count_if(~is_header()).alias("n_lines"),
         F.count_if(is_invalid).alias("n_invalid"),
         F.min(F.when(is_invalid, F.col("line_no"))).alias("first_invalid_line_no"),
     )
     register = StoredTable(parsed.sparkSession, f"{output}/verdicts")
-    register.upsert(judged.withColumn("accepted", F.col("n_invalid") == 0), ["file_name"])
+    register.upsert(judged.withColumn("accepted", F.col("n_invalid") == 0), _FILE)
     verdicts = register.read()
-
-    accepted = ops.Lookup.of(verdicts.where("accepted").select("file_name"))
-    activity = load_leniently(ops.lookup_join(parsed, accepted, ["file_name"], "left_semi"), output)
-    loaded = activity.groupBy("file_name").agg(F.count("*").alias("n_loaded"))
-    return verdicts.join(loaded, "file_name", "left").fillna({"n_loaded": 0})
+    with Scratch(parsed.sparkSession):
+        accepted = ops.Lookup.of(verdicts.where("accepted").select(_FILE))
+        rows = ops.lookup_join(valid_rows(parsed), accepted, _FILE, "left_semi")
+        activity = _synchronise(rows, parsed, f"{output}/activity")
+    loaded = activity.groupBy(*_FILE).agg(F.count("*").alias("n_loaded"))
+    return verdicts.join(loaded, _FILE, "left").fillna({"n_loaded": 0})
 
 
 def activity_csv_load(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -66,10 +70,31 @@ def read_feed(spark: SparkSession, source: str) -> DataFrame:
     return parse_archive(read_table(spark, source, "activity_csv_lines"))
 
 
-def _append_new_files(rows: DataFrame, path: str) -> DataFrame:
-    table = StoredTable(rows.sparkSession, path)
-    if table.exists:
-        known_files = ops.Lookup.of(table.read().select("file_name").distinct())
-        rows = ops.lookup_join(rows, known_files, ["file_name"], "left_anti")
-    table.append(rows)
+def _synchronise(rows: DataFrame, offered: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` all that the table holds of the files in ``offered``.
+
+    New files are appended. Only a file whose stored rows differ from the offered ones has its partition rewritten.
+    """
+    spark = rows.sparkSession
+    table = StoredTable(spark, path, by_hash(spark, "file_name"))
+    if not table.exists:
+        table.replace(rows)
+        return table.read()
+    with Scratch(spark):
+        compared = (
+            offered.select(_FILE)
+            .distinct()
+            .join(_fingerprints(rows, "wanted"), _FILE, "left")
+            .join(_fingerprints(table.read(), "stored"), _FILE, "left")
+        )
+        changed = ops.Lookup.of(compared.where("wanted IS DISTINCT FROM stored"))
+        fresh = ops.lookup_join(rows, changed, _FILE, "left_semi")
+        if not changed.is_empty():
+            table.merge(changed.rows.where(F.isnotnull("stored")), _FILE, lambda _stored, _files: fresh)
     return table.read()
+
+
+def _fingerprints(rows: DataFrame, name: str) -> DataFrame:
+    """Per file, the number of its rows and a sum of their hashes that cannot overflow."""
+    hashes = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
+    return rows.groupBy(*_FILE).agg(F.struct(F.count("*").alias("n_rows"), hashes.alias("hashes")).alias(name))

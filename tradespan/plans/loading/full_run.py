@@ -1,5 +1,6 @@
 """From activity files or an activity table to the stored dimension and the answers drawn from it."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from tradespan import operators as ops
 from tradespan.functions.dates import DateRange
+from tradespan.functions.parsing import ISO_DATE
 from tradespan.plans.dimension.core import count_open_shops, count_shops_that_closed, first_periods
 from tradespan.rules import MIN_GAP_DAYS, REPORT_RANGE
 from tradespan.sources import csv_archive, csv_feed
-from tradespan.sources.inputs import read_as_activity, read_table
-from tradespan.sources.stored import store
-from tradespan.workspace import new_folder
+from tradespan.sources.csv_feed import STANDARD_LAYOUT, CsvLayout
+from tradespan.sources.inputs import as_activity, open_table, read_table
+from tradespan.sources.stored import store, store_all
+from tradespan.workspace import Scratch, new_folder
 
 
 class RunOutputs(NamedTuple):
@@ -31,23 +34,26 @@ class RunOutputs(NamedTuple):
         return size.union(closed).union(opened)
 
 
-def build_from_files(spark: SparkSession, files: str, output: str, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
-    """Store the ``dimension`` and the ``rejected_lines`` of the CSV ``files`` in ``output``; return the dimension."""
-    ops.check_threshold(min_gap_days)
-    with csv_feed.parsed_files(csv_feed.read_files(spark, files)) as parsed:
-        store(csv_feed.rejected_lines(parsed), f"{output}/rejected_lines")
-        dimension = ops.status_history(csv_feed.valid_rows(parsed), min_gap_days=min_gap_days)
-        return store(dimension, f"{output}/dimension")
-
-
 def run(
-    spark: SparkSession, files: str, output: str, *, days: DateRange = REPORT_RANGE, min_gap_days: int = MIN_GAP_DAYS
+    spark: SparkSession,
+    files: str,
+    output: str,
+    *,
+    headers: Sequence[str] = STANDARD_LAYOUT.headers,
+    date_patterns: Sequence[str] = STANDARD_LAYOUT.date_patterns,
+    days: DateRange = REPORT_RANGE,
+    min_gap_days: int = MIN_GAP_DAYS,
 ) -> RunOutputs:
     """Build the dimension from CSV files once, and store it with its preview and both answers.
 
-    Every table is replaced as a whole, so a run that was stopped is simply started again.
+    ``headers`` are the files' names for the shop, the date and the count. Invalid lines go to the table
+    ``rejected_lines``. Every table is replaced as a whole, so a run that was stopped is simply started again.
     """
-    return _answer(build_from_files(spark, files, output, min_gap_days), output, days)
+    ops.check_threshold(min_gap_days)
+    with Scratch(spark):
+        typed = csv_feed.TypedFiles(csv_feed.read_files(spark, files), CsvLayout(headers, date_patterns))
+        dimension = _store_dimension(typed.activity(), typed.rejected(), output, min_gap_days)
+    return _answer(dimension, output, days)
 
 
 def run_on_table(
@@ -58,19 +64,34 @@ def run_on_table(
     table: str = "shop_activity",
     shop_column: str = "shop_id",
     date_column: str = "trans_date",
+    date_patterns: Sequence[str] = (ISO_DATE,),
+    lenient: bool = False,
     days: DateRange = REPORT_RANGE,
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> RunOutputs:
-    """Build the dimension from any activity table once, and store it with its preview and both answers."""
-    activity = read_as_activity(spark, source, table, shop_column, date_column)
+    """Build the dimension from any activity table once, and store it with its preview and both answers.
+
+    Ids and dates may be text, and dates may be timestamps. An unreadable value fails the run; ``lenient`` skips its row.
+    """
+    activity = as_activity(open_table(spark, source, table), shop_column, date_column, date_patterns, lenient)
     return _answer(store(ops.status_history(activity, min_gap_days=min_gap_days), f"{output}/dimension"), output, days)
 
 
 def shop_dimension_from_csv(
     spark: SparkSession, source: str, *, output: str | None = None, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
-    """Build and store the dimension from the files of the archived CSV feed."""
-    return build_from_files(spark, _archive_as_files(spark, source), output or new_folder(spark, "run"), min_gap_days)
+    """Build and store the dimension from the files of the archived CSV feed.
+
+    Invalid lines go to the table ``rejected_lines`` under the names and line numbers with which they were sent.
+    """
+    ops.check_threshold(min_gap_days)
+    lines = read_table(spark, source, "activity_csv_lines")
+    with Scratch(spark) as scratch:
+        files = scratch.new_folder("feed")
+        csv_archive.bundle_files(lines, files)
+        typed = csv_feed.TypedFiles(csv_feed.read_files(spark, files))
+        rejected = csv_archive.with_true_origin(typed.rejected(), lines)
+        return _store_dimension(typed.activity(), rejected, output or new_folder(spark, "run"), min_gap_days)
 
 
 def shop_status_full_run(
@@ -82,20 +103,21 @@ def shop_status_full_run(
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> DataFrame:
     """Do the full run on the files of the archived CSV feed, and sum up the dimension and both answers."""
-    files = _archive_as_files(spark, source)
-    return run(spark, files, output or new_folder(spark, "run"), days=days, min_gap_days=min_gap_days).summary()
+    output = output or new_folder(spark, "run")
+    dimension = shop_dimension_from_csv(spark, source, output=output, min_gap_days=min_gap_days)
+    return _answer(dimension, output, days).summary()
+
+
+def _store_dimension(activity: DataFrame, rejected: DataFrame, output: str, min_gap_days: int) -> DataFrame:
+    history = ops.status_history(activity, min_gap_days=min_gap_days)
+    return store_all(output, rejected_lines=rejected, dimension=history)["dimension"]
 
 
 def _answer(dimension: DataFrame, output: str, days: DateRange) -> RunOutputs:
-    return RunOutputs(
-        dimension=dimension,
-        preview=store(first_periods(dimension), f"{output}/preview").orderBy("row_no"),
-        shops_that_closed=store(count_shops_that_closed(dimension), f"{output}/shops_that_closed"),
-        open_shops=store(count_open_shops(dimension, days), f"{output}/open_shops").orderBy("q_start"),
-    )
-
-
-def _archive_as_files(spark: SparkSession, source: str) -> str:
-    folder = new_folder(spark, "feed")
-    csv_archive.bundle_files(read_table(spark, source, "activity_csv_lines"), folder)
-    return folder
+    preview, closed, opened = store_all(
+        output,
+        preview=first_periods(dimension),
+        shops_that_closed=count_shops_that_closed(dimension),
+        open_shops=count_open_shops(dimension, days),
+    ).values()
+    return RunOutputs(dimension, preview.orderBy("row_no"), closed, opened.orderBy("q_start"))

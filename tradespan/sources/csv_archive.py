@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradespan.operators.skew import shuffle_tasks
+from tradespan.operators.skew import Lookup, lookup_join, shuffle_tasks
 from tradespan.sources.csv_feed import HEADER, is_header
 
 # The low bits of a monotonically increasing id count the rows of a partition.
@@ -11,7 +11,7 @@ _ROW_IN_PARTITION = 2**33 - 1
 
 
 def bundle_files(lines: DataFrame, folder: str) -> None:
-    """Write the lines into a new ``folder`` as one CSV file per task, for jobs to which the files' names mean nothing.
+    """Write the lines into a new ``folder`` as one CSV file per task.
 
     This needs no shuffle, and spares the reader a multitude of small files.
     """
@@ -20,6 +20,20 @@ def bundle_files(lines: DataFrame, folder: str) -> None:
     lines.where(~is_header()).select(text).write.option("maxRecordsPerFile", 0).text(folder)
 
 
+def with_true_origin(rejected: DataFrame, lines: DataFrame) -> DataFrame:
+    """The archived ``lines`` behind the lines that were ``rejected`` from their bundles, each with its ``reason``.
+
+    All bundles have the same header, so a line's text alone decides its fate, and its hash finds it again.
+    """
+
+    def with_hash(rows: DataFrame) -> DataFrame:
+        text = _single_line("raw_line")
+        return rows.withColumn("hash", F.struct(*(F.xxhash64(F.lit(half), text).alias(half) for half in ("high", "low"))))
+
+    reasons = Lookup.of(with_hash(rejected).select("hash", "reason").distinct())
+    return lookup_join(with_hash(lines.where(~is_header())), reasons, ["hash"]).drop("hash")
+
+
 def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
     """Add the files to ``folder`` with their own names and line numbers.
 
@@ -46,7 +60,8 @@ def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 250_000)
 
 def _single_line(text: str) -> Column:
     """The text with any stray line end replaced, so that it stays one line and is no more valid than before."""
-    return F.regexp_replace(text, "[\r\n]", "\N{REPLACEMENT CHARACTER}")
+    stand_in = F.lit("\N{REPLACEMENT CHARACTER}")
+    return F.replace(F.replace(text, F.lit("\r"), stand_in), F.lit("\n"), stand_in)
 
 
 def _safe_name(name: str) -> Column:

@@ -4,43 +4,40 @@ Files are read as text and cut at commas here. Spark's CSV reader would drop bla
 swallow a separator and lose the line numbers that senders need for repairs.
 
 Files and archive both yield *parsed lines*: the origin (``file_name``, ``line_no`` and, from the archive,
-``line_id``), the ``raw_line``, the typed ``FIELDS`` and, for a line that cannot be loaded, the ``reason``. The first
+``line_id``), the typed ``FIELDS`` and, for a line that cannot be loaded, its ``raw_line`` and the ``reason``. The first
 line of a file is its header whatever it says; a header further down is an invalid line.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradespan.functions.parsing import ISO_DATE, parse_count, parse_date, parse_id
 from tradespan.operators.skew import Lookup, lookup_join
 from tradespan.sources.inputs import batch_limit
-from tradespan.workspace import cached
+from tradespan.workspace import Scratch, materialize
 
+# The declared fields of an activity file, in their usual order. An unreadable count is null, and the line still loads.
+FIELDS = ("shop_id", "trans_date", "n_trans")
+HEADER = "SHOP_ID,DATE,N_TRANS"
 
-class Field(NamedTuple):
-    """A field of the feed. A value that does not match ``pattern`` is null; with a ``reason``, it rejects the line."""
+_HEADER_LINE_NO = 1
+_PADDING = ' "'
+_TEXT_SCHEMA = "value string"
+_SPLIT = ("path", "split_start")
 
-    header: str
-    column: str
-    data_type: str
-    pattern: str
-    reason: str | None
 
+class CsvLayout(NamedTuple):
+    """A sender's ``headers`` for the shop, the date and the count, and the ways in which it writes dates."""
 
-# The declared schema of an activity file, in the usual order of its fields.
-FIELDS = (
-    Field("SHOP_ID", "shop_id", "bigint", "[0-9]{1,18}", "shop_id"),
-    Field("DATE", "trans_date", "date", "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", "date"),
-    Field("N_TRANS", "n_trans", "int", "-?[0-9]{1,9}", None),
-)
-HEADER = ",".join(field.header for field in FIELDS)
+    headers: Sequence[str] = tuple(HEADER.split(","))
+    date_patterns: Sequence[str] = (ISO_DATE,)
 
-_HEADER_LINE_NO = 1
-_PADDING = ' "'
-_TEXT_SCHEMA = "value string"
+
+STANDARD_LAYOUT = CsvLayout()
 
 
 def is_header() -> Column:
@@ -55,106 +52,147 @@ def valid_rows(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The origin, text and reason of the lines that cannot be loaded."""
-    return parsed.where(F.col("reason").isNotNull()).drop(*(field.column for field in FIELDS))
+    return parsed.where(F.col("reason").isNotNull()).drop(*FIELDS)
 
 
-def parse_archive(lines: DataFrame) -> DataFrame:
+def parse_archive(lines: DataFrame, layout: CsvLayout = STANDARD_LAYOUT) -> DataFrame:
     """Parse numbered lines (``line_no``, ``raw_line``) whose fields are in the usual order."""
-    return _parse(lines.withColumn("places", _usual_places()))
+    return _excusing_headers(_parse(lines.withColumn("places", _usual_places()), layout))
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text of a file, or of all files beneath a folder, for ``parsed_files``."""
+    """The text of a file, or of all files beneath a folder, for ``TypedFiles`` or ``parsed_files``."""
     return _located(spark.read.schema(_TEXT_SCHEMA).text(path, recursiveFileLookup=True))
 
 
 def stream_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """The text of the files that land beneath ``folder``, as a stream whose batches suit ``parsed_files``."""
+    """The text of the files that land beneath ``folder``, as a stream whose batches are like ``read_files``."""
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(**batch_limit(max_files))
     return _located(reader.text(folder, recursiveFileLookup=True))
 
 
-@contextmanager
-def parsed_files(text: DataFrame) -> Iterator[DataFrame]:
-    """Number and parse the lines of ``text``, for use inside the block.
+class TypedFiles:
+    """The ``text`` of CSV files, parsed in one pass into a narrow table that keeps only the invalid lines as text.
 
-    A header that names the shop and the date decides the order and number of its file's fields.
+    A header that names the shop and the date decides the order and number of its file's fields; empty names at its end
+    do not count. The pass assumes the usual order, and only files whose header proves it wrong are parsed again.
 
-    A large file is read in splits by many tasks. A line's number is its position in its split plus the lengths of
-    the file's earlier splits. Caching pins the splits, so the positions hold even if a partition has to be rebuilt.
+    A large file is read in splits by many tasks. A line's number is its position in its split plus the lengths of the
+    file's earlier splits, and is worked out only for the lines that are asked for.
     """
-    with cached(text.withColumn("position", F.monotonically_increasing_id())) as lines:
+
+    def __init__(self, text: DataFrame, layout: CsvLayout = STANDARD_LAYOUT) -> None:
+        self._typed = _typed(_positioned(text).withColumn("places", _usual_places()), layout)
+        self._splits = Lookup.of(_splits(self._typed))
+        header_places = _places_in(F.col("header"), layout)
+        is_unusual = header_places != _usual_places()
+        oddities = (F.count_if(is_unusual), F.count("header_position") - F.count("header"))
+        n_unusual, n_valid_headers = self._splits.rows.agg(*oddities).first()
+        self._has_valid_headers = n_valid_headers > 0
+        if n_unusual:
+            unusual = Lookup.of(self._splits.rows.where(is_unusual).select("path", header_places.alias("places")))
+            again = _typed(lookup_join(_positioned(text), unusual, ["path"]), layout)
+            self._typed = lookup_join(self._typed, unusual, ["path"], "left_anti").unionByName(again)
+            self._splits = Lookup.of(_splits(self._typed))
+
+    def lines(self) -> DataFrame:
+        """All parsed lines."""
+        return self._numbered(self._typed)
+
+    def rejected(self) -> DataFrame:
+        """The ``rejected_lines``."""
+        return rejected_lines(self._numbered(self._typed.where(F.col("reason").isNotNull())))
+
+    def activity(self) -> DataFrame:
+        """``file_name`` and the typed fields of the valid lines. Unless a header looks like one, this needs no join."""
+        if self._has_valid_headers:
+            return valid_rows(self.lines()).drop("line_no")
+        return self._typed.where(F.col("reason").isNull()).select(_file_name("path").alias("file_name"), *FIELDS)
+
+    def _numbered(self, typed: DataFrame) -> DataFrame:
         position = F.col("position")
         line_no = F.when(position == F.col("header_position"), _HEADER_LINE_NO).otherwise(position + F.col("shift"))
-        located = lookup_join(lines, Lookup.of(_splits(lines)), ["path", "split_start"])
-        yield _parse(located.select("file_name", line_no.alias("line_no"), "raw_line", "places"))
+        located = lookup_join(typed, self._splits, _SPLIT)
+        return _excusing_headers(located.select("file_name", line_no.alias("line_no"), "raw_line", *FIELDS, "reason"))
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+@contextmanager
+def parsed_files(text: DataFrame, layout: CsvLayout = STANDARD_LAYOUT) -> Iterator[DataFrame]:
+    """The parsed lines of ``text``, for use inside the block."""
+    with Scratch(text.sparkSession):
+        yield TypedFiles(text, layout).lines()
+
+
+def _parse(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Add the typed fields and the ``reason``. The struct ``places`` holds ``n_fields`` and each field's index."""
     kept = [name for name in lines.columns if name != "places"]
     places = F.col("places")
     texts = lines.withColumn("pieces", F.split("raw_line", ",", places["n_fields"] + 1)).withColumns(
-        {field.column: _unpadded(F.get("pieces", places[field.column])) for field in FIELDS}
+        {name: _unpadded(F.get("pieces", places[name])) for name in FIELDS}
     )
-    # Filters stay above a generator, whereas a plain projection would be parsed again for each of them.
-    values = F.struct((F.size("pieces") != places["n_fields"]).alias("is_ragged"), *map(_value, FIELDS))
-    reason = F.coalesce(
-        F.when(F.col("is_ragged"), "field_count"),
-        *(F.when(F.col(field.column).isNull(), field.reason) for field in FIELDS if field.reason),
+    values = F.struct(
+        (F.size("pieces") != places["n_fields"]).alias("is_ragged"),
+        parse_id(F.col("shop_id")).alias("shop_id"),
+        parse_date(F.col("trans_date"), layout.date_patterns).alias("trans_date"),
+        parse_count(F.col("n_trans")).alias("n_trans"),
     )
+    reason = F.when(F.col("is_ragged"), "field_count").when(F.isnull("shop_id"), "shop_id")
+    # Filters stay above a generator, whereas a plain projection would be parsed again for each of them.
     typed = texts.select(*kept, F.inline(F.array(values)))
-    return typed.withColumn("reason", F.when(~is_header(), reason)).drop("is_ragged")
+    return typed.withColumn("reason", reason.when(F.isnull("trans_date"), "date")).drop("is_ragged")
+
 
+def _typed(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    parsed = _parse(lines, layout)
+    return materialize(parsed.withColumn("raw_line", F.when(F.col("reason").isNotNull(), F.col("raw_line"))))
 
-def _value(field: Field) -> Column:
-    text = F.col(field.column)
-    return F.when(text.rlike(rf"\A{field.pattern}\z"), text.try_cast(field.data_type)).alias(field.column)
+
+def _excusing_headers(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("reason", F.when(~is_header(), F.col("reason")))
 
 
 def _unpadded(text: Column) -> Column:
     return F.btrim(text, F.lit(_PADDING))
 
 
-def _splits(lines: DataFrame) -> DataFrame:
-    """For each split: its file, the file's ``places``, its header if any, and the ``shift`` from position to number."""
+def _splits(typed: DataFrame) -> DataFrame:
+    """For each split: its file, the position and text of its header if any, and the ``shift`` from position to number."""
     has_header = F.col("split_start") == 0
-    splits = lines.groupBy("path", "split_start").agg(
+    splits = typed.groupBy(*_SPLIT).agg(
         _file_name("path").alias("file_name"),
         F.when(has_header, F.min("position")).alias("header_position"),
         F.max("position").alias("last_position"),
         (F.count("*") - has_header.cast("int")).alias("n_lines"),
     )
-    in_file_order = Window.partitionBy("file_name").orderBy("path", "split_start")
-    last_line_no = _HEADER_LINE_NO + F.sum("n_lines").over(in_file_order)
-    places = F.coalesce(F.first("places").over(in_file_order), _usual_places())
-    return (
-        splits.join(_named_places(lines), "header_position", "left")
-        .withColumns({"shift": last_line_no - F.col("last_position"), "places": places})
-        .drop("last_position", "n_lines")
+    first_invalid = typed.where(has_header & F.col("reason").isNotNull()).groupBy(*_SPLIT)
+    first_invalid = first_invalid.agg(F.min(F.struct("position", "raw_line")).alias("first"))
+    in_file_order = Window.partitionBy("file_name").orderBy(*_SPLIT)
+    return splits.join(first_invalid, list(_SPLIT), "left").select(
+        *_SPLIT,
+        "file_name",
+        "header_position",
+        F.when(F.col("first.position") == F.col("header_position"), F.col("first.raw_line")).alias("header"),
+        (_HEADER_LINE_NO + F.sum("n_lines").over(in_file_order) - F.col("last_position")).alias("shift"),
     )
 
 
 def _usual_places() -> Column:
-    indexes = (F.lit(index).alias(field.column) for index, field in enumerate(FIELDS))
+    indexes = (F.lit(index).alias(name) for index, name in enumerate(FIELDS))
     return F.struct(F.lit(len(FIELDS)).alias("n_fields"), *indexes)
 
 
-def _named_places(lines: DataFrame) -> DataFrame:
-    """The ``places`` that a line would give as a header, for the few lines that name the required fields."""
-    names = F.transform(F.split("raw_line", ","), _unpadded)
+def _places_in(header: Column, layout: CsvLayout) -> Column:
+    """The ``places`` that a header gives; null unless it names the shop and the date."""
+    names = F.transform(F.split(F.lower(F.rtrim(header, F.lit(_PADDING + ","))), ","), _unpadded)
+    indexes = [
+        (F.array_position(names, name.lower()) - 1).cast("int").alias(field)
+        for field, name in zip(FIELDS, layout.headers, strict=True)
+    ]
+    return F.when(F.least(*indexes[:2]) >= 0, F.struct(F.array_size(names).alias("n_fields"), *indexes))
 
-    def index_of(field: Field) -> Column:
-        matches = F.transform(names, lambda name: name.rlike(rf"(?i)\A{field.header}\z"))
-        return (F.array_position(matches, True) - 1).cast("int").alias(field.column)
 
-    required = [field for field in FIELDS if field.reason]
-    places = F.struct(F.size(names).alias("n_fields"), *map(index_of, FIELDS))
-    return (
-        lines.where(F.col("raw_line").rlike(f"(?i){required[0].header}"))
-        .select(F.col("position").alias("header_position"), places.alias("places"))
-        .where(F.least(*(F.col("places")[field.column] for field in required)) >= 0)
-    )
+def _positioned(text: DataFrame) -> DataFrame:
+    return text.withColumn("position", F.monotonically_increasing_id())
 
 
 def _located(text: DataFrame) -> DataFrame:

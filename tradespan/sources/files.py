@@ -1,7 +1,8 @@
-"""Small files on any file system that the session can reach. Nothing is ever deleted or overwritten."""
+"""Small files and whole folders on any file system. Nothing is ever deleted or overwritten."""
 
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,10 @@ class Folder:
         self._jvm = spark.sparkContext._jvm
         self._system = self._locate("").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._system.exists(self._locate(name))
+
     def list(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it does not exist."""
         folder = self._locate(name)
@@ -31,15 +36,26 @@ class Folder:
 
     def create(self, name: str, text: str) -> None:
         """Make a new file appear with all its text at once. Raises ``FileExistsError`` if the name is taken."""
-        target = self._locate(name)
-        draft = self._locate(posixpath.join(posixpath.dirname(name), f"{uuid.uuid4().hex}.draft"))
-        stream = self._system.create(draft, False)
+        draft = posixpath.join(posixpath.dirname(name), f"{uuid.uuid4().hex}.draft")
+        stream = self._system.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+        self.rename(draft, name)
+
+    def stage(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new subfolder that nobody reads yet, and return its name."""
+        name = f"staging/{uuid.uuid4().hex}"
+        write(f"{self.path}/{name}")
+        return name
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name. Raises ``FileExistsError`` if that is taken."""
+        target = self._locate(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._locate(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was written by another job")
 
     def _locate(self, name: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")

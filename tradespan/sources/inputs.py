@@ -1,9 +1,13 @@
 """The input tables, and the check that they look as the jobs expect."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradespan.functions.dates import EPOCH, midnight
+from tradespan.functions.parsing import ISO_DATE, parse_date, parse_id
+from tradespan.functions.values import named
 
 CATALOG_PREFIX = "catalog:"
 
@@ -39,14 +43,20 @@ class SchemaError(ValueError):
     """An input table lacks a column, or holds it in a type that cannot be converted without loss."""
 
 
-def read_table(spark: SparkSession, source: str, name: str, *columns: str) -> DataFrame:
-    """Read ``columns`` of an input table, or all its declared columns, and check their types.
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table as it is. ``source`` is a folder that holds ``<name>.parquet``, or ``catalog:<schema>``."""
+    if str(source).startswith(CATALOG_PREFIX):
+        return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    return spark.read.parquet(f"{source}/{name}.parquet")
 
-    ``source`` is a folder that holds ``<name>.parquet``, or ``catalog:<schema>`` for a schema in a catalog of the
-    session.
-    """
+
+def read_table(spark: SparkSession, source: str, name: str, *columns: str, keep_others: bool = False) -> DataFrame:
+    """Read ``columns`` of an input table, or all its declared columns, and check their types."""
+    table = open_table(spark, source, name)
     declared = dict(field.split() for field in SCHEMAS[name].split(","))
-    return _read_checked(spark, source, name, {column: declared[column] for column in columns or declared})
+    chosen = columns or declared
+    others = [named(column) for column in table.columns if keep_others and column.lower() not in chosen]
+    return table.select(*(_typed(table, column, declared[column]).alias(column) for column in chosen), *others)
 
 
 def read_activity(spark: SparkSession, source: str, *columns: str) -> DataFrame:
@@ -54,15 +64,51 @@ def read_activity(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     return read_table(spark, source, "shop_activity", "shop_id", "trans_date", *columns)
 
 
-def read_as_activity(spark: SparkSession, source: str, table: str, shop_column: str, date_column: str) -> DataFrame:
-    """Read any ``table`` with an integer shop and a date as an activity log."""
-    log = _read_checked(spark, source, table, {shop_column: "bigint", date_column: "date"})
-    return log.toDF("shop_id", "trans_date")
+def activity_columns(
+    table: DataFrame, shop_column: str, date_column: str, date_patterns: Sequence[str] = (ISO_DATE,)
+) -> tuple[Column, Column, Column]:
+    """A table's ``shop_id`` and ``trans_date``, and which of the two, if any, is there but cannot be read.
+
+    The shop may be a whole number or its digits as text. The day may be a date, text in one of ``date_patterns``, or a
+    timestamp, which gives its day in UTC.
+    """
+    given_shop, given_day = named(shop_column), named(date_column)
+    shop_type, day_type = _type_of(table, shop_column), _type_of(table, date_column)
+    if shop_type == "string":
+        shop = parse_id(F.trim(given_shop))
+    elif shop_type.startswith("decimal"):
+        shop = F.when(given_shop % 1 == 0, given_shop.try_cast("bigint"))
+    else:
+        shop = _typed(table, shop_column, "bigint")
+    if day_type == "string":
+        day = parse_date(F.trim(given_day), date_patterns)
+    else:
+        day = _typed(table, date_column, "timestamp_ntz" if day_type.startswith("timestamp") else "date").cast("date")
+    fault = F.when(shop.isNull() & given_shop.isNotNull(), "shop_id").when(day.isNull() & given_day.isNotNull(), "date")
+    can_fail = shop_type.startswith(("string", "decimal")) or day_type == "string"
+    return shop.alias("shop_id"), day.alias("trans_date"), fault if can_fail else F.lit(None).cast("string")
+
+
+def as_activity(
+    table: DataFrame,
+    shop_column: str,
+    date_column: str,
+    date_patterns: Sequence[str] = (ISO_DATE,),
+    lenient: bool = False,
+) -> DataFrame:
+    """Any table as an activity log. An unreadable id or date fails the job, or becomes null if ``lenient`` is set."""
+    shop, day, fault = activity_columns(table, shop_column, date_column, date_patterns)
+    if lenient:
+        return table.select(shop, day)
+    values = F.to_json(F.struct(named(shop_column), named(date_column)))
+    refusal = F.when(fault.isNotNull(), F.raise_error(F.concat(F.lit("unreadable "), fault, F.lit(" in "), values)))
+    return table.select(refusal.otherwise(shop).alias("shop_id"), refusal.otherwise(day).alias("trans_date"))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in ``folder`` as rows of the table ``name``, ``max_files`` to a batch."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(max_files)).parquet(folder)
+    """Stream the Parquet files that land beneath ``folder`` as rows of the table ``name``, ``max_files`` to a batch."""
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(max_files))
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def batch_limit(max_files: int | None) -> dict[str, int]:
@@ -70,22 +116,17 @@ def batch_limit(max_files: int | None) -> dict[str, int]:
     return {} if max_files is None else {"maxFilesPerTrigger": max_files}
 
 
-def _read_checked(spark: SparkSession, source: str, name: str, types: dict[str, str]) -> DataFrame:
-    if str(source).startswith(CATALOG_PREFIX):
-        table = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    else:
-        table = spark.read.parquet(f"{source}/{name}.parquet")
-    found = {column.lower(): kind for column, kind in table.dtypes}
-    return table.select(*(_typed(name, column, found.get(column.lower()), kind) for column, kind in types.items()))
-
-
-def _typed(table: str, column: str, found: str | None, declared: str) -> Column:
-    if found is None:
-        raise SchemaError(f"{table} has no column {column}")
-    if found == declared:
-        return F.col(column)
-    if found in _NARROWER_TYPES.get(declared, ()):
-        return F.col(column).cast(declared)
+def _type_of(table: DataFrame, column: str) -> str:
+    types = {name.lower(): kind for name, kind in table.dtypes}
+    if column.lower() not in types:
+        raise SchemaError(f"there is no column {column} among {', '.join(table.columns)}")
+    return types[column.lower()]
+
+
+def _typed(table: DataFrame, column: str, declared: str) -> Column:
+    found = _type_of(table, column)
+    if found == declared or found in _NARROWER_TYPES.get(declared, ()):
+        return named(column).cast(declared)
     if (found, declared) == ("timestamp", "timestamp_ntz"):
-        return F.timestamp_add("MICROSECOND", F.unix_micros(column), midnight(EPOCH)).alias(column)
-    raise SchemaError(f"{table}.{column} is {found}, but must be {declared}")
+        return F.timestamp_add("MICROSECOND", F.unix_micros(named(column)), midnight(EPOCH))
+    raise SchemaError(f"{column} is {found}, but must be {declared}")

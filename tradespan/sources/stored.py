@@ -8,7 +8,9 @@ version in place. A table takes one writer at a time.
 import json
 import re
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -17,11 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradespan.sources.files import Folder
-from tradespan.workspace import cached
+from tradespan.workspace import Scratch, cached, materialize
 
 _PARTITION = "part"
 _WHOLE_TABLE = ""
 
+# So many appended folders of one size are rewritten as one of the next.
+_FOLD = 8
+
 
 def by_days(spark: SparkSession, date: str) -> str:
     """A layout by stretches of ``spark.tradespan.partitionDays`` days of a date column, 30 unless set."""
@@ -41,17 +46,30 @@ def store(rows: DataFrame, path: str, layout: str | None = None) -> DataFrame:
     return table.read()
 
 
+def store_all(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``store`` independent tables under their names in ``output``, side by side."""
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return dict(zip(tables, pool.map(store, tables.values(), [f"{output}/{name}" for name in tables])))
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current version of the table at ``path``."""
     return StoredTable(spark, path).read()
 
 
 class Changes(NamedTuple):
-    """What replaced what between two versions. A row that was rewritten unchanged is on both sides."""
+    """The rows that went and the rows that came between two states of a table of distinct rows."""
 
     retired: DataFrame
     added: DataFrame
 
+    @classmethod
+    def between(cls, old: DataFrame, new: DataFrame) -> "Changes":
+        """Compare two states once, and materialise the difference."""
+        signed = old.withColumn("_sign", F.lit(-1)).unionByName(new.withColumn("_sign", F.lit(1)))
+        net = materialize(signed.groupBy(*old.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+        return cls(net.where("_sign < 0").drop("_sign"), net.where("_sign > 0").drop("_sign"))
+
 
 @dataclass(frozen=True)
 class _Version:
@@ -66,8 +84,8 @@ class StoredTable:
     """The table at ``path``, as it was when opened plus the changes made through this object.
 
     ``layout`` is a non-null integer SQL expression that assigns rows to partitions; a merge rewrites only the
-    partitions it touches. A table keeps its layout until it is replaced with another. ``options`` go to Spark's reader
-    and writer. ``check`` sees the rows of each write before they become current, and refuses them by raising.
+    partitions it touches. A table keeps its layout until it is replaced with another. ``check`` sees the rows of each
+    write before they become current, and refuses them by raising.
 
     Keyword arguments to the writing methods are saved as ``progress`` in the same step as the rows.
     """
@@ -78,15 +96,13 @@ class StoredTable:
         path: str,
         layout: str | None = None,
         *,
-        options: Mapping[str, str] | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
-        self._options = {"format": "parquet", **(options or {})}
         self._check = check
-        numbers = [int(name.removesuffix(".json")) for name in self._root.list("versions") if name.endswith(".json")]
-        self._current = self._load(max(numbers)) if numbers else _Version(layout=layout)
+        latest = self._latest_number()
+        self._current = self._load(latest) if latest else _Version(layout=layout)
         self._layout = layout or self._current.layout
 
     @property
@@ -132,18 +148,29 @@ class StoredTable:
         return self._scan(self._paths(self._current, self._partitions_of(rows)))
 
     def changes_since(self, version: int) -> Changes:
-        """The rows of the folders that were retired since ``version``, and of those that were added."""
+        """What changed since ``version``. Only the folders that were retired or added since are read."""
         then, now = set(self.folders(version)), set(self.folders())
-        return Changes(self._scan(sorted(then - now)), self._scan(sorted(now - then)))
+        return Changes.between(self._scan(sorted(then - now)), self._scan(sorted(now - then)))
 
-    def replace(self, rows: DataFrame, **progress: Any) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, rows: DataFrame, layout: str | None = None, **progress: Any) -> None:
+        """Make ``rows`` the whole table, from now on in another ``layout`` if one is given."""
+        self._layout = layout or self._layout
         self._commit(rows, self._layout, {}, progress)
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add ``rows`` to the table."""
         self._commit(self._aligned(rows), self._current.layout, self._current.folders, progress)
 
+    def swap(self, old: DataFrame, new: DataFrame, **progress: Any) -> None:
+        """Put ``new`` in the place of the stored rows ``old``. Only partitions that really lose a row are rewritten."""
+        with Scratch(self._spark):
+            retired, added = Changes.between(old, self._aligned(new))
+            touched = self._partitions_of(retired)
+            stored = self._scan(self._paths(self._current, touched))
+            same = [stored[name].eqNullSafe(retired[name]) for name in stored.columns]
+            rows = stored.join(retired, same, "left_anti").unionByName(added)
+            self._commit(rows, self._current.layout, self._without(touched), progress)
+
     def upsert(self, rows: DataFrame, on: Sequence[str], **progress: Any) -> None:
         """Put ``rows`` in the place of the stored rows that match them in the columns ``on``."""
         self.merge(rows, on, lambda _stored, batch: batch, **progress)
@@ -173,14 +200,16 @@ class StoredTable:
         self._require_types(batch, on)
         with cached(batch):
             touched = self._partitions_of(batch)
-            kept = {name: folders for name, folders in self._current.folders.items() if name not in touched}
             if paths := self._paths(self._current, touched):
                 stored, keys = self._scan(paths), batch.select(*on)
                 rows = combine(stored.join(keys, list(on), "left_semi"), batch)
                 rows = rows.unionByName(stored.join(keys, list(on), "left_anti"))
             else:
                 rows = combine(None, batch)
-            self._commit(self._aligned(rows), self._current.layout, kept, progress)
+            self._commit(self._aligned(rows), self._current.layout, self._without(touched), progress)
+
+    def _without(self, partitions: set[str]) -> dict[str, list[str]]:
+        return {name: folders for name, folders in self._current.folders.items() if name not in partitions}
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         if self._current.layout is None:
@@ -201,30 +230,40 @@ class StoredTable:
 
     def _commit(self, rows: DataFrame, layout: str | None, kept: dict[str, list[str]], progress: dict) -> None:
         number = self.version + 1
+        if folded := _due_for_folding(kept, number):
+            rows = rows.unionByName(self._scan([f"{self._root.path}/{folder}" for folder in sorted(folded)]))
+            kept = {name: [folder for folder in held if folder not in folded] for name, held in kept.items()}
         folders = dict(kept)
         for partition, folder in self._write(rows, layout, f"data/{number:08d}-{uuid.uuid4().hex}").items():
             folders[partition] = [*kept.get(partition, []), folder]
         version = _Version(number, rows.schema.jsonValue(), layout, folders, {**self.progress, **progress})
-        self._root.create(f"versions/{number:08d}.json", json.dumps(asdict(version)))
+        self._root.create(_manifest(number), json.dumps(asdict(version)))
         self._current = version
 
     def _write(self, rows: DataFrame, layout: str | None, folder: str) -> dict[str, str]:
         """Write ``rows`` into a new folder, check them, and return the subfolder of each partition."""
         target = f"{self._root.path}/{folder}"
         if layout is None:
-            rows.write.save(target, **self._options)
+            rows.write.parquet(target)
             written = {_WHOLE_TABLE: folder}
         else:
             # Rebalancing gathers small partitions into few files and shares large ones among many tasks.
             balanced = rows.withColumn(_PARTITION, F.expr(layout)).hint("rebalance", _PARTITION)
-            balanced.write.save(target, partitionBy=_PARTITION, **self._options)
+            balanced.write.parquet(target, partitionBy=_PARTITION)
             written = {name: f"{folder}/{name}" for name in self._root.list(folder) if name.startswith(_PARTITION)}
         if self._check is not None:
-            self._check(self._spark.read.load(target, schema=rows.schema, **self._options))
+            self._check(self._spark.read.schema(rows.schema).parquet(target))
         return written
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without holes, so a few probes find the last, however many there are."""
+        beyond = 1
+        while self._root.exists(_manifest(beyond)):
+            beyond *= 2
+        return bisect(range(1, beyond), False, key=lambda number: not self._root.exists(_manifest(number)))
+
     def _load(self, number: int) -> _Version:
-        return _Version(**json.loads(self._root.read(f"versions/{number:08d}.json"))) if number else _Version()
+        return _Version(**json.loads(self._root.read(_manifest(number)))) if number else _Version()
 
     def _paths(self, version: _Version, partitions: Iterable[str]) -> list[str]:
         folders = (folder for name in sorted(partitions) for folder in version.folders.get(name, []))
@@ -236,4 +275,19 @@ class StoredTable:
         return StructType.fromJson(self._current.schema)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.load(paths, schema=self._schema(), **self._options)
+        return self._spark.read.schema(self._schema()).parquet(*paths)
+
+
+def _manifest(number: int) -> str:
+    return f"versions/{number:08d}.json"
+
+
+def _due_for_folding(folders: Mapping[str, list[str]], number: int) -> set[str]:
+    """The appended folders that version ``number`` takes in: every 8th version those of the last 8, every 64th those
+    of the last 64, and so on. A partition's folders and a row's rewrites thus grow with the logarithm of the appends.
+    """
+    span = 1
+    while number % (span * _FOLD) == 0:
+        span *= _FOLD
+    recent = ([folder for folder in held if int(re.search(r"\d+", folder)[0]) > number - span] for held in folders.values())
+    return {folder for held in recent if len(held) > 1 for folder in held}

@@ -33,6 +33,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def warehouse_folder(spark: SparkSession, label: str) -> str:
+    """An unused path inside the session's warehouse, for tables that have to outlive the shared folder's contents."""
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tradespan/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder and read it back, which cuts its lineage.
 
@@ -55,6 +60,11 @@ class Scratch:
         _innermost_scratch.set(self)
         return self
 
+    def new_folder(self, label: str) -> str:
+        """An unused path whose files last until the block ends."""
+        self._made.append(new_folder(self._spark, label))
+        return self._made[-1]
+
     def keep(self, frame: DataFrame) -> DataFrame:
         """Materialise a result that outlives this block."""
         return _write(frame, self._outer)
@@ -89,9 +99,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def _write(frame: DataFrame, owner: Scratch | None) -> DataFrame:
-    folder = new_folder(frame.sparkSession, "step")
-    if owner is not None:
-        owner._made.append(folder)
+    folder = new_folder(frame.sparkSession, "step") if owner is None else owner.new_folder("step")
     frame.write.parquet(folder, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
