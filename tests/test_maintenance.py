@@ -1,5 +1,7 @@
 """Refreshes, backfills and corrections can be repeated and interrupted."""
 
+import random
+
 import pytest
 
 from tests.support import FOREVER, Stopped, bag, day, expected_history, frame, log, moment, rows, stop_before_commit
@@ -55,6 +57,28 @@ def test_backfill_counts_a_half_finished_year_once(spark, tmp_path):
     assert backfill(activity, path).table.version == 3
 
 
+def test_a_row_that_arrives_between_two_sittings_is_taken_in(spark, tmp_path):
+    known = [(1, day(0)), (1, day(40)), (2, day(0)), (1, day(400))]
+    backfill(log(spark, known), str(tmp_path), pause_after=1)
+    arrived = [*known, (1, day(19)), (1, day(40)), (3, day(5))]
+    dimension = backfill(log(spark, arrived), str(tmp_path))
+    assert rows(dimension.periods()) == expected_history(arrived)
+    first_periods = dimension.table.read().where("valid_from < '2021-02-01'").select("shop_id", "active_days")
+    assert rows(first_periods) == bag([(1, 3), (2, 1), (3, 1)])
+
+
+def test_a_merge_is_right_wherever_it_cuts_the_stored_history(spark, tmp_path):
+    rng = random.Random(1)
+    logged = [(shop, day(rng.randrange(300))) for shop in range(300) for _ in range(6)]
+    dimension = StoredDimension(spark, str(tmp_path))
+    dimension.rebuild(log(spark, logged))
+    for earliest in (320, 200, 100):
+        batch = [(shop, day(earliest + rng.choice([0, 0, 1, 45]))) for shop in range(50, 350)]
+        dimension.add_activity(log(spark, batch))
+        logged += batch
+    assert rows(dimension.periods()) == expected_history(logged)
+
+
 def test_restating_touches_only_the_corrected_shops(spark, dimension):
     changes = [(1, day(0), "delete"), (1, day(70), "delete"), (2, day(35), "upsert"), (9, day(1), "upsert")]
     records = [(n, *change, 1, moment(99)) for n, change in enumerate(changes)]

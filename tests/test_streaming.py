@@ -3,14 +3,29 @@
 import random
 from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import FOREVER, arrow_table, bag, day, log, moment, query, rows, stop_before_commit
+from tests.support import (
+    FOREVER,
+    Stopped,
+    arrow_table,
+    bag,
+    day,
+    expected_history,
+    log,
+    moment,
+    query,
+    rows,
+    scratch_tables,
+    stop_before_commit,
+)
 from tradespan.definitions import definition_sql
 from tradespan.sources import csv_feed
+from tradespan.sources.files import Folder
 from tradespan.sources.inputs import SCHEMAS, stream_table
 from tradespan.sources.stored import StoredTable
 from tradespan.streaming import csv_ingest, dimension, lateness, receipts
@@ -162,22 +177,73 @@ def test_copies_are_still_recognised_after_compaction_and_a_change_of_settings(s
     stream.land([old]).drain()
     with stop_before_commit("daily", 2), pytest.raises(StreamingQueryException):
         stream.land([old, new]).drain()
-    seen = StoredTable(spark, str(tmp_path / "seen_receipts"))
-    seen.replace(seen.read())
+    daily = StoredTable(spark, str(tmp_path / "daily"))
+    daily.replace(daily.read())
     setting("spark.tradespan.partitionDays", "1")
     stream.land([old, new]).drain()
     assert rows(stream.read("daily").select("trans_date", "n_trans")) == bag([(day(0), 1), (day(1), 1)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
 
 
-def test_a_job_goes_on_live_after_a_replay_but_cannot_be_replayed_twice(spark, tmp_path, source_of):
+def test_a_job_goes_on_live_after_a_replay_and_a_second_replay_repeats_nothing(spark, tmp_path, source_of):
     old, new = ((receipt_id, 7, None, moment(0), moment(receipt_id)) for receipt_id in (1, 2))
     source = source_of(till_receipts=[old])
     stream = Stream(spark, tmp_path, receipts.maintain_daily_activity, "till_receipts")
     receipts.stream_daily_activity(spark, source, output=str(tmp_path))
     stream.land([old, new]).drain()
     assert stream.read("daily").collect() == [(7, day(0), 2, moment(0), moment(0))]
-    with pytest.raises(FileExistsError):
-        receipts.stream_daily_activity(spark, source, output=str(tmp_path))
+    assert receipts.stream_daily_activity(spark, source, output=str(tmp_path)).first().n_trans == 2
+    with pytest.raises(ValueError, match="began with"):
+        receipts.stream_daily_activity(spark, source_of(till_receipts=[old, new]), output=str(tmp_path))
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(lateness.stream_out_of_order_rows, "lateness"), (csv_ingest.stream_csv_ingest, "trading_days")]
+)
+def test_a_replay_resumes_after_stops_in_a_batch_and_in_a_delivery(spark, tmp_path, awkward_source, job, table):
+    replay, rename = partial(job, spark, awkward_source, output=str(tmp_path)), Folder.rename
+
+    def rename_or_stop(folder, name, new_name):
+        if new_name.endswith("delivery-2"):
+            raise Stopped(new_name)
+        rename(folder, name, new_name)
+
+    with stop_before_commit(table, 2), pytest.raises(StreamingQueryException, match="Stopped"):
+        replay()
+    with mock.patch.object(Folder, "rename", rename_or_stop), pytest.raises(Stopped):
+        replay()
+    assert rows(replay()) == bag(query(awkward_source, definition_sql(job))[1])
+
+
+def test_a_batch_rewrites_only_what_it_changes_and_leaves_no_scratch(spark, tmp_path):
+    stream, before = Stream(spark, tmp_path, dimension.maintain_dimension, "shop_activity"), scratch_tables(spark)
+    logged = []
+
+    def rewritten_by(*trading_days):
+        logged.extend(batch := [(shop, day(offset), 1, moment(0)) for shop, offset in trading_days])
+        stream.land(batch).drain()
+        assert rows(stream.read("dimension").drop("last_active")) == expected_history(logged)
+        tables = [StoredTable(spark, str(tmp_path / name)) for name in ("dimension", "alerts")]
+        retired = [set(table.folders(table.version - 1)) - set(table.folders()) for table in tables]
+        return [[row for folder in folders for row in pq.read_table(folder).to_pylist()] for folders in retired]
+
+    rewritten_by(*((shop, offset) for shop in range(40) for offset in (0, 100, 200, 300)))
+    periods, alerts = rewritten_by((1, 301), (2, 400))
+    assert {period["valid_to"] for period in periods} == {FOREVER} and len(periods) < 20 and alerts == []
+    # Splitting a closure rewrites the periods that ended in the same 30 days, among them shop 2's spell.
+    periods, _ = rewritten_by((3, 250))
+    assert {period["valid_to"] for period in periods} == {day(299), day(300)}
+    assert scratch_tables(spark) == before
+
+
+def test_a_rewound_shop_rereads_only_the_months_from_its_late_row_on(spark, tmp_path):
+    stream = Stream(spark, tmp_path, lateness.watch_lateness, "shop_activity")
+    stream.land([(1, day(offset), 1, moment(offset + 1)) for offset in (10, 40, 70, 100)]).drain()
+    january, february, *_ = StoredTable(spark, str(tmp_path / "arrivals")).folders()
+    for path in [*Path(january).glob("*.parquet"), *Path(february).glob("*.parquet")]:
+        path.write_text("made unreadable for the test, so that reading it would fail")
+    stream.land([(1, day(120), 1, moment(65)), (1, day(35), 1, moment(65))]).drain()
+    assert stream.read("lateness").select("n_rows", "n_behind", "max_days_behind").collect() == [(6, 3, 50)]
 
 
 def test_a_checkpoint_older_than_its_tables_is_refused(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Grow the stored dimension batch by batch."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tradespan.operators.changes import INSERT, UPDATE
 from tradespan.plans.maintenance.stored_dimension import StoredDimension
 from tradespan.rules import MIN_GAP_DAYS, PERIOD
 from tradespan.sources.inputs import read_activity
-from tradespan.workspace import new_folder
+from tradespan.workspace import Scratch, materialize, new_folder
 
 
 def refresh(dimension: StoredDimension, batch: DataFrame) -> DataFrame:
@@ -39,16 +40,23 @@ def backfill(
     """Merge the years of ``activity`` that the dimension at ``path`` does not have yet, oldest first.
 
     A year and the note that it is done are saved in one step, so a year that was cut short is neither lost nor
-    counted twice. With ``pause_after``, the call returns after that many years and the next one carries on.
+    counted twice. If rows of finished years have arrived since, their shops are restated first. With ``pause_after``,
+    the call returns after that many years and the next one carries on.
     """
     dimension = StoredDimension(activity.sparkSession, path, min_gap_days, sums=["active_days"])
+    rows_per_year = Counter(dict(ops.dated_rows(activity).groupBy(F.year("trans_date")).count().collect()))
     done = dimension.table.progress.get("years_done", [])
-    years = ops.dated_rows(activity).agg(F.collect_set(F.year("trans_date"))).first()[0]
-    for year in sorted(set(years) - set(done))[:pause_after]:
+
+    def progress() -> dict:
+        return {"years_done": done, "rows_done": [rows_per_year[year] for year in done]}
+
+    if dimension.table.progress.get("rows_done", []) != progress()["rows_done"]:
+        _catch_up(dimension, activity.where(F.year("trans_date").isin(done)), progress())
+    for year in sorted(set(rows_per_year) - set(done))[:pause_after]:
         done = [*done, year]
-        dimension.add_activity(activity.where(DateRange.year(year).contains("trans_date")), years_done=done)
-    if not years:
-        dimension.add_activity(activity)
+        dimension.add_activity(activity.where(DateRange.year(year).contains("trans_date")), **progress())
+    if not dimension.table.exists:
+        dimension.rebuild(activity.limit(0))
     return dimension
 
 
@@ -80,7 +88,10 @@ def dimension_backfill_resume(
     pause_after: int = 2,
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> DataFrame:
-    """Backfill the dimension a year at a time in two sittings, the second resuming from the stored progress."""
+    """Rehearse a backfill that is stopped after ``pause_after`` years and resumed from its stored progress.
+
+    The command ``backfill`` does the same work without the stop.
+    """
     activity = read_activity(spark, source)
     output = output or new_folder(spark, "dimension")
     backfill(activity, output, min_gap_days, pause_after)
@@ -88,3 +99,12 @@ def dimension_backfill_resume(
     return periods.select(
         "shop_id", *PERIOD, F.col("active_days").alias("trading_days"), F.col("last_active").alias("last_trans_date")
     )
+
+
+def _catch_up(dimension: StoredDimension, activity: DataFrame, progress: dict) -> None:
+    """Restate the shops that have more or fewer trading days in ``activity`` than in the dimension."""
+    with Scratch(activity.sparkSession):
+        blocks = materialize(ops.day_blocks(activity, min_gap_days=dimension.min_gap_days))
+        signed = blocks.select("shop_id", "active_days").union(dimension.table.read().selectExpr("shop_id", "-active_days"))
+        stale = signed.groupBy("shop_id").agg(F.sum("active_days").alias("missing")).where("missing != 0")
+        dimension.restate(stale, blocks.join(stale, "shop_id", "left_semi"), **progress)

@@ -4,25 +4,28 @@ from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradespan import operators as ops
-from tradespan.rules import MIN_GAP_DAYS, PERIOD, SHOP
-from tradespan.sources.stored import StoredTable, by_hash
+from tradespan.rules import CLOSED, END_OF_TIME, MIN_GAP_DAYS, OPEN, PERIOD, SHOP
+from tradespan.sources.stored import StoredTable, by_days, by_hash
+from tradespan.workspace import Scratch, materialize
 
 
 class StoredDimension:
-    """The dimension at ``path``, partitioned by shop.
+    """The dimension at ``path``. Current periods are partitioned by shop, and finished ones by the day they ended.
 
-    Open periods also record their ``last_active`` day. That is all a merge needs to know about earlier activity,
-    so it never reads the old log. ``sums=["active_days"]`` adds a count of trading days, which stays right only if no
-    two batches share a day.
+    Ordinary activity only moves current periods, so it leaves the finished ones unwritten. Open periods also record
+    their ``last_active`` day. That is all a merge needs to know about earlier activity, so it never reads the old log.
+    ``sums=["active_days"]`` adds a count of trading days, which stays right only if no two batches share a day.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, min_gap_days: int = MIN_GAP_DAYS, sums: Sequence[str] = ()
     ) -> None:
         ops.check_threshold(min_gap_days)
-        self.table = StoredTable(spark, path, by_hash(spark, "shop_id"))
+        layout = f"if(valid_to = DATE '{END_OF_TIME}', -1 - {by_hash(spark, 'shop_id')}, {by_days(spark, 'valid_to')})"
+        self.table = StoredTable(spark, path, layout)
         self.table.require_built_with(min_gap_days=min_gap_days)
         self.min_gap_days = min_gap_days
         self._sums = sums
@@ -31,23 +34,33 @@ class StoredDimension:
         """The current version of the dimension."""
         return self.table.read().select(*SHOP, *PERIOD)
 
-    def rebuild(self, activity: DataFrame) -> None:
+    def rebuild(self, activity: DataFrame, **progress: Any) -> None:
         """Replace the dimension with that of ``activity``."""
-        self.table.replace(self._extend(None, self._spells(activity)), min_gap_days=self.min_gap_days)
+        periods = ops.spell_periods(self._spells(activity), sums=self._sums)
+        self.table.replace(periods, min_gap_days=self.min_gap_days, **progress)
 
     def add_activity(self, activity: DataFrame, **progress: Any) -> None:
-        """Merge in new or late rows. Shops without any keep their periods."""
-        self.table.merge(self._spells(activity), SHOP, self._extend, min_gap_days=self.min_gap_days, **progress)
+        """Merge in new or late rows. Periods that ended a threshold or more before the earliest of them are not read."""
+        if not self.table.exists:
+            self.rebuild(activity, **progress)
+            return
+        with Scratch(activity.sparkSession):
+            spells = materialize(self._spells(activity))
+            earliest = spells.agg(F.unix_date(F.min("first_day"))).first()[0] or 0
+            horizon = F.date_from_unix_date(F.lit(earliest - self.min_gap_days))
+            recent = self.table.read().where(F.col("valid_to") > horizon).join(spells, "shop_id", "left_semi")
+            # A closure that spans the horizon follows a spell that was not read. That spell's last day stands in for
+            # it, and since no new day can reach it, it comes out unchanged and is not written.
+            eve = F.date_sub("valid_from", 1)
+            stand_in = {"status": F.lit(OPEN), "valid_from": eve, "valid_to": eve, "last_active": eve}
+            known = recent.union(recent.where((F.col("status") == CLOSED) & (eve <= horizon)).withColumns(stand_in))
+            extended = ops.extend_history(known, spells, SHOP, self.min_gap_days, self._sums)
+            self.table.swap(known, extended, min_gap_days=self.min_gap_days, **progress)
 
-    def restate(self, shops: DataFrame, blocks: DataFrame) -> None:
+    def restate(self, shops: DataFrame, blocks: DataFrame, **progress: Any) -> None:
         """Replace the periods of ``shops`` with those of their complete day ``blocks``, which may be none."""
-        periods = self._extend(None, ops.merge_spans(blocks, SHOP, self.min_gap_days, sums=self._sums))
-        self.table.merge(shops, SHOP, lambda _stored, _shops: periods, min_gap_days=self.min_gap_days)
+        periods = ops.spell_periods(ops.merge_spans(blocks, SHOP, self.min_gap_days, sums=self._sums), sums=self._sums)
+        self.table.swap(self.table.read().join(shops, "shop_id", "left_semi"), periods, **progress)
 
     def _spells(self, activity: DataFrame) -> DataFrame:
         return ops.activity_spells(activity, min_gap_days=self.min_gap_days)
-
-    def _extend(self, stored: DataFrame | None, spells: DataFrame) -> DataFrame:
-        if stored is None:
-            return ops.spell_periods(spells, sums=self._sums)
-        return ops.extend_history(stored, spells, min_gap_days=self.min_gap_days, sums=self._sums)

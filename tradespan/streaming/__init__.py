@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 A row may arrive months late and still rewrite history, so there is no watermark and no state would ever expire.
-State therefore lives in partitioned tables in shared storage, of which a batch reads only the partitions it touches.
+Results therefore live in partitioned tables in shared storage, of which a batch rewrites only the partitions it
+changes; only the ids of the receipts seen so far are left to Spark's state store.
 Each table records the last batch it took in, which makes every job exact across stops and lost executors.
 
 Each job has a function that starts it on a live stream, and a ``stream_*`` function that replays a stored input table

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradespan.sources.stored import StoredTable
+from tradespan.workspace import Scratch
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start(
@@ -16,8 +20,18 @@ def start(
 
     The job looks for new input at intervals of ``every``, such as ``"5 minutes"``. Without one it works through what
     has landed and stops, and a later start carries on from there.
+
+    Intermediate tables last for their batch. State can outgrow the heap, so a session that has not chosen a state store
+    is given RocksDB.
     """
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{output}/checkpoint")
+    spark = stream.sparkSession
+    spark.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _STATE_ON_DISK))
+
+    def apply_with_scratch(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark):
+            apply_batch(batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(apply_with_scratch).option("checkpointLocation", f"{output}/checkpoint")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -1,10 +1,13 @@
 """Pick up CSV activity files as they land."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tradespan.sources import csv_feed
+from tradespan.sources.csv_feed import STANDARD_LAYOUT, CsvLayout
 from tradespan.sources.stored import StoredTable, by_days
 from tradespan.streaming.batches import lacks_batch, start
 from tradespan.streaming.replay import replay_csv_feed
@@ -13,7 +16,14 @@ _DAY = ("shop_id", "trans_date")
 _TRADING_DAYS_SCHEMA = "shop_id bigint, trans_date date, n_lines bigint, n_files bigint"
 
 
-def ingest_files(text: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
+def ingest_files(
+    text: DataFrame,
+    output: str,
+    *,
+    headers: Sequence[str] = STANDARD_LAYOUT.headers,
+    date_patterns: Sequence[str] = STANDARD_LAYOUT.date_patterns,
+    every: str | None = None,
+) -> StreamingQuery:
     """Keep the tables ``trading_days`` and ``rejected_lines`` current from a ``csv_feed.stream_files`` stream."""
     spark = text.sparkSession
     trading_days = StoredTable(spark, f"{output}/trading_days", by_days(spark, "trans_date"))
@@ -24,13 +34,13 @@ def ingest_files(text: DataFrame, output: str, *, every: str | None = None) -> S
         return counts.groupBy(*_DAY).agg(F.sum("n_lines").alias("n_lines"), F.sum("n_files").alias("n_files"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with csv_feed.parsed_files(batch) as parsed:
-            if lacks_batch(rejected, batch_id):
-                rejected.append(csv_feed.rejected_lines(parsed), batch_id=batch_id)
-            if lacks_batch(trading_days, batch_id):
-                per_day = csv_feed.valid_rows(parsed).groupBy(*_DAY)
-                counts = per_day.agg(F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files"))
-                trading_days.accumulate(counts, _DAY, add_up, batch_id=batch_id)
+        typed = csv_feed.TypedFiles(batch, CsvLayout(headers, date_patterns))
+        if lacks_batch(rejected, batch_id):
+            rejected.append(typed.rejected(), batch_id=batch_id)
+        if lacks_batch(trading_days, batch_id):
+            per_day = typed.activity().groupBy(*_DAY)
+            counts = per_day.agg(F.count("*").alias("n_lines"), F.count_distinct("file_name").alias("n_files"))
+            trading_days.accumulate(counts, _DAY, add_up, batch_id=batch_id)
 
     return start(text, output, apply_batch, every)
 

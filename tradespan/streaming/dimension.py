@@ -1,9 +1,9 @@
 """Keep the dimension, and the tables that follow from it, current from a stream of activity rows."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,14 +11,14 @@ from tradespan import operators as ops
 from tradespan.functions.dates import DateRange
 from tradespan.plans.maintenance.stored_dimension import StoredDimension
 from tradespan.rules import CLOSED, END_OF_TIME, MIN_GAP_DAYS, PERIOD, REPORT_RANGE
-from tradespan.sources.stored import StoredTable, read_stored
+from tradespan.sources.stored import Changes, StoredTable, by_days, read_stored
 from tradespan.streaming.batches import lacks_batch, start, with_batch_id
 from tradespan.streaming.replay import Feed, replay_table
 
 _FEED = Feed("shop_activity", ("shop_id", "trans_date"), arrival="loaded_at")
 
-# Brings one table in line with the dimension, and saves the ``dimension_version`` that it has reached.
-Follower = Callable[[StoredTable, StoredDimension], None]
+# Applies the periods that changed since its last turn to one table, and saves the ``dimension_version`` reached.
+Follower = Callable[[StoredTable, StoredDimension, Changes], None]
 
 
 def maintain_dimension(
@@ -41,48 +41,56 @@ def maintain_dimension(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if lacks_batch(dimension.table, batch_id):
             dimension.add_activity(batch, batch_id=batch_id)
+        changes_since = cache(dimension.table.changes_since)
         for table, follow in following:
             if _version_reached(table) < dimension.table.version:
-                follow(table, dimension)
+                follow(table, dimension, changes_since(_version_reached(table)))
 
     return start(activity.select(*_FEED.columns), output, apply_batch, every)
 
 
-def update_open_counts(counts: StoredTable, dimension: StoredDimension, days: DateRange = REPORT_RANGE) -> None:
+def update_open_counts(
+    counts: StoredTable, dimension: StoredDimension, changes: Changes, days: DateRange = REPORT_RANGE
+) -> None:
     """Adjust the numbers of shops open at each quarter start by the difference that the batch made."""
-    before, after = dimension.table.changes_since(_version_reached(counts))
-    parts = ops.open_at_quarter_start(after, days).union(
-        ops.open_at_quarter_start(before, days).withColumn("n", -F.col("n"))
-    )
+    lost = ops.open_at_quarter_start(changes.retired, days).withColumn("n", -F.col("n"))
+    parts = ops.open_at_quarter_start(changes.added, days).union(lost)
     if counts.exists:
         parts = parts.union(counts.read())
     totals = parts.groupBy("q_start").agg(F.sum("n").alias("num_shops_open"))
     counts.replace(totals.where(F.col("num_shops_open") > 0), dimension_version=dimension.table.version)
 
 
-def update_alerts(alerts: StoredTable, dimension: StoredDimension) -> None:
+def update_alerts(alerts: StoredTable, dimension: StoredDimension, changes: Changes) -> None:
     """Store an alert for every silence that has reached the threshold by the latest trading day of any shop.
 
-    That clock also moves for shops that send nothing, so all current periods are looked at, without a shuffle.
+    Completed alerts follow the closures that changed. The clock also moves for shops that send nothing, so the others
+    are taken from all current periods, without a shuffle.
     """
-    periods = dimension.table.read()
-    is_over = F.col("status") == CLOSED
-    last_date = F.when(is_over, F.date_sub("valid_from", 1)).otherwise(F.col("last_active"))
-    silences = periods.where(is_over | (F.col("valid_to") == END_OF_TIME)).select(
-        "shop_id",
-        last_date.alias("last_date"),
-        F.date_add(last_date, dimension.min_gap_days).alias("alert_date"),
-        F.when(is_over, F.date_add("valid_to", 1)).alias("reopened_on"),
-    )
-    clock = periods.agg(F.max("last_active")).scalar()
-    alerts.replace(silences.where(F.col("alert_date") <= clock), dimension_version=dimension.table.version)
-
-
-def append_changes(feed: StoredTable, dimension: StoredDimension) -> None:
+
+    def silences(periods: DataFrame, last_date: Column, reopened_on: Column) -> DataFrame:
+        dates = periods.select("shop_id", last_date, F.date_add(last_date, dimension.min_gap_days), reopened_on)
+        return dates.toDF("shop_id", "last_date", "alert_date", "reopened_on")
+
+    def completed(periods: DataFrame) -> DataFrame:
+        return silences(periods.where(F.col("status") == CLOSED), F.date_sub("valid_from", 1), F.date_add("valid_to", 1))
+
+    current = dimension.table.read().where(F.col("valid_to") == END_OF_TIME)
+    ongoing = silences(current, F.col("last_active"), F.lit(None).cast("date"))
+    due = ongoing.where(F.col("alert_date") <= current.agg(F.max("last_active")).scalar())
+    raised, version = completed(changes.added).union(due), dimension.table.version
+    if alerts.exists:
+        outdated = completed(changes.retired).union(alerts.read().where(F.isnull("reopened_on")))
+        alerts.swap(outdated, raised, dimension_version=version)
+    else:
+        layout = f"coalesce({by_days(current.sparkSession, 'reopened_on')}, -1)"
+        alerts.replace(raised, layout, dimension_version=version)
+
+
+def append_changes(feed: StoredTable, dimension: StoredDimension, changes: Changes) -> None:
     """Add the periods that the batch inserted, updated or deleted to the feed, under its ``batch_id``."""
-    before, after = dimension.table.changes_since(_version_reached(feed))
-    changes = ops.compare_periods(before, after).dropna(subset="change_kind")
-    feed.append(with_batch_id(changes, dimension.table.progress["batch_id"]), dimension_version=dimension.table.version)
+    events = ops.compare_periods(*changes).dropna(subset="change_kind")
+    feed.append(with_batch_id(events, dimension.table.progress["batch_id"]), dimension_version=dimension.table.version)
 
 
 FOLLOWERS = {"open_counts": update_open_counts, "alerts": update_alerts, "changes": append_changes}

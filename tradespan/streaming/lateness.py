@@ -5,7 +5,7 @@ A row is *behind* if a row of the same shop with a later trading day was loaded
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,24 +15,29 @@ from tradespan.rules import SHOP
 from tradespan.sources.stored import StoredTable, by_hash, read_stored
 from tradespan.streaming.batches import lacks_batch, start, with_batch_id
 from tradespan.streaming.replay import Feed, replay_table
+from tradespan.workspace import materialize
 
 _FEED = Feed("shop_activity", ("shop_id", "trans_date", "loaded_at"), arrival="loaded_at")
 
+_SUMS = ("n_rows", "n_behind")
+_MAXIMA = ("max_days_behind", "newest_day", "last_loaded_at")
+
 
 def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
-    """Keep each shop's numbers of rows and of rows behind in the table ``lateness``.
+    """Keep each shop's numbers of rows and of rows behind in the table ``lateness``, in all and by month of loading.
 
     For rows loaded after all that a shop sent before, its newest trading day is the only state needed. If a batch goes
-    back in load time, the shops concerned are measured anew from the table ``arrivals``.
+    back in load time, the shop's months from that time on are measured anew from the table ``arrivals``, of which only
+    those months are read.
     """
     spark = activity.sparkSession
-    arrivals = StoredTable(spark, f"{output}/arrivals")
+    arrivals = StoredTable(spark, f"{output}/arrivals", "unix_date(load_month)")
     lateness = StoredTable(spark, f"{output}/lateness", by_hash(spark, "shop_id"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn("n_rows", F.lit(1))
         if lacks_batch(arrivals, batch_id):
-            arrivals.append(with_batch_id(new, batch_id), batch_id=batch_id)
+            arrivals.append(with_batch_id(new, batch_id).withColumn("load_month", _month("loaded_at")), batch_id=batch_id)
         if lacks_batch(lateness, batch_id):
             shops = new.groupBy(*SHOP).agg(F.min("loaded_at").alias("batch_start"))
             lateness.merge(shops, SHOP, partial(_advance, new=new, arrivals=arrivals), batch_id=batch_id)
@@ -51,15 +56,16 @@ def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, arrival
     """The state of the batch's shops after its ``new`` rows, which are also the latest batch in ``arrivals``."""
     if stored is None:
         return _add_up(_measure(new))
-    in_order = F.col("last_loaded_at") < F.col("batch_start")
-    stored = stored.join(shops, "shop_id")
-    carried = stored.where(in_order).drop("batch_start")
-    # A row of no weight stands in for all that a shop sent before.
-    rows = new.union(carried.select("shop_id", "newest_day", "last_loaded_at", F.lit(0)))
-    rewound = ops.Lookup.of(stored.where(~in_order).select(*SHOP))
-    if not rewound.is_empty():
-        earlier = arrivals.read().where(F.col("batch_id") < arrivals.progress["batch_id"]).select(rows.columns)
-        rows = rows.union(ops.lookup_join(earlier, rewound, SHOP, "left_semi"))
+    months = materialize(stored.join(shops, "shop_id").select("shop_id", "batch_start", F.inline("months")))
+    stands = F.col("last_loaded_at") < F.col("batch_start")
+    carried = months.where(stands).select(*SHOP, *_SUMS, *_MAXIMA)
+    # A row of no weight stands in for all that a shop sent in the months that stand.
+    rows = new.union(carried.groupBy(*SHOP).agg(F.max("newest_day"), F.max("last_loaded_at"), F.lit(0)))
+    rewound = months.where(~stands).select("shop_id", "load_month")
+    if n_rewound := rewound.count():
+        earlier = arrivals.read_near(rewound).where(F.col("batch_id") < arrivals.progress["batch_id"])
+        earlier = ops.lookup_join(earlier, ops.Lookup.at_most(n_rewound, rewound), rewound.columns, "left_semi")
+        rows = rows.union(earlier.select(rows.columns))
     return _add_up(_measure(rows).unionByName(carried))
 
 
@@ -98,7 +104,10 @@ def _overtaken_days(arrivals: DataFrame) -> DataFrame:
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*SHOP).agg(
-        *(total(name).alias(name) for name in ("n_rows", "n_behind")),
-        *(F.max(name).alias(name) for name in ("max_days_behind", "newest_day", "last_loaded_at")),
-    )
+    figures = [*(total(name).alias(name) for name in _SUMS), *(F.max(name).alias(name) for name in _MAXIMA)]
+    monthly = parts.groupBy(*SHOP, _month("last_loaded_at").alias("load_month")).agg(*figures)
+    return monthly.groupBy(*SHOP).agg(*figures, F.collect_list(F.struct("load_month", *_SUMS, *_MAXIMA)).alias("months"))
+
+
+def _month(moment: str) -> Column:
+    return F.trunc(F.col(moment).cast("date"), "month")

@@ -1,6 +1,10 @@
-"""Jobs on the stream of till receipts, in which a receipt may come again at any later time."""
+"""Jobs on the stream of till receipts.
+
+A receipt may come again at any later time, so Spark drops copies against all ids seen so far, without a watermark.
+"""
 
 import datetime as dt
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +16,10 @@ from tradespan.functions.dates import day_bin
 from tradespan.plans.quality.declared import read_declared_closures
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.register import utc_offsets, with_local_day
-from tradespan.sources.stored import StoredTable, by_days, by_hash, read_stored
-from tradespan.streaming.batches import lacks_batch, start, with_batch_id
+from tradespan.sources.stored import StoredTable, by_days, read_stored
+from tradespan.streaming.batches import lacks_batch, start
 from tradespan.streaming.replay import Feed, replay_table
-from tradespan.workspace import cached
+from tradespan.workspace import materialize
 
 _FEED = Feed("till_receipts", ("receipt_id", "shop_id", "sold_at"), arrival="sent_at")
 _DAY = ("shop_id", "trans_date")
@@ -24,7 +28,6 @@ _DAY = ("shop_id", "trans_date")
 def maintain_daily_activity(receipts: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep each shop's number of receipts and its first and last sale per day in the table ``daily``."""
     spark = receipts.sparkSession
-    seen = StoredTable(spark, f"{output}/seen_receipts", by_days(spark, "trans_date"))
     daily = StoredTable(spark, f"{output}/daily", by_days(spark, "trans_date"))
 
     def add_up(days: DataFrame) -> DataFrame:
@@ -34,13 +37,11 @@ def maintain_daily_activity(receipts: DataFrame, output: str, *, every: str | No
             F.max("last_sold_at").alias("last_sold_at"),
         )
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(daily, batch_id):
-            sales = _first_sightings(seen, batch, batch_id)
-            days = sales.groupBy(*_DAY).agg(F.count("*").alias("n_trans"), *_first_and_last_sale())
-            daily.accumulate(days, _DAY, add_up, batch_id=batch_id)
+    def take_in(sales: DataFrame, batch_id: int) -> None:
+        days = sales.groupBy(*_DAY).agg(F.count("*").alias("n_trans"), *_first_and_last_sale())
+        daily.accumulate(days, _DAY, add_up, batch_id=batch_id)
 
-    return start(_sales(receipts), output, apply_batch, every)
+    return _on_new_sales(receipts, output, daily, take_in, every)
 
 
 def maintain_sessions(
@@ -48,22 +49,26 @@ def maintain_sessions(
 ) -> StreamingQuery:
     """Keep each shop's spells of trade, which a silence of ``min_gap_days`` ends, in the table ``sessions``."""
     spark = receipts.sparkSession
-    seen = StoredTable(spark, f"{output}/seen_receipts", by_days(spark, "trans_date"))
-    sessions = StoredTable(spark, f"{output}/sessions", by_hash(spark, "shop_id"))
+    sessions = StoredTable(spark, f"{output}/sessions", by_days(spark, "CAST(last_sold_at AS DATE)"))
     sessions.require_built_with(min_gap_days=min_gap_days)
     min_gap = dt.timedelta(min_gap_days)
 
     def unite(spans: DataFrame) -> DataFrame:
         return ops.merge_spans(spans, SHOP, min_gap, first="first_sold_at", last="last_sold_at", sums=["n_receipts"])
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        if lacks_batch(sessions, batch_id):
-            # A slice of time as long as the gap cannot hold two sessions, so its receipts are aggregated, not sorted.
-            slices = _first_sightings(seen, batch, batch_id).groupBy("shop_id", day_bin("trans_date", min_gap_days))
-            spans = slices.agg(*_first_and_last_sale(), F.count("*").alias("n_receipts"))
-            sessions.accumulate(unite(spans), SHOP, unite, batch_id=batch_id, min_gap_days=min_gap_days)
+    def take_in(sales: DataFrame, batch_id: int) -> None:
+        # A slice of time as long as the gap cannot hold two sessions, so its receipts are aggregated, not sorted.
+        slices = sales.groupBy("shop_id", day_bin("trans_date", min_gap_days).alias("slice"))
+        spans = slices.agg(*_first_and_last_sale(), F.count("*").alias("n_receipts")).drop("slice")
+        if not sessions.exists:
+            sessions.replace(unite(spans), batch_id=batch_id, min_gap_days=min_gap_days)
+            return
+        earliest = sales.groupBy(*SHOP).agg(F.min("sold_at").alias("earliest"))
+        within_reach = sessions.read().join(earliest, "shop_id").where(F.col("last_sold_at") > F.col("earliest") - min_gap)
+        within_reach = within_reach.drop("earliest")
+        sessions.swap(within_reach, unite(within_reach.unionByName(spans)), batch_id=batch_id)
 
-    return start(_sales(receipts), output, apply_batch, every)
+    return _on_new_sales(receipts, output, sessions, take_in, every)
 
 
 def flag_receipts_while_closed(
@@ -78,12 +83,11 @@ def flag_receipts_while_closed(
     offsets, closures = utc_offsets(spark, source), _covering_periods(spark, source)
     is_covered = F.col("local_day").between(F.col("first_day"), F.col("last_day"))
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        covered = ops.lookup_join(with_local_day(batch, offsets), closures, SHOP, where=is_covered)
-        with cached(covered.select("receipt_id", "shop_id", "local_day", "period_id")) as candidates:
-            _append_unseen(flagged, candidates, "local_day", batch_id)
+    def take_in(sales: DataFrame, batch_id: int) -> None:
+        covered = ops.lookup_join(with_local_day(sales, offsets), closures, SHOP, where=is_covered)
+        flagged.append(covered.select("receipt_id", "shop_id", "local_day", "period_id"), batch_id=batch_id)
 
-    return start(_sales(receipts), output, apply_batch, every)
+    return _on_new_sales(receipts, output, flagged, take_in, every)
 
 
 def stream_daily_activity(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
@@ -101,12 +105,21 @@ def stream_trading_sessions(spark: SparkSession, source: str, *, output: str | N
 def stream_receipts_while_closed(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """The receipts that streamed in from shops which the declared periods show as closed on that day."""
     output = replay_table(spark, source, _FEED, partial(flag_receipts_while_closed, source=source), output)
-    return read_stored(spark, f"{output}/flagged").drop("batch_id")
+    return read_stored(spark, f"{output}/flagged")
+
+
+def _on_new_sales(
+    receipts: DataFrame, output: str, table: StoredTable, take_in: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Start a job that hands ``take_in`` the complete receipts that no earlier batch brought to ``table``."""
 
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # The state store advances when the batch is computed, so that must happen once and in full, even for a repeat.
+        sales = materialize(batch)
+        if lacks_batch(table, batch_id):
+            take_in(sales.withColumn("trans_date", F.col("sold_at").cast("date")), batch_id)
 
-def _sales(receipts: DataFrame) -> DataFrame:
-    complete = receipts.select(*_FEED.columns).dropna()
-    return complete.withColumn("trans_date", F.col("sold_at").cast("date"))
+    return start(receipts.select(*_FEED.columns).dropna().dropDuplicates(["receipt_id"]), output, apply_batch, every)
 
 
 def _first_and_last_sale() -> tuple[Column, Column]:
@@ -119,20 +132,3 @@ def _covering_periods(spark: SparkSession, source: str) -> ops.Lookup:
     stretches = ops.resolve_overlaps(read_declared_closures(spark, source), SHOP, F.bitwise_not("period_id"))
     labelled = stretches.withColumn("period_id", F.bitwise_not("winner"))
     return ops.Lookup.of(ops.join_adjacent(labelled, ["shop_id", "period_id"]))
-
-
-def _first_sightings(seen: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """The receipts that no earlier batch brought. The answer is the same when the batch is delivered again."""
-    _append_unseen(seen, batch, "trans_date", batch_id)
-    return seen.read_near(batch).where(F.col("batch_id") == batch_id)
-
-
-def _append_unseen(table: StoredTable, receipts: DataFrame, day: str, batch_id: int) -> None:
-    if not lacks_batch(table, batch_id):
-        return
-    unseen = receipts.dropDuplicates(["receipt_id"])
-    if table.exists:
-        # Copies share their day, so only the batch's own days are searched. The calendar bounds their number.
-        known = table.read_near(receipts).join(F.broadcast(receipts.select(day).distinct()), day, "left_semi")
-        unseen = unseen.join(known, "receipt_id", "left_anti")
-    table.append(with_batch_id(unseen, batch_id), batch_id=batch_id)

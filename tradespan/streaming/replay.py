@@ -2,9 +2,14 @@
 
 The rows land as files in ``<output>/landing`` in several deliveries. The job stops after each and resumes from its
 checkpoint, as a scheduled job would, and can afterwards go on live on the same folders.
+
+A delivery is written aside and then renamed into place, so its folder is also the record that it is complete. A replay
+that was stopped is simply called again with the same ``output``.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -34,33 +39,45 @@ def replay_table(
     spark: SparkSession, source: str, feed: Feed, job: StreamJob, output: str | None, deliveries: int = DELIVERIES
 ) -> str:
     """Run ``job(stream, output)`` over an input table in order of arrival, and return the output folder."""
-    output = _unused(spark, output)
     rows = read_table(spark, source, feed.table, *dict.fromkeys([*feed.columns, feed.arrival]))
     arrival = F.col(feed.arrival)
-    first, last = rows.agg(*(F.unix_date(end(arrival).cast("date")) for end in (F.min, F.max))).fillna(0).first()
+    span = (F.unix_date(end(arrival).cast("date")) for end in (F.min, F.max))
+    n_rows, first, last = rows.agg(F.count("*"), *span).fillna(0).first()
     cuts = [first + (last + 1 - first) * number // deliveries for number in range(deliveries + 1)]
-    for since, until in pairwise(F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz") for cut in cuts):
-        delivery = rows.where((arrival >= since) & (arrival < until))
-        delivery.select(*feed.columns).write.mode("append").parquet(f"{output}/landing")
-        job(stream_table(spark, f"{output}/landing", feed.table), output).awaitTermination()
-    return output
+    writers = [
+        rows.where((arrival >= since) & (arrival < until)).select(*feed.columns).write.parquet
+        for since, until in pairwise(F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz") for cut in cuts)
+    ]
+    return _replay(spark, {"n_rows": n_rows, "cuts": cuts}, writers, partial(stream_table, name=feed.table), job, output)
 
 
 def replay_csv_feed(
     spark: SparkSession, source: str, job: StreamJob, output: str | None, deliveries: int = DELIVERIES
 ) -> str:
     """Run ``job(stream, output)`` over the archived CSV files in any order, and return the output folder."""
-    output = _unused(spark, output)
     lines = read_table(spark, source, "activity_csv_lines")
     # Every file lands whole, in exactly one of the deliveries.
     delivery = F.pmod(F.xxhash64("file_name"), deliveries)
-    for number in range(deliveries):
-        csv_archive.restore_files(lines.where(delivery == number), f"{output}/landing")
-        job(csv_feed.stream_files(spark, f"{output}/landing"), output).awaitTermination()
-    return output
+    writers = [partial(csv_archive.restore_files, lines.where(delivery == number)) for number in range(deliveries)]
+    return _replay(spark, {"n_rows": lines.count(), "deliveries": deliveries}, writers, csv_feed.stream_files, job, output)
 
 
-def _unused(spark: SparkSession, output: str | None) -> str:
-    if output is not None and Folder(spark, output).list("landing"):
-        raise FileExistsError(f"{output} has had deliveries already; a replay would repeat them")
-    return output or new_folder(spark, "replay")
+def _replay(
+    spark: SparkSession,
+    plan: dict,
+    writers: Sequence[Callable[[str], None]],
+    open_stream: Callable[[SparkSession, str], DataFrame],
+    job: StreamJob,
+    output: str | None,
+) -> str:
+    folder = Folder(spark, output or new_folder(spark, "replay"))
+    if not folder.exists("replay.json"):
+        folder.create("replay.json", json.dumps(plan))
+    elif (begun := json.loads(folder.read("replay.json"))) != plan:
+        raise ValueError(f"the replay in {folder.path} began with {begun}, but the table now gives {plan}")
+    names = [f"landing/delivery-{number}" for number in range(len(writers))]
+    for name, write in zip(names, writers):
+        if not folder.exists(name):
+            folder.rename(folder.stage(write), name)
+        job(open_stream(spark, f"{folder.path}/landing"), folder.path).awaitTermination()
+    return folder.path
