@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan.functions.dates import DateRange
-from tradespan.functions.values import total
+from tradespan.functions.values import ratio, total
 from tradespan.plans.volume import read_daily_volume
 from tradespan.workspace import materialize
 
 _HORIZON_DAYS = 28
-_HISTORY_DAYS = 84
+
+# The half-life, in days, of a day's weight in the shop's usual volume for its weekday.
+_USUAL_HALF_LIFE = 42
 
 # The half-lives to choose from, in days. Of equally good ones, the steadiest comes first.
 _HALF_LIVES = (28, 14, 7, 4, 2)
@@ -21,12 +23,11 @@ _HALF_LIVES = (28, 14, 7, 4, 2)
 def daily_volume_forecast(spark: SparkSession, source: str, *, start: dt.date = dt.date(2023, 2, 1)) -> DataFrame:
     """Four weeks of ``forecast`` and ``actual`` daily volume for each shop that traded in the four weeks before.
 
-    A forecast is the shop's usual volume on that weekday, scaled by an exponentially weighted measure of how its recent
-    trade compares with the usual. The half-life of the weights is the one that would have done best on the four weeks
-    before ``start``.
+    A forecast is the shop's usual volume on that weekday, scaled by how its recent trade compares with the usual. Both
+    are exponentially weighted means over all its earlier days: the first forgets slowly, and the second with the
+    half-life that would have done best on the four weeks before ``start``.
     """
-    needed = DateRange(start - dt.timedelta(_HISTORY_DAYS + _HORIZON_DAYS), start + dt.timedelta(_HORIZON_DAYS - 1))
-    daily = materialize(read_daily_volume(spark, source).where(needed.contains("trans_date")))
+    daily = materialize(read_daily_volume(spark, source).where(F.col("trans_date") < start + dt.timedelta(_HORIZON_DAYS)))
     weekly = _fit(daily, start, {"forecast": _best_half_life(daily, start - dt.timedelta(_HORIZON_DAYS))})
     active = daily.where(DateRange.before(start, _HORIZON_DAYS).contains("trans_date")).select("shop_id").distinct()
     return (
@@ -43,20 +44,25 @@ def _fit(daily: DataFrame, origin: dt.date, half_lives: Mapping[str, int]) -> Da
     """Forecasts from the days before ``origin``, per shop and trading weekday (``phase``); a column per half-life."""
     age = _age(origin)
     decays = {name: 0.5 ** (1 / half_life) for name, half_life in half_lives.items()}
-    weighted = (F.sum(F.col("n_trans") * F.pow(decay, age)).alias(name) for name, decay in decays.items())
+    slow_decay = 0.5 ** (1 / _USUAL_HALF_LIFE)
+    sums = {"sold": slow_decay, **decays}
+    weighted = (F.sum(F.col("n_trans") * F.pow(decay, age)).alias(name) for name, decay in sums.items())
     whole_shop = Window.partitionBy("shop_id")
     # Idle days count as zeros from the shop's first sale on. Their number and their weights need no rows.
     weekdays = (
-        daily.where(DateRange.before(origin, _HISTORY_DAYS).contains("trans_date") & (F.col("n_trans") > 0))
+        daily.where((F.col("trans_date") < origin) & (F.col("n_trans") > 0))
         .groupBy("shop_id", _phase(origin).alias("phase"))
-        .agg(F.sum("n_trans").alias("sold"), F.max(age).alias("oldest"), *weighted)
+        .agg(F.max(age).alias("oldest"), *weighted)
         .withColumn("n_weeks", F.floor((F.max("oldest").over(whole_shop) - F.col("phase")) / 7) + 1)
     )
-    usual = F.col("sold") / F.col("n_weeks")
+
+    def weekday_weight(decay: float) -> Column:
+        return F.pow(decay, "phase") * (1 - F.pow(decay**7, "n_weeks")) / (1 - decay**7)
+
+    usual = F.col("sold") / weekday_weight(slow_decay)
 
     def level(name: str, decay: float) -> Column:
-        weekday_weight = F.pow(decay, "phase") * (1 - F.pow(decay**7, "n_weeks")) / (1 - decay**7)
-        return F.sum(name).over(whole_shop) / F.sum(usual * weekday_weight).over(whole_shop)
+        return ratio(F.sum(name).over(whole_shop), F.sum(usual * weekday_weight(decay)).over(whole_shop))
 
     forecasts = ((usual * level(name, decay)).alias(name) for name, decay in decays.items())
     return weekdays.select("shop_id", "phase", *forecasts)

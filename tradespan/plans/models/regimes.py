@@ -17,9 +17,9 @@ NO_TRADE = "no_trade"
 _USUAL_LEVEL = 100
 _SMOOTHING_REACH = 3
 
-# Levels up to this quantile count as ordinary variation, but none above twice the usual.
+# Levels up to this quantile count as ordinary variation. It is read from a histogram whose bins are 1% wide.
 _ORDINARY_PER_MILLE = 990
-_MAX_ORDINARY_LEVEL = 200
+_BIN_RATIO = 1.01
 
 # A shortfall counts only if it exceeds this many standard deviations of a Poisson count.
 _SIGNIFICANCE = 3
@@ -71,7 +71,7 @@ def _trading_days(daily: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "level": F.least(F.floor(_USUAL_LEVEL * sold / expected), F.lit(_MAX_ORDINARY_LEVEL)),
+                "level": F.floor(_USUAL_LEVEL * sold / expected),
                 "is_shortfall": expected - sold > _SIGNIFICANCE * F.sqrt(expected),
                 "pause_days": F.greatest(_PAUSE_MULTIPLE * median_gap, F.lit(_MIN_PAUSE_DAYS)),
             }
@@ -86,8 +86,9 @@ def _reduced_level(days: DataFrame) -> float:
     Seasons and chance move trade both ways, but slumps only downwards. How far the good days rise above the usual
     therefore shows how far ordinary days fall below it.
     """
-    high = ops.ranked_histogram(days, [], "level").agg(ops.quantile("level", _ORDINARY_PER_MILLE)).first()[0]
-    return _USUAL_LEVEL**2 / max(high or 0, _USUAL_LEVEL)
+    bins = days.select(F.floor(F.log(_BIN_RATIO, (F.col("level") + 0.5) / _USUAL_LEVEL)).alias("bin"))
+    high = ops.ranked_histogram(bins, [], "bin").agg(ops.quantile("bin", _ORDINARY_PER_MILLE)).first()[0]
+    return _USUAL_LEVEL / _BIN_RATIO ** max(high or 0, 0)
 
 
 def _with_regime(days: DataFrame, reduced_level: float) -> DataFrame:

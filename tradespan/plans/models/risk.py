@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
-from tradespan.functions.dates import DAYS_PER_YEAR, date_array, shared_day_count
+from tradespan.functions.dates import DAYS_PER_YEAR, shared_day_count
 from tradespan.functions.values import total
 from tradespan.plans.volume import uploads
 from tradespan.rules import MIN_GAP_DAYS, SHOP
@@ -17,7 +17,6 @@ from tradespan.workspace import materialize
 
 _HORIZON_DAYS = 92
 _RECENT_DAYS = 14
-_TRAINING_CUTOFFS = 6
 _REGULARISATION = 0.003
 
 
@@ -31,15 +30,15 @@ def closure_risk_model(
     activity = read_table(spark, source, "shop_activity")
     risks = score_shops(activity.where(F.col("trans_date") < cutoff), cutoff, min_gap_days)
     sequel = activity.where(F.col("trans_date") > cutoff - dt.timedelta(min_gap_days))
-    return risks.join(_rhythms(sequel, [cutoff], min_gap_days).select("shop_id", "went_silent"), "shop_id")
+    outcomes = _rhythms(sequel, cutoff, min_gap_days).where(F.col("cutoff") == cutoff)
+    return risks.join(outcomes.select("shop_id", "went_silent"), "shop_id")
 
 
 def score_shops(past: DataFrame, cutoff: dt.date, min_gap_days: int = MIN_GAP_DAYS) -> DataFrame:
-    """Fit a logistic regression on earlier cut-offs, a quarter apart, and give each active shop its ``risk``."""
-    cutoffs = [cutoff - dt.timedelta(_HORIZON_DAYS * steps) for steps in range(_TRAINING_CUTOFFS + 1)]
+    """Fit a logistic regression on all earlier cut-offs, a quarter apart, and give each active shop its ``risk``."""
     examples = materialize(
-        _rhythms(past, cutoffs, min_gap_days)
-        .join(_volumes(past, cutoffs), ["shop_id", "cutoff"])
+        _rhythms(past, cutoff, min_gap_days)
+        .join(_volumes(past, cutoff), ["shop_id", "cutoff"])
         .select("shop_id", "cutoff", _features().alias("features"), F.col("went_silent").cast("double").alias("label"))
     )
     training, current = examples.where(F.col("cutoff") < cutoff), examples.where(F.col("cutoff") == cutoff)
@@ -51,7 +50,7 @@ def score_shops(past: DataFrame, cutoff: dt.date, min_gap_days: int = MIN_GAP_DA
     return model.transform(current).select("shop_id", vector_to_array("probability")[1].alias("risk"))
 
 
-def _rhythms(activity: DataFrame, cutoffs: list[dt.date], min_gap_days: int) -> DataFrame:
+def _rhythms(activity: DataFrame, last_cutoff: dt.date, min_gap_days: int) -> DataFrame:
     """Per cut-off and shop that is active then: how regularly it had traded, and whether it went silent afterwards."""
 
     def day(offset: int) -> Column:
@@ -61,10 +60,16 @@ def _rhythms(activity: DataFrame, cutoffs: list[dt.date], min_gap_days: int) ->
     idle_before = (F.date_add("previous_day", 1), F.date_sub("first_day", 1))
     idle_after = (F.date_add("last_day", 1), F.date_sub("resumed", 1))
     horizon, horizon_last_year = ((day(-back), day(_HORIZON_DAYS - 1 - back)) for back in (0, DAYS_PER_YEAR))
+    # A shop can be active only at the cut-offs that closely follow one of its blocks, however far back the log goes.
+    reach = (_steps_back(end, last_cutoff) for end in (F.col("first_day"), F.date_add("last_day", min_gap_days)))
+    steps = F.array_distinct(F.flatten(F.collect_set(F.sequence(*reach)).over(Window.partitionBy(*SHOP))))
     return (
         ops.with_previous_day(ops.day_blocks(activity, min_gap_days=min_gap_days))
         .withColumn("resumed", F.lead("first_day").over(Window.partitionBy(*SHOP).orderBy("block_start")))
-        .withColumn("cutoff", F.explode(date_array(cutoffs)))
+        .withColumn("steps", steps)
+        .withColumn("steps", F.explode("steps"))
+        .where(F.col("steps") >= 0)
+        .withColumn("cutoff", F.date_sub(F.lit(last_cutoff), _HORIZON_DAYS * F.col("steps")))
         .groupBy("shop_id", "cutoff")
         .agg(
             F.datediff("cutoff", F.max(ops.last_active_before("cutoff"))).alias("days_since_trade"),
@@ -79,13 +84,12 @@ def _rhythms(activity: DataFrame, cutoffs: list[dt.date], min_gap_days: int) ->
     )
 
 
-def _volumes(past: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
+def _volumes(past: DataFrame, last_cutoff: dt.date) -> DataFrame:
     """Each shop's sales in the quarter and in the fortnight before every cut-off."""
     day, sold = F.col("trans_date"), F.col("n_trans") > 0
-    next_cutoff = F.coalesce(*(F.when(day < cutoff, cutoff) for cutoff in sorted(cutoffs)))
     return (
-        uploads(past.where(day >= min(cutoffs) - dt.timedelta(_HORIZON_DAYS)))
-        .withColumn("cutoff", next_cutoff)
+        uploads(past)
+        .withColumn("cutoff", F.date_sub(F.lit(last_cutoff), _HORIZON_DAYS * _steps_back(day, last_cutoff)))
         .groupBy("shop_id", "cutoff")
         .agg(
             total("n_trans", sold).alias("quarter_sales"),
@@ -94,6 +98,11 @@ def _volumes(past: DataFrame, cutoffs: list[dt.date]) -> DataFrame:
     )
 
 
+def _steps_back(day: Column, last_cutoff: dt.date) -> Column:
+    """How many quarters before the last cut-off the first cut-off after ``day`` lies."""
+    return F.floor((F.datediff(F.lit(last_cutoff), day) - 1) / _HORIZON_DAYS).cast("int")
+
+
 def _features() -> Column:
     trading_rate = F.col("quarter_days") / F.least("age", F.lit(_HORIZON_DAYS))
     expected_sales = F.col("recent_days") * F.col("quarter_sales") / F.col("quarter_days")
