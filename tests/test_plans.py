@@ -37,6 +37,7 @@ def test_the_dimension_reads_two_columns_and_aggregates_them_before_any_shuffle(
 @pytest.mark.parametrize(
     "name",
     [
+        "activity_gaps",
         "shops_open_at_quarter_start",
         "status_history_adaptive_threshold",
         "dimension_bitemporal",
@@ -70,3 +71,11 @@ def test_an_as_of_date_reaches_the_scan(plan_of):
 def test_the_register_is_not_broadcast_against_the_sessions_limit(plan_of, setting, name):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert "Broadcast" not in plan_of(name)
+
+
+@pytest.mark.parametrize(("name", "n_shuffles"), [("activity_receipt_reconciliation", 2), ("reopening_recovery", 3)])
+def test_without_broadcasts_the_log_is_scanned_and_shuffled_once(plan_of, setting, name, n_shuffles):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(name)
+    # One shuffle for each side of the join; the recovery then adds up a few rows per closure.
+    assert (plan.count("Exchange"), len(re.findall("FileScan.*loaded_at", plan))) == (n_shuffles, 1)

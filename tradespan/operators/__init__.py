@@ -21,7 +21,7 @@ from tradespan.operators.blocks import (
 )
 from tradespan.operators.calendars import by_quarter, counts_on, daily_counts, quarter_calendar, totals_on
 from tradespan.operators.changes import compare_periods, compare_versions
-from tradespan.operators.gaps import activity_gaps, closed_periods, day_gaps
+from tradespan.operators.gaps import activity_facts, activity_gaps, closed_periods, day_gaps
 from tradespan.operators.graph import connected_components, follow_links
 from tradespan.operators.history import adaptive_history, block_history, daily_states, gap_labelled_runs, status_history
 from tradespan.operators.intervals import (
@@ -43,6 +43,7 @@ __all__ = [
     "Lookup",
     "Sample",
     "active_days_within",
+    "activity_facts",
     "activity_gaps",
     "activity_spells",
     "adaptive_history",

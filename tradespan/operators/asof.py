@@ -31,14 +31,14 @@ def status_as_of(periods: DataFrame, calendar: DataFrame, date: str) -> DataFram
     days = calendar.select(date, F.year(date).alias("_year")).dropna().distinct()
     years = days.agg(F.collect_set("_year")).scalar()
     touched = F.filter("_years", lambda year: year.between(F.year("valid_from"), F.year("valid_to")))
-    return (
+    matches = (
         periods.withColumn("_years", years)
         .withColumn("_year", F.explode(touched))
         .join(F.broadcast(days), "_year")
         .where(in_force(F.col(date)))
         .drop("_years", "_year")
-        .join(calendar, date)
     )
+    return lookup_join(matches, Lookup.measured(calendar), [date])
 
 
 def attach_periods(facts: DataFrame, history: DataFrame, date: str, keys: Sequence[str] = SHOP) -> DataFrame:

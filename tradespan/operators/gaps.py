@@ -2,12 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradespan.operators.blocks import dated_rows, day_blocks, last_active_before, unpack_days, with_previous_day
-from tradespan.operators.skew import repeat_rows
-from tradespan.rules import MIN_GAP_DAYS, SHOP, TRADING_DAY
+from tradespan.functions.values import named
+from tradespan.operators.blocks import (
+    check_threshold,
+    dated_rows,
+    day_blocks,
+    last_active_before,
+    unpack_days,
+    with_previous_day,
+)
+from tradespan.operators.skew import Lookup, lookup_join, repeat_rows
+from tradespan.rules import END_OF_TIME, MIN_GAP_DAYS, SHOP, TRADING_DAY
+from tradespan.workspace import materialize
+
+_ROWS_PER_LANE = 1_000_000
 
 
 def day_gaps(blocks: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY) -> DataFrame:
@@ -20,15 +31,44 @@ def day_gaps(blocks: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_
     return days.withColumn("gap_days", F.datediff(date, "prev_date"))
 
 
-def activity_gaps(activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY) -> DataFrame:
-    """One row per activity row, with the ``prev_date`` of the entity's previous row and the ``gap_days`` since.
+def activity_gaps(
+    activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY, order: Sequence[str] = ()
+) -> DataFrame:
+    """Add to every activity row the ``prev_date`` of the entity's previous row and the ``gap_days`` since.
 
-    Further rows of the same day have a gap of 0. They are only counted, and then written out again by many tasks, so
-    no task sorts or emits all the rows of a busy entity.
+    Rows of one day follow each other by the columns in ``order``, nulls last, and all but the first have a gap of 0.
+    Windows run over days, so no task sorts all the rows of a busy entity. A log without further columns is read once:
+    its rows are only counted, and written out again by many tasks.
     """
-    counts = dated_rows(activity, keys, date).groupBy(*keys, date).agg((F.count("*") - 1).alias("repeats"))
-    repeats = repeat_rows(counts, "repeats").withColumns({"prev_date": F.col(date), "gap_days": F.lit(0)})
-    return day_gaps(day_blocks(activity, keys, date), keys, date).unionByName(repeats)
+    rows = dated_rows(activity, keys, date)
+    if len(rows.columns) > len(keys) + 1:
+        return _spread_over_rows(_days(rows, keys, date, order), rows, keys, date, order)
+    first, others = (F.col("_prev_date"), F.lit(1)), (F.col(date), F.col("_n_rows") - 1)
+    kinds = (F.struct(previous.alias("prev_date"), times.alias("_times")) for previous, times in (first, others))
+    counted = _days(rows, keys, date, ()).select(*keys, date, F.inline(F.array(*kinds)))
+    return repeat_rows(counted, "_times").withColumn("gap_days", F.datediff(date, "prev_date"))
+
+
+def activity_facts(
+    activity: DataFrame,
+    keys: Sequence[str] = SHOP,
+    date: str = TRADING_DAY,
+    order: Sequence[str] = (),
+    min_gap_days: int = MIN_GAP_DAYS,
+) -> DataFrame:
+    """The ``activity_gaps`` with ``valid_from`` and ``valid_to`` of the open period that each row belongs to."""
+    check_threshold(min_gap_days)
+    rows = dated_rows(activity, keys, date)
+    in_order = Window.partitionBy(*keys).orderBy(date)
+    opens = F.when(F.datediff(date, "_prev_date") < min_gap_days, None).otherwise(F.col(date))
+    closes = F.when(F.datediff(F.lead(date).over(in_order), date) >= min_gap_days, F.col(date))
+    period_end = F.max("valid_to").over(Window.partitionBy(*keys, "valid_from"))
+    days = (
+        _days(rows, keys, date, order)
+        .withColumns({"valid_from": F.max(opens).over(in_order), "valid_to": closes})
+        .withColumn("valid_to", F.coalesce(period_end, F.lit(END_OF_TIME)))
+    )
+    return _spread_over_rows(days, rows, keys, date, order, "valid_from", "valid_to")
 
 
 def closed_periods(
@@ -49,3 +89,38 @@ def closed_periods(
             (gap - 1).alias("idle_days"),
         )
     )
+
+
+def _days(rows: DataFrame, keys: Sequence[str], date: str, order: Sequence[str]) -> DataFrame:
+    """Each entity's active days with their ``_n_rows``, the rank of their ``_first`` row and their ``_prev_date``."""
+    days = rows.groupBy(*keys, date).agg(F.count("*").alias("_n_rows"), F.min(_rank(order)).alias("_first"))
+    return days.withColumn("_prev_date", F.lag(date).over(Window.partitionBy(*keys).orderBy(date)))
+
+
+def _spread_over_rows(
+    days: DataFrame, rows: DataFrame, keys: Sequence[str], date: str, order: Sequence[str], *carried: str
+) -> DataFrame:
+    """Give each day's gap to its first row, and its ``carried`` columns to all its rows.
+
+    A very busy day is dealt to several lanes by rank. Rows that tie for first share a lane, where one of them is chosen.
+    """
+    day = [*keys, date]
+    days = materialize(days.withColumn("_lanes", F.ceil(F.col("_n_rows") / _ROWS_PER_LANE)))
+    busy = Lookup.of(days.where("_lanes > 1").select(*day, "_lanes"))
+    lane = F.pmod(F.xxhash64(_rank(order)), F.coalesce("_lanes", F.lit(1)))
+    own = rows.drop("prev_date", "gap_days", *carried)
+    dealt = lookup_join(own, busy, day, "left").withColumn("_lane", lane).drop("_lanes")
+    copied = days.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    place = F.row_number().over(Window.partitionBy(*day, "_lane").orderBy(_rank(order)))
+    previous = F.when((place == 1) & (_rank(order) == F.col("_first")), F.col("_prev_date")).otherwise(F.col(date))
+    return (
+        dealt.join(copied, [*day, "_lane"])
+        .withColumn("prev_date", previous)
+        .select(*map(named, own.columns), "prev_date", F.datediff(date, "prev_date").alias("gap_days"), *carried)
+    )
+
+
+def _rank(order: Sequence[str]) -> Column:
+    """A value that sorts rows by the columns in ``order``, nulls last."""
+    parts = [part for name in order for part in (named(name).isNull(), named(name))]
+    return F.struct(*parts) if parts else F.lit(True)

@@ -27,7 +27,11 @@ class Lookup:
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
         """Compute ``frame`` once and measure it."""
-        rows = materialize(frame)
+        return cls.measured(materialize(frame))
+
+    @classmethod
+    def measured(cls, rows: DataFrame) -> "Lookup":
+        """Measure a table that is cheap to read again."""
         texts = (total(F.octet_length(named(name))) for name, kind in rows.dtypes if kind == "string")
         return cls(rows, rows.agg(sum(texts, F.count("*") * _fixed_width(rows.schema))).first()[0])
 
@@ -44,6 +48,10 @@ class Lookup:
         """Whether the rows stay within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
         return self.max_bytes <= _broadcast_limit(self.rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they fit, for a join whose keys are spread well without salt."""
+        return F.broadcast(self.rows) if self.fits_broadcast() else self.rows
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""

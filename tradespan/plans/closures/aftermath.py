@@ -1,15 +1,16 @@
-"""Each closure in the light of the same shop's trade before and after it."""
+"""Each closure in the light of the trade before, during and after it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
-from tradespan.functions.dates import DAYS_PER_YEAR
+from tradespan.functions.dates import DAYS_PER_YEAR, day_bin
 from tradespan.functions.values import ratio, total
 from tradespan.plans.dimension.steps import closed_periods
-from tradespan.plans.volume import uploads
+from tradespan.plans.volume import read_daily_volume, uploads
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources.inputs import read_table
+from tradespan.workspace import Scratch, materialize
 
 
 def recurring_closures(
@@ -32,16 +33,77 @@ def recurring_closures(
 def reopening_recovery(
     spark: SparkSession, source: str, *, span_days: int = 28, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
-    """Each shop's volume in the four weeks after a closure against the four weeks before it."""
-    closures = ops.Lookup.of(closed_periods(spark, source, min_gap_days=min_gap_days).drop("idle_days"))
-    day = F.col("trans_date")
-    is_near = day.between(F.date_sub("closed_from", span_days), F.date_add("closed_to", span_days))
-    is_before = day < F.col("closed_from")
-    # Joining first leaves only the rows around closures to be searched for copies.
-    nearby = ops.lookup_join(read_table(spark, source, "shop_activity"), closures, SHOP, where=is_near)
+    """Each shop's volume in the four weeks after a closure against the four weeks before it.
+
+    Closures meet the log by shop and week. That spreads a busy shop over the calendar, and if the log has to be
+    shuffled for the join, the same shuffle serves the search for copies.
+    """
+    before = (F.date_sub("closed_from", span_days), F.date_sub("closed_from", 1))
+    after = (F.date_add("closed_to", 1), F.date_add("closed_to", span_days))
+    weeks = F.array_union(*(F.sequence(day_bin(first, 7), day_bin(last, 7)) for first, last in (before, after)))
+    closures = closed_periods(spark, source, min_gap_days=min_gap_days).drop("idle_days")
+    closure_weeks = ops.Lookup.of(closures.withColumn("week", F.explode(weeks)))
+    is_before, is_after = (F.col("trans_date").between(*span) for span in (before, after))
+    activity = read_table(spark, source, "shop_activity").withColumn("week", day_bin("trans_date", 7))
     return (
-        uploads(nearby)
+        uploads(activity.join(closure_weeks.hinted(), ["shop_id", "week"]).where(is_before | is_after))
         .groupBy("shop_id", "closed_from", "closed_to")
-        .agg(total("n_trans", is_before).alias("volume_before"), total("n_trans", ~is_before).alias("volume_after"))
+        .agg(total("n_trans", is_before).alias("volume_before"), total("n_trans", is_after).alias("volume_after"))
         .withColumn("recovery_ratio", ratio(F.col("volume_after"), F.col("volume_before")))
     )
+
+
+def closure_lost_trade(
+    spark: SparkSession, source: str, *, span_days: int = 28, min_gap_days: int = MIN_GAP_DAYS
+) -> DataFrame:
+    """The transactions that each closure cost, had the shop kept pace with the other shops of its district.
+
+    The shop's volume in the four weeks before is scaled by its peers' volume during the closure over theirs in those
+    weeks. Closures are never paired with peers: a district's running totals are looked up on the shop's last and next
+    trading day, and the shop's own volume is taken off.
+    """
+    ops.check_threshold(min_gap_days)
+
+    def in_order(key: str) -> WindowSpec:
+        return Window.partitionBy(key).orderBy(F.unix_date("trans_date"))
+
+    def recent_volume(key: str) -> Column:
+        return F.sum("n_trans").over(in_order(key).rangeBetween(1 - span_days, 0))
+
+    with Scratch(spark) as scratch:
+        register = read_table(spark, source, "shops", "shop_id", "district_id")
+        days = materialize(
+            read_daily_volume(spark, source)
+            .join(register, "shop_id", "left")
+            .withColumn("volume_before", recent_volume("shop_id"))
+            .withColumn("next_day", F.lead("trans_date").over(in_order("shop_id")))
+        )
+        per_district = days.dropna(subset="district_id").groupBy("district_id", "trans_date")
+        districts = ops.Lookup.of(
+            per_district.agg(F.sum("n_trans").alias("n_trans")).select(
+                "district_id",
+                F.col("trans_date").alias("day"),
+                F.struct(
+                    F.col("n_trans").alias("today"),
+                    recent_volume("district_id").alias("recent"),
+                    F.sum("n_trans").over(in_order("district_id")).alias("so_far"),
+                ).alias("volumes"),
+            )
+        )
+        closures = days.where(F.datediff("next_day", "trans_date") >= min_gap_days)
+        for day, name in (("trans_date", "eve"), ("next_day", "reopening")):
+            closures = ops.lookup_join(closures.withColumn("day", F.col(day)), districts, ["district_id", "day"], "left")
+            closures = closures.withColumnRenamed("volumes", name)
+        peers_before = F.coalesce(F.col("eve.recent") - F.col("volume_before"), F.lit(0))
+        peers_during = F.coalesce(F.col("reopening.so_far") - F.col("reopening.today") - F.col("eve.so_far"), F.lit(0))
+        return scratch.keep(
+            closures.select(
+                "shop_id",
+                F.date_add("trans_date", 1).alias("closed_from"),
+                F.date_sub("next_day", 1).alias("closed_to"),
+                "volume_before",
+                peers_before.alias("peer_volume_before"),
+                peers_during.alias("peer_volume_during"),
+                ratio(F.col("volume_before").cast("double") * peers_during, peers_before).alias("lost_trans"),
+            )
+        )

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from tradespan import operators as ops
 from tradespan.rules import MIN_GAP_DAYS
 from tradespan.sources.inputs import read_activity
+from tradespan.workspace import materialize
 
 
 def sampled_closure_estimate(
     spark: SparkSession, source: str, *, one_in: int = 10, seed: int = 0, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """An estimate of how many shops ever closed, from the complete logs of a tenth of the shops."""
-    activity = ops.dated_rows(read_activity(spark, source))
-    sample = ops.sample_entities(activity, "shop_id", one_in, seed)
+    # Counting all shops takes a pass over the log anyway. Keeping its day blocks spares a second one.
+    blocks = materialize(ops.day_blocks(read_activity(spark, source), min_gap_days=min_gap_days))
+    sample = ops.sample_entities(blocks, "shop_id", one_in, seed)
+    reopenings = ops.with_previous_day(sample.rows).where(F.datediff("first_day", "previous_day") >= min_gap_days)
     n_closed = F.count_distinct("shop_id")
-    return ops.closed_periods(sample.rows, min_gap_days=min_gap_days).agg(
+    return reopenings.agg(
         F.lit(sample.n_entities).cast("long").alias("n_shops"),
         F.lit(sample.n_drawn).cast("long").alias("n_sampled"),
         n_closed.alias("n_sampled_closed"),

@@ -17,6 +17,8 @@ from tradespan.sources.inputs import read_activity, read_table
 from tradespan.sources.register import utc_offsets, with_local_day
 from tradespan.workspace import materialize
 
+_LANES = 256
+
 
 def activity_quality_profile(spark: SparkSession, source: str) -> DataFrame:
     """For each month of loading, the rows that are copies, incomplete, empty, late or from unlisted shops."""
@@ -68,19 +70,32 @@ def csv_table_parity(spark: SparkSession, source: str, *, min_gap_days: int = MI
 
 
 def activity_receipt_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """For the shops with connected tills, the days on which the log and the receipts disagree."""
+    """For the shops with connected tills, the days on which the log and the receipts disagree.
+
+    The log is shuffled once, by shop and by a lane that the day selects, which spreads a busy shop over many tasks.
+    Choosing the shops, dropping copies and adding up both sides of each day all happen within that clustering.
+    """
     rung_up = materialize(read_daily_receipts(spark, source))
     connected = ops.Lookup.of(rung_up.select(*SHOP).distinct())
-    logged = ops.lookup_join(read_daily_volume(spark, source), connected, SHOP, "left_semi")
+    logged = ops.dated_rows(read_table(spark, source, "shop_activity"))
+    lane = F.pmod(F.unix_date("trans_date"), _LANES)
+    both = logged.unionByName(rung_up, allowMissingColumns=True).withColumn("lane", lane)
+    if connected.fits_broadcast():
+        both = both.join(connected.hinted(), "shop_id", "left_semi").repartition("shop_id", "lane")
+    else:
+        lanes = connected.rows.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+        both = both.join(lanes.hint("merge"), ["shop_id", "lane"])
+    volume = F.sum(F.when(F.col("n_receipts").isNull(), F.coalesce("n_trans", F.lit(0))))
     finding = (
         F.when(F.col("n_logged").isNull(), "not_logged")
         .when(F.col("n_receipts").isNull(), "no_receipts")
         .when(F.col("n_logged") != F.col("n_receipts"), "differs")
     )
     return (
-        logged.withColumnRenamed("n_trans", "n_logged")
-        .join(rung_up, ["shop_id", "trans_date"], "full")
-        .withColumn("finding", finding)
+        both.distinct()
+        .groupBy("shop_id", "lane", "trans_date")
+        .agg(volume.alias("n_logged"), F.max("n_receipts").alias("n_receipts"))
+        .select("shop_id", "trans_date", "n_logged", "n_receipts", finding.alias("finding"))
         .dropna(subset="finding")
     )
 
