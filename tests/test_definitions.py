@@ -1,6 +1,10 @@
-"""Every job against its SQL definition."""
+"""Every job against its SQL definition, and its columns against the types that readers rely on."""
 
+import json
+import threading
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from pathlib import Path
 
 import pytest
 
@@ -9,10 +13,17 @@ from tradespan.definitions import definition_sql, has_definition
 from tradespan.jobs import JOBS
 
 DEFINED = [name for name, job in JOBS.items() if has_definition(job)]
+RESULT_TYPES = json.loads(Path(__file__).with_name("result_types.json").read_text())
+
+# These jobs write under fixed names in the session's catalog, so they take turns.
+PUBLISHERS = ("dimension_table_publish", "activity_fact_publish", "shop_status_sql_catalog")
+CATALOG = threading.Lock()
 
 
 def run(spark, name, source):
-    result = JOBS[name](spark, source)
+    with CATALOG if name in PUBLISHERS else nullcontext():
+        result = JOBS[name](spark, source)
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_TYPES[name]
     return result.columns, rows(result)
 
 

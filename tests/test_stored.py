@@ -4,10 +4,12 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import FOREVER, Stopped, bag, day, frame, rows, stop_before_commit
-from tradespan.plans.dimension.publishing import UnsoundDimensionError, current_export, export_csv, import_csv, publish
+from tests.support import FOREVER, Stopped, bag, day, frame, moment, rows, stop_before_commit
+from tradespan.plans.dimension.catalog import shop_status_sql_catalog
+from tradespan.plans.dimension.publishing import UnsoundDimensionError, export_csv, import_csv, publish
 from tradespan.sources.stored import StoredTable
 
 SOUND = [(10, "open", day(0), FOREVER), (9, "closed", day(5), FOREVER), (9, "open", day(0), day(4))]
@@ -33,7 +35,24 @@ def test_upsert_rewrites_only_the_partitions_it_touches(table, pairs):
     table.upsert(pairs((2, 0), (35, 0)), ["key"])
     retired, added = table.changes_since(1)
     assert rows(table.read()) == bag([(1, 1), (2, 0), (11, 11), (21, 21), (35, 0)])
-    assert (rows(retired), rows(added)) == (bag([(1, 1), (2, 2)]), bag([(1, 1), (2, 0), (35, 0)]))
+    assert (rows(retired), rows(added)) == (bag([(2, 2)]), bag([(2, 0), (35, 0)]))
+    assert [Path(folder).name for folder in set(table.folders(1)) - set(table.folders())] == ["part=0"]
+
+
+def test_swap_rewrites_only_the_partitions_that_lose_a_row(table, pairs):
+    table.swap(pairs((1, 1), (11, 11)), pairs((1, 1), (11, None), (22, 22)))
+    assert rows(table.read()) == bag([(1, 1), (2, 2), (11, None), (21, 21), (22, 22)])
+    assert [Path(folder).name for folder in set(table.folders(1)) - set(table.folders())] == ["part=1"]
+    table.swap(pairs((11, None)), pairs())
+    assert rows(table.read()) == bag([(1, 1), (2, 2), (21, 21), (22, 22)])
+
+
+def test_many_appends_leave_few_folders(spark, tmp_path, pairs):
+    for number in range(1, 71):
+        table = StoredTable(spark, str(tmp_path))
+        table.append(pairs((number, 0)))
+        assert table.version == number and len(table.folders()) <= 14
+    assert rows(table.read()) == bag((number, 0) for number in range(1, 71))
 
 
 def test_merge_can_empty_a_partition_and_the_whole_table(table, pairs):
@@ -110,17 +129,32 @@ def test_publishing_twice_leaves_the_same_rows_and_moves_the_view(spark, tmp_pat
     ],
 )
 def test_an_unsound_dimension_is_not_published(spark, tmp_path, faulty):
-    StoredTable(spark, str(tmp_path)).replace(periods(spark, SOUND))
+    published = rows(publish(periods(spark, SOUND), str(tmp_path)))
     with pytest.raises(UnsoundDimensionError, match="1/2021-01-01"):
         publish(periods(spark, SOUND + faulty), str(tmp_path))
-    assert rows(StoredTable(spark, str(tmp_path)).read()) == bag(SOUND)
+    assert rows(StoredTable(spark, str(tmp_path)).read()) == rows(spark.table("shop_periods")) == published
+
+
+def test_the_catalog_tells_where_the_files_are_and_the_answers_follow_a_later_run(spark, source_of):
+    shop_status_sql_catalog(spark, source_of(shop_activity=[(1, day(offset), 1, moment(99)) for offset in (0, 100)]))
+    assert spark.sql("SELECT n_shops FROM shops_ever_closed").collect() == [(1,)]
+    assert spark.sql("SELECT count(*) FROM shops_open_by_quarter").collect() == [(7,)]
+    publish(periods(spark, SOUND[:1]))
+    assert spark.sql("SELECT * FROM shop_dimension").collect() == SOUND[:1]
+    assert spark.sql("SELECT n_shops FROM shops_ever_closed").collect() == [(0,)]
+    assert spark.sql("SELECT count(*) FROM shops_open_by_quarter").collect() == [(8,)]
+    folder = spark.catalog.getTable("shop_periods").description.removeprefix("Parquet files in ")
+    assert folder.startswith(spark.conf.get("spark.sql.warehouse.dir")) and spark.read.parquet(folder).count() == 1
 
 
 def test_export_is_sorted_across_files_and_replaces_the_earlier_one(spark, tmp_path, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     export_csv(periods(spark, [(1, "open", day(0), FOREVER)]), str(tmp_path))
     export_csv(periods(spark, SOUND), str(tmp_path))
-    folder = Path(current_export(spark, str(tmp_path)))
+    with pytest.raises(PySparkException, match="no more"):
+        export_csv(periods(spark, SOUND).withColumn("status", F.raise_error("no more").cast("string")), str(tmp_path))
+    folder = tmp_path / "current"
+    assert spark.read.csv(str(folder), header=True).count() == len(SOUND)
     files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(folder.glob("*.csv"))]
     assert len(files) > 1
     assert all(lines[0] == ["shop_id", "status", "valid_from", "valid_to"] for lines in files)

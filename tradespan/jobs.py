@@ -1,10 +1,10 @@
 """All jobs over the input tables, by name. Each takes a session and the source of the tables."""
 
 from tradespan.plans.closures import aftermath, coincidence, lengths
-from tradespan.plans.dimension import core, publishing, steps, variants
+from tradespan.plans.dimension import catalog, core, publishing, steps, variants
 from tradespan.plans.estate import counts, shops
 from tradespan.plans.estimates import sampling, sketches
-from tradespan.plans.loading import csv_loads, daily, full_run
+from tradespan.plans.loading import consolidation, csv_loads, daily, full_run
 from tradespan.plans.maintenance import corrections, refresh, versions
 from tradespan.plans.models import forecast, patterns, regimes, risk
 from tradespan.plans.quality import declared, feeds
@@ -36,12 +36,15 @@ JOBS = {
         variants.entity_status_history,
         publishing.dimension_table_publish,
         publishing.dimension_csv_export,
+        publishing.activity_fact_publish,
+        catalog.shop_status_sql_catalog,
         full_run.shop_status_full_run,
         full_run.shop_dimension_from_csv,
         csv_loads.activity_csv_load,
         csv_loads.activity_csv_quarantine,
         csv_loads.activity_csv_strict_load,
         daily.activity_daily_compaction,
+        consolidation.shop_feeds_consolidation,
         refresh.dimension_incremental_refresh,
         refresh.dimension_backfill_resume,
         corrections.activity_apply_corrections,
@@ -70,6 +73,7 @@ JOBS = {
         coincidence.closure_waves,
         aftermath.recurring_closures,
         aftermath.reopening_recovery,
+        aftermath.closure_lost_trade,
         feeds.activity_quality_profile,
         feeds.csv_table_parity,
         feeds.activity_receipt_reconciliation,

@@ -1,16 +1,32 @@
-"""Hand the dimension to other systems, as a warehouse table or as CSV files."""
+"""Hand the dimension and its facts to other systems, as warehouse tables or as CSV files.
+
+None of them needs this library. A table is a folder of plain Parquet files behind a view in the session's catalog, whose
+comment says where they lie, and an export is always found in the same folder.
+"""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradespan import operators as ops
 from tradespan.plans.dimension.core import DIMENSION_ORDER, shop_dimension_from_table, shop_history
 from tradespan.rules import END_OF_TIME, MIN_GAP_DAYS, PERIOD
+from tradespan.sources.files import Folder
+from tradespan.sources.inputs import read_table
 from tradespan.sources.stored import StoredTable
-from tradespan.workspace import new_folder
+from tradespan.workspace import Scratch, new_folder, warehouse_folder
+
+PERIODS_VIEW = "shop_periods"
+FACTS_VIEW = "shop_activity_facts"
+CURRENT_EXPORT = "current"
 
 _CSV_OPTIONS = {"format": "csv", "header": "true", "dateFormat": "yyyy-MM-dd", "enforceSchema": "false"}
 _EXAMPLES_IN_ERROR = 5
 
+_log = logging.getLogger(__name__)
+
 
 class UnsoundDimensionError(ValueError):
     """Some shop's periods are not contiguous, or do not end in exactly one current period."""
@@ -26,14 +42,30 @@ def check_dimension(dimension: DataFrame) -> None:
         raise UnsoundDimensionError(f"see the periods {', '.join(key for (key,) in examples)}")
 
 
-def publish(dimension: DataFrame, path: str, view: str | None = None) -> DataFrame:
-    """Write ``dimension``, check the written files, make them the current table at ``path`` and read it back.
+def publish_table(
+    rows: DataFrame, path: str | None, view: str, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Make ``rows`` the table at ``path``, point the catalog's ``view`` at their files, and read them back.
+
+    Without a path the files go to the session's warehouse. If the write or the ``check`` of the written files fails,
+    readers go on seeing the earlier version.
+    """
+    spark = rows.sparkSession
+    table = StoredTable(spark, path or warehouse_folder(spark, view), check=check)
+    table.replace(rows)
+    (folder,) = table.folders()
+    comment = "Parquet files in " + folder.replace("\\", "\\\\").replace("'", "\\'")
+    files = f"parquet.`{folder.replace('`', '``')}`"
+    spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) COMMENT '{comment}' AS SELECT * FROM {files}", {"view": view})
+    _log.info("published %s, stored in %s", view, folder)
+    return table.read()
+
+
+def publish(dimension: DataFrame, path: str | None = None, view: str = PERIODS_VIEW) -> DataFrame:
+    """``publish_table`` for a dimension, which must pass ``check_dimension``.
 
     Rows gain a ``version_no``, an ``is_current`` flag and a ``period_key`` that stays the same from build to build.
-    If the write or the check fails, readers go on seeing the earlier version. ``view`` names a catalog view that is
-    pointed at the new version for SQL users.
     """
-    spark = dimension.sparkSession
     rows = dimension.select(
         "shop_id",
         *PERIOD,
@@ -41,32 +73,24 @@ def publish(dimension: DataFrame, path: str, view: str | None = None) -> DataFra
         (F.col("valid_to") == END_OF_TIME).alias("is_current"),
         _period_key().alias("period_key"),
     )
-    table = StoredTable(spark, path, check=check_dimension)
-    table.replace(rows)
-    if view is not None:
-        (folder,) = table.folders()
-        files = f"parquet.`{folder.replace('`', '``')}`"
-        spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS SELECT * FROM {files}", args={"view": view})
-    return table.read()
+    return publish_table(rows, path, view, check_dimension)
 
 
 def export_csv(dimension: DataFrame, path: str) -> str:
-    """Write ``dimension`` as the current export beneath ``path`` and return the folder that holds its files.
+    """Write ``dimension`` to the folder ``current`` beneath ``path``, and return that folder.
 
-    Every file has a header. Taken by name, the files hold the periods in order of shop and start.
+    Every file has a header. Taken by name, the files hold the periods in order of shop and start. The export before it
+    stays in place until the new files are complete, and is then kept under ``earlier``.
     """
-    export = StoredTable(dimension.sparkSession, path, options=_CSV_OPTIONS)
-    export.replace(dimension.select("shop_id", *PERIOD).orderBy(*DIMENSION_ORDER))
-    return current_export(dimension.sparkSession, path)
-
-
-def current_export(spark: SparkSession, path: str) -> str:
-    """The folder of the latest complete export beneath ``path``."""
-    export = StoredTable(spark, path)
-    if not export.exists:
-        raise FileNotFoundError(f"there is no export at {path}")
-    (folder,) = export.folders()
-    return folder
+    exports = Folder(dimension.sparkSession, path)
+    writer = dimension.select("shop_id", *PERIOD).orderBy(*DIMENSION_ORDER).write
+    staged = exports.stage(lambda folder: writer.save(folder, **_CSV_OPTIONS))
+    if exports.exists(CURRENT_EXPORT):
+        numbers = [int(name) for name in exports.list("earlier") if name.isdigit()]
+        exports.rename(CURRENT_EXPORT, f"earlier/{max(numbers, default=0) + 1:08d}")
+    exports.rename(staged, CURRENT_EXPORT)
+    _log.info("exported the dimension to %s/%s", exports.path, CURRENT_EXPORT)
+    return f"{exports.path}/{CURRENT_EXPORT}"
 
 
 def import_csv(spark: SparkSession, files: str) -> DataFrame:
@@ -80,11 +104,26 @@ def dimension_table_publish(
     source: str,
     *,
     output: str | None = None,
-    view: str | None = None,
+    view: str = PERIODS_VIEW,
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> DataFrame:
     """Validate the dimension and publish it, all or nothing, with row keys, version numbers and a current flag."""
-    return publish(shop_history(spark, source, min_gap_days), output or new_folder(spark, "dimension"), view)
+    return publish(shop_history(spark, source, min_gap_days), output, view)
+
+
+def activity_fact_publish(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    view: str = FACTS_VIEW,
+    min_gap_days: int = MIN_GAP_DAYS,
+) -> DataFrame:
+    """Publish the log as the dimension's fact table: each upload with all its columns, its gap and its open period."""
+    activity = read_table(spark, source, "shop_activity", keep_others=True)
+    with Scratch(spark):
+        facts = ops.activity_facts(activity, order=["loaded_at", "n_trans"], min_gap_days=min_gap_days)
+        return publish_table(facts, output, view)
 
 
 def dimension_csv_export(
