@@ -1,5 +1,6 @@
 """Cut a slice of texts into pieces, so that work on a piece is done once however often it occurs."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,13 +95,20 @@ def run_starts(data: np.ndarray) -> np.ndarray:
     return starts
 
 
-def split_runs(texts: pa.Array) -> Pieces:
+def match_starts(data: np.ndarray) -> np.ndarray:
+    """The ``run_starts``, and full stops and commas after a small letter: the byte-level pattern splits there."""
+    is_stop = (data == ord(".")) | (data == ord(","))
+    is_stop[1:] &= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    return is_stop | run_starts(data)
+
+
+def split_runs(texts: pa.Array, starts: Callable[[np.ndarray], np.ndarray] = run_starts) -> Pieces:
     """Runs: words with the white space before them. They add up to the text.
 
     Tokenizers that attach white space to the next word never join two runs, so each can be encoded on its own.
     """
     data, offsets = bytes_of(texts)
-    is_cut = np.append(run_starts(data), True)
+    is_cut = np.append(starts(data), True)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Pieces.of(to_strings(data, cuts), np.searchsorted(cuts, offsets))

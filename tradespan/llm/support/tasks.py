@@ -43,23 +43,16 @@ def row_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -
             start += len(part)
 
 
-def sliced_udf(
-    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = 2 * MEGABYTE
-) -> Callable[[Column], Column]:
-    """A column function that applies ``compute`` to slices of a string or binary column."""
+def with_text_fields(
+    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], fields: str, slice_bytes: int = 2 * MEGABYTE
+) -> DataFrame:
+    """Add the ``fields`` of the struct that ``compute`` makes from ``text``, replacing columns of the same names."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, slices(batch, slice_bytes))
 
-    return F.arrow_udf(apply, returns)
-
-
-def with_text_fields(
-    docs: DataFrame, compute: Callable[[pa.Array], pa.Array], fields: str, slice_bytes: int = 2 * MEGABYTE
-) -> DataFrame:
-    """Add the ``fields`` of the struct that ``compute`` makes from ``text``, replacing columns of the same names."""
-    computed = sliced_udf(compute, fields, slice_bytes)(text_or_empty())
+    computed = F.arrow_udf(apply, fields)(text_or_empty())
     return docs.withColumns({name: computed[name] for name in StructType.fromDDL(fields).names})
 
 

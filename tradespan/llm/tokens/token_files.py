@@ -13,6 +13,8 @@ ids come first, and rows that share an id are ordered by their bytes. An empty t
 """
 
 import json
+import os
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import chain
@@ -24,8 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradespan.llm.support.arrays import bytes_of, offsets_of, to_binary, to_lists, to_strings, to_struct, values_of
-from tradespan.llm.support.pieces import run_starts, split_runs
-from tradespan.llm.support.tasks import MEGABYTE, row_slices, sliced_udf, slices, text_or_empty
+from tradespan.llm.support.pieces import match_starts, split_runs
+from tradespan.llm.support.tasks import MEGABYTE, row_slices, slices, text_or_empty
 from tradespan.llm.tokens.stream_vbyte import pack, unpack
 from tradespan.llm.tokens.vocabularies import TOKENIZER_FILE, locate
 from tradespan.operators.skew import shuffle_tasks
@@ -55,22 +57,25 @@ class TextEncoder:
         """The list of ids of each text. Where the tokenizer allows it, each distinct run is encoded only once."""
         if not self._by_runs:
             return to_lists(*self._encode_each(texts))
-        runs = split_runs(texts)
+        runs = split_runs(texts, match_starts)
         data, offsets = bytes_of(runs.distinct)
         # Neighbouring runs share a call wherever the tokenizer would separate them again.
-        is_cut = ~np.append(run_starts(data), False)[offsets] | (np.arange(len(offsets)) % _RUNS_PER_CALL == 0)
+        is_cut = ~np.append(match_starts(data), False)[offsets] | (np.arange(len(offsets)) % _RUNS_PER_CALL == 0)
         ids, _ = self._encode_each(to_strings(data, offsets[is_cut]))
         return runs.chain(to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task owns one core. The library's own threads would only compete with other tasks, and each holds memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         return Tokenizer.from_str(self._definition)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = (part.to_pylist() for part in slices(texts, MEGABYTE // 16))
         answers = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        rows = [np.array(encoding.ids, np.int32) for encoding in chain.from_iterable(answers)]
-        return np.concatenate([np.zeros(0, np.int32), *rows]), offsets_of(np.array(list(map(len, rows)), np.int64))
+        id_type = _id_type(self.n_ids)
+        rows = [np.array(encoding.ids, id_type) for encoding in chain.from_iterable(answers)]
+        return np.concatenate([np.zeros(0, id_type), *rows]), offsets_of(np.array(list(map(len, rows)), np.int64))
 
 
 def write_token_files(
@@ -83,7 +88,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     n_ids = max(encoder.n_ids, end_id + 1)
-    id_type = np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
+    id_type = _id_type(n_ids)
     with Scratch(spark):
         encoded = materialize(_encode(docs, encoder, end_id, id_type))
         _rank_ids(encoded, n_ids, id_type).write.parquet(f"{folder}/ranks")
@@ -91,17 +96,11 @@ def write_token_files(
         rank_of = np.zeros(n_ids, np.uint32)
         rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
 
-        def pack_ranks(rows: pa.Array) -> pa.Array:
-            data, offsets = bytes_of(rows)
-            control, data = pack(rank_of.take(data.view(id_type)), offsets // id_type.itemsize)
-            return to_struct(control=control, data=data)
-
         n_shards = max(shuffle_tasks(spark), -(-n_tokens // shard_tokens))
-        sharded = _with_shards(encoded, n_shards)
-        packed = sharded.withColumn("ids", sliced_udf(pack_ranks, "control binary, data binary", MEGABYTE)("ids"))
-        earlier = Window.partitionBy("shard").orderBy("doc_id", "ids").rowsBetween(Window.unboundedPreceding, 0)
-        start = F.col("shard_start") + F.sum("n_tokens").over(earlier) - F.col("n_tokens")
-        records = packed.repartitionById(n_shards, "shard").select("doc_id", start.alias("start"), "n_tokens", "ids.*")
+        packed = _pack_for_shards(encoded, rank_of, id_type, n_shards).repartitionById(n_shards, "shard")
+        up_to_here = Window.partitionBy("shard").orderBy("doc_id", "data").rowsBetween(Window.unboundedPreceding, 0)
+        start = F.col("shard_start") + F.sum("n_tokens").over(up_to_here) - F.col("n_tokens")
+        records = packed.select("doc_id", start.alias("start"), "n_tokens", "control", "data")
         records.write.parquet(f"{folder}/shards", compression="none")
 
 
@@ -131,7 +130,7 @@ def _encodes_runs_apart(settings: dict) -> bool:
         and list(map(splitter.get, ("type", "use_regex", "add_prefix_space"))) == ["ByteLevel", True, False]
         and not any(map(settings["model"].get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            all("!" <= sign <= "~" for sign in token["content"]) and not (token["lstrip"] or token["rstrip"])
+            not (re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"])
             for token in settings["added_tokens"]
         )
     )
@@ -168,22 +167,32 @@ def _read_ranks(spark: SparkSession, folder: str) -> tuple[np.ndarray, int]:
     return np.array([row.token_id for row in ranks], "<i4"), sum(row.occurrences for row in ranks)
 
 
-def _with_shards(encoded: DataFrame, n_shards: int) -> DataFrame:
-    """Add each row's ``shard``, a range of ids, and ``shard_start``, the number of tokens in all earlier shards."""
-    position = F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min))
-    quantiles = F.percentile_approx(position, [(shard + 1) / n_shards for shard in range(n_shards)], 20 * n_shards)
-    last_ids = np.array(encoded.agg(quantiles).first()[0] or [], np.int64)[:-1]
+def _pack_for_shards(encoded: DataFrame, rank_of: np.ndarray, id_type: np.dtype, n_shards: int) -> DataFrame:
+    """Pack each row, and give it its ``shard``, a range of ids, and ``shard_start``, the tokens in earlier shards."""
+    ordered = encoded.withColumn("position", F.coalesce("doc_id", F.lit(np.iinfo(np.int64).min)))
+    quantiles = F.percentile_approx("position", [(shard + 1) / n_shards for shard in range(n_shards)], 20 * n_shards)
+    last_positions = np.array(ordered.agg(quantiles).first()[0] or [], np.int64)[:-1]
 
-    def find_shard(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(last_ids, ids.to_numpy()), pa.int32())
+    def find_shards(positions: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(last_positions, positions.to_numpy()), pa.int32())
 
-    sharded = encoded.withColumn("shard", F.arrow_udf(find_shard, "int")(position))
     sizes = np.zeros(n_shards, np.int64)
-    for shard, n_tokens in sharded.groupBy("shard").sum("n_tokens").collect():
+    located = ordered.select(F.arrow_udf(find_shards, "int")("position").alias("shard"), "n_tokens")
+    for shard, n_tokens in located.groupBy("shard").sum("n_tokens").collect():
         sizes[shard] = n_tokens
     starts = offsets_of(sizes)
 
-    def find_start(ids: pa.Array) -> pa.Array:
-        return pa.array(starts[np.searchsorted(last_ids, ids.to_numpy())])
+    def pack_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in row_slices(batches, "ids", MEGABYTE):
+            ids, offsets = bytes_of(rows["ids"])
+            control, data = pack(rank_of.take(ids.view(id_type)), offsets // id_type.itemsize)
+            shards = find_shards(rows["position"])
+            added = {"control": control, "data": data, "shard": shards, "shard_start": starts[shards.to_numpy()]}
+            yield pa.record_batch({name: rows[name] for name in ("doc_id", "n_tokens")} | added)
+
+    returns = "doc_id bigint, n_tokens bigint, control binary, data binary, shard int, shard_start bigint"
+    return ordered.mapInArrow(pack_ranks, returns)
+
 
-    return sharded.withColumn("shard_start", F.arrow_udf(find_start, "bigint")(position))
+def _id_type(n_ids: int) -> np.dtype:
+    return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
