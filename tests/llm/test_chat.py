@@ -15,7 +15,8 @@ from tradespan.llm.tokens.chat_digests import conversation_digests
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 CONTROLS = [*ChatTemplate().markers, *ChatTemplate().reserved]
-TRICKY_TEXTS = st.lists(st.sampled_from([*CONTROLS, "\\", "<", "|", " ", "\n", "ok", "é", "🙂"]), max_size=8).map("".join)
+FRAGMENTS = [*CONTROLS, "\\", "<", "|", " ", "\n", "ok", "é", "🙂"]
+TRICKY_TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +68,8 @@ def test_odd_rows(spark, encoder, either_join):
     records += [(2, None, "assistant", "last"), (2, 5, None, "no role"), (2, 5, "user", "tie"), (2, -1, "user", None)]
     records += [(3, 0, "assistant", "twice")] * 2 + [(None, 0, "user", "no id"), (4, 0, "assistant", prose(1, 100_000))]
     turns = with_clashes(table(spark, records, TURNS), "size", "total", "block", "ids", "conversation")
-    assert found_digests(conversation_digests(format_conversations(turns, encoder), encoder)) == expected_digests(records)
+    examples = format_conversations(turns, encoder)
+    assert found_digests(conversation_digests(examples, encoder)) == expected_digests(records)
 
 
 def test_a_huge_conversation_is_split_without_changing_it(spark, encoder):

@@ -54,8 +54,8 @@ def test_soft_targets_give_back_their_weights():
 
 
 def test_slang_is_learned_from_labels_and_copied_words_are_not(spark):
-    endings = ["", "en", "ig", "ung", "er", "ski"]
-    slang = [with_words(prose(seed, 90), [f"zorgblat{endings[(seed + n) % 6]}" for n in range(3)]) for seed in range(40)]
+    forms = [f"zorgblat{ending}" for ending in ("", "en", "ig", "ung", "er", "ski")]
+    slang = [with_words(prose(seed, 90), [forms[(seed + n) % 6] for n in range(3)]) for seed in range(40)]
     copies = [f"{slang[0]} marmalade {number}" for number in range(12)]
     texts = [*slang, *copies, *(prose(seed, 90) for seed in range(100, 500))]
     labels = [(key, int(key < 52)) for key in range(len(texts)) if key % 4] + [(1, 0), (4, None), (None, 1), (5, 1)]
@@ -67,7 +67,8 @@ def test_slang_is_learned_from_labels_and_copied_words_are_not(spark):
 
 def test_toxicity_of_odd_rows_without_any_labels(spark):
     abuse = [with_words(prose(seed, 60), ["you idiot", "worthless", "scum"], seed) for seed in range(12)]
-    texts = [*abuse, prose(50, 60_000) + " you idiot, worthless scum", *ODD_TEXTS, *map(junk, range(40)), "same", "same"]
+    abuse.append(prose(50, 60_000) + " you idiot, worthless scum")
+    texts = [*abuse, *ODD_TEXTS, *map(junk, range(40)), "same", "same"]
     ids = [None, *range(len(texts) - 3), 999, 999]
     docs = with_clashes(documents(spark, texts, ids), "score", "predicted", "label", "votes", "target")
     found = score_toxicity(docs, fit_toxicity(docs, max_training_rows=50)).collect()

@@ -57,7 +57,8 @@ def test_boilerplate_is_judged_per_host(spark, either_join):
     docs = with_clashes(documents(spark, texts, ids, sources), "row", "host", "gone", "depleted", "clean_text")
     found = remove_frequent_lines(docs, LineLimits(max_documents=2))
     assert found.columns == [*docs.columns, "n_removed_lines"]
-    assert Counter(map(tuple, found.select("doc_id", "clean_text", "n_removed_lines", "depleted").collect())) == Counter(
+    verdicts = found.select("doc_id", "clean_text", "n_removed_lines", "depleted").collect()
+    assert Counter(map(tuple, verdicts)) == Counter(
         [(key, f"\n{body[key]}", 2, False) for key in range(3)]
         + [(None, "short", 1, True)]
         + [(key, text, 0, False) for key, _, text in records[4:]]

@@ -54,9 +54,9 @@ def measure_texts(docs: DataFrame, min_words: int = 10, max_repeat_percent: int
 def remove_frequent_lines(docs: DataFrame, limits: LineLimits = LineLimits(), host: str = "source") -> DataFrame:
     """Add ``clean_text`` without the boilerplate lines of the document's host, ``n_removed_lines`` and ``depleted``.
 
-    Lines are compared without regard to case, spacing and the value of numbers, and blank lines stay. Documents are told
-    apart by ``doc_id``, so repeated rows count once. A null host or id is a value like any other. Only hashes of lines
-    are shuffled, and texts only if ``clean_text`` or ``text`` is read from the result.
+    Lines are compared without regard to case, spacing and the value of numbers, and blank lines stay. Documents are
+    told apart by ``doc_id``, so repeated rows count once. A null host or id is a value like any other. Only hashes of
+    lines are shuffled, and texts only if ``clean_text`` or ``text`` is read from the result.
     """
     # Structs compare nulls as equal. The hash tells apart different rows that share an id.
     row_key = F.struct("doc_id", F.xxhash64(host, "text").alias("content"))
@@ -120,7 +120,8 @@ def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     n_documents = F.count_distinct(F.struct("row.doc_id"))
     common = lines.groupBy("host", "line").agg(n_documents.alias("n")).where(F.col("n") > limits.max_documents)
     hosts = Lookup.of(lines.groupBy("host").agg(n_documents.alias("size")))
-    return lookup_join(common, hosts, ["host"], where=F.col("n") > limits.max_share * F.col("size")).select("host", "line")
+    is_widespread = F.col("n") > limits.max_share * F.col("size")
+    return lookup_join(common, hosts, ["host"], where=is_widespread).select("host", "line")
 
 
 def _array_sum(numbers: Column) -> Column:

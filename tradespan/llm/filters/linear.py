@@ -53,7 +53,7 @@ class LinearScorer:
 
 
 def collect_examples(examples: DataFrame, max_rows: int) -> tuple[Features, np.ndarray]:
-    """The ``FEATURE_FIELDS`` and the ``target`` of at most ``max_rows`` examples, in an order fixed by their ``text``."""
+    """The ``FEATURE_FIELDS`` and the ``target`` of at most ``max_rows`` examples, ordered by a hash of ``text``."""
     rows = examples.select(F.xxhash64("text").alias("order"), "features", "values", "target")
     table = rows.repartition("order").orderBy("order").limit(max_rows).toArrow()
     (columns, offsets), (values, _) = (values_of(table[name].combine_chunks()) for name in ("features", "values"))

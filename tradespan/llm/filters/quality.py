@@ -67,14 +67,15 @@ class Inspection:
 
 
 def inspect(texts: pa.Array) -> Inspection:
-    """Vote on the texts, and describe each by its commonest words and by every tenth that each of its shares exceeds."""
+    """Vote on the texts, and describe each by its commonest words and by the tenths that its shares reach."""
     words = split_words(texts)
     n_words, occurrences = words.counts, owners(words.offsets) << 32 | words.ids
     entries, frequencies = np.unique(occurrences, return_counts=True)
     entry_texts = entries >> 32
     commonest = np.zeros(len(texts), np.int64)
     np.maximum.at(commonest, entry_texts, frequencies - 1)
-    counts = {name: words.total(pc.match_substring_regex(words.distinct, form)) for name, form in _WORD_FORMS.items()} | {
+    counts = {name: words.total(pc.match_substring_regex(words.distinct, form)) for name, form in _WORD_FORMS.items()}
+    counts |= {
         "irregular": n_words - words.total(pc.match_substring_regex(words.distinct, _REGULAR_WORD)),
         "stutter": row_sums(np.diff(occurrences, prepend=-1) == 0, words.offsets),
         "commonest_word": commonest,

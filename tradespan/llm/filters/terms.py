@@ -20,7 +20,7 @@ from tradespan.llm.support.tasks import MEGABYTE, row_slices, with_text_fields
 
 STEM_LENGTHS = range(4, 8)
 
-# ASCII signs become spaces. So do the characters with these lead bytes, by length: Latin-1 signs, punctuation and emoji.
+# ASCII signs become spaces. So do Latin-1 signs, punctuation and emoji, which are given by lead byte and length.
 _SIGNS_TO_SPACES = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 _SIGN_LEADS = {0xC2: 2, 0xE2: 3, 0xF0: 4}
 

@@ -64,7 +64,7 @@ class Voters:
         return [*self.lexicons, *(f"{count}_hits" for count in _HIT_COUNTS), *self.patterns]
 
     def inspect(self, texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, Features]:
-        """The votes on each text, and its features: which of ``terms`` it holds, and after those which voters flag it."""
+        """The votes on each text, and its features: which ``terms`` it holds, and then which voters flag it."""
         lexicons = [lexicon.split() for lexicon in self.lexicons.values()]
         vocabulary = list(dict.fromkeys(chain(terms, *lexicons)))
         words = plain_words(texts)
@@ -81,7 +81,8 @@ class Voters:
             ]
         )
         wanted, (flagged, voters) = present.columns < len(terms), np.nonzero(votes)
-        rows, columns = np.append(present.rows[wanted], flagged), np.append(present.columns[wanted], len(terms) + voters)
+        rows = np.append(present.rows[wanted], flagged)
+        columns = np.append(present.columns[wanted], len(terms) + voters)
         return votes.astype(np.int8), Features(len(texts), rows, columns, np.ones(len(rows)))
 
     def vote(self, texts: pa.Array) -> np.ndarray:
@@ -122,7 +123,10 @@ def fit_toxicity(
         learned = {f"learned_{number}": " ".join(lexicon) for number, lexicon in enumerate(learned, 1)}
         voters = Voters({**voters.lexicons, **learned}, voters.patterns)
 
-        ballots = with_text_fields(corpus, lambda texts: to_struct(votes=pack_votes(voters.vote(texts))), "votes bigint")
+        def ballot(texts: pa.Array) -> pa.Array:
+            return to_struct(votes=pack_votes(voters.vote(texts)))
+
+        ballots = with_text_fields(corpus, ballot, "votes bigint")
         label_model = fit_label_model(ballots, len(voters.names), correlated=True)
 
         def posterior(texts: pa.Array) -> pa.Array:

@@ -56,6 +56,11 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     return mixed.select("doc_id", "source", "lang", "topic", "n_words", "probability", "kept")
 
 
+def chat_examples(spark: SparkSession, source: str) -> DataFrame:
+    """Format every conversation as text, token ids and a loss mask over what the assistant said."""
+    return format_conversations(read_corpus_table(spark, source, "conversations"), ChatEncoder())
+
+
 def audit_chat_formatting(turns: DataFrame) -> DataFrame:
     """Format conversations for training, and give checksums of their turns and of the text under their loss masks."""
     encoder = ChatEncoder()
@@ -88,3 +93,20 @@ def token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Count the tokens of every document under a unigram model."""
     counted = count_tokens(read_corpus_table(spark, source, "documents"), UnigramModel.from_file())
     return counted.select("doc_id", "n_tokens", "n_pre_tokens", "log_probability")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        toxicity_scores,
+        quality_scores,
+        quality_rule_verdicts,
+        near_duplicate_documents,
+        near_duplicate_embeddings,
+        source_mixture,
+        chat_examples,
+        byte_bpe_round_trip,
+        token_file_index,
+        token_counts,
+    )
+}

@@ -1,8 +1,8 @@
 """Sample a corpus so that its tokens meet target shares in several dimensions at once, such as source and language.
 
-Spark sums the tokens of each cell, a combination of values. Iterative proportional fitting then rakes the cells' weights
-to each dimension's marginal in turn. A weight is the probability of keeping a document, so it is capped at 1, and no
-document is repeated. Documents are never shuffled: the small table of cells is broadcast to them.
+Spark sums the tokens of each cell, a combination of values. Iterative proportional fitting then rakes the cells'
+weights to each dimension's marginal in turn. A weight is the probability of keeping a document, so it is capped at 1,
+and no document is repeated. Documents are never shuffled: the small table of cells is broadcast to them.
 
 Null is a value like any other, and a null or negative token count is 0. Each row is drawn by its ``doc_id`` and
 ``text``, so repeated rows share their fate, and a retried task repeats its draws. Other columns pass through, except
@@ -74,8 +74,9 @@ def mix(
         margins.append((codes, allocate(keep_share * available.sum(), weights, supply)))
 
     key, chance = (f"{name}_{uuid.uuid4().hex}" for name in ("cell", "probability"))
-    calibrated = docs.sparkSession.createDataFrame(cells.set_column(1, "tokens", [rake(available, margins)]), sizes.schema)
-    joined = docs.join(F.broadcast(calibrated.toDF(key, chance)), cell == F.col(key), "left")
+    raked = cells.set_column(1, "tokens", [rake(available, margins)])
+    calibrated = docs.sparkSession.createDataFrame(raked, sizes.schema).toDF(key, chance)
+    joined = docs.join(F.broadcast(calibrated), cell == F.col(key), "left")
     outputs = {"probability": F.col(chance), "kept": uniform_draw(seed, "doc_id", "text") < F.col(chance)}
     return joined.withColumns(outputs).drop(key, chance)
 
@@ -97,7 +98,7 @@ def allocate(budget: float, weights: np.ndarray, supply: np.ndarray) -> np.ndarr
 
 
 def rake(available: np.ndarray, margins: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """Each cell's probability. A margin holds each cell's value in one dimension and the tokens wanted of each value."""
+    """Each cell's probability. A margin holds the cells' values in one dimension, and the tokens wanted of each."""
     weights = np.ones(len(available))
     for _ in range(_MAX_SWEEPS):
         before = np.minimum(weights, 1)

@@ -20,7 +20,7 @@ def filter_by_ids(rows: DataFrame, key: str, ids: DataFrame, how: str = "left_se
 
 
 def one_row_per_id(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """Of rows that share a ``key``, keep the first by ``order``. Only those are shuffled; rows without a key all stay."""
+    """Of rows that share a ``key``, keep the first by ``order``. Only those are shuffled; rows without a key stay."""
     repeated = materialize(rows.select(key).dropna().groupBy(key).count().where("count > 1").select(key))
     if repeated.isEmpty():
         return rows

@@ -18,4 +18,5 @@ def is_held_out() -> Column:
 
 def training_labels(spark: SparkSession, source: str, column: str) -> DataFrame:
     """``doc_id`` and ``label`` of the hand-labelled documents that models may learn from."""
-    return read_corpus_table(spark, source, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
+    labels = read_corpus_table(spark, source, "labels")
+    return labels.where(~is_held_out()).select("doc_id", F.col(column).alias("label"))

@@ -147,7 +147,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
 
 def decode_ids(rows: DataFrame, codec: BytePairCodec) -> DataFrame:
-    """Add the ``decoded`` bytes of ``ids``; null is an empty list. They are bytes, as ids can end inside a character."""
+    """Add the ``decoded`` bytes of ``ids``, which may end inside a character. Null is an empty list."""
 
     def decode(id_lists: pa.Array) -> pa.Array:
         return codec.decode(id_lists)

@@ -169,12 +169,13 @@ def format_conversations(
 
 
 def read_back(examples: DataFrame, encoder: ChatEncoder) -> DataFrame:
-    """Add what the examples really say: the ``turns`` parsed from their text, and the ``learned_text`` under the mask."""
+    """Add what the examples say: the ``turns`` parsed from their text, and the ``learned_text`` under the mask."""
     turn_lists = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 
     def read(formatted: pa.Array, ids: pa.Array, masks: pa.Array) -> pa.Array:
         turns = [encoder.template.parse(text) for text in formatted.to_pylist()]
-        learned = [encoder.learned_text(np.asarray(row.values), np.asarray(mask.values)) for row, mask in zip(ids, masks)]
+        rows = ([np.asarray(row.values) for row in lists] for lists in (ids, masks))
+        learned = list(map(encoder.learned_text, *rows))
         return pa.StructArray.from_arrays([pa.array(turns, turn_lists), pa.array(learned)], ["turns", "learned_text"])
 
     returns = "turns array<struct<role: string, text: string>>, learned_text string"

@@ -141,6 +141,6 @@ def piece_log_probabilities(path: str | None = None) -> dict[str, float]:
 
 
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
-    """Add ``n_tokens`` and ``log_probability`` of the likeliest cut of each whole ``text``, and its ``n_pre_tokens``."""
+    """Add ``n_tokens`` and ``log_probability`` of the likeliest cut of each whole ``text``, and ``n_pre_tokens``."""
     fields = "n_tokens bigint, n_pre_tokens bigint, log_probability double"
     return with_text_fields(docs, model.count, fields, 8 * MEGABYTE)
