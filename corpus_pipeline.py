@@ -1,8 +1,8 @@
 """From raw documents to token ids: drop the toxic, the junk and the near copies, balance the rest, and encode it.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the tables. All but the last
-return the rows that they keep with their columns unchanged. Null and empty texts are not toxic, and leave at the quality
-stage. Rows that share an id leave the near-duplicate stage as one. An empty table passes through every stage.
+return the rows that they keep with their columns unchanged. Null and empty texts are not toxic, and leave at the
+quality stage. Rows that share an id leave the near-duplicate stage as one. An empty table passes through every stage.
 """
 
 from collections.abc import Callable
