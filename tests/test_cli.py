@@ -49,7 +49,8 @@ def test_run_takes_a_senders_headers_and_dates(tmp_path, capsys):
 
 
 def test_backfill_takes_all_years_in_one_sitting(spark, source_of, tmp_path):
-    main(["backfill", source_of(shop_activity=[(1, day(400 * year), 1, moment(0)) for year in range(3)]), str(tmp_path)])
+    source = source_of(shop_activity=[(1, day(400 * year), 1, moment(0)) for year in range(3)])
+    main(["backfill", source, str(tmp_path)])
     assert StoredTable(spark, str(tmp_path)).progress["years_done"] == [2021, 2022, 2023]
 
 

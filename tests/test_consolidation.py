@@ -13,16 +13,21 @@ def feeds(spark, tmp_path):
     (tmp_path / "office.csv").write_text("Tag,Filiale,Bons\n01.03.2021,007,1\n31.02.2021,7,1\n")
     texts = frame(spark, [("7", "20210101"), ("seven", "20210102")], "store string, day string")
     tills = frame(spark, [(7, moment(0, hours=23)), (7, moment(3)), (7, None)], "site int, rung_at timestamp_ntz")
+    layout = CsvLayout(["Filiale", "Tag", "Bons"], ["dd.MM.yyyy"])
     return {
         "text": Feed.from_table(texts, "store", "day", ["yyyyMMdd"]),
         "till": Feed.from_table(tills, "site", "rung_at"),
-        "office": Feed.from_files(spark, f"{tmp_path}/office.csv", CsvLayout(["Filiale", "Tag", "Bons"], ["dd.MM.yyyy"])),
+        "office": Feed.from_files(spark, f"{tmp_path}/office.csv", layout),
     }
 
 
 def test_feeds_are_pooled_and_unusable_rows_are_set_aside(spark, feeds, tmp_path):
     assert rows(consolidate(feeds, f"{tmp_path}/out", lenient=True)) == bag(
-        [(7, "open", day(0), day(3), 1, 2, 0), (7, "closed", day(4), day(58), 0, 0, 0), (7, "open", day(59), FOREVER, 0, 0, 1)]
+        [
+            (7, "open", day(0), day(3), 1, 2, 0),
+            (7, "closed", day(4), day(58), 0, 0, 0),
+            (7, "open", day(59), FOREVER, 0, 0, 1),
+        ]
     )
     unusable = read_stored(spark, f"{tmp_path}/out/unusable_rows")
     assert rows(unusable.drop("record")) == bag([("text", "shop_id"), ("till", "incomplete"), ("office", "date")])

@@ -167,9 +167,11 @@ def test_a_full_run_that_was_stopped_ends_with_the_same_outputs(spark, inbox, ou
 
 
 def test_a_sender_may_have_its_own_headers_and_dates(spark, tmp_path):
-    dates = ["02/01/2021", "20210103", "2021-1-4", "2021-03-14 02:30:00", "2021-01-05 24:00:00", "30/02/2021", "2/1/2021"]
+    dates = ["02/01/2021", "20210103", "2021-1-4", "2021-03-14 02:30:00"]
+    dates += ["2021-01-05 24:00:00", "30/02/2021", "2/1/2021"]
     (tmp_path / "a.csv").write_text("\n".join(["Tag,Filiale,Bons", *(f"{date},7,1" for date in dates)]))
-    layout = csv_feed.CsvLayout(["filiale", "tag", "bons"], ["dd/MM/yyyy", "yyyyMMdd", "yyyy-M-d", "yyyy-MM-dd HH:mm:ss"])
+    patterns = ["dd/MM/yyyy", "yyyyMMdd", "yyyy-M-d", "yyyy-MM-dd HH:mm:ss"]
+    layout = csv_feed.CsvLayout(["filiale", "tag", "bons"], patterns)
     with csv_feed.parsed_files(csv_feed.read_files(spark, str(tmp_path)), layout) as parsed:
         found = [row.reason or row.trans_date for row in parsed.orderBy("line_no").collect()[1:]]
     assert found == [day(1), day(2), day(3), day("2021-03-14"), "date", "date", "date"]

@@ -53,7 +53,7 @@ def test_ids_and_days_may_be_text_decimals_or_timestamps(spark, activity_with, s
     assert dimension.collect() == [(7, "open", day(0), FOREVER)]
 
 
-@pytest.mark.parametrize(("bad", "message"), [("'x7', '2021-01-01'", "shop_id in .*x7"), ("NULL, '2021-02-30'", "date")])
+@pytest.mark.parametrize(("bad", "message"), [("'x7', '2021-01-01'", "shop_id.*x7"), ("NULL, '2021-02-30'", "date")])
 def test_unreadable_values_fail_unless_the_run_is_lenient(spark, activity_with, bad, message):
     source = activity_with(f"* FROM VALUES ('7', '2021-01-01'), (NULL, NULL), ({bad}) AS t(shop_id, trans_date)")
     with pytest.raises(PySparkException, match=f"unreadable {message}"):

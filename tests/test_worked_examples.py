@@ -141,9 +141,8 @@ def test_doubtful_closures(result):
 
 
 def test_reported_status_agreement(result):
-    assert rows(result("reported_status_agreement").drop("n_shops")) == bag(
-        [("open", "open", 11), ("open", "closed", 9), ("refit", "closed", 30), ("refit", "open", 10), (None, "open", 670)]
-    )
+    named = [("open", "open", 11), ("open", "closed", 9), ("refit", "closed", 30), ("refit", "open", 10)]
+    assert rows(result("reported_status_agreement").drop("n_shops")) == bag([*named, (None, "open", 670)])
 
 
 def test_shop_feeds_consolidation(result):

@@ -116,14 +116,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_places(_add_command(commands, "run", full_run.run, _run), "files", "output")
     _add_places(_add_command(commands, "run-table", full_run.run_on_table, _run_on_table), "source", "output")
 
-    load = commands.add_parser("load", help="Load new and changed CSV files into a typed table and quarantine bad lines.")
+    load = commands.add_parser("load", help="Load new and changed CSV files, and quarantine their bad lines.")
     _add_places(load, "files", "output")
     load.add_argument("--strict", action="store_true", help="refuse every file that has an invalid line")
     load.add_argument("--headers", nargs=3, metavar=("SHOP", "DATE", "COUNT"), default=STANDARD_LAYOUT.headers)
     load.add_argument("--date-patterns", nargs="+", metavar="TEXT", default=STANDARD_LAYOUT.date_patterns)
     load.set_defaults(command=_load, options=[])
 
-    yearly = commands.add_parser("backfill", help="Build the dimension a year at a time, going on where it was stopped.")
+    yearly = commands.add_parser("backfill", help="Build the dimension a year at a time; resumes after a stop.")
     _add_places(yearly, "source", "output")
     yearly.add_argument("--min-gap-days", type=int, metavar="N", default=MIN_GAP_DAYS)
     yearly.set_defaults(command=_backfill, options=[])

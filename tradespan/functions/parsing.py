@@ -25,7 +25,7 @@ def parse_count(text: Column) -> Column:
 
 
 def parse_date(text: Column, patterns: Sequence[str] = (ISO_DATE,)) -> Column:
-    """The real date that is written exactly as one of Spark's datetime ``patterns`` says. Any time of day is dropped."""
+    """The real date that is written exactly as one of Spark's datetime ``patterns`` says, without its time."""
     if isinstance(patterns, str):
         raise TypeError(f"patterns must be a list, such as [{patterns!r}]")
 

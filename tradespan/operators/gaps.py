@@ -102,7 +102,8 @@ def _spread_over_rows(
 ) -> DataFrame:
     """Give each day's gap to its first row, and its ``carried`` columns to all its rows.
 
-    A very busy day is dealt to several lanes by rank. Rows that tie for first share a lane, where one of them is chosen.
+    A very busy day is dealt to several lanes by rank. Rows that tie for first share a lane, where one of them is
+    chosen.
     """
     day = [*keys, date]
     days = materialize(days.withColumn("_lanes", F.ceil(F.col("_n_rows") / _ROWS_PER_LANE)))

@@ -58,9 +58,12 @@ def status_streaks(timeline: DataFrame, keys: Sequence[str], date: str, status:
 
 
 def collapse_to_scd2(timeline: DataFrame, keys: Sequence[str], date: str, status: str = "status") -> DataFrame:
-    """One period per run of equal statuses. It ends on the eve of the next run; the last one has no end."""
+    """One period per run of equal statuses. It ends on the eve of the next run; the last one has no end.
+
+    Repeated events, such as those of ``status_timeline``, are dropped before an entity's events are sorted.
+    """
     next_start = F.lead(date).over(Window.partitionBy(*keys).orderBy(date))
-    return status_changes(timeline, keys, date, status).select(
+    return status_changes(timeline.select(*keys, date, status).distinct(), keys, date, status).select(
         *keys,
         status,
         F.col(date).alias("valid_from"),

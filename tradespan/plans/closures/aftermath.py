@@ -92,8 +92,8 @@ def closure_lost_trade(
         )
         closures = days.where(F.datediff("next_day", "trans_date") >= min_gap_days)
         for day, name in (("trans_date", "eve"), ("next_day", "reopening")):
-            closures = ops.lookup_join(closures.withColumn("day", F.col(day)), districts, ["district_id", "day"], "left")
-            closures = closures.withColumnRenamed("volumes", name)
+            found = ops.lookup_join(closures.withColumn("day", F.col(day)), districts, ["district_id", "day"], "left")
+            closures = found.withColumnRenamed("volumes", name)
         peers_before = F.coalesce(F.col("eve.recent") - F.col("volume_before"), F.lit(0))
         peers_during = F.coalesce(F.col("reopening.so_far") - F.col("reopening.today") - F.col("eve.so_far"), F.lit(0))
         return scratch.keep(

@@ -1,7 +1,7 @@
 """Hand the dimension and its facts to other systems, as warehouse tables or as CSV files.
 
-None of them needs this library. A table is a folder of plain Parquet files behind a view in the session's catalog, whose
-comment says where they lie, and an export is always found in the same folder.
+None of them needs this library. A table is a folder of plain Parquet files behind a view in the session's catalog,
+whose comment says where they lie, and an export is always found in the same folder.
 """
 
 import logging

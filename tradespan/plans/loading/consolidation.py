@@ -12,6 +12,7 @@ from tradespan.functions.parsing import ISO_DATE
 from tradespan.functions.values import named
 from tradespan.rules import MIN_GAP_DAYS, SHOP
 from tradespan.sources import csv_feed
+from tradespan.sources.csv_feed import STANDARD_LAYOUT, CsvLayout
 from tradespan.sources.inputs import activity_columns, open_table, read_table
 from tradespan.sources.stored import store
 from tradespan.workspace import new_folder
@@ -43,13 +44,13 @@ class Feed(NamedTuple):
         return cls(table.select(shop, day), unusable.toDF("record", "reason"))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, files: str, layout: csv_feed.CsvLayout = csv_feed.STANDARD_LAYOUT) -> "Feed":
+    def from_files(cls, spark: SparkSession, files: str, layout: CsvLayout = STANDARD_LAYOUT) -> "Feed":
         """A CSV file, or a folder of them."""
         typed = csv_feed.TypedFiles(csv_feed.read_files(spark, files), layout)
         return cls._from_lines(typed.activity(), typed.rejected())
 
     @classmethod
-    def from_archive(cls, lines: DataFrame, layout: csv_feed.CsvLayout = csv_feed.STANDARD_LAYOUT) -> "Feed":
+    def from_archive(cls, lines: DataFrame, layout: CsvLayout = STANDARD_LAYOUT) -> "Feed":
         """The archived lines of CSV files."""
         parsed = csv_feed.parse_archive(lines, layout)
         return cls._from_lines(csv_feed.valid_rows(parsed), csv_feed.rejected_lines(parsed))
@@ -71,7 +72,7 @@ def consolidate(
     set_aside = (feed.unusable.select(F.lit(name).alias("feed"), "*") for name, feed in feeds.items())
     unusable = store(reduce(DataFrame.union, set_aside), f"{output}/unusable_rows")
     if not lenient and (example := unusable.where(F.col("reason") != INCOMPLETE).first()):
-        raise UnreadableFeedError(f"{example.feed}: bad {example.reason} in {example.record}; see {output}/unusable_rows")
+        raise UnreadableFeedError(f"{example.feed}: bad {example.reason} in {example.record}")
 
     counts = [f"{name}_days" for name in feeds]
     # Each feed shrinks to its day blocks on its own. Blocks of different feeds overlap, and unite into the same spells.
@@ -89,7 +90,7 @@ def shop_feeds_consolidation(
     spark: SparkSession, source: str, *, output: str | None = None, min_gap_days: int = MIN_GAP_DAYS
 ) -> DataFrame:
     """The dimension of the log, the tills and the CSV feed together, showing which of them support each period."""
-    office_layout = csv_feed.CsvLayout(date_patterns=OFFICE_DATE_PATTERNS)
+    office_layout = CsvLayout(date_patterns=OFFICE_DATE_PATTERNS)
     feeds = {
         "activity": Feed.from_table(open_table(spark, source, "shop_activity"), "shop_id", "trans_date"),
         "receipt": Feed.from_table(open_table(spark, source, "till_receipts"), "shop_id", "sold_at"),

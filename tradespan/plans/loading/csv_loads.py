@@ -18,12 +18,12 @@ _FILE = ["file_name"]
 
 
 def load_leniently(parsed: DataFrame, output: str) -> DataFrame:
-    """Bring the table ``activity`` in ``output`` in line with the valid lines of the files, and read it back."""
+    """Bring the table ``activity`` in ``output`` in line with the files' valid lines, and read it back."""
     return _synchronise(valid_rows(parsed), parsed, f"{output}/activity")
 
 
 def quarantine(parsed: DataFrame, output: str) -> DataFrame:
-    """Bring the table ``rejected_lines`` in ``output`` in line with the invalid lines of the files, and read it back."""
+    """Bring the table ``rejected_lines`` in ``output`` in line with the files' invalid lines, and read it back."""
     return _synchronise(rejected_lines(parsed), parsed, f"{output}/rejected_lines")
 
 

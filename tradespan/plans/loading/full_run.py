@@ -71,7 +71,8 @@ def run_on_table(
 ) -> RunOutputs:
     """Build the dimension from any activity table once, and store it with its preview and both answers.
 
-    Ids and dates may be text, and dates may be timestamps. An unreadable value fails the run; ``lenient`` skips its row.
+    Ids and dates may be text, and dates may be timestamps. An unreadable value fails the run; ``lenient`` skips its
+    row.
     """
     activity = as_activity(open_table(spark, source, table), shop_column, date_column, date_patterns, lenient)
     return _answer(store(ops.status_history(activity, min_gap_days=min_gap_days), f"{output}/dimension"), output, days)

@@ -105,6 +105,7 @@ def _catch_up(dimension: StoredDimension, activity: DataFrame, progress: dict) -
     """Restate the shops that have more or fewer trading days in ``activity`` than in the dimension."""
     with Scratch(activity.sparkSession):
         blocks = materialize(ops.day_blocks(activity, min_gap_days=dimension.min_gap_days))
-        signed = blocks.select("shop_id", "active_days").union(dimension.table.read().selectExpr("shop_id", "-active_days"))
+        stored = dimension.table.read().select("shop_id", -F.col("active_days"))
+        signed = blocks.select("shop_id", "active_days").union(stored)
         stale = signed.groupBy("shop_id").agg(F.sum("active_days").alias("missing")).where("missing != 0")
         dimension.restate(stale, blocks.join(stale, "shop_id", "left_semi"), **progress)

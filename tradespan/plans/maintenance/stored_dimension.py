@@ -40,7 +40,7 @@ class StoredDimension:
         self.table.replace(periods, min_gap_days=self.min_gap_days, **progress)
 
     def add_activity(self, activity: DataFrame, **progress: Any) -> None:
-        """Merge in new or late rows. Periods that ended a threshold or more before the earliest of them are not read."""
+        """Merge in new or late rows. Periods that ended a threshold or more before all of them are not read."""
         if not self.table.exists:
             self.rebuild(activity, **progress)
             return

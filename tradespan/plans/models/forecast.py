@@ -27,11 +27,12 @@ def daily_volume_forecast(spark: SparkSession, source: str, *, start: dt.date =
     are exponentially weighted means over all its earlier days: the first forgets slowly, and the second with the
     half-life that would have done best on the four weeks before ``start``.
     """
-    daily = materialize(read_daily_volume(spark, source).where(F.col("trans_date") < start + dt.timedelta(_HORIZON_DAYS)))
+    horizon = DateRange.starting(start, _HORIZON_DAYS)
+    daily = materialize(read_daily_volume(spark, source).where(F.col("trans_date") <= horizon.last))
     weekly = _fit(daily, start, {"forecast": _best_half_life(daily, start - dt.timedelta(_HORIZON_DAYS))})
     active = daily.where(DateRange.before(start, _HORIZON_DAYS).contains("trans_date")).select("shop_id").distinct()
     return (
-        active.withColumn("trans_date", F.explode(DateRange.starting(start, _HORIZON_DAYS).as_array()))
+        active.withColumn("trans_date", F.explode(horizon.as_array()))
         .withColumn("phase", _phase(start))
         .join(weekly, ["shop_id", "phase"], "left")
         .join(daily.where(F.col("trans_date") >= start), ["shop_id", "trans_date"], "left")

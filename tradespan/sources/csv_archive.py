@@ -27,8 +27,8 @@ def with_true_origin(rejected: DataFrame, lines: DataFrame) -> DataFrame:
     """
 
     def with_hash(rows: DataFrame) -> DataFrame:
-        text = _single_line("raw_line")
-        return rows.withColumn("hash", F.struct(*(F.xxhash64(F.lit(half), text).alias(half) for half in ("high", "low"))))
+        halves = (F.xxhash64(F.lit(half), _single_line("raw_line")).alias(half) for half in ("high", "low"))
+        return rows.withColumn("hash", F.struct(*halves))
 
     reasons = Lookup.of(with_hash(rejected).select("hash", "reason").distinct())
     return lookup_join(with_hash(lines.where(~is_header())), reasons, ["hash"]).drop("hash")

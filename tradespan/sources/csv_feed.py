@@ -156,7 +156,7 @@ def _unpadded(text: Column) -> Column:
 
 
 def _splits(typed: DataFrame) -> DataFrame:
-    """For each split: its file, the position and text of its header if any, and the ``shift`` from position to number."""
+    """For each split: its file, its header's position and text if any, and the ``shift`` from position to number."""
     has_header = F.col("split_start") == 0
     splits = typed.groupBy(*_SPLIT).agg(
         _file_name("path").alias("file_name"),

@@ -13,7 +13,8 @@ UNKNOWN_FORMAT = "unknown"
 def shop_districts(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """Every listed shop with its ``district_id`` and the given columns of that district."""
     shops = read_table(spark, source, "shops", "shop_id", "district_id")
-    return shops.join(read_table(spark, source, "districts", "district_id", *columns), "district_id", "left")
+    districts = Lookup.measured(read_table(spark, source, "districts", "district_id", *columns))
+    return lookup_join(shops, districts, ["district_id"], "left")
 
 
 def with_shop_format(frame: DataFrame, source: str) -> DataFrame:

@@ -283,11 +283,14 @@ def _manifest(number: int) -> str:
 
 
 def _due_for_folding(folders: Mapping[str, list[str]], number: int) -> set[str]:
-    """The appended folders that version ``number`` takes in: every 8th version those of the last 8, every 64th those
-    of the last 64, and so on. A partition's folders and a row's rewrites thus grow with the logarithm of the appends.
+    """The appended folders that version ``number`` rewrites together with its own rows.
+
+    Every 8th version takes in those of the last 8, every 64th those of the last 64, and so on. A partition's folders
+    and a row's rewrites thus grow only with the logarithm of the number of appends.
     """
     span = 1
     while number % (span * _FOLD) == 0:
         span *= _FOLD
-    recent = ([folder for folder in held if int(re.search(r"\d+", folder)[0]) > number - span] for held in folders.values())
+    first_name = f"data/{number - span + 1:08d}"
+    recent = ([folder for folder in held if folder >= first_name] for held in folders.values())
     return {folder for held in recent if len(held) > 1 for folder in held}

@@ -73,7 +73,8 @@ def update_alerts(alerts: StoredTable, dimension: StoredDimension, changes: Chan
         return dates.toDF("shop_id", "last_date", "alert_date", "reopened_on")
 
     def completed(periods: DataFrame) -> DataFrame:
-        return silences(periods.where(F.col("status") == CLOSED), F.date_sub("valid_from", 1), F.date_add("valid_to", 1))
+        closures = periods.where(F.col("status") == CLOSED)
+        return silences(closures, F.date_sub("valid_from", 1), F.date_add("valid_to", 1))
 
     current = dimension.table.read().where(F.col("valid_to") == END_OF_TIME)
     ongoing = silences(current, F.col("last_active"), F.lit(None).cast("date"))

@@ -37,7 +37,8 @@ def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn("n_rows", F.lit(1))
         if lacks_batch(arrivals, batch_id):
-            arrivals.append(with_batch_id(new, batch_id).withColumn("load_month", _month("loaded_at")), batch_id=batch_id)
+            by_month = new.withColumn("load_month", _month("loaded_at"))
+            arrivals.append(with_batch_id(by_month, batch_id), batch_id=batch_id)
         if lacks_batch(lateness, batch_id):
             shops = new.groupBy(*SHOP).agg(F.min("loaded_at").alias("batch_start"))
             lateness.merge(shops, SHOP, partial(_advance, new=new, arrivals=arrivals), batch_id=batch_id)
@@ -106,7 +107,8 @@ def _overtaken_days(arrivals: DataFrame) -> DataFrame:
 def _add_up(parts: DataFrame) -> DataFrame:
     figures = [*(total(name).alias(name) for name in _SUMS), *(F.max(name).alias(name) for name in _MAXIMA)]
     monthly = parts.groupBy(*SHOP, _month("last_loaded_at").alias("load_month")).agg(*figures)
-    return monthly.groupBy(*SHOP).agg(*figures, F.collect_list(F.struct("load_month", *_SUMS, *_MAXIMA)).alias("months"))
+    months = F.collect_list(F.struct("load_month", *_SUMS, *_MAXIMA))
+    return monthly.groupBy(*SHOP).agg(*figures, months.alias("months"))
 
 
 def _month(moment: str) -> Column:

@@ -63,10 +63,9 @@ def maintain_sessions(
         if not sessions.exists:
             sessions.replace(unite(spans), batch_id=batch_id, min_gap_days=min_gap_days)
             return
-        earliest = sales.groupBy(*SHOP).agg(F.min("sold_at").alias("earliest"))
-        within_reach = sessions.read().join(earliest, "shop_id").where(F.col("last_sold_at") > F.col("earliest") - min_gap)
-        within_reach = within_reach.drop("earliest")
-        sessions.swap(within_reach, unite(within_reach.unionByName(spans)), batch_id=batch_id)
+        reaches = sales.groupBy(*SHOP).agg((F.min("sold_at") - min_gap).alias("reach"))
+        near = sessions.read().join(reaches, "shop_id").where(F.col("last_sold_at") > F.col("reach")).drop("reach")
+        sessions.swap(near, unite(near.unionByName(spans)), batch_id=batch_id)
 
     return _on_new_sales(receipts, output, sessions, take_in, every)
 

@@ -48,7 +48,8 @@ def replay_table(
         rows.where((arrival >= since) & (arrival < until)).select(*feed.columns).write.parquet
         for since, until in pairwise(F.date_from_unix_date(F.lit(cut)).cast("timestamp_ntz") for cut in cuts)
     ]
-    return _replay(spark, {"n_rows": n_rows, "cuts": cuts}, writers, partial(stream_table, name=feed.table), job, output)
+    plan = {"n_rows": n_rows, "cuts": cuts}
+    return _replay(spark, plan, writers, partial(stream_table, name=feed.table), job, output)
 
 
 def replay_csv_feed(
@@ -59,7 +60,8 @@ def replay_csv_feed(
     # Every file lands whole, in exactly one of the deliveries.
     delivery = F.pmod(F.xxhash64("file_name"), deliveries)
     writers = [partial(csv_archive.restore_files, lines.where(delivery == number)) for number in range(deliveries)]
-    return _replay(spark, {"n_rows": lines.count(), "deliveries": deliveries}, writers, csv_feed.stream_files, job, output)
+    plan = {"n_rows": lines.count(), "deliveries": deliveries}
+    return _replay(spark, plan, writers, csv_feed.stream_files, job, output)
 
 
 def _replay(
