@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tradespan.llm.dedup.components import components, lowest_reachable
 from tradespan.llm.dedup.shingles import TOKEN, intersection_sizes, minwise_tokens, shingle_sets
-from tradespan.llm.dedup.tiles import TILE, involved, sides, tiled
+from tradespan.llm.dedup.tiles import TILE, sides, tiled
 from tradespan.llm.support.arrays import bytes_of, scramble, to_binary, to_struct
 from tradespan.llm.support.selection import filter_by_ids, one_row_per_id
 from tradespan.llm.support.tasks import Columns, map_groups, text_or_empty, with_text_fields
@@ -98,13 +98,13 @@ class ChosenPathJoin:
 
     def unsettled(self, tile: pa.RecordBatch) -> Columns | None:
         """The members of close pairs that are still open, as a batch whose number is the same in every tree."""
-        left, right, pairs = sides(tile)
-        for name in ("component", "verified_with"):
-            values = tile[name].to_numpy()
-            pairs &= values[left, None] != values[right]
+        left, right, _ = sides(tile)
+        groups, batches = tile["component"].to_numpy(), tile["verified_with"].to_numpy()
+        pairs = (groups[left, None] != groups[right]) & (batches[left, None] != batches[right])
         if not pairs.any():
             return None
-        ids = tile["id"].to_numpy()[involved(left, right, pairs & self._close(tile, left, right))]
+        pairs &= self._close(tile, left, right)
+        ids = tile["id"].to_numpy()[np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)])]
         return {"id": ids, "batch": np.full(len(ids), scramble(~ids).sum()).view(np.int64)}
 
     def verify(self, batch: pa.RecordBatch) -> Columns:
@@ -209,7 +209,8 @@ def _connect(texts: DataFrame, distinct: DataFrame, leaves: DataFrame, join: Cho
     partners = map_groups(members, ["node", "chunk"], join.lowest_partners, "id bigint, family bigint")
     # A chunk of a dense leaf shows only some of a member's partners, so all its members stay suspects.
     partners = partners.union(leaves.where(F.col("size") > join.leaf_size).select("id", "id"))
-    suspects = materialize(partners.groupBy("id").agg(F.min("family").alias("family")).join(distinct.drop("print"), "id"))
+    families = partners.groupBy("id").agg(F.min("family").alias("family"))
+    suspects = materialize(families.join(distinct.drop("print"), "id"))
     sets = with_text_fields(filter_by_ids(texts, "id", suspects.select("id")), join.full_sets, "shingles binary")
     sets = materialize(sets.drop("text"))
 

@@ -28,7 +28,8 @@ def lowest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
 def components(links: DataFrame) -> DataFrame:
     """The ``component`` of each linked ``id``: the lowest id of its group. ``links`` is a written (id, root) table.
 
-    Tasks first contract ranges of links into stars, as a combiner does, which saves most of the passes over the cluster.
+    Tasks first contract ranges of links into stars, as a combiner does, which saves most of the passes over the
+    cluster.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

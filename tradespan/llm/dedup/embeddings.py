@@ -1,13 +1,14 @@
 """Near copies among embeddings, by an exact pigeonhole join on subspaces.
 
-Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. A random rotation spreads that distance
-over all coordinates, which are then cut into small blocks. If each block gets a share of the budget in proportion to its
-size, a close pair stays within budget in at least one. So each block is range-joined on its own, through a grid, and the
-union of the candidates is verified on the whole vectors. No link is missed.
-
-Only a block's coordinates travel for the range join, and whole vectors only to the tiles in which they have a candidate.
-A pair is counted where it is found, by the first block that admits it, so pairs are never shuffled. Identical vectors
-are compared once, and crowded cells are cut into tiles.
+Unit vectors with a cosine of at least t lie within a squared distance of 2 - 2t. A random rotation spreads that
+distance over all coordinates, which are then cut into small blocks. If each block gets a share of the budget in
+proportion to its size, a close pair stays within budget in at least one. So each block is range-joined on its own, by a
+grid across tasks and a sweep within them, and the union of the candidates is verified on the whole vectors. No link is
+missed.
+
+Only a block's coordinates travel for the range join, and whole vectors only to the tiles in which they have a
+candidate. A pair is counted where it is found, by the first block that admits it, so pairs are never shuffled.
+Identical vectors are compared once, and crowded cells are cut into tiles.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradespan.llm.dedup.components import components, lowest_reachable
-from tradespan.llm.dedup.tiles import TILE, involved, sides, tiled
+from tradespan.llm.dedup.tiles import TILE, sides, tiled
 from tradespan.llm.support.arrays import bytes_of, scramble, to_binary, values_of
 from tradespan.llm.support.selection import one_row_per_id
 from tradespan.llm.support.tasks import MEGABYTE, Columns, map_groups, row_slices
@@ -31,6 +32,8 @@ from tradespan.workspace import Scratch, materialize
 _SCALE = 32_000
 _COORDINATE = np.dtype("<i2")
 
+_STRIP_ROWS = 128
+
 _CELL = ("space", "block", "cell")
 _PLACE = (*_CELL, *TILE, "chunk", "id", "is_home")
 
@@ -41,7 +44,7 @@ class PigeonholeJoin:
 
     min_cosine: float = 0.98
     block_size: int = 8
-    tile_rows: int = 1024
+    tile_rows: int = 16_384
     seed: int = 0
 
     def blocks(self, n_dims: int) -> list[slice]:
@@ -88,30 +91,53 @@ class PigeonholeJoin:
                     yield pa.record_batch(placed)
 
     def candidates(self, tile: pa.RecordBatch) -> Columns | None:
-        """The range join: the members of a tile that have a partner within the block's budget."""
-        points = _coordinates(tile)
-        left, right, pairs = _own_pairs(tile)
-        pairs &= self._within_budget(points[left], points[right], tile["n_dims"][0].as_py())
-        rows = involved(left, right, pairs)
-        return {name: tile[name].to_numpy()[rows] for name in _PLACE} if len(rows) else None
-
-    def links(self, tile: pa.RecordBatch) -> Columns | None:
+        """The members of a tile that have a partner within the block's budget."""
+        has_partner = np.zeros(len(tile), bool)
+        for left, right, _ in self._range_join(tile, _coordinates(tile), tile["n_dims"][0].as_py()):
+            has_partner[left] = has_partner[right] = True
+        return {name: tile[name].to_numpy()[has_partner] for name in _PLACE} if has_partner.any() else None
+
+    def links(self, tile: pa.RecordBatch) -> Columns:
         """Verify the candidates that no earlier block admits. Give each member's count and the lowest id it reaches."""
-        coordinates, own_block = _coordinates(tile), tile["block"][0].as_py()
-        left, right, pairs = _own_pairs(tile)
-        for number, block in enumerate(self.blocks(coordinates.shape[1])[: own_block + 1]):
-            admitted = self._within_budget(coordinates[left, block], coordinates[right, block], coordinates.shape[1])
-            pairs &= admitted if number == own_block else ~admitted
-            if not pairs.any():
-                return None
-        vectors, norms = _vectors(tile)
-        pairs &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.min_cosine
-        ids, copies, n_links = tile["id"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-        n_links[left] += pairs @ copies[right]
-        n_links[right] += copies[left] @ pairs
-        from_left, from_right = np.nonzero(pairs)
-        roots = lowest_reachable(ids, left[from_left], right[from_right])
-        return {"id": ids[n_links > 0], "root": roots[n_links > 0], "n_links": n_links[n_links > 0]}
+        coordinates, (vectors, norms) = _coordinates(tile), _vectors(tile)
+        n_dims, ids, copies = vectors.shape[1], tile["id"].to_numpy(), tile["copies"].to_numpy()
+        *earlier_blocks, own_block = self.blocks(n_dims)[: tile["block"][0].as_py() + 1]
+        n_links, rows, roots = np.zeros(len(tile), np.int64), np.arange(len(tile)), np.arange(len(tile))
+        for left, right, pairs in self._range_join(tile, coordinates[:, own_block], n_dims):
+            for block in earlier_blocks:
+                if pairs.any():
+                    pairs &= ~self._within_budget(coordinates[left, block], coordinates[right, block], n_dims)
+            if pairs.any():
+                pairs &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.min_cosine
+                n_links[left] += pairs @ copies[right]
+                n_links[right] += copies[left] @ pairs
+                from_left, from_right = np.nonzero(pairs & (roots[left, None] != roots[right]))
+                roots = lowest_reachable(rows, roots[left[from_left]], roots[right[from_right]])[roots]
+        linked = n_links > 0
+        return {"id": ids[linked], "root": lowest_reachable(ids, rows, roots)[linked], "n_links": n_links[linked]}
+
+    def _range_join(
+        self, tile: pa.RecordBatch, points: np.ndarray, n_dims: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The tile's pairs within budget, a strip at a time: rows on the left, rows on the right and a matrix of flags.
+
+        The strips sweep along the block's last axis, which the grid uses least. A tile answers only for the pairs whose
+        lower id is at home in its cell.
+        """
+        ids, is_home = tile["id"].to_numpy(), tile["is_home"].to_numpy().astype(bool)
+        axis, radius = points[:, -1], self.radius(points.shape[1], n_dims)
+        *both_sides, is_diagonal = sides(tile)
+        all_left, all_right = (rows[np.argsort(axis[rows], kind="stable")] for rows in both_sides)
+        for start in range(0, len(all_left), _STRIP_ROWS):
+            left = all_left[start : start + _STRIP_ROWS]
+            first, beyond = np.searchsorted(axis[all_right], [axis[left[0]] - radius, axis[left[-1]] + radius + 1])
+            right = all_right[start if is_diagonal else first : beyond]
+            pairs = self._within_budget(points[left], points[right], n_dims)
+            if is_diagonal:
+                pairs[:, : len(left)] = np.triu(pairs[:, : len(left)], 1)
+            left, right, pairs = _trimmed(left, right, pairs)
+            pairs &= np.where(ids[left, None] < ids[right], is_home[left, None], is_home[right])
+            yield _trimmed(left, right, pairs)
 
     def _within_budget(self, left: np.ndarray, right: np.ndarray, n_dims: int) -> np.ndarray:
         slack = (self.radius(left.shape[1], n_dims) ** 2 // 1 - (left**2).sum(axis=1))[:, None]
@@ -122,9 +148,9 @@ def embedding_duplicates(vectors: DataFrame, join: PigeonholeJoin = PigeonholeJo
     """Group ``vectors`` (``vec_id``, ``embedding``, ``label``) whose cosine, in double precision, reaches the minimum.
 
     Gives one row per vector: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the lowest id
-    that links lead to) and ``kept`` (it is that id). Only vectors of equal label and length are compared. A vector links
-    with nothing if it is null, zero or holds a null or non-finite value, or if its label or id is null. Rows that share
-    an id are one vector, the least by label and values. Other columns are ignored.
+    that links lead to) and ``kept`` (it is that id). Only vectors of equal label and length are compared. A vector
+    links with nothing if it is null, zero or holds a null or non-finite value, or if its label or id is null. Rows that
+    share an id are one vector, the least by label and values. Other columns are ignored.
     """
     embedding = F.col("embedding")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
@@ -132,7 +158,8 @@ def embedding_duplicates(vectors: DataFrame, join: PigeonholeJoin = PigeonholeJo
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), "label", embedding).alias(half) for half in ("high", "low")))
     with Scratch(vectors.sparkSession) as scratch:
         given = vectors.select(F.col("vec_id").cast("bigint").alias("id"), "label", "embedding")
-        rows = one_row_per_id(given, "id", F.struct("label", embedding)).withColumn("print", F.when(usable, fingerprint))
+        rows = one_row_per_id(given, "id", F.struct("label", embedding))
+        rows = rows.withColumn("print", F.when(usable, fingerprint))
         distinct = _distinct_vectors(rows, join)
         links = materialize(_find_links(distinct, join))
         outcomes = (
@@ -168,8 +195,9 @@ def _distinct_vectors(rows: DataFrame, join: PigeonholeJoin) -> DataFrame:
 
 def _find_links(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     """Partial link counts and spanning links. A space holds the vectors of one label and length."""
-    spaces = distinct.groupBy("label", "n_dims").agg(F.min("id").alias("space"), F.count("*").alias("space_size"))
-    points = lookup_join(distinct.select("id", "label", "n_dims", "coordinates"), Lookup.of(spaces), ["label", "n_dims"])
+    space = ["label", "n_dims"]
+    spaces = distinct.groupBy(space).agg(F.min("id").alias("space"), F.count("*").alias("space_size"))
+    points = lookup_join(distinct.select("id", *space, "coordinates"), Lookup.of(spaces), space)
     placed = "id bigint, space bigint, n_dims int, block bigint, cell bigint, is_home bigint, coordinates binary"
     members = tiled(points.mapInArrow(join.place, placed), _CELL, join.tile_rows, F.lit(1), F.lit(None).cast("bigint"))
     candidates = map_groups(members, (*_CELL, *TILE), join.candidates, ", ".join(f"{name} bigint" for name in _PLACE))
@@ -190,11 +218,10 @@ def _cells_within(points: np.ndarray, width: int, radius: float) -> tuple[np.nda
     return origins, cells
 
 
-def _own_pairs(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sides of a tile and the pairs that it answers for: those whose lower id is at home in its cell."""
-    left, right, pairs = sides(tile)
-    ids, is_home = tile["id"].to_numpy(), tile["is_home"].to_numpy().astype(bool)
-    return left, right, pairs & np.where(ids[left, None] < ids[right], is_home[left, None], is_home[right])
+def _trimmed(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Leave out the rows on either side that are in no pair."""
+    in_left, in_right = pairs.any(axis=1), pairs.any(axis=0)
+    return left[in_left], right[in_right], pairs[in_left][:, in_right]
 
 
 def _vectors(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -41,14 +41,8 @@ def tiled(members: DataFrame, keys: Sequence[str], capacity: int, weight: Column
     )
 
 
-def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows on the left and on the right of a tile, and a matrix that flags each of its pairs exactly once."""
+def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The rows on the left and on the right of a tile, and whether they are the same rows."""
     chunks = tile["chunk"].to_numpy()
     row, column = (tile[name][0].as_py() for name in TILE)
-    left, right = np.flatnonzero(chunks == row), np.flatnonzero(chunks == column)
-    return left, right, (left[:, None] < right) | (row != column)
-
-
-def involved(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The rows that take part in any flagged pair."""
-    return np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)])
+    return np.flatnonzero(chunks == row), np.flatnonzero(chunks == column), row == column
