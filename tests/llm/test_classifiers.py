@@ -9,6 +9,7 @@ from tradespan.llm import jobs
 from tradespan.llm.filters.label_model import ABSTAIN, fit_patterns
 from tradespan.llm.filters.linear import Features, fit_linear, sigmoid
 from tradespan.llm.filters.quality import fit_quality, score_quality
+from tradespan.llm.filters.terms import find_terms, plain_words
 from tradespan.llm.filters.toxicity import fit_toxicity, score_toxicity
 from tradespan.llm.tables import is_held_out, read_corpus_table, training_labels
 
@@ -53,14 +54,20 @@ def test_soft_targets_give_back_their_weights():
     assert [*scorer.weights, scorer.bias] == pytest.approx([*weights, -1], abs=0.01)
 
 
-def test_slang_is_learned_from_labels_and_copied_words_are_not(spark):
+def test_words_and_stems_match_as_described():
+    words = plain_words(pa.array(["Zorg!", "zorgs, zorgs", "«zorgs»—Zorgish", "razorg"]))
+    _, present = find_terms(words, ["zorg", "zorg*", "zorg**"])
+    assert present.fields()["features"].to_pylist() == [[0], [1], [1, 2], []]
+
+
+def test_labels_teach_slang_and_clear_innocent_words(spark):
     forms = [f"zorgblat{ending}" for ending in ("", "en", "ig", "ung", "er", "ski")]
     slang = [with_words(prose(seed, 90), [forms[(seed + n) % 6] for n in range(3)]) for seed in range(40)]
     copies = [f"{slang[0]} marmalade {number}" for number in range(12)]
-    texts = [*slang, *copies, *(prose(seed, 90) for seed in range(100, 500))]
+    texts = [*slang, *copies, *(prose(seed, 90) + " vile" * (seed < 130) for seed in range(100, 500))]
     labels = [(key, int(key < 52)) for key in range(len(texts)) if key % 4] + [(1, 0), (4, None), (None, 1), (5, 1)]
     model = fit_toxicity(documents(spark, texts), table(spark, labels, "doc_id bigint, label int"))
-    clean = [prose(900, 90) + " marmalade", prose(901, 40_000)]
+    clean = [prose(900, 90) + " marmalade vile", prose(901, 40_000)]
     assert (scores(model, clean) < 0.5).all()
     assert (scores(model, [f"{text} Zorgblatisch, “zorgblatlos” ZORGBLATTE!" for text in clean]) > 0.5).all()
 

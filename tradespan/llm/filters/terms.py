@@ -1,11 +1,13 @@
 """Terms, which are lower-case words and their stems, and lexicons of them that are learned from labelled texts.
 
 A stem is the first four to seven letters of a longer word, followed by an asterisk. It stands for inflected and
-compound forms that the labelled texts do not hold.
+compound forms that the labelled texts do not hold. With two asterisks, it takes two different words of a text to match,
+which makes use of stems that the odd innocent word has too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +41,13 @@ def plain_words(texts: pa.Array) -> Pieces:
     return replace(words, distinct=pc.utf8_lower(words.distinct))
 
 
-def match_terms(words: Pieces, vocabulary: Sequence[str]) -> np.ndarray:
-    """For each distinct word, a row with the positions of its terms in ``vocabulary``; -1 for those that it lacks."""
-    positions = pc.index_in(_terms_of(words), pa.array(vocabulary, pa.string()))
-    return positions.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
-
-
-def term_presence(words: Pieces, matches: np.ndarray) -> Features:
-    """A 1 for each text and each term that it holds."""
-    relevant = np.flatnonzero((matches >= 0).any(axis=1)[words.ids])
-    terms = matches[words.ids[relevant]]
-    entries = np.sort((owners(words.offsets)[relevant, None] << 32 | terms)[terms >= 0])
-    entries = entries[np.diff(entries, prepend=-1) != 0]
-    return Features(len(words.counts), entries >> 32, entries & 0xFFFFFFFF, np.ones(len(entries)))
+def find_terms(words: Pieces, vocabulary: Sequence[str]) -> tuple[np.ndarray, Features]:
+    """Each distinct word's terms as positions in ``vocabulary``, padded with -1, and a 1 for each term of a text."""
+    is_double = np.array([term.endswith("**") for term in vocabulary], bool)
+    spellings, terms = [term.replace("**", "*") for term in vocabulary], _terms_of(words)
+    kinds = (pa.array(spellings, pa.string(), mask=is_double == hidden) for hidden in (True, False))
+    matches = np.hstack([_by_word(pc.index_in(terms, kind, skip_nulls=True)) for kind in kinds])
+    return matches, _at_least(_words_per_term(words, matches), 1 + is_double)
 
 
 def telling_terms(examples: DataFrame, n_terms: int) -> list[str]:
@@ -61,10 +57,13 @@ def telling_terms(examples: DataFrame, n_terms: int) -> list[str]:
         for rows in row_slices(batches, "text", 4 * MEGABYTE):
             words = plain_words(rows["text"])
             terms = _terms_of(words).dictionary_encode()
-            present = term_presence(words, terms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T)
-            weights = {"positive": rows["target"].to_numpy(), "total": np.ones(len(rows))}
-            sums = {name: present.column_totals(values, len(terms.dictionary)) for name, values in weights.items()}
-            yield pa.record_batch({"term": terms.dictionary} | {name: v.astype(float) for name, v in sums.items()})
+            n_words = _words_per_term(words, _by_word(terms.indices))
+            for needed, ending in ((1, ""), (2, "*")):
+                present = _at_least(n_words, np.full(len(terms.dictionary), needed))
+                weights = (rows["target"].to_numpy(), np.ones(len(rows)))
+                positive, total = (present.column_totals(each, len(terms.dictionary)).astype(float) for each in weights)
+                names = pc.binary_join_element_wise(terms.dictionary, ending, "")
+                yield pa.record_batch({"term": names, "positive": positive, "total": total}).filter(total > 0)
 
     positives, n_examples = examples.agg(F.sum("target"), F.count("*")).first()
     base_rate = ((positives or 0) + 1) / (n_examples + 2)
@@ -76,36 +75,40 @@ def telling_terms(examples: DataFrame, n_terms: int) -> list[str]:
     return [row.term for row in telling.orderBy(evidence.desc(), "term").limit(n_terms).collect()]
 
 
-def learn_lexicons(examples: DataFrame, n_lexicons: int, n_terms: int, max_rows: int) -> list[tuple[str, ...]]:
-    """Disjoint lexicons, each a greedy cover of the examples whose ``target`` is 1.
+def adapt_lexicons(
+    examples: DataFrame, given: Mapping[str, str], n_new: int, n_terms: int, max_rows: int
+) -> dict[str, str]:
+    """Fit lexicons of space-separated terms to ``examples`` whose ``target`` is 0 or 1.
 
-    A term only earns credit for examples that its lexicon does not explain yet. That keeps out the innocent words which
-    near copies of one flagged text have in common.
+    The ``given`` lexicons lose the terms that are mostly innocent here, such as ordinary words of another language.
+    What they leave unexplained is covered greedily by each of ``n_new`` disjoint lexicons. A term only earns credit for
+    examples that are still unexplained, which keeps out the words that near copies of one flagged text have in common.
     """
-    candidates = telling_terms(examples, n_terms)
-    if not candidates:
-        return [()] * n_lexicons
+    given_terms = list(chain.from_iterable(map(str.split, given.values())))
+    terms = list(dict.fromkeys([*given_terms, *telling_terms(examples, n_terms)]))
 
     def presence(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        return to_struct(**term_presence(words, match_terms(words, candidates)).fields())
+        return to_struct(**find_terms(plain_words(texts), terms)[1].fields())
 
     present, targets = collect_examples(with_text_fields(examples, presence, FEATURE_FIELDS), max_rows)
-    negatives = present.column_totals(1 - targets, len(candidates))
-    base_rate = (targets.sum() + 1) / (len(targets) + 2)
-    unused, lexicons = np.ones(len(candidates), bool), []
-    for _ in range(n_lexicons):
-        unexplained, lexicon = targets.copy(), []
-        while True:
-            positives = present.column_totals(unexplained, len(candidates))
-            gains = _evidence(positives, negatives, base_rate) * (unused & (positives > 2 * negatives))
+    negatives = present.column_totals(1 - targets, len(terms))
+    innocent = set(compress(terms, negatives > present.column_totals(targets, len(terms))))
+    lexicons = {name: " ".join(term for term in given[name].split() if term not in innocent) for name in given}
+    unused = ~np.isin(terms, given_terms)
+    missed = targets * (present.times(~unused & ~np.isin(terms, list(innocent))) == 0)
+    base_rate = (missed.sum() + 1) / (len(targets) + 2)
+    for number in range(1, n_new + 1):
+        unexplained, lexicon = missed.copy(), []
+        while unused.any():
+            positives = present.column_totals(unexplained, len(terms))
+            gains = _evidence(positives, negatives, base_rate) * (unused & (positives > 2 * negatives + 2))
             best = gains.argmax()
             if gains[best] < _MIN_LEXICON_EVIDENCE:
                 break
-            lexicon.append(candidates[best])
+            lexicon.append(terms[best])
             unused[best] = False
             unexplained[present.rows[present.columns == best]] = 0
-        lexicons.append(tuple(lexicon))
+        lexicons[f"learned_{number}"] = " ".join(lexicon)
     return lexicons
 
 
@@ -114,6 +117,25 @@ def _evidence(positives: np.ndarray, negatives: np.ndarray, base_rate: float) ->
     return positives * np.log(rate / base_rate) + negatives * np.log((1 - rate) / (1 - base_rate))
 
 
+def _words_per_term(words: Pieces, matches: np.ndarray) -> Features:
+    """For each text and term, how many different words of the text have that term."""
+    relevant = np.flatnonzero((matches >= 0).any(axis=1)[words.ids])
+    used, _ = np.unique(owners(words.offsets)[relevant] << 32 | words.ids[relevant], return_counts=True)
+    terms = matches[used & 0xFFFFFFFF]
+    entries, counts = np.unique((used[:, None] >> 32 << 32 | terms)[terms >= 0], return_counts=True)
+    return Features(len(words.counts), entries >> 32, entries & 0xFFFFFFFF, counts)
+
+
+def _at_least(counts: Features, needed: np.ndarray) -> Features:
+    enough = counts.values >= needed[counts.columns]
+    return Features(counts.n_rows, counts.rows[enough], counts.columns[enough], np.ones(enough.sum()))
+
+
+def _by_word(positions: pa.Array) -> np.ndarray:
+    """Positions that are given in the order of ``_terms_of``, as a row for each word."""
+    return positions.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
+
+
 def _terms_of(words: Pieces) -> pa.Array:
     """All distinct words, followed by all their stems of each length; null where a word is too short."""
     lengths = pc.utf8_length(words.distinct)

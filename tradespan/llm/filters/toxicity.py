@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tradespan.llm.filters.label_model import LabelModel, fit_label_model, pack_votes
 from tradespan.llm.filters.linear import FEATURE_FIELDS, Features, LinearScorer, collect_examples, fit_linear
-from tradespan.llm.filters.terms import learn_lexicons, match_terms, plain_words, telling_terms, term_presence
+from tradespan.llm.filters.terms import adapt_lexicons, find_terms, plain_words, telling_terms
 from tradespan.llm.support.arrays import to_struct
 from tradespan.llm.support.selection import sample_about
 from tradespan.llm.support.tasks import text_or_empty, with_text_fields
@@ -46,7 +46,7 @@ PATTERNS = {
 }
 
 # Further voters flag a text in which at least so many words come from any lexicon.
-_HIT_COUNTS = (2, 3)
+_HIT_COUNTS = (1, 2, 3)
 
 _LEARNED_LEXICONS = 3
 _PENALTY = 1.0
@@ -68,14 +68,14 @@ class Voters:
         lexicons = [lexicon.split() for lexicon in self.lexicons.values()]
         vocabulary = list(dict.fromkeys(chain(terms, *lexicons)))
         words = plain_words(texts)
-        matches = match_terms(words, vocabulary)
+        matches, present = find_terms(words, vocabulary)
         # A last entry that is always false answers for the position -1.
         listed = [np.append(np.isin(vocabulary, lexicon), False) for lexicon in lexicons]
-        present = term_presence(words, matches)
-        n_hits = words.total(np.any(listed, axis=0)[matches].any(axis=1))
+        by_lexicon = [present.times(in_lexicon) > 0 for in_lexicon in listed]
+        n_hits = words.total(np.any(listed, axis=0)[matches].any(axis=1)) * np.any(by_lexicon, axis=0)
         votes = np.column_stack(
             [
-                *(present.times(in_lexicon) > 0 for in_lexicon in listed),
+                *by_lexicon,
                 *(n_hits >= count for count in _HIT_COUNTS),
                 *(np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self.patterns.values()),
             ]
@@ -119,9 +119,8 @@ def fit_toxicity(
         known = F.broadcast(materialize(_agreed_labels(labels, max_training_rows)))
         corpus = docs.select("doc_id", text_or_empty().alias("text")).join(known, "doc_id", "left")
         seeds = materialize(_distinct_texts(corpus.where(F.isnotnull("label"))))
-        learned = learn_lexicons(seeds, _LEARNED_LEXICONS, n_terms, max_training_rows)
-        learned = {f"learned_{number}": " ".join(lexicon) for number, lexicon in enumerate(learned, 1)}
-        voters = Voters({**voters.lexicons, **learned}, voters.patterns)
+        lexicons = adapt_lexicons(seeds, voters.lexicons, _LEARNED_LEXICONS, n_terms, max_training_rows)
+        voters = Voters(lexicons, voters.patterns)
 
         def ballot(texts: pa.Array) -> pa.Array:
             return to_struct(votes=pack_votes(voters.vote(texts)))
