@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradespan.llm.support.arrays import bytes_of, offsets_of, to_binary, to_lists, to_strings, to_struct, values_of
+from tradespan.llm.support.arrays import bytes_of, offsets_of, to_binary, to_lists, to_strings, values_of
 from tradespan.llm.support.pieces import match_starts, split_runs
 from tradespan.llm.support.tasks import MEGABYTE, row_slices, slices, text_or_empty
 from tradespan.llm.tokens.stream_vbyte import pack, unpack
