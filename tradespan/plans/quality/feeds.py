@@ -10,7 +10,6 @@ from tradespan.plans.dimension.core import shop_history
 from tradespan.plans.dimension.steps import collapse_to_scd2
 from tradespan.plans.loading.csv_loads import read_feed
 from tradespan.plans.maintenance.corrections import UPSERT, final_corrections
-from tradespan.plans.volume import read_daily_volume
 from tradespan.rules import MIN_GAP_DAYS, PERIOD, REPORT_RANGE, SHOP
 from tradespan.sources.csv_feed import valid_rows
 from tradespan.sources.inputs import read_activity, read_table

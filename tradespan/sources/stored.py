@@ -143,9 +143,13 @@ class StoredTable:
         """All rows of the current or an earlier ``version``. The result goes on showing it after later writes."""
         return self._scan(self.folders(version))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into."""
-        return self._scan(self._paths(self._current, self._partitions_of(rows)))
+    def read_near(self, rows: DataFrame, and_later: bool = False) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall into, or of all from the first of those on."""
+        partitions = self._partitions_of(rows)
+        if and_later and partitions:
+            first = min(map(_number_of, partitions))
+            partitions = {name for name in self._current.folders if _number_of(name) >= first}
+        return self._scan(self._paths(self._current, partitions))
 
     def changes_since(self, version: int) -> Changes:
         """What changed since ``version``. Only the folders that were retired or added since are read."""
@@ -278,6 +282,10 @@ class StoredTable:
         return self._spark.read.schema(self._schema()).parquet(*paths)
 
 
+def _number_of(partition: str) -> int:
+    return int(partition.removeprefix(f"{_PARTITION}=") or 0)
+
+
 def _manifest(number: int) -> str:
     return f"versions/{number:08d}.json"
 

@@ -19,7 +19,7 @@ from tradespan.sources.register import utc_offsets, with_local_day
 from tradespan.sources.stored import StoredTable, by_days, read_stored
 from tradespan.streaming.batches import lacks_batch, start
 from tradespan.streaming.replay import Feed, replay_table
-from tradespan.workspace import materialize
+from tradespan.workspace import Scratch
 
 _FEED = Feed("till_receipts", ("receipt_id", "shop_id", "sold_at"), arrival="sent_at")
 _DAY = ("shop_id", "trans_date")
@@ -64,7 +64,8 @@ def maintain_sessions(
             sessions.replace(unite(spans), batch_id=batch_id, min_gap_days=min_gap_days)
             return
         reaches = sales.groupBy(*SHOP).agg((F.min("sold_at") - min_gap).alias("reach"))
-        near = sessions.read().join(reaches, "shop_id").where(F.col("last_sold_at") > F.col("reach")).drop("reach")
+        recent = sessions.read_near(reaches.select(F.col("reach").alias("last_sold_at")), and_later=True)
+        near = recent.join(reaches, "shop_id").where(F.col("last_sold_at") > F.col("reach")).drop("reach")
         sessions.swap(near, unite(near.unionByName(spans)), batch_id=batch_id)
 
     return _on_new_sales(receipts, output, sessions, take_in, every)
@@ -111,12 +112,16 @@ def _on_new_sales(
     receipts: DataFrame, output: str, table: StoredTable, take_in: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Start a job that hands ``take_in`` the complete receipts that no earlier batch brought to ``table``."""
+    spark = receipts.sparkSession
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # The state store advances when the batch is computed, so that must happen once and in full, even for a repeat.
-        sales = materialize(batch)
-        if lacks_batch(table, batch_id):
-            take_in(sales.withColumn("trans_date", F.col("sold_at").cast("date")), batch_id)
+        # It is read back by the caller's session, because a stateful stream's own has adaptive execution turned off.
+        with Scratch(spark) as scratch:
+            batch.write.parquet(folder := scratch.new_folder("batch"))
+            if lacks_batch(table, batch_id):
+                sales = spark.read.schema(batch.schema).parquet(folder)
+                take_in(sales.withColumn("trans_date", F.col("sold_at").cast("date")), batch_id)
 
     return start(receipts.select(*_FEED.columns).dropna().dropDuplicates(["receipt_id"]), output, apply_batch, every)
 
