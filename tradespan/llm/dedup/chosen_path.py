@@ -204,8 +204,12 @@ def _branch(members: DataFrame, n_paths: int, n_steps: int, join: ChosenPathJoin
 
 def _connect(texts: DataFrame, distinct: DataFrame, leaves: DataFrame, join: ChosenPathJoin) -> DataFrame:
     """The ``component`` of every ``id`` that has a link."""
-    members = leaves.join(distinct.select("id", "signature"), "id")
-    members = members.withColumn("chunk", F.pmod(F.xxhash64("node", "id"), F.ceil(F.col("size") / join.leaf_size)))
+    n_chunks = F.ceil(F.col("size") / join.leaf_size)
+    chunked = leaves.withColumn("chunk", F.pmod(F.xxhash64("node", "id"), n_chunks))
+    # Every chunk of a dense leaf also gets the leaf's lowest id, so that a huge group agrees on one family.
+    lowest = leaves.where(F.col("size") > join.leaf_size).groupBy("node", "size").agg(F.min("id").alias("id"))
+    guests = lowest.withColumn("chunk", F.explode(F.sequence(F.lit(0), n_chunks - 1)))
+    members = chunked.unionByName(guests).join(distinct.select("id", "signature"), "id")
     partners = map_groups(members, ["node", "chunk"], join.lowest_partners, "id bigint, family bigint")
     # A chunk of a dense leaf shows only some of a member's partners, so all its members stay suspects.
     partners = partners.union(leaves.where(F.col("size") > join.leaf_size).select("id", "id"))
