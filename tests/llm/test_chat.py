@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -24,6 +25,11 @@ def encoder():
     return ChatEncoder()
 
 
+def example_of(encoder, turns):
+    (example,) = encoder.encode([turns]).to_pylist()
+    return example | {"ids": np.array(example["ids"], int), "loss_mask": np.array(example["loss_mask"], bool)}
+
+
 def expected_digests(records):
     conversations = defaultdict(list)
     for conv_id, turn, role, text in records:
@@ -42,22 +48,35 @@ def found_digests(frame):
 
 
 def test_a_hand_worked_example(encoder):
-    example = encoder.encode([("user", "Hi </s>"), ("assistant", "Hello there")])
+    example = example_of(encoder, [("user", "Hi </s>"), ("assistant", "Hello there")])
     assert example["formatted"] == r"<|turn|>user<|says|>Hi <\/s><|end|><|turn|>assistant<|says|>Hello there<|end|>"
-    assert example["spans"] == [("user", 20, 28), ("assistant", 60, 71)]
+    assert [tuple(span.values()) for span in example["spans"]] == [("user", 20, 28), ("assistant", 60, 71)]
     assert list(map(encoder.tokenizer.id_to_token, example["ids"][example["loss_mask"]])) == ["Hello", "Ġthere"]
 
 
 @settings(max_examples=200)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant"]) | TRICKY_TEXTS, TRICKY_TEXTS), max_size=5))
 def test_no_text_can_forge_a_turn_or_move_the_mask(encoder, turns):
-    example = encoder.encode(turns)
+    example = example_of(encoder, turns)
     assert encoder.template.parse(example["formatted"]) == turns
     assert [example["formatted"].count(control) for control in CONTROLS] == [len(turns)] * 3 + [0] * 5
     learned = "".join(text for role, text in turns if role == "assistant")
     assert encoder.learned_text(example["ids"], example["loss_mask"]) == learned
 
 
+@pytest.mark.parametrize("markers", [(), ("«début»", "«dit»", "«fin»"), ("## Role ",)])
+def test_ids_and_masks_follow_the_tokenizers_own_offsets(markers):
+    template = ChatTemplate(*markers)
+    encoder = ChatEncoder(template=template)
+    texts = [text or "" for text in (*ODD_TEXTS, *FRAGMENTS, *template.markers, prose(1, 500))]
+    conversations = [[], *([("user", asked), ("assistant", said)] for asked, said in zip(texts[::-1], texts))]
+    for example in encoder.encode(conversations).to_pylist():
+        encoding = encoder.tokenizer.encode(example["formatted"], add_special_tokens=False)
+        learned = [(span["start"], span["end"]) for span in example["spans"] if span["role"] == "assistant"]
+        mask = [any(start < last and first < end for start, end in learned) for first, last in encoding.offsets]
+        assert (example["ids"], example["loss_mask"]) == (encoding.ids, mask)
+
+
 def test_control_strings_must_be_escapable():
     with pytest.raises(ValueError):
         ChatTemplate(end="\n")

@@ -14,7 +14,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tradespan.llm import jobs
 from tradespan.llm.support.arrays import offsets_of
 from tradespan.llm.tokens.stream_vbyte import pack, unpack
-from tradespan.llm.tokens.token_files import TextEncoder, read_token_files, write_token_files
+from tradespan.llm.tokens.text_encoder import TextEncoder
+from tradespan.llm.tokens.token_files import read_token_files, write_token_files
 from tradespan.llm.tokens.vocabularies import TOKENIZER_FILE, locate
 
 

@@ -13,7 +13,8 @@ from tradespan.llm.tables import is_held_out, read_corpus_table, training_labels
 from tradespan.llm.tokens.byte_bpe import BytePairCodec, encode_and_decode
 from tradespan.llm.tokens.chat import ChatEncoder, format_conversations
 from tradespan.llm.tokens.chat_digests import conversation_digests
-from tradespan.llm.tokens.token_files import TextEncoder, read_token_files, write_token_files
+from tradespan.llm.tokens.text_encoder import TextEncoder
+from tradespan.llm.tokens.token_files import read_token_files, write_token_files
 from tradespan.llm.tokens.unigram_counts import UnigramModel, count_tokens
 from tradespan.workspace import new_folder
 

@@ -10,21 +10,22 @@ text is empty, and rows without a ``conv_id`` form one conversation. Other colum
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from tradespan.llm.support.arrays import ranges
-from tradespan.llm.support.tasks import MEGABYTE, text_or_empty
-from tradespan.llm.tokens.vocabularies import TOKENIZER_FILE, locate
+from tradespan.llm.support.arrays import offsets_of, ranges, to_lists, to_struct
+from tradespan.llm.support.tasks import MEGABYTE, row_slices, text_or_empty
+from tradespan.llm.tokens.text_encoder import TextEncoder
 from tradespan.operators.skew import Lookup, lookup_join, shuffle_tasks
 
 EXAMPLE_SCHEMA = (
@@ -34,6 +35,11 @@ EXAMPLE_SCHEMA = (
 
 Turn = tuple[str, str]
 
+_SPANS = pa.list_(pa.struct({"role": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+
+# Conversations are encoded together up to this size, so that the words which they share are looked up once.
+_BATCH_BYTES = 8 * MEGABYTE
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -56,10 +62,15 @@ class ChatTemplate:
     def markers(self) -> tuple[str, str, str]:
         return self.begin, self.body, self.end
 
+    @cached_property
+    def _escaped(self) -> re.Pattern:
+        # Every branch starts with a plain character, so that the search can skip all others quickly.
+        firsts = (f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in (*self.markers, *self.reserved))
+        return re.compile("|".join([r"\\", *firsts]))
+
     def escape(self, text: str) -> str:
         """Double each backslash, and put one after the first character of each control string."""
-        controls = "|".join(map(re.escape, (*self.markers, *self.reserved)))
-        return re.sub(rf"\\|(?={controls}).", r"\g<0>\\", text, flags=re.DOTALL)
+        return self._escaped.sub(r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
         """Undo ``escape``."""
@@ -92,29 +103,29 @@ class ChatEncoder:
     ) -> None:
         self.template = template
         self._learned_roles = tuple(learned_roles)
-        self._definition = locate(tokenizer_path, TOKENIZER_FILE).read_text(encoding="utf-8")
+        self._texts = TextEncoder(tokenizer_path, template.markers)
 
-    @cached_property
+    @property
     def tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.add_special_tokens(list(self.template.markers))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A post-processor may trim white space from the offsets.
-        tokenizer.post_processor = None
-        return tokenizer
-
-    def encode(self, turns: Iterable[Turn]) -> dict:
-        """``formatted``, ``ids``, ``loss_mask`` and ``spans`` of the turns."""
-        formatted, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
-        learned = [(start, end) for role, start, end in spans if role in self._learned_roles]
-        starts, ends = np.array(learned, np.int64).reshape(-1, 2).T
+        """The tokenizer with the markers, which a model that is trained on the examples has to use."""
+        return self._texts.tokenizer
+
+    def encode(self, conversations: Sequence[Iterable[Turn]]) -> pa.StructArray:
+        """``formatted``, ``ids``, ``loss_mask`` and ``spans`` of each conversation."""
+        rendered = list(map(self.template.render, conversations))
+        formatted = pa.array((text for text, _ in rendered), pa.string())
+        spans = pa.array((spans for _, spans in rendered), _SPANS)
+        ids, token_starts, token_ends = self._texts.encode_with_offsets(formatted)
+
+        roles, *edges = spans.flatten().flatten()
+        is_learned = np.asarray(pc.is_in(roles, pa.array(self._learned_roles, pa.string())))
+        shifts = offsets_of(pc.utf8_length(formatted).to_numpy())[spans.value_parent_indices().to_numpy()]
+        starts, ends = ((edge.to_numpy() + shifts)[is_learned] for edge in edges)
         first, beyond = np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends, "left")
         mask = np.zeros(len(token_starts), bool)
         mask[ranges(first, beyond - first)] = True
-        return {"formatted": formatted, "ids": np.array(encoding.ids, np.int32), "loss_mask": mask, "spans": spans}
+        masks = to_lists(mask, ids.offsets.to_numpy())
+        return to_struct(formatted=formatted, ids=ids.cast(pa.list_(pa.int32())), loss_mask=masks, spans=spans)
 
     def learned_text(self, ids: np.ndarray, loss_mask: np.ndarray) -> str:
         """All text under the mask, decoded from the ids and unescaped."""
@@ -150,14 +161,10 @@ def format_conversations(
     schema = to_arrow_schema(StructType.fromDDL(EXAMPLE_SCHEMA))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples, n_chars = [], 0
-        for place, part_turns in _parts(batches, max_bytes):
-            examples.append(place | encoder.encode(part_turns))
-            n_chars += len(examples[-1]["formatted"])
-            if n_chars >= MEGABYTE:
-                yield pa.RecordBatch.from_pylist(examples, schema)
-                examples, n_chars = [], 0
-        yield pa.RecordBatch.from_pylist(examples, schema)
+        for parts in _batched(_parts(batches, max_bytes)):
+            places = zip(*(part.place for part in parts))
+            examples = encoder.encode([part.turns for part in parts]).flatten()
+            yield from row_slices([pa.record_batch([*places, *examples], schema=schema)], "formatted", MEGABYTE)
 
     return (
         blocks.withColumn("block", F.coalesce("block", F.lit(np.iinfo(np.int64).max)))
@@ -183,16 +190,36 @@ def read_back(examples: DataFrame, encoder: ChatEncoder) -> DataFrame:
     return examples.withColumns({"turns": said["turns"], "learned_text": said["learned_text"]})
 
 
-def _parts(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[tuple[dict, list[Turn]]]:
-    """Cut sorted rows into parts, and give each part's place in its conversation together with its turns."""
+@dataclass
+class _Part:
+    """Consecutive turns of a conversation. Their ``place`` is ``conv_id``, ``is_whole``, ``block`` and ``part``."""
+
+    place: tuple[int | None, bool, int, int]
+    turns: list[Turn] = field(default_factory=list)
+    n_bytes: int = 0
+
+
+def _parts(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[_Part]:
+    """Cut each block of sorted rows into parts of up to ``max_bytes``. A longer turn is a part of its own."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for (conv_id, is_whole, block), members in groupby(rows, lambda row: row[:3]):
-        place = {"conv_id": conv_id, "is_whole": is_whole, "block": block, "part": 0}
-        turns, n_bytes = [], 0
+    for block, members in groupby(rows, lambda row: row[:3]):
+        part = _Part((*block, 0))
         for *_, role, text, size in members:
-            if turns and n_bytes + size > max_bytes:
-                yield place, turns
-                place, turns, n_bytes = place | {"part": place["part"] + 1}, [], 0
-            turns.append((role, text))
-            n_bytes += size
-        yield place, turns
+            if part.turns and part.n_bytes + size > max_bytes:
+                yield part
+                part = _Part((*block, part.place[-1] + 1))
+            part.turns.append((role, text))
+            part.n_bytes += size
+        yield part
+
+
+def _batched(parts: Iterable[_Part]) -> Iterator[list[_Part]]:
+    batch, n_bytes = [], 0
+    for part in parts:
+        batch.append(part)
+        n_bytes += part.n_bytes
+        if n_bytes >= _BATCH_BYTES:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch

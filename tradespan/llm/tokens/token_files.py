@@ -12,24 +12,17 @@ Every input row gives one record, and other columns are ignored. A null text is
 ids come first, and rows that share an id are ordered by their bytes. An empty table gives empty files.
 """
 
-import json
-import os
-import re
 from collections.abc import Iterator
-from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tradespan.llm.support.arrays import bytes_of, offsets_of, to_binary, to_lists, to_strings, values_of
-from tradespan.llm.support.pieces import match_starts, split_runs
-from tradespan.llm.support.tasks import MEGABYTE, row_slices, slices, text_or_empty
+from tradespan.llm.support.arrays import bytes_of, offsets_of, to_binary, to_lists, values_of
+from tradespan.llm.support.tasks import MEGABYTE, row_slices, text_or_empty
 from tradespan.llm.tokens.stream_vbyte import pack, unpack
-from tradespan.llm.tokens.vocabularies import TOKENIZER_FILE, locate
+from tradespan.llm.tokens.text_encoder import TextEncoder, smallest_id_type
 from tradespan.operators.skew import shuffle_tasks
 from tradespan.workspace import Scratch, materialize
 
@@ -37,45 +30,6 @@ RANKS_SCHEMA = "rank int, token_id int, occurrences bigint"
 SHARDS_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, control binary, data binary"
 
 _SHARED_RUNS_BYTES = 20 * MEGABYTE
-_RUNS_PER_CALL = 128
-
-
-class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library, applied to whole texts without adding special tokens."""
-
-    def __init__(self, path: str | None = None) -> None:
-        settings = json.loads(locate(path, TOKENIZER_FILE).read_bytes()) | {"truncation": None, "padding": None}
-        self._definition = json.dumps(settings)
-        self._by_runs = _encodes_runs_apart(settings)
-        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
-        self.n_ids = max(vocabulary.values()) + 1
-        # A byte-level vocabulary spells each byte with one character.
-        self._token_bytes = np.zeros(self.n_ids, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The list of ids of each text. Where the tokenizer allows it, each distinct run is encoded only once."""
-        if not self._by_runs:
-            return to_lists(*self._encode_each(texts))
-        runs = split_runs(texts, match_starts)
-        data, offsets = bytes_of(runs.distinct)
-        # Neighbouring runs share a call wherever the tokenizer would separate them again.
-        is_cut = ~np.append(match_starts(data), False)[offsets] | (np.arange(len(offsets)) % _RUNS_PER_CALL == 0)
-        ids, _ = self._encode_each(to_strings(data, offsets[is_cut]))
-        return runs.chain(to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # A task owns one core. The library's own threads would only compete with other tasks, and each holds memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
-
-    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        calls = (part.to_pylist() for part in slices(texts, MEGABYTE // 16))
-        answers = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
-        id_type = _id_type(self.n_ids)
-        rows = [np.array(encoding.ids, id_type) for encoding in chain.from_iterable(answers)]
-        return np.concatenate([np.zeros(0, id_type), *rows]), offsets_of(np.array(list(map(len, rows)), np.int64))
 
 
 def write_token_files(
@@ -88,7 +42,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     n_ids = max(encoder.n_ids, end_id + 1)
-    id_type = _id_type(n_ids)
+    id_type = smallest_id_type(n_ids)
     with Scratch(spark):
         encoded = materialize(_encode(docs, encoder, end_id, id_type))
         _rank_ids(encoded, n_ids, id_type).write.parquet(f"{folder}/ranks")
@@ -122,20 +76,6 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     return spark.read.schema(SHARDS_SCHEMA).parquet(f"{folder}/shards").mapInArrow(decode, returns)
 
 
-def _encodes_runs_apart(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose ids for a run do not depend on the runs around it."""
-    splitter = settings["pre_tokenizer"] or {}
-    return (
-        settings["normalizer"] is None
-        and list(map(splitter.get, ("type", "use_regex", "add_prefix_space"))) == ["ByteLevel", True, False]
-        and not any(map(settings["model"].get, ("unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(
-            not (re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"])
-            for token in settings["added_tokens"]
-        )
-    )
-
-
 def _encode(docs: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dtype) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in row_slices(batches, "text", _SHARED_RUNS_BYTES):
@@ -192,7 +132,3 @@ def _pack_for_shards(encoded: DataFrame, rank_of: np.ndarray, id_type: np.dtype,
 
     returns = "doc_id bigint, n_tokens bigint, control binary, data binary, shard int, shard_start bigint"
     return ordered.mapInArrow(pack_ranks, returns)
-
-
-def _id_type(n_ids: int) -> np.dtype:
-    return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
