@@ -58,6 +58,11 @@ def test_range_conditions_become_equi_joins(plan_of, name):
     assert re.search("BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin", plan_of(name))
 
 
+def test_the_audit_reads_the_periods_once(plan_of):
+    plan = plan_of("period_table_audit")
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 3, 0)
+
+
 def test_top_rows_are_chosen_before_they_are_gathered(plan_of):
     assert "TakeOrderedAndProject" in plan_of("dimension_preview")
     assert re.search("WindowGroupLimit.*Partial", plan_of("longest_closures_per_region"))

@@ -1,6 +1,6 @@
 """The hand-kept table of planned periods: reading it as it is, checking it, repairing it and testing it on the log."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradespan import operators as ops
@@ -22,25 +22,28 @@ def audit_periods(periods: DataFrame) -> DataFrame:
     A row that is ``incomplete``, ``reversed`` or of ``unknown_status`` is not compared with others. The rest are
     taken per shop in order of start, and can ``overlap`` the earlier ones, leave a ``hole`` after them, have the
     ``same_status`` as the previous one, or be the last of a shop with ``no_current`` period.
+
+    The table is read once, and no window spans all rows of a shop. Every row begins as a run of its own. Runs are
+    merged within a range of ids, then within a start date, and at last within the shop.
     """
-    position = F.struct("valid_from", "period_id", "status")
-    rows = usable_periods(periods).where(F.col("period_id").isNotNull())
-    rows = rows.withColumn("id_range", F.shiftright("period_id", _ID_RANGE_BITS))
-    in_sequence = ops.max_before(
-        rows, SHOP, ["valid_from", "id_range", "period_id"], {"reach": F.col("valid_to"), "previous": position}
+    faults = _names_of(_row_faults())
+    runs = periods.select(
+        *SHOP,
+        "period_id",
+        "status",
+        "valid_from",
+        F.shiftright("period_id", _ID_RANGE_BITS).alias("id_range"),
+        F.col("valid_to").alias("reach"),
+        F.struct("valid_from", "period_id", "status").alias("last"),
+        F.when((F.size(faults) > 0) | F.isnull("period_id"), faults).alias("issues"),
     )
-    sequence_faults = {
-        "overlap": F.col("valid_from") <= F.col("reach"),
-        "hole": F.datediff("valid_from", "reach") > 1,
-        "same_status": F.col("status") == F.col("previous.status"),
-    }
-    shop_ends = rows.groupBy(*SHOP).agg(
-        F.max(position)["period_id"].alias("period_id"), F.max("valid_to").alias("reach")
-    )
-    return (
-        _issues(periods, _row_faults())
-        .unionByName(_issues(in_sequence, sequence_faults))
-        .unionByName(_issues(shop_ends, {"no_current": F.col("reach") != END_OF_TIME}))
+    for group in (["valid_from", "id_range"], ["valid_from"], []):
+        runs = _merge_runs(runs, [*SHOP, *group])
+    at_shop_end = _names_of({"no_current": F.col("reach") != END_OF_TIME})
+    return runs.select(
+        F.when(F.isnull("issues"), F.col("last.period_id")).otherwise(F.col("period_id")).alias("period_id"),
+        "shop_id",
+        F.explode(F.coalesce("issues", at_shop_end)).alias("issue"),
     )
 
 
@@ -123,5 +126,28 @@ def _names_of(faults: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(found, name) for name, found in faults.items())))
 
 
-def _issues(rows: DataFrame, faults: dict[str, Column]) -> DataFrame:
-    return rows.select("period_id", "shop_id", F.explode(_names_of(faults)).alias("issue"))
+def _merge_runs(runs: DataFrame, group: list[str]) -> DataFrame:
+    """Let the first run of each group stand for all of it, and judge the first rows of the others.
+
+    A run is its first row, with the ``reach`` and the ``last`` of all its rows; its ``issues`` are null until that row
+    is judged. A judged row is dropped if it is sound, and otherwise travels on in a window of its own.
+    """
+    apart = F.when(F.isnotnull("issues"), F.xxhash64("period_id"))
+    in_order = Window.partitionBy(*group, "apart").orderBy("valid_from", "period_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = runs.withColumn("apart", apart).withColumns(
+        {
+            "reached": F.max("reach").over(earlier),
+            "previous": F.lag("last").over(in_order),
+            "reach": F.max("reach").over(whole),
+            "last": F.max("last").over(whole),
+        }
+    )
+    faults = {
+        "overlap": F.col("valid_from") <= F.col("reached"),
+        "hole": F.datediff("valid_from", "reached") > 1,
+        "same_status": F.col("status") == F.col("previous.status"),
+    }
+    judged = merged.withColumn("issues", F.coalesce("issues", F.when(F.isnotnull("previous"), _names_of(faults))))
+    return judged.where(F.isnull("issues") | (F.size("issues") > 0)).select(runs.columns)
