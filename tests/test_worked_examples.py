@@ -104,6 +104,91 @@ def test_silent_shops_watchlist(result):
     assert rows(found) == bag([(1, 679, 40), (2, 629, 80), (3, 674, 25), (4, 699, 30)])
 
 
+def test_rolling_active_shops(result):
+    counts = {report_day: tuple(rest) for report_day, *rest in result("rolling_active_shops").collect()}
+    expected = {0: (3, 3, 3), 6: (4, 4, 4), 7: (1, 4, 4), 50: (1, 3, 4), 120: (0, 1, 3), 189: (0, 0, 1), 190: (0, 0, 0)}
+    assert len(counts) == 730 and {at: counts[day(at)] for at in expected} == expected
+
+
+def test_open_shops_area_totals(result):
+    assert rows(result("open_shops_area_totals").where(F.col("q_start") == day(90)).drop("q_start")) == bag(
+        [
+            ("district", "north", 7, 2, 1),
+            ("district", None, None, 1, 0),
+            ("region", "north", None, 2, 1),
+            ("region", None, None, 1, 0),
+            ("total", None, None, 3, 1),
+        ]
+    )
+
+
+def test_shop_cohort_retention(result):
+    found = result("shop_cohort_retention").orderBy("q_start").collect()
+    assert len(found) == 7 and found[:2] == [(day(0), day(90), 4, 3, 1), (day(0), day(181), 4, 4, 0)]
+
+
+def test_shop_quarter_uptime(result):
+    found = result("shop_quarter_uptime").where(F.col("shop_id").isin(2, 3) & (F.col("q_start") <= day(90)))
+    assert rows(found) == bag(
+        [
+            (2, day(0), 21, 69, 2, 21 / 90),
+            (2, day(90), 81, 10, 1, 81 / 91),
+            (3, day(0), 85, 0, 3, 1.0),
+            (3, day(90), 91, 0, 0, 1.0),
+        ]
+    )
+
+
+def test_shop_quarter_status_matrix(result):
+    assert rows(result("shop_quarter_status_matrix").where("shop_id in (2, 3)")) == bag(
+        [(2, "open", "closed", *["open"] * 6, 2), (3, None, *["open"] * 7, 0)]
+    )
+
+
+def test_shop_daily_snapshot(result):
+    states = {(shop, today): tuple(rest) for shop, today, *rest in result("shop_daily_snapshot").collect()}
+    expected = {9: ("open", 10, 9), 11: ("closed", 1, 1), 49: ("closed", 39, 39), 50: ("open", 1, 0)}
+    assert len(states) == 4 * 730 - 5 and {at: states[1, day(at)] for at in expected} == expected
+
+
+def test_shop_lifecycle_summary(result):
+    assert rows(result("shop_lifecycle_summary")) == bag(
+        [
+            (1, True, day(0), day(50), 3, 1, 39, 39),
+            (2, True, day(0), day(100), 3, 1, 79, 79),
+            (3, True, day(5), day(55), 3, 0, 0, 0),
+            (4, False, day(0), day(30), 2, 1, 29, 29),
+        ]
+    )
+
+
+def test_closure_threshold_sweep(result):
+    sweep = {threshold: tuple(rest) for threshold, *rest in result("closure_threshold_sweep").collect()}
+    expected = {2: (7, 4, 223), 25: (5, 4, 195), 30: (3, 3, 147), 31: (2, 2, 118), 80: (1, 1, 79), 81: (0, 0, 0)}
+    assert len(sweep) == 119 and {threshold: sweep[threshold] for threshold in expected} == expected
+
+
+def test_longest_closures_per_region(result):
+    assert rows(result("longest_closures_per_region")) == bag(
+        [
+            ("north", 1, 2, day(21), day(99), 79),
+            ("north", 2, 1, day(11), day(49), 39),
+            (None, 1, 4, day(1), day(29), 29),
+        ]
+    )
+
+
+def test_closure_length_distribution(result):
+    assert rows(result("closure_length_distribution")) == bag(
+        [("kiosk", 2, 2, 39, 79, 79, 59.0), ("unknown", 1, 1, 29, 29, 29, 29.0)]
+    )
+
+
+def test_reopening_survival_curve(result):
+    # The log ends on day 100, so shops 3, 1 and 4 have unfinished spells of 45, 50 and 70 days.
+    assert rows(result("reopening_survival_curve")) == bag([(30, 6, 1, 5 / 6), (40, 5, 1, 4 / 6), (80, 1, 1, 0.0)])
+
+
 def test_district_peak_closures(result):
     assert result("district_peak_closures").collect() == [(7, 2, day(21), 29)]
 
