@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tradespan.llm import jobs
 from tradespan.llm.support.arrays import offsets_of
+from tradespan.llm.tokens import text_encoder
 from tradespan.llm.tokens.stream_vbyte import pack, unpack
 from tradespan.llm.tokens.text_encoder import TextEncoder
 from tradespan.llm.tokens.token_files import read_token_files, write_token_files
@@ -49,11 +50,19 @@ def test_a_truncated_record_is_noticed():
 
 
 @settings(max_examples=150)
-@given(st.lists(st.text(" \n\t  'stlehaé1.!日🙂", max_size=40), max_size=8))
+@given(st.lists(st.text(" \n\t  'stlehaéß÷×1.,!日🙂", max_size=40), max_size=8))
 def test_sharing_runs_changes_no_id(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
 
 
+@pytest.mark.parametrize("limit", [0, 5_000, 10**9])
+def test_ids_do_not_depend_on_which_runs_are_remembered(encoder, expected_ids, monkeypatch, limit):
+    monkeypatch.setattr(text_encoder, "_REMEMBERED_BYTES", limit)
+    text_encoder._load.cache_clear()
+    for texts in ([prose(1, 100)], [], ODD_TEXTS[1:], [prose(2, 900), prose(1, 200)], ODD_TEXTS[1:]):
+        assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_a_tokenizer_that_normalises_sees_whole_texts():
     path, texts = str(locate(None, "word_bpe_49k.json")), ODD_TEXTS[1:]
     expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)

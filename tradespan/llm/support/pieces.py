@@ -98,7 +98,10 @@ def run_starts(data: np.ndarray) -> np.ndarray:
 def match_starts(data: np.ndarray) -> np.ndarray:
     """The ``run_starts``, and full stops and commas after a small letter: the byte-level pattern splits there."""
     is_stop = (data == ord(".")) | (data == ord(","))
-    is_stop[1:] &= (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
+    ends_letter = (data >= ord("a")) & (data <= ord("z"))
+    # The letters from sharp s to y with diaeresis are C3 9F to C3 BF, except for the division sign.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x9F) & (data[1:] != 0xB7)
+    is_stop[1:] &= ends_letter[:-1]
     return is_stop | run_starts(data)
 
 

@@ -4,7 +4,8 @@ import json
 import os
 import re
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -19,6 +20,9 @@ from tradespan.llm.tokens.vocabularies import TOKENIZER_FILE, locate
 
 _RUNS_PER_CALL = 128
 
+# A process remembers the first runs that it meets, and with them the common ones. Others are encoded in every slice.
+_REMEMBERED_BYTES = 32 * MEGABYTE
+
 
 class TextEncoder:
     """A tokenizer that neither cuts, pads nor frames a text. It is taught any ``special_tokens`` that it lacks."""
@@ -41,20 +45,14 @@ class TextEncoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        # A task owns one core. The library's own threads would only compete with other tasks, and each holds memory.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
+        return _load(self._definition).tokenizer
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text. Where the tokenizer allows it, each distinct run is encoded only once."""
         if not self._by_runs:
             return to_lists(*self._encode_each(texts))
         runs = split_runs(texts, match_starts)
-        data, offsets = bytes_of(runs.distinct)
-        # Neighbouring runs share a call wherever the tokenizer would separate them again.
-        is_cut = ~np.append(match_starts(data), False)[offsets] | (np.arange(len(offsets)) % _RUNS_PER_CALL == 0)
-        ids, _ = self._encode_each(to_strings(data, offsets[is_cut]))
-        return runs.chain(to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)))
+        return runs.chain(self._recall_or_encode(runs.distinct))
 
     def encode_with_offsets(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The list of ids of each text, and where each token starts and ends, in code points of all texts joined.
@@ -74,6 +72,22 @@ class TextEncoder:
         starts = edges[:-1] - np.searchsorted(inside_characters, edges[:-1], "right")
         return ids, starts, edges[1:] - np.searchsorted(inside_characters, edges[1:], "left")
 
+    def _recall_or_encode(self, runs: pa.Array) -> pa.Array:
+        loaded = _load(self._definition)
+        known_runs, known_ids = loaded.remembered or (runs[:0], self._encode_runs(runs[:0]))
+        merged = pa.concat_arrays([known_runs, runs]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_runs(merged.dictionary[len(known_runs) :])])
+        if merged.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            loaded.remembered = merged.dictionary, ids
+        return ids.take(merged.indices[len(known_runs) :])
+
+    def _encode_runs(self, runs: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(runs)
+        # Neighbouring runs share a call wherever the tokenizer would separate them again.
+        is_cut = ~np.append(match_starts(data), False)[offsets] | (np.arange(len(offsets)) % _RUNS_PER_CALL == 0)
+        ids, _ = self._encode_each(to_strings(data, offsets[is_cut]))
+        return to_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
+
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         calls = (part.to_pylist() for part in slices(texts, MEGABYTE // 16))
         answers = (self.tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
@@ -87,6 +101,21 @@ def smallest_id_type(n_ids: int) -> np.dtype:
     return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
 
 
+@dataclass
+class _Loaded:
+    """What a process keeps of a tokenizer from one slice or task to the next: itself, and some runs with their ids."""
+
+    tokenizer: Tokenizer
+    remembered: tuple[pa.Array, pa.Array] | None = None
+
+
+@lru_cache(maxsize=2)
+def _load(definition: str) -> _Loaded:
+    # A task owns one core. The library's own threads would only compete with other tasks, and each holds memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return _Loaded(Tokenizer.from_str(definition))
+
+
 def _encodes_runs_apart(settings: dict) -> bool:
     """Whether this is a plain byte-level tokenizer, whose ids for a run do not depend on the runs around it."""
     splitter = settings["pre_tokenizer"] or {}
