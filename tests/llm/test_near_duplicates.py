@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, groups_of, prose, table, with_clashes
 from tradespan.llm import jobs
+from tradespan.llm.dedup import chosen_path
 from tradespan.llm.dedup import components as components_module
 from tradespan.llm.dedup.chosen_path import ChosenPathJoin, drop_near_duplicates, near_duplicates
 from tradespan.llm.dedup.shingles import minwise_tokens, shingle_sets
@@ -83,6 +84,19 @@ def test_huge_groups_lose_no_link_when_nothing_can_be_broadcast(spark, setting,
     assert found_rows(found) == brute_force(dict(enumerate(texts)), 5)
 
 
+def test_near_copies_that_fill_many_leaves_agree_on_one_family(spark, monkeypatch):
+    families, make_batches = set(), chosen_path._family_batches
+
+    def watched(suspects, capacity):
+        families.update(row.family for row in suspects.select("family").collect())
+        return make_batches(suspects, capacity)
+
+    monkeypatch.setattr(chosen_path, "_family_batches", watched)
+    texts = [edited(prose(2, 300), 1, seed) for seed in range(800)]
+    found = near_duplicates(documents(spark, texts), ChosenPathJoin(leaf_size=8)).collect()
+    assert families == {0} and [row.component_id for row in found] == [0] * 800
+
+
 def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     texts = [prose(1, 90), edited(prose(1, 90), 1, 1), "a", "a", "c", "b", "a", None]
     docs = with_clashes(documents(spark, texts, [5, 4, 1, 1, 2, 2, None, 3]), "id", "kept", "print", "wanted", "count")
