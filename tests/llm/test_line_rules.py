@@ -72,6 +72,20 @@ def test_a_large_host_may_repeat_a_line_in_a_small_share_of_its_documents(spark)
     assert sum(row.clean_text.startswith("rare") for row in found) == 8
 
 
+def test_the_job_holds_a_large_host_to_the_same_line_limit_as_a_small_one(spark, tmp_path):
+    # Made-up texts: lines that are in 5 to 10 documents each, once on their own and otherwise above other prose.
+    texts = [f"{prose(n, 20)}\n{prose(100 * n + copy, 30 * bool(copy))}" for n in range(5, 11) for copy in range(n)]
+    others = [prose(seed, 12) for seed in range(2_000, 14_000)]
+    sources = ["small"] * len(texts) + ["large"] * (len(texts) + len(others))
+    docs = documents(spark, [*texts, *texts, *others], sources=sources)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    verdicts = by_id(jobs.quality_rule_verdicts(spark, str(tmp_path)))
+    found = {key: (row.n_removed_lines, not row.kept) for key, row in verdicts.items()}
+    small, large = ([found[first + key] for key in range(len(texts))] for first in (0, len(texts)))
+    assert Counter(large) == {(0, False): 5, (1, False): 35, (1, True): 5}
+    assert large == small and found == expected_losses(docs.collect())
+
+
 def test_empty_table(spark):
     assert remove_frequent_lines(measure_texts(documents(spark, []))).collect() == []
 

@@ -29,13 +29,13 @@ _WINDOW_WORDS = 5
 class LineLimits:
     """When a line is boilerplate, and when a document is depleted by losing its boilerplate.
 
-    A line goes if it is in more than ``max_documents`` of a host's documents, and also in more than ``max_share`` of
-    them. A document that loses lines is depleted if it keeps less than ``min_kept_chars`` or ``min_kept_share`` of the
-    characters of its normalised lines.
+    A line goes if it is in more than ``max_documents`` of a host's documents, however large the host. Only a caller
+    who sets ``max_share`` spares the lines that are in no more than that share of them. A document that loses lines is
+    depleted if it keeps less than ``min_kept_chars`` or ``min_kept_share`` of the characters of its normalised lines.
     """
 
     max_documents: int = 5
-    max_share: float = 0.001
+    max_share: float = 0.0
     min_kept_chars: int = 40
     min_kept_share: float = 0.25
 
@@ -119,6 +119,8 @@ def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """``host`` and ``line`` of the boilerplate. Distinct counts are first taken per document, so no key is hot."""
     n_documents = F.count_distinct(F.struct("row.doc_id"))
     common = lines.groupBy("host", "line").agg(n_documents.alias("n")).where(F.col("n") > limits.max_documents)
+    if not limits.max_share:
+        return common.select("host", "line")
     hosts = Lookup.of(lines.groupBy("host").agg(n_documents.alias("size")))
     is_widespread = F.col("n") > limits.max_share * F.col("size")
     return lookup_join(common, hosts, ["host"], where=is_widespread).select("host", "line")
