@@ -59,6 +59,24 @@ def test_more_recall_takes_more_trees():
         ChosenPathJoin(min_percent=50)
 
 
+def test_a_pair_with_an_unlucky_signature_is_not_unlucky_in_every_tree(spark):
+    # Made-up pairs exactly at the threshold, crowded by a shared passage. A fifth differ in a signature of one token.
+    words = [f"{prose(0, 40)} {prose(seed, 64)}".split() for seed in range(1, 101)]
+    texts = [" ".join(text[:length]) for text in words for length in (104, 84)]
+    found = near_duplicates(documents(spark, texts), ChosenPathJoin(n_tokens=1, leaf_size=32))
+    assert found_rows(found) == brute_force(dict(enumerate(texts)), 5)
+
+
+def test_a_pair_stays_together_on_each_path_independently():
+    words = [prose(seed, 104).split() for seed in range(200)]
+    texts = pa.array(" ".join(text[:length]) for text in words for length in (104, 84))
+    sets = ChosenPathJoin().full_sets(texts).field("shingles")
+    children = np.array(chosen_path._children(sets, pa.array([list(range(200))] * len(texts))).to_pylist())
+    agreement = (children[::2] == children[1::2]).mean(axis=1)
+    assert agreement.mean() == pytest.approx(0.64, abs=0.01)
+    assert agreement.std() == pytest.approx(np.sqrt(0.64 * 0.36 / 400), rel=0.2)
+
+
 def test_pairs_at_the_threshold_chains_and_odd_texts(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One two", "ONE\ttwo", "one two three", "É b", "é b"]
     texts += [prose(0, 60_000), edited(prose(0, 60_000), 50, 0), prose(0, 30_000)]

@@ -4,6 +4,9 @@ Each of several independent trees sorts the documents by minwise tokens, and the
 comes next. A node that is still large branches again. A small node is a leaf, whose members are all compared by their
 signatures. Texts with equal sets enter the trees once.
 
+No token serves twice, so a pair's bad luck on one path says nothing about another. Each tree starts from its own part
+of the signature, and a large node draws new tokens from the full sets of its members.
+
 Every link is confirmed on the full sets, in two steps that never write out pairs:
 
 1. Each document joins the family of the lowest id that its signature is close to. Families are verified whole, which
@@ -23,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradespan.llm.dedup.components import components, lowest_reachable
-from tradespan.llm.dedup.shingles import TOKEN, intersection_sizes, minwise_tokens, shingle_sets
+from tradespan.llm.dedup.shingles import TOKEN, intersection_sizes, minwise_tokens, seeded_tokens, shingle_sets
 from tradespan.llm.dedup.tiles import TILE, sides, tiled
 from tradespan.llm.support.arrays import bytes_of, scramble, to_binary, to_struct
 from tradespan.llm.support.selection import filter_by_ids, one_row_per_id
@@ -78,11 +81,12 @@ class ChosenPathJoin:
     def sign(self, texts: pa.Array) -> pa.Array:
         """The size, a 128-bit fingerprint and the signature of each text's set."""
         hashes, offsets = shingle_sets(texts, self.shingle_words)
-        tokens = minwise_tokens(hashes, offsets, self.n_tokens)
+        width = max(self.n_tokens, self.n_trees * _ROOT_TOKENS)
+        tokens = minwise_tokens(hashes, offsets, width)
         return to_struct(
             n_shingles=np.diff(offsets),
             print=pa.array(map(xxhash.xxh3_128_digest, np.split(hashes, offsets[1:-1])), pa.binary()),
-            signature=to_binary(tokens.ravel(), np.arange(len(offsets)) * self.n_tokens),
+            signature=to_binary(tokens.ravel(), np.arange(len(offsets)) * width),
         )
 
     def full_sets(self, texts: pa.Array) -> pa.Array:
@@ -118,7 +122,7 @@ class ChosenPathJoin:
         return {"id": ids[roots != ids], "root": roots[roots != ids]}
 
     def _close(self, members: pa.RecordBatch, left: np.ndarray | slice, right: np.ndarray | slice) -> np.ndarray:
-        tokens = bytes_of(members["signature"])[0].view(TOKEN).reshape(len(members), -1)
+        tokens = bytes_of(members["signature"])[0].view(TOKEN).reshape(len(members), -1)[:, : self.n_tokens]
         return (tokens[left, None] == tokens[right]).sum(axis=2, dtype=np.uint16) >= self.min_equal_tokens
 
 
@@ -152,7 +156,7 @@ def _judge(docs: DataFrame, join: ChosenPathJoin) -> DataFrame:
         .groupBy("print")
         .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.floor(weight).alias("weight"))
     )
-    groups = _connect(texts, distinct, _grow_leaves(distinct, join), join)
+    groups = _connect(texts, distinct, _grow_leaves(texts, distinct, join), join)
     outcomes = distinct.join(groups, "id", "left").select("print", F.coalesce("component", "id").alias("component"))
     judged = lookup_join(signed.drop("signature"), Lookup.at_most(distinct.count(), outcomes), ["print"], "left")
     component = F.coalesce("component", "id")
@@ -164,15 +168,13 @@ def _judge(docs: DataFrame, join: ChosenPathJoin) -> DataFrame:
     )
 
 
-def _grow_leaves(distinct: DataFrame, join: ChosenPathJoin) -> DataFrame:
+def _grow_leaves(texts: DataFrame, distinct: DataFrame, join: ChosenPathJoin) -> DataFrame:
     """``node``, ``size`` and member ``id`` of all leaves with at least two members.
 
     A large node that still holds most of its parent is dense: its members are so alike that branching would only copy
     it. It becomes a leaf as well. Every other large node at least halves at each level, so the loop is short.
     """
-    signatures = distinct.select("id", "signature")
-    roots = signatures.withColumns({"node": F.lit(0).cast("bigint"), "size": F.lit(np.iinfo(np.int64).max)})
-    frontier = _branch(roots, join.n_trees, _ROOT_TOKENS, join)
+    frontier, sets = _roots(distinct, join), None
     small, dense = [], []
     while True:
         sizes = frontier.groupBy("node", "parent_size").agg(F.count("*").alias("size"))
@@ -182,24 +184,52 @@ def _grow_leaves(distinct: DataFrame, join: ChosenPathJoin) -> DataFrame:
         small.append(placed.where(F.isnull("size")).select("node", "id"))
         if large.is_empty():
             break
-        dense.append(placed.where("is_dense").select("node", "size", "id"))
+        crowded = materialize(placed.where(F.isnotnull("size")).drop("parent_size"))
+        dense.append(crowded.where("is_dense").select("node", "size", "id"))
         if large.rows.where("not is_dense").isEmpty():
             break
-        parents = placed.where("not is_dense").join(signatures, "id")
-        frontier = materialize(_branch(parents, _BRANCHES, _BRANCH_TOKENS, join))
+        parents = crowded.where("not is_dense")
+        if sets is None:
+            # Deeper nodes hold only members of these.
+            sets = _sets_of(texts, parents.select("id").distinct(), join)
+        frontier = materialize(_branch(parents, sets))
     leaves = reduce(DataFrame.union, small).groupBy("node").agg(F.collect_list("id").alias("ids"))
     shared = leaves.where(F.size("ids") > 1).select("node", F.size("ids").alias("size"), F.explode("ids").alias("id"))
     return materialize(reduce(DataFrame.union, dense, shared))
 
 
-def _branch(members: DataFrame, n_paths: int, n_steps: int, join: ChosenPathJoin) -> DataFrame:
-    """Send each member of a ``node`` down ``n_paths`` paths. At each step, the path's hash selects the next token."""
-    paths = members.withColumn("path", F.explode(F.lit(list(range(n_paths)))))
-    paths = paths.withColumn("node", F.xxhash64("node", "path"))
-    for _ in range(n_steps):
-        token = F.substring("signature", F.pmod("node", F.lit(join.n_tokens)) * TOKEN.itemsize + 1, TOKEN.itemsize)
-        paths = paths.withColumn("node", F.xxhash64("node", token))
-    return paths.select("id", "node", F.col("size").alias("parent_size"))
+def _roots(distinct: DataFrame, join: ChosenPathJoin) -> DataFrame:
+    """The first ``node`` of each ``id`` in every tree, from tokens of the signature that no other tree uses."""
+    n_bytes = _ROOT_TOKENS * TOKEN.itemsize
+    trees = distinct.withColumn("tree", F.explode(F.lit(list(range(join.n_trees)))))
+    node = F.xxhash64("tree", F.substring("signature", F.col("tree") * n_bytes + 1, n_bytes))
+    return trees.select("id", node.alias("node"), F.lit(np.iinfo(np.int64).max).alias("parent_size"))
+
+
+def _branch(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Send each member of a ``node`` down its paths. A set moves once, however many nodes it is in."""
+    held = members.groupBy("id").agg(F.collect_list(F.struct("node", "size")).alias("parents")).join(sets, "id")
+    children = F.arrow_udf(_children, "array<bigint>")("shingles", "parents.node")
+    paths = held.select("id", "parents", F.posexplode_outer(children).alias("path", "node"))
+    return paths.select("id", "node", F.col("parents")[F.expr(f"path div {_BRANCHES}")]["size"].alias("parent_size"))
+
+
+def _children(sets: pa.Array, nodes: pa.Array) -> pa.Array:
+    """The children that each set reaches, node by node. At each step, the path's hash selects a new permutation."""
+    data, offsets = bytes_of(sets)
+    reached = []
+    for start, end, parents in zip(offsets, offsets[1:], nodes):
+        hashes = scramble(data[start:end].view(np.uint64))
+        paths = scramble(parents.values.to_numpy()[:, None] * _BRANCHES + np.arange(_BRANCHES) + 1).ravel()
+        for _ in range(_BRANCH_TOKENS):
+            paths = scramble(paths ^ seeded_tokens(hashes, paths))
+        reached.append(paths.view(np.int64))
+    return pa.array(reached, pa.list_(pa.int64()))
+
+
+def _sets_of(texts: DataFrame, ids: DataFrame, join: ChosenPathJoin) -> DataFrame:
+    sets = with_text_fields(filter_by_ids(texts, "id", ids), join.full_sets, "shingles binary")
+    return materialize(sets.drop("text"))
 
 
 def _connect(texts: DataFrame, distinct: DataFrame, leaves: DataFrame, join: ChosenPathJoin) -> DataFrame:
@@ -215,8 +245,7 @@ def _connect(texts: DataFrame, distinct: DataFrame, leaves: DataFrame, join: Cho
     partners = partners.union(leaves.where(F.col("size") > join.leaf_size).select("id", "id"))
     families = partners.groupBy("id").agg(F.min("family").alias("family"))
     suspects = materialize(families.join(distinct.drop("print"), "id"))
-    sets = with_text_fields(filter_by_ids(texts, "id", suspects.select("id")), join.full_sets, "shingles binary")
-    sets = materialize(sets.drop("text"))
+    sets = _sets_of(texts, suspects.select("id"), join)
 
     def confirmed(batches: DataFrame) -> DataFrame:
         return materialize(map_groups(batches.join(sets, "id"), ["batch"], join.verify, "id bigint, root bigint"))

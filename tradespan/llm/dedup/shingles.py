@@ -10,6 +10,7 @@ from tradespan.llm.support.pieces import split_words, window_hashes
 TOKEN = np.dtype("<u2")
 
 _COLUMNS_AT_ONCE = 4096
+_PRODUCTS_AT_ONCE = 1 << 18
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +43,12 @@ def minwise_tokens(hashes: np.ndarray, offsets: np.ndarray, n_tokens: int) -> np
     return scramble(minima).astype(TOKEN)
 
 
+def seeded_tokens(hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The least element of one non-empty set under the permutation that each of the ``seeds`` selects."""
+    multipliers, step = scramble(seeds)[:, None] | 1, max(_PRODUCTS_AT_ONCE // len(hashes), 1)
+    return np.concatenate([(multipliers[at : at + step] * hashes).min(axis=1) for at in range(0, len(seeds), step)])
+
+
 def intersection_sizes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The number of elements that each two different sets share, as a product of their incidence matrix with itself."""
     _, elements, occurrences = np.unique(hashes, return_inverse=True, return_counts=True)
