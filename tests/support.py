@@ -1,6 +1,7 @@
 """Helpers for building small inputs and for stating results by brute force."""
 
 import datetime as dt
+import json
 from collections import Counter, defaultdict
 from contextlib import contextmanager
 from itertools import groupby
@@ -113,6 +114,28 @@ def scratch_tables(spark):
     return set(Path(shared_folder(spark)).iterdir())
 
 
+def run_counting_moves(spark, folder, job):
+    """The result of ``job()`` and the number of rows that it shuffled or wrote, by an event log kept in ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    event_log.start()
+    context.addSparkListener(event_log)
+    try:
+        result = job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(event_log)
+        event_log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    n_shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return result, n_shuffled + sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -20,6 +20,7 @@ from tests.support import (
     moment,
     query,
     rows,
+    run_counting_moves,
     scratch_tables,
     stop_before_commit,
 )
@@ -246,6 +247,30 @@ def test_a_rewound_shop_rereads_only_the_months_from_its_late_row_on(spark, tmp_
     assert stream.read("lateness").select("n_rows", "n_behind", "max_days_behind").collect() == [(6, 3, 50)]
 
 
+def test_measuring_lateness_shuffles_the_rows_once_when_many_are_behind(spark, tmp_path, source_of, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1k")
+    uploads = [(day(offset), 1, moment(offset + (1 if offset % 10 else 5))) for offset in range(600)]
+    records = [(shop, *upload) for upload in uploads for shop in range(20)]
+    job = partial(lateness.stream_out_of_order_rows, spark, source_of(shop_activity=records))
+    result, n_moved = run_counting_moves(spark, tmp_path, job)
+    assert rows(result) == bag((shop, 600, 60, 3) for shop in range(20))
+    # A row lands, is shuffled and written into the arrivals, and is shuffled to be measured. The rest is by month.
+    assert len(records) < n_moved < 5 * len(records)
+
+
+def test_lanes_of_a_busy_shop_see_each_others_days(spark, tmp_path, source_of, monkeypatch, either_join):
+    monkeypatch.setattr(lateness, "_ROWS_PER_LANE", 20)
+    draw = random.Random(2).randrange
+    loads = [(shop, draw(100)) for shop, n_rows in [(1, 400), (2, 90), (3, 10)] for _ in range(n_rows)]
+    records = [(shop, day(loaded - draw(6)), 1, moment(loaded)) for shop, loaded in loads]
+    records += records[:1] * 60
+    stream = Stream(spark, tmp_path, lateness.watch_lateness, "shop_activity")
+    recent = [record for record in records if record[3] > moment(45)]
+    stream.land([record for record in records if record[3] <= moment(45)] + recent[::2]).drain()
+    stream.land(recent[1::2]).drain()
+    stream.assert_meets("lateness", lateness.stream_out_of_order_rows, source_of(shop_activity=records))
+
+
 def test_a_checkpoint_older_than_its_tables_is_refused(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(log(spark, []), batch_id=5)

@@ -22,6 +22,8 @@ _FEED = Feed("shop_activity", ("shop_id", "trans_date", "loaded_at"), arrival="l
 _SUMS = ("n_rows", "n_behind")
 _MAXIMA = ("max_days_behind", "newest_day", "last_loaded_at")
 
+_ROWS_PER_LANE = 250_000
+
 
 def watch_lateness(activity: DataFrame, output: str, *, every: str | None = None) -> StreamingQuery:
     """Keep each shop's numbers of rows and of rows behind in the table ``lateness``, in all and by month of loading.
@@ -71,37 +73,42 @@ def _advance(stored: DataFrame | None, shops: DataFrame, new: DataFrame, arrival
 
 
 def _measure(arrivals: DataFrame) -> DataFrame:
-    """What each arrival adds to its shop's state."""
-    overtaken = ops.Lookup.of(_overtaken_days(arrivals))
-    return ops.lookup_join(arrivals, overtaken, ["shop_id", "trans_date"], "left").select(
+    """What each arrival adds to its shop's state. The rows are shuffled once, however many of them are behind."""
+    # Rows loaded together are taken oldest day first, so none of them is behind another.
+    in_order = Window.partitionBy(*SHOP, "lane").orderBy(F.asc_nulls_last("loaded_at"), "trans_date")
+    newest_day = F.max("trans_date").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    days_behind = F.when(F.col("loaded_at").isNull(), 0).otherwise(F.datediff(newest_day, "trans_date"))
+    measured = _in_lanes(arrivals).withColumn("max_days_behind", days_behind)
+    return measured.select(
         "shop_id",
         "n_rows",
-        F.when(F.col("loaded_at") > F.col("overtaken_at"), F.col("n_rows")).alias("n_behind"),
-        F.coalesce("days_behind", F.lit(0)).alias("max_days_behind"),
+        F.when(F.col("max_days_behind") > 0, F.col("n_rows")).alias("n_behind"),
+        "max_days_behind",
         F.col("trans_date").alias("newest_day"),
         F.col("loaded_at").alias("last_loaded_at"),
     )
 
 
-def _overtaken_days(arrivals: DataFrame) -> DataFrame:
-    """The trading days with rows behind: when a later day first arrived, and how far behind their last row was.
+def _in_lanes(arrivals: DataFrame) -> DataFrame:
+    """Give each row a ``lane`` of its shop that can be measured alone, so no task sorts all the rows of a busy shop.
 
-    The windows see only the first and last arrival of each day, so the calendar bounds them even for the busiest shop.
+    Only the first arrival of a trading day can raise a shop's newest day. Where a shop has several lanes, each gets
+    those arrivals as rows of no weight; the calendar bounds their number.
     """
-    later_days = Window.partitionBy(*SHOP).orderBy(F.desc("trans_date")).rowsBetween(Window.unboundedPreceding, -1)
-    # Rows loaded together are taken oldest day first, so none of them is behind another.
-    newest_day = F.max("trans_date").over(Window.partitionBy(*SHOP).orderBy("loaded_at", "trans_date"))
-    is_overtaken = F.col("overtaken_at") < F.col("last")
-    moments = F.when(is_overtaken, F.array_distinct(F.array("first", "last"))).otherwise(F.array("first"))
-    return (
-        arrivals.groupBy("shop_id", "trans_date")
-        .agg(F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
-        .withColumn("overtaken_at", F.min("first").over(later_days))
-        .withColumn("loaded_at", F.explode(moments))
-        .withColumn("days_behind", F.datediff(newest_day, "trans_date"))
-        .where(is_overtaken & (F.col("loaded_at") == F.col("last")))
-        .select("shop_id", "trans_date", "overtaken_at", "days_behind")
+    sizes = arrivals.groupBy(*SHOP).agg(F.ceil(F.count("*") / _ROWS_PER_LANE).alias("lanes"))
+    busy = ops.Lookup.of(sizes.where("lanes > 1"))
+    if busy.is_empty():
+        return arrivals.withColumn("lane", F.lit(0))
+    # The partition separates even identical rows, and is the same when a task is retried.
+    lane = F.pmod(F.xxhash64("trans_date", "loaded_at", F.spark_partition_id()), F.coalesce("lanes", F.lit(1)))
+    dealt = ops.lookup_join(arrivals, busy, SHOP, "left").withColumn("lane", lane)
+    first_arrivals = (
+        ops.lookup_join(arrivals, busy, SHOP)
+        .groupBy(*SHOP, "trans_date", "lanes")
+        .agg(F.min("loaded_at").alias("loaded_at"), F.lit(0).alias("n_rows"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     )
+    return dealt.unionByName(first_arrivals).drop("lanes")
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
