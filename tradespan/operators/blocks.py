@@ -31,20 +31,29 @@ def dated_rows(activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRAD
     return rows
 
 
+def start_of_block(date: str, min_gap_days: int = MIN_GAP_DAYS) -> Column:
+    """The ``block_start`` of the block that the day in ``date`` belongs to."""
+    # The default is never used. It tells Spark that the column cannot be null; otherwise Spark infers a null filter
+    # for some readers of the blocks and not for others, and they no longer share one scan of the log.
+    return F.coalesce(F.date_sub(date, _offset_in_block(date, min_gap_days)), F.lit(EPOCH))
+
+
 def day_blocks(
-    activity: DataFrame, keys: Sequence[str] = SHOP, date: str = TRADING_DAY, min_gap_days: int = MIN_GAP_DAYS
+    activity: DataFrame,
+    keys: Sequence[str] = SHOP,
+    date: str = TRADING_DAY,
+    min_gap_days: int = MIN_GAP_DAYS,
+    figures: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per entity and active block: ``block_start``, ``day_mask``, ``first_day``, ``last_day``, ``active_days``.
 
     Two days of one block are less than ``min_gap_days`` apart, so gaps of that length occur only between blocks.
+    ``figures`` are further aggregates over each block's rows.
     """
     check_threshold(min_gap_days)
-    offset = F.pmod(F.unix_date(date), F.lit(min(min_gap_days, MASK_BITS)))
-    # The default is never used. It tells Spark that the column cannot be null; otherwise Spark infers a null filter
-    # for some readers of the blocks and not for others, and they no longer share one scan of the log.
-    block_start = F.coalesce(F.date_sub(date, offset), F.lit(EPOCH)).alias("block_start")
-    masks = dated_rows(activity, keys, date).groupBy(*keys, block_start).agg(F.bit_or(bit(offset)).alias("day_mask"))
-    return _describe(masks)
+    block_start = start_of_block(date, min_gap_days).alias("block_start")
+    day_mask = F.bit_or(bit(_offset_in_block(date, min_gap_days))).alias("day_mask")
+    return _describe(dated_rows(activity, keys, date).groupBy(*keys, block_start).agg(day_mask, *figures))
 
 
 def unite_blocks(blocks: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,6 +97,10 @@ def with_previous_day(blocks: DataFrame, keys: Sequence[str] = SHOP) -> DataFram
     return blocks.withColumn("previous_day", F.lag("last_day").over(Window.partitionBy(*keys).orderBy("block_start")))
 
 
+def _offset_in_block(date: str, min_gap_days: int) -> Column:
+    return F.pmod(F.unix_date(date), F.lit(min(min_gap_days, MASK_BITS)))
+
+
 def _mask_before(day: Column | str) -> Column:
     return bits_below(F.col("day_mask"), F.datediff(day, "block_start"))
 

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradespan.functions.masks import bits_below, highest_bit
 from tradespan.functions.values import named
 from tradespan.operators.blocks import (
-    check_threshold,
     dated_rows,
     day_blocks,
     last_active_before,
+    start_of_block,
     unpack_days,
     with_previous_day,
 )
@@ -37,15 +38,15 @@ def activity_gaps(
     """Add to every activity row the ``prev_date`` of the entity's previous row and the ``gap_days`` since.
 
     Rows of one day follow each other by the columns in ``order``, nulls last, and all but the first have a gap of 0.
-    Windows run over days, so no task sorts all the rows of a busy entity. A log without further columns is read once:
-    its rows are only counted, and written out again by many tasks.
+    No task sorts all the rows of a busy entity. A log without further columns is read once: its rows are only counted,
+    and written out again by many tasks.
     """
     rows = dated_rows(activity, keys, date)
     if len(rows.columns) > len(keys) + 1:
-        return _spread_over_rows(_days(rows, keys, date, order), rows, keys, date, order)
+        return _spread_over_rows(_blocks(rows, keys, date, MIN_GAP_DAYS), rows, keys, date, order, MIN_GAP_DAYS)
     first, others = (F.col("_prev_date"), F.lit(1)), (F.col(date), F.col("_n_rows") - 1)
     kinds = (F.struct(previous.alias("prev_date"), times.alias("_times")) for previous, times in (first, others))
-    counted = _days(rows, keys, date, ()).select(*keys, date, F.inline(F.array(*kinds)))
+    counted = _days(rows, keys, date).select(*keys, date, F.inline(F.array(*kinds)))
     return repeat_rows(counted, "_times").withColumn("gap_days", F.datediff(date, "prev_date"))
 
 
@@ -57,18 +58,17 @@ def activity_facts(
     min_gap_days: int = MIN_GAP_DAYS,
 ) -> DataFrame:
     """The ``activity_gaps`` with ``valid_from`` and ``valid_to`` of the open period that each row belongs to."""
-    check_threshold(min_gap_days)
     rows = dated_rows(activity, keys, date)
-    in_order = Window.partitionBy(*keys).orderBy(date)
-    opens = F.when(F.datediff(date, "_prev_date") < min_gap_days, None).otherwise(F.col(date))
-    closes = F.when(F.datediff(F.lead(date).over(in_order), date) >= min_gap_days, F.col(date))
+    in_order = Window.partitionBy(*keys).orderBy("block_start")
+    opens = F.when(F.datediff("first_day", "previous_day") < min_gap_days, None).otherwise(F.col("first_day"))
+    closes = F.when(F.datediff(F.lead("first_day").over(in_order), "last_day") >= min_gap_days, F.col("last_day"))
     period_end = F.max("valid_to").over(Window.partitionBy(*keys, "valid_from"))
-    days = (
-        _days(rows, keys, date, order)
+    blocks = (
+        _blocks(rows, keys, date, min_gap_days)
         .withColumns({"valid_from": F.max(opens).over(in_order), "valid_to": closes})
         .withColumn("valid_to", F.coalesce(period_end, F.lit(END_OF_TIME)))
     )
-    return _spread_over_rows(days, rows, keys, date, order, "valid_from", "valid_to")
+    return _spread_over_rows(blocks, rows, keys, date, order, min_gap_days, "valid_from", "valid_to")
 
 
 def closed_periods(
@@ -91,36 +91,68 @@ def closed_periods(
     )
 
 
-def _days(rows: DataFrame, keys: Sequence[str], date: str, order: Sequence[str]) -> DataFrame:
-    """Each entity's active days with their ``_n_rows``, the rank of their ``_first`` row and their ``_prev_date``."""
-    days = rows.groupBy(*keys, date).agg(F.count("*").alias("_n_rows"), F.min(_rank(order)).alias("_first"))
+def _days(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+    """Each entity's active days with their ``_n_rows`` and their ``_prev_date``."""
+    days = rows.groupBy(*keys, date).agg(F.count("*").alias("_n_rows"))
     return days.withColumn("_prev_date", F.lag(date).over(Window.partitionBy(*keys).orderBy(date)))
 
 
+def _blocks(rows: DataFrame, keys: Sequence[str], date: str, min_gap_days: int) -> DataFrame:
+    """Each entity's day blocks with their ``previous_day`` and the number of ``_lanes`` that their rows need."""
+    lanes = F.ceil(F.count("*") / _ROWS_PER_LANE).alias("_lanes")
+    return with_previous_day(day_blocks(rows, keys, date, min_gap_days, [lanes]), keys)
+
+
 def _spread_over_rows(
-    days: DataFrame, rows: DataFrame, keys: Sequence[str], date: str, order: Sequence[str], *carried: str
+    blocks: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    date: str,
+    order: Sequence[str],
+    min_gap_days: int,
+    *carried: str,
 ) -> DataFrame:
-    """Give each day's gap to its first row, and its ``carried`` columns to all its rows.
+    """Give each day's gap to its first row, and each block's ``carried`` columns to all its rows.
 
-    A very busy day is dealt to several lanes by rank. Rows that tie for first share a lane, where one of them is
-    chosen.
+    The rows are shuffled and sorted once, by block. A very busy block is dealt to several lanes by day and rank, and
+    knows the first rank of each of its days. Rows that tie for first share a lane, where one of them is chosen.
     """
-    day = [*keys, date]
-    days = materialize(days.withColumn("_lanes", F.ceil(F.col("_n_rows") / _ROWS_PER_LANE)))
-    busy = Lookup.of(days.where("_lanes > 1").select(*day, "_lanes"))
-    lane = F.pmod(F.xxhash64(_rank(order)), F.coalesce("_lanes", F.lit(1)))
+    block, lane = [*keys, "_block"], [*keys, "_block", "_lane"]
+    # The log may have columns of its own under the blocks' usual names.
+    hidden = {"block_start": "_block", "day_mask": "_day_mask", "previous_day": "_prev_date"}
+    blocks = materialize(blocks.select(*keys, *hidden, "_lanes", *carried).withColumnsRenamed(hidden))
+    busy = Lookup.of(blocks.where("_lanes > 1").select(*block, "_lanes"))
     own = rows.drop("prev_date", "gap_days", *carried)
-    dealt = lookup_join(own, busy, day, "left").withColumn("_lane", lane).drop("_lanes")
-    copied = days.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    place = F.row_number().over(Window.partitionBy(*day, "_lane").orderBy(_rank(order)))
-    previous = F.when((place == 1) & (_rank(order) == F.col("_first")), F.col("_prev_date")).otherwise(F.col(date))
+    placed = own.withColumn("_block", start_of_block(date, min_gap_days))
+    is_first = F.col("_leads_lane")
+    if busy.is_empty():
+        dealt, lane = placed, block
+    else:
+        ticket = F.pmod(F.xxhash64(date, _rank(order)), F.coalesce("_lanes", F.lit(1)))
+        dealt = lookup_join(placed, busy, block, "left").withColumn("_lane", ticket).drop("_lanes")
+        first_ranks = _first_ranks(lookup_join(placed, busy, block, "left_semi"), block, date, order)
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1))
+        blocks = blocks.join(first_ranks, block, "left").withColumn("_lane", every_lane)
+        is_first &= (F.col("_lanes") == 1) | (_rank(order) == F.col("_first")[F.col(date)])
+    in_order = Window.partitionBy(*lane).orderBy(date, *(named(name).asc_nulls_last() for name in order))
+    earlier_days = bits_below(F.col("_day_mask"), F.datediff(date, "_block"))
+    previous_day = F.coalesce(F.date_add("_block", highest_bit(earlier_days)), "_prev_date")
     return (
-        dealt.join(copied, [*day, "_lane"])
-        .withColumn("prev_date", previous)
+        dealt.withColumn("_leads_lane", ~F.lag(date).over(in_order).eqNullSafe(F.col(date)))
+        # The window leaves the rows in the order that a merge join needs.
+        .join(blocks.hint("merge"), lane)
+        .withColumn("prev_date", F.when(is_first, previous_day).otherwise(F.col(date)))
         .select(*map(named, own.columns), "prev_date", F.datediff(date, "prev_date").alias("gap_days"), *carried)
     )
 
 
+def _first_ranks(rows: DataFrame, block: Sequence[str], date: str, order: Sequence[str]) -> DataFrame:
+    """One row per block, whose ``_first`` maps each active day to the rank of that day's first row."""
+    days = rows.groupBy(*block, date).agg(F.min(_rank(order)).alias("_first"))
+    by_day = F.map_from_entries(F.collect_list(F.struct(date, "_first")))
+    return materialize(days.groupBy(*block).agg(by_day.alias("_first")))
+
+
 def _rank(order: Sequence[str]) -> Column:
     """A value that sorts rows by the columns in ``order``, nulls last."""
     parts = [part for name in order for part in (named(name).isNull(), named(name))]
